@@ -8,7 +8,8 @@ from gavel.operators import items
 from gavel.operators.selection import lowest
 from gavel.rules import BACKFILL_LIMIT
 from gavel.runtime import cached, materialize, run_together
-from gavel.sources.store import REJECTED_ITEM_DOCUMENTS, MarketStore
+from gavel.sources.specs import REJECTED_ITEM_DOCUMENTS
+from gavel.sources.store import MarketStore
 from gavel.sources.table import Extent
 
 

@@ -3,34 +3,23 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gavel.functions import times
+from gavel.jobs import ingest
 from gavel.jobs.backfill import CatalogBackfill
-from gavel.jobs.ingest import ingest_snapshots
 from gavel.operators import snapshots
 from gavel.rules import BACKFILL_LIMIT
-from gavel.runtime import run_together, summary_table
-from gavel.schemas import LONG, TIME, record
-from gavel.sources.store import REJECTED_SNAPSHOTS, MarketStore
-from gavel.sources.table import TableSpec
-
-# One row per finished run. It is written last, so a run without a row has to be repeated.
-LOAD_RUNS = TableSpec(
-    "load_runs",
-    record(
-        seen_at=TIME,
-        listings_added=LONG,
-        sightings_added=LONG,
-        ids_requested=LONG,
-        items_added=LONG,
-        ids_still_missing=LONG,
-    ),
-    ("seen_at",),
-)
+from gavel.runtime import materialize, run_together, summary_table
+from gavel.sources.specs import LOAD_RUNS
+from gavel.sources.store import MarketStore
 
 
 class HourlyLoad:
-    """Loads landed snapshot ``files`` into a store poll by poll, with items from ``documents``."""
+    """Loads landed snapshot ``files`` into a store poll by poll, with items from ``documents``.
+
+    A run ends by adding its row to the table of load runs. A poll without that row is run again.
+    """
 
     def __init__(
         self,
@@ -47,40 +36,37 @@ class HourlyLoad:
 
     def catch_up(self) -> DataFrame:
         """Run every poll that has a readable file and no finished run; returns all runs."""
-        for seen_at in self._pending_polls():
-            self._load(seen_at)
+        self._run_pending(self.files)
         return self.runs.read()
 
     def run(self, seen_at: datetime) -> DataFrame:
         """Run one poll, unless its run has finished; returns that run."""
-        poll = {"seen_at": (seen_at, seen_at)}
-        if self.runs.read(poll).isEmpty():
-            self._load(seen_at)
-        return self.runs.read(poll)
+        self._run_pending(self.files.where(snapshots.poll_time() == times.literal(seen_at)))
+        return self.runs.read({"seen_at": (seen_at, seen_at)})
 
-    def _pending_polls(self) -> list[datetime]:
-        """Also quarantines unreadable files, some of which belong to no poll that gets a run."""
-        timed = self.files.withColumn("seen_at", snapshots.poll_time())
-        pending = snapshots.check_files(timed.join(self.runs.read(), "seen_at", "anti"))
-        readable = pending.where("status = 'ok'").select("seen_at").distinct()
-        quarantine = self.store.table(REJECTED_SNAPSHOTS)
+    def _run_pending(self, files: DataFrame) -> None:
+        """Parse the files of all unfinished polls once, then load those polls in order."""
+        timed = files.withColumn("seen_at", snapshots.poll_time())
+        pending = timed.join(self.runs.read(), "seen_at", "anti")
+        parsed = materialize(snapshots.parse_snapshots(pending), partition_by=["seen_at"])
         polls, _ = run_together(
             self.store.spark,
-            readable.collect,
-            lambda: quarantine.insert_absent(snapshots.rejected_files(pending)),
+            parsed.where("status = 'ok'").select("seen_at").distinct().collect,
+            lambda: ingest.quarantine_snapshots(self.store, parsed),
         )
-        return sorted(poll.seen_at for poll in polls)
+        for (seen_at,) in sorted(polls):
+            self._load(seen_at, parsed.where(F.col("seen_at") == times.literal(seen_at)))
 
-    def _load(self, seen_at: datetime) -> None:
+    def _load(self, seen_at: datetime, parsed: DataFrame) -> None:
         """Rows are stored under the poll's load id, so a retry counts those of earlier attempts."""
-        load_id = seen_at.isoformat()
-        files = self.files.where(snapshots.poll_time() == times.literal(seen_at))
-        loaded = ingest_snapshots(self.store, files, load_id)
+        store, load_id = self.store, seen_at.isoformat()
+        loaded = ingest.store_entries(store, parsed, load_id)
         listings, sightings, items = run_together(
-            self.store.spark,
-            self.store.listings.loaded_by(load_id, loaded).count,
-            self.store.sightings.loaded_by(load_id, loaded).count,
+            store.spark,
+            lambda: store.listings.loaded_by(load_id, loaded).count(),
+            lambda: store.sightings.loaded_by(load_id, loaded).count(),
             lambda: self.backfill.run(self.documents, loaded, load_id),
         )
-        counts = (listings, sightings, items.ids_requested, items.items_added, items.ids_still_missing)
-        self.runs.insert_absent(summary_table(self.store.spark, [(seen_at, *counts)], LOAD_RUNS.schema))
+        item_counts = items.ids_requested, items.items_added, items.ids_still_missing
+        run = (seen_at, listings, sightings, *item_counts)
+        self.runs.insert_absent(summary_table(store.spark, [run], LOAD_RUNS.schema))

@@ -10,21 +10,18 @@ from pyspark.sql import DataFrame
 
 from gavel.operators import polls, snapshots
 from gavel.runtime import cached, materialize, run_together
-from gavel.sources.store import REJECTED_FEED_ROWS, REJECTED_SNAPSHOTS, MarketStore
+from gavel.sources.specs import REJECTED_FEED_ROWS, REJECTED_SNAPSHOTS
+from gavel.sources.store import MarketStore
 from gavel.sources.table import Extent, extent_of
 
 
-def ingest_snapshots(store: MarketStore, files: DataFrame, load_id: str | None = None) -> Extent:
+def ingest_snapshots(store: MarketStore, files: DataFrame) -> Extent:
     """Load ``(file_name, body)`` snapshots, quarantining what is bad; returns the load's extent."""
     with cached(snapshots.parse_snapshots(files)) as parsed:
-        entries = snapshots.valid_entries(parsed)
-        extent = poll_extent(entries)
-        listings = polls.first_sightings(entries, snapshots.ENTRY_ORDER)
-        run_together(
+        extent, _ = run_together(
             store.spark,
-            lambda: store.listings.insert_absent(listings, extent, load_id),
-            lambda: store.sightings.insert_absent(polls.distinct_sightings(entries), extent, load_id),
-            lambda: store.table(REJECTED_SNAPSHOTS).insert_absent(snapshots.rejects(parsed)),
+            lambda: store_entries(store, parsed),
+            lambda: quarantine_snapshots(store, parsed),
         )
     return extent
 
@@ -33,10 +30,28 @@ def validate_snapshots(store: MarketStore, files: DataFrame) -> DataFrame:
     """Quarantine bad files and entries without loading anything, and report on every file."""
     parsed = snapshots.parse_snapshots(files)
     findings = materialize(parsed.drop(*polls.REQUIRED_FIELDS, *polls.OPTIONAL_FIELDS))
-    store.table(REJECTED_SNAPSHOTS).insert_absent(snapshots.rejects(findings))
+    quarantine_snapshots(store, findings)
     return snapshots.file_summaries(findings)
 
 
+def store_entries(store: MarketStore, parsed: DataFrame, load_id: str | None = None) -> Extent:
+    """Load the valid entries of parsed snapshots; returns the load's extent."""
+    entries = snapshots.valid_entries(parsed)
+    extent = poll_extent(entries)
+    listings = polls.first_sightings(entries, snapshots.ENTRY_ORDER)
+    run_together(
+        store.spark,
+        lambda: store.listings.insert_absent(listings, extent, load_id),
+        lambda: store.sightings.insert_absent(polls.distinct_sightings(entries), extent, load_id),
+    )
+    return extent
+
+
+def quarantine_snapshots(store: MarketStore, parsed: DataFrame) -> None:
+    """Keep the bad files and entries of parsed snapshots, with the reason for each."""
+    store.table(REJECTED_SNAPSHOTS).insert_absent(snapshots.rejects(parsed))
+
+
 def ingest_feed(
     store: MarketStore, feed: DataFrame, order: Sequence[str] = polls.POLL_ORDER
 ) -> Extent:

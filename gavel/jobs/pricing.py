@@ -12,7 +12,8 @@ from gavel.operators.history import Market, market_cohort
 from gavel.rules import MIN_MARGIN, SaleRules
 from gavel.runtime import materialize, summary_table
 from gavel.sources.csv_reports import write_report
-from gavel.sources.store import REJECTED_REQUESTS, MarketStore
+from gavel.sources.specs import REJECTED_REQUESTS
+from gavel.sources.store import MarketStore
 
 _QUOTE_NAMES = {
     "predicted_unit_price": "recommended_unit_price",

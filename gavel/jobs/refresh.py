@@ -5,19 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel import schemas
 from gavel.functions import times
 from gavel.operators import history, signals
 from gavel.operators.history import Market
 from gavel.rules import SaleRules
-from gavel.schemas import DOUBLE, LONG, record
-from gavel.sources.store import AUCTION, ITEM, MarketStore
-from gavel.sources.table import Extent, TableSpec, extent_of
-
-HISTORY = TableSpec("history", schemas.HISTORY, AUCTION, day_of="first_seen")
-HISTORICAL_PRICES = TableSpec(
-    "historical_prices", record(item_id=LONG, sold_listings=LONG, historical_price=DOUBLE), ITEM
-)
+from gavel.sources.specs import HISTORICAL_PRICES, HISTORY
+from gavel.sources.store import MarketStore
+from gavel.sources.table import Extent, extent_of
 
 
 def refresh_history(store: MarketStore, rules: SaleRules, loaded: Extent | None = None) -> None:

@@ -24,15 +24,15 @@ def distribution(
     ``below`` (the weight of the group's smaller values) and ``total`` (that of all its non-null
     values). Group the result by ``keys`` and aggregate it with :func:`quantile`.
     """
+    band = f"nvl(floor(sign(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT}), 0)"
     counts = (
         rows.dropna(subset=list(keys))
         .groupBy(*keys, F.col(value).alias("value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
-        .selectExpr(
-            "*",
-            "IF(value IS NULL, 0, weight) AS ranked",
-            f"nvl(floor(sign(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT}), 0) AS band",
-        )
+        .withColumn("band", F.expr(band))
+        # Both uses of the counts read this one shuffle, so the input is computed once.
+        .repartition(*keys, "band")
+        .withColumn("ranked", F.expr("IF(value IS NULL, 0, weight)"))
     )
     group = Window.partitionBy(*keys).orderBy("band")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,13 +1,18 @@
-"""Keeping joins on a popular key splittable."""
+"""Keeping joins on a popular key splittable.
+
+Spark broadcasts a join's side if that measures small, and otherwise splits a hot key across tasks.
+It splits only if both sides come straight from a shuffle, and if no later step counts on the join's
+partitioning. These helpers remove those two obstacles.
+"""
 
 from pyspark.sql import DataFrame
 
 
 def lookup_side(aggregate: DataFrame) -> DataFrame:
-    """Prepare a one-row-per-key aggregate for a join with rows that are skewed on that key.
-
-    Spark broadcasts such a side if it measures small, and otherwise splits the hot key across
-    tasks. It can split only if both sides come straight from a shuffle, which an aggregate that
-    is still partitioned by the join key does not. Rebalancing it removes that obstacle.
-    """
+    """Prepare an aggregate, which is partitioned by the join key already, for a skewed join."""
     return aggregate.hint("rebalance")
+
+
+def spread(joined: DataFrame) -> DataFrame:
+    """Even out the result of a skewed join before it is grouped by the same key."""
+    return joined.hint("rebalance")

@@ -59,11 +59,10 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(checked: DataFrame) -> DataFrame:
-    """The checked files that cannot be read, in the layout of :func:`rejects`."""
-    return checked.where("status != 'ok'").selectExpr(
-        "file_name", f"{WHOLE_FILE} AS position", "status AS reason", "rejected_body AS raw_text"
-    )
+def newest_files(files: DataFrame) -> DataFrame:
+    """The files of the latest poll that has a readable one."""
+    newest = check_files(files).select(F.max(F.expr("IF(status = 'ok', seen_at, NULL)")))
+    return files.where(poll_time() == newest.scalar())
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:

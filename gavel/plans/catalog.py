@@ -12,7 +12,7 @@ from gavel.sources.csv_reports import write_report
 
 def item_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item catalog, with what a vendor pays for each item in gold."""
-    return items.with_vendor_price(common.table(spark, data_dir, "item_catalog"))
+    return items.with_vendor_price(common.market(spark, data_dir).item_catalog)
 
 
 def read_item_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,9 @@ def files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def market(spark: SparkSession, data_dir: str) -> Market:
-    """The dataset's listings, sightings and item catalog."""
-    return Dataset(spark, data_dir).market()
+    """The listings, sightings and item catalog of a dataset, or of a store at that location."""
+    store = MarketStore(spark, data_dir)
+    return store.market() if store.exists() else Dataset(spark, data_dir).market()
 
 
 def cohort(spark: SparkSession, data_dir: str, rules: SaleRules) -> DataFrame:

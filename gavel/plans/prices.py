@@ -90,6 +90,6 @@ def rebuild_prices_from_feed(
     """Listings, sales and historical price per item, from a store rebuilt from the feed alone."""
     store = common.empty_store(spark)
     ingest.ingest_feed(store, common.feed(spark, data_dir))
-    market = store.market()._replace(item_catalog=common.table(spark, data_dir, "item_catalog"))
+    market = store.market()._replace(item_catalog=common.market(spark, data_dir).item_catalog)
     sales = signals.sales_by_group(market_cohort(market, rules), ["item_id"])
     return sales.withColumnRenamed("median_sold_price", "historical_price")

@@ -20,7 +20,7 @@ def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, whether the market was polled; missed and double polls distort the label."""
-    return audits.poll_coverage(common.table(spark, data_dir, "sightings"))
+    return audits.poll_coverage(common.market(spark, data_dir).sightings)
 
 
 def doubtful_sold_labels(

@@ -14,7 +14,7 @@ from gavel.sources.csv_reports import read_report, write_report
 
 def sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many polls each auction was seen, and when first and last."""
-    return history.sighting_counts(common.table(spark, data_dir, "sightings"))
+    return history.sighting_counts(common.market(spark, data_dir).sightings)
 
 
 def listing_history(spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT) -> DataFrame:

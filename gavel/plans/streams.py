@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.plans import common
 from gavel.plans.common import AT_EXPORT
 from gavel.rules import SaleRules
+from gavel.sources import specs
 from gavel.streaming import events, loads, views
 from gavel.streaming.replay import DELIVERIES, replay_files, replay_rows
 from gavel.streaming.runner import Step
@@ -52,7 +53,7 @@ def stream_new_listings(
     """Each auction, emitted once when it first shows up in the stream."""
     store = common.empty_store(spark)
     _replay_feed(spark, data_dir, partial(events.emit_new_listings, store), deliveries)
-    return store.table(events.NEW_LISTINGS).read()
+    return store.table(specs.NEW_LISTINGS).read()
 
 
 def stream_underpriced_alerts(
@@ -61,7 +62,7 @@ def stream_underpriced_alerts(
     """One alert per auction, raised as soon as the stream shows it below the vendor price."""
     store = common.dataset_store(spark, data_dir)
     _replay_feed(spark, data_dir, partial(events.raise_underpriced_alerts, store), deliveries)
-    return store.table(events.UNDERPRICED_ALERTS).read()
+    return store.table(specs.UNDERPRICED_ALERTS).read()
 
 
 def stream_live_market(
@@ -70,7 +71,7 @@ def stream_live_market(
     """The table of the current market, as replaced by ever newer polls."""
     store = common.empty_store(spark)
     _replay_feed(spark, data_dir, partial(views.update_live_market, store), deliveries)
-    return store.table(views.LIVE_MARKET).read()
+    return store.table(specs.LIVE_MARKET).read()
 
 
 def stream_poll_competition(
@@ -79,7 +80,7 @@ def stream_poll_competition(
     """Each item's median and lowest unit price in every poll, kept right as late rows arrive."""
     store = common.empty_store(spark)
     _replay_feed(spark, data_dir, partial(views.update_poll_competition, store), deliveries)
-    return store.table(views.POLL_COMPETITION).read()
+    return store.table(specs.POLL_COMPETITION).read()
 
 
 def stream_listing_outcomes(
@@ -88,7 +89,7 @@ def stream_listing_outcomes(
     """Each long-running auction of the stream, labelled sold or unsold once it has matured."""
     store = common.dataset_store(spark, data_dir)
     _replay_feed(spark, data_dir, partial(views.update_listing_outcomes, store), deliveries)
-    return store.table(views.LISTING_OUTCOMES).read()
+    return store.table(specs.LISTING_OUTCOMES).read()
 
 
 def stream_quotes(
@@ -103,7 +104,7 @@ def stream_quotes(
     appraiser = common.appraiser(spark, data_dir, rules, model_folder)
     requests = common.table(spark, data_dir, "quote_requests")
     replay_rows(requests, "request_id", partial(events.answer_requests, store, appraiser), deliveries)
-    return store.table(events.QUOTES).read()
+    return store.table(specs.QUOTES).read()
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, step: Step, deliveries: int) -> None:

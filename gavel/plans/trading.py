@@ -99,7 +99,7 @@ def underpriced_listings(
     spark: SparkSession, data_dir: str, report: str | None = None
 ) -> DataFrame:
     """Live listings that cost less per unit than a vendor pays, also written as a CSV report."""
-    item_catalog = common.table(spark, data_dir, "item_catalog")
+    item_catalog = common.market(spark, data_dir).item_catalog
     live = common.live(spark, data_dir)
     return pricing.report_underpriced(live, item_catalog, report or scratch_folder(spark))
 
@@ -111,6 +111,6 @@ def bargains_per_poll(
     return offers.bargains_per_poll(
         polls.buyable_listings(common.feed(spark, data_dir)),
         prices.historical_prices(spark, data_dir, rules),
-        common.table(spark, data_dir, "item_catalog"),
+        common.market(spark, data_dir).item_catalog,
         min_margin,
     )

@@ -69,11 +69,6 @@ class Folder:
         markers = self.glob(f"{VERSION_PATTERN}/{COMPLETE_MARKER}")
         return [self / marker.split("/")[0] for marker in markers]
 
-    def versioned_subfolders(self) -> list[str]:
-        """The names of the subfolders that hold a complete version."""
-        markers = self.glob(f"*/{VERSION_PATTERN}/{COMPLETE_MARKER}")
-        return sorted({marker.split("/")[0] for marker in markers})
-
     def add_version(self, write: Callable[["Folder"], None]) -> "Folder":
         """Have ``write`` fill the next numbered subfolder, then mark that complete.
 

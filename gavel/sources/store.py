@@ -4,42 +4,13 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from gavel import schemas
 from gavel.operators.history import Market
 from gavel.runtime import run_together
-from gavel.schemas import INT, LONG, STRING, record
+from gavel.sources import specs
 from gavel.sources.dataset import Dataset
 from gavel.sources.folders import Folder
 from gavel.sources.table import Table, TableSpec
 
-AUCTION = ("auction_id",)
-AUCTION_AND_POLL = ("auction_id", "seen_at")
-ITEM = ("item_id",)
-
-LISTINGS = TableSpec("listings", schemas.LISTINGS, AUCTION, day_of="first_seen")
-SIGHTINGS = TableSpec("sightings", schemas.SIGHTINGS, AUCTION_AND_POLL, day_of="seen_at")
-ITEM_CATALOG = TableSpec("item_catalog", schemas.ITEM_CATALOG, ITEM)
-
-# The quarantine: input that could not be loaded, each piece once however often it is delivered.
-REJECTED_SNAPSHOTS = TableSpec(
-    "rejected_snapshots",
-    record(file_name=STRING, position=INT, reason=STRING, raw_text=STRING),
-    ("file_name", "position"),
-)
-REJECTED_FEED_ROWS = TableSpec(
-    "rejected_feed_rows", record(schemas.AUCTION_FEED, reason=STRING), AUCTION_AND_POLL
-)
-REJECTED_ITEM_DOCUMENTS = TableSpec(
-    "rejected_item_documents",
-    record(fetch_id=LONG, item_id=LONG, reason=STRING, raw_text=STRING),
-    ("fetch_id",),
-)
-REJECTED_REQUESTS = TableSpec(
-    "rejected_requests",
-    record(file_name=STRING, line_number=INT, raw_text=STRING),
-    ("file_name", "line_number"),
-)
-
 
 class MarketStore:
     """The store at a location. Opening it touches nothing; :meth:`create` sets it up."""
@@ -47,19 +18,23 @@ class MarketStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.listings = Table(self.folder, LISTINGS)
-        self.sightings = Table(self.folder, SIGHTINGS)
-        self.item_catalog = Table(self.folder, ITEM_CATALOG)
+        self.listings = Table(self.folder, specs.LISTINGS)
+        self.sightings = Table(self.folder, specs.SIGHTINGS)
+        self.item_catalog = Table(self.folder, specs.ITEM_CATALOG)
         self.core_tables = (self.listings, self.sightings, self.item_catalog)
 
+    def exists(self) -> bool:
+        """Whether a store has been set up here."""
+        return self.listings.exists()
+
     def create(self, reset: bool = False) -> "MarketStore":
         """Create the core tables that are missing.
 
         ``reset`` also empties every table there is, since the derived ones describe the old rows.
         """
         if reset:
-            for name in self.folder.versioned_subfolders():
-                Table.reset(self.folder / name)
+            for table in reversed(self.tables()):
+                table.reset()
         for table in self.core_tables:
             table.create()
         return self
@@ -71,7 +46,7 @@ class MarketStore:
 
     def adopt(self, dataset: Dataset) -> "MarketStore":
         """Set up a new store on top of a dataset's exported tables, without copying them."""
-        if self.folder.versioned_subfolders():
+        if self.exists():
             raise FileExistsError(f"There is a store at {self.folder.path} already.")
         for table in self.core_tables:
             table.adopt(dataset.path(table.spec.name))
@@ -81,6 +56,10 @@ class MarketStore:
         """A quarantine or derived table, which is created on first use."""
         return Table(self.folder, spec).create()
 
+    def tables(self) -> list[Table]:
+        """The tables that exist, core tables first."""
+        return [table for spec in specs.ALL if (table := Table(self.folder, spec)).exists()]
+
     def market(self) -> Market:
         """The core tables as they stand now."""
         return Market(*(table.read() for table in self.core_tables))

@@ -11,7 +11,7 @@ keeps showing the table as it was when it was read. A table must have one writer
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,9 @@ from gavel.sources.folders import Folder
 # The lowest and highest value of some columns in a batch.
 Extent = Mapping[str, tuple[Any, Any]]
 
+# A batch that covers no more than this is written as it is partitioned, without a shuffle.
+SHORT_PERIOD = timedelta(days=14)
+
 _BOOKMARK_FORMAT = "_UP_TO_%Y%m%dT%H%M%S.%f"
 
 
@@ -34,6 +37,11 @@ def extent_of(rows: DataFrame, *columns: str) -> Extent:
     return {column: tuple(pair) for column, pair in zip(columns, bounds)}
 
 
+def _is_bulk(extent: Extent | None) -> bool:
+    periods = (high - low for low, high in (extent or {}).values() if isinstance(low, datetime))
+    return extent is None or any(period > SHORT_PERIOD for period in periods)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns, its non-null key, and the time by whose day it is partitioned."""
@@ -54,17 +62,20 @@ class Table:
         self.key = list(spec.key)
         self.columns = spec.schema.names
 
-    @staticmethod
-    def reset(folder: Folder) -> None:
-        """Give the table in ``folder``, whatever its columns, a new and empty version."""
-        folder.add_version(lambda version: (version / "rows").make())
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return bool(self.folder.versions())
 
     def create(self) -> "Table":
         """Make an empty table unless there is one."""
-        if not self.folder.versions():
-            self.reset(self.folder)
+        if not self.exists():
+            self.reset()
         return self
 
+    def reset(self) -> None:
+        """Start afresh with no rows."""
+        self.folder.add_version(lambda version: (version / "rows").make())
+
     def adopt(self, path: str) -> None:
         """Start afresh from Parquet data elsewhere, which is read in place and never written to."""
 
@@ -77,7 +88,7 @@ class Table:
     def read(self, within: Extent | None = None) -> DataFrame:
         """The table's rows, or those whose key lies ``within`` an extent.
 
-        An extent prunes day partitions and, as files are sorted by key, Parquet row groups.
+        An extent prunes day partitions and, as ids rise over time, Parquet row groups.
         """
         version = self._current()
         rows = self._inserted(version, within).drop("load_id")
@@ -102,7 +113,7 @@ class Table:
         ``within`` is an extent that covers ``rows``. A deleted key comes back only by an upsert.
         """
         absent = rows.join(self.read(within).select(self.key), self.key, "anti")
-        self._write_rows(self._current(), absent, load_id)
+        self._write_rows(self._current(), absent, load_id, bulk=_is_bulk(within))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, in one step."""
@@ -184,15 +195,17 @@ class Table:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.spec.schema)
         return rows.selectExpr(*casts, *extra)
 
-    def _write_rows(self, version: Folder, rows: DataFrame, load_id: str | None = None) -> None:
+    def _write_rows(
+        self, version: Folder, rows: DataFrame, load_id: str | None = None, bulk: bool = True
+    ) -> None:
+        """A ``bulk`` write is sorted by day and key, so that no task writes a file for every day."""
         rows = self._conform(rows).withColumn("load_id", F.lit(load_id).cast("string"))
         days = []
         if self.spec.day_of:
-            # Rebalancing gives each day few files, and still splits a large day across tasks.
-            rows = rows.withColumn("day", F.col(self.spec.day_of).cast("date"))
-            rows, days = rows.hint("rebalance", "day"), ["day"]
-        writer = rows.sortWithinPartitions(*days, *self.key).write.mode("append")
-        writer.partitionBy(days).parquet((version / "rows").path)
+            rows, days = rows.withColumn("day", F.col(self.spec.day_of).cast("date")), ["day"]
+            if bulk:
+                rows = rows.orderBy("day", *self.key)
+        rows.write.mode("append").partitionBy(days).parquet((version / "rows").path)
 
     def _write_changes(self, changes: DataFrame) -> DataFrame:
         folder = self._current() / "changes"

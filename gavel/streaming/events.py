@@ -8,68 +8,33 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from gavel import schemas
+from gavel.jobs.ingest import poll_extent
 from gavel.jobs.pricing import Appraiser
 from gavel.operators import offers, polls
 from gavel.operators.selection import first_per_key
-from gavel.schemas import DOUBLE, INT, LONG, STRING, TIME, record
-from gavel.sources.store import AUCTION, MarketStore
-from gavel.sources.table import TableSpec, extent_of
+from gavel.sources.specs import NEW_LISTINGS, QUOTES, UNDERPRICED_ALERTS
+from gavel.sources.store import MarketStore
+from gavel.sources.table import extent_of
 
 # A row that lands later than this is no news: its auction is over.
 MAX_DELAY = timedelta(hours=50)
 
-NEW_LISTINGS = TableSpec("new_listings", schemas.LISTINGS, AUCTION, day_of="first_seen")
-UNDERPRICED_ALERTS = TableSpec(
-    "underpriced_alerts",
-    record(
-        auction_id=LONG,
-        seen_at=TIME,
-        item_id=LONG,
-        name=STRING,
-        quantity=INT,
-        unit_price=DOUBLE,
-        sell_price=DOUBLE,
-    ),
-    AUCTION,
-    day_of="seen_at",
-)
-QUOTES = TableSpec(
-    "quotes",
-    record(
-        request_id=LONG,
-        requested_at=TIME,
-        item_id=LONG,
-        quantity=INT,
-        historical_price=DOUBLE,
-        median_competitor_price=DOUBLE,
-        lowest_competitor_price=DOUBLE,
-        name=STRING,
-        quality=STRING,
-        item_class=STRING,
-        recommended_unit_price=DOUBLE,
-        recommended_price=DOUBLE,
-    ),
-    ("request_id",),
-    day_of="requested_at",
-)
-
 
 def emit_new_listings(store: MarketStore, batch: DataFrame, max_delay: timedelta = MAX_DELAY) -> None:
     """Emit each auction as it stood in its first usable row to land in time."""
     timely = polls.landed_within(polls.usable_rows(batch), max_delay)
     listings = polls.first_sightings(timely, polls.ARRIVAL_ORDER)
-    store.table(NEW_LISTINGS).insert_absent(listings, extent_of(batch, "auction_id"))
+    store.table(NEW_LISTINGS).insert_absent(listings, poll_extent(batch))
 
 
 def raise_underpriced_alerts(store: MarketStore, batch: DataFrame) -> None:
     """Emit an alert for the first row to land that shows an auction below the vendor price."""
     underpriced = offers.underpriced(polls.priced_rows(batch), store.item_catalog.read())
-    alerts = first_per_key(underpriced, AUCTION, polls.ARRIVAL_ORDER)
-    store.table(UNDERPRICED_ALERTS).insert_absent(alerts, extent_of(batch, "auction_id"))
+    alerts = first_per_key(underpriced, ["auction_id"], polls.ARRIVAL_ORDER)
+    store.table(UNDERPRICED_ALERTS).insert_absent(alerts, poll_extent(batch))
 
 
 def answer_requests(store: MarketStore, appraiser: Appraiser, batch: DataFrame) -> None:
     """Emit a quote for each request."""
     quotes = appraiser.quote(batch.dropDuplicates(["request_id"]))
-    store.table(QUOTES).insert_absent(quotes, extent_of(batch, "request_id"))
+    store.table(QUOTES).insert_absent(quotes, extent_of(batch, "request_id", "requested_at"))

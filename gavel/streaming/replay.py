@@ -13,7 +13,7 @@ from gavel.functions.times import literal
 from gavel.runtime import scratch_folder
 from gavel.sources import landing
 from gavel.sources.folders import Folder
-from gavel.streaming.runner import Step, start
+from gavel.streaming.runner import Step, run_stream
 
 DELIVERIES = 3
 # Deliveries are cut at the quantiles of this many values, picked by hash. No row is left out.
@@ -53,7 +53,7 @@ def _replay(
     inbox.make()
     for part in parts:
         deliver(part, inbox.path)
-        start(watch(inbox.path), step, (workspace / "progress").path).awaitTermination()
+        run_stream(watch(inbox.path), step, (workspace / "progress").path)
 
 
 def _consecutive_parts(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:

@@ -1,19 +1,32 @@
-"""Starting a streaming job."""
+"""Running a streaming job."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+
+from gavel.runtime import default_setting
 
 Step = Callable[[DataFrame], object]
 
+# Left alone, Spark starts a task for each file of a batch, only to look up the file's size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
-def start(stream: DataFrame, step: Step, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def run_stream(stream: DataFrame, step: Step, checkpoint: str, every: str | None = None) -> None:
     """Apply ``step`` to each micro-batch, resuming from the progress saved in ``checkpoint``.
 
     By default the job catches up with what has landed and ends. With ``every``, such as
-    ``"1 hour"``, it keeps running. A batch that was interrupted is given to ``step`` again.
+    ``"1 hour"``, it runs until it is stopped. An interrupted batch is given to ``step`` again.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: step(batch))
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    spark = stream.sparkSession
+    writer = (
+        stream.writeStream.foreachBatch(lambda batch, _: step(batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

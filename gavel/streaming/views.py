@@ -1,58 +1,20 @@
 """Steps that keep a table equal to what a batch job would compute from all rows so far."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel import schemas
 from gavel.functions import times
 from gavel.jobs.ingest import poll_extent
 from gavel.operators import polls, signals
 from gavel.operators.history import Market, market_cohort
-from gavel.operators.skew import lookup_side
+from gavel.operators.skew import lookup_side, spread
 from gavel.rules import SaleRules
-from gavel.schemas import BOOLEAN, DOUBLE, LONG, TIME, record
-from gavel.sources.store import AUCTION, AUCTION_AND_POLL, MarketStore
-from gavel.sources.table import TableSpec, extent_of
-
-LIVE_MARKET = TableSpec("live_market", schemas.LIVE_MARKET, AUCTION)
-POLL_COMPETITION = TableSpec(
-    "poll_competition",
-    record(
-        item_id=LONG,
-        seen_at=TIME,
-        listing_count=LONG,
-        median_competitor_price=DOUBLE,
-        lowest_competitor_price=DOUBLE,
-    ),
-    ("item_id", "seen_at"),
-    day_of="seen_at",
-)
-LISTING_OUTCOMES = TableSpec(
-    "listing_outcomes",
-    record(
-        auction_id=LONG,
-        item_id=LONG,
-        first_seen=TIME,
-        times_seen=LONG,
-        unit_price=DOUBLE,
-        sold=BOOLEAN,
-    ),
-    AUCTION,
-    day_of="first_seen",
-)
-
-# The distinct rows seen so far, from which a late row's part of a view is recomputed.
-COMPETITION_LOG = TableSpec(
-    "poll_competition_log",
-    record(schemas.SIGHTINGS, item_id=LONG, unit_price=DOUBLE),
-    AUCTION_AND_POLL,
-    day_of="seen_at",
-)
-OUTCOME_LOG = replace(COMPETITION_LOG, name="listing_outcomes_log", schema=schemas.POLL_ROWS)
+from gavel.sources import specs
+from gavel.sources.store import MarketStore
+from gavel.sources.table import extent_of
 
 
 def update_live_market(store: MarketStore, batch: DataFrame) -> None:
@@ -60,7 +22,7 @@ def update_live_market(store: MarketStore, batch: DataFrame) -> None:
 
     The poll's time is bookmarked, because a poll in which nothing is buyable leaves no row.
     """
-    table = store.table(LIVE_MARKET)
+    table = store.table(specs.LIVE_MARKET)
     held = table.bookmark()
     _, newest = extent_of(batch, "seen_at")["seen_at"]
     if newest is None or (held and newest < held):
@@ -75,14 +37,14 @@ def update_live_market(store: MarketStore, batch: DataFrame) -> None:
 
 def update_poll_competition(store: MarketStore, batch: DataFrame) -> None:
     """Recompute the competitor prices of every item and poll for which the batch has a listing."""
-    log = store.table(COMPETITION_LOG)
-    keys = list(POLL_COMPETITION.key)
+    log = store.table(specs.POLL_COMPETITION_LOG)
+    keys = ["item_id", "seen_at"]
     offered = polls.priced_rows(batch).select(log.columns)
     extent = poll_extent(batch)
     log.insert_absent(offered.distinct(), extent)
     touched = lookup_side(offered.select(keys).distinct())
     listings = log.read({"seen_at": extent["seen_at"]}).join(touched, keys, "semi")
-    store.table(POLL_COMPETITION).upsert(signals.competition(listings, keys))
+    store.table(specs.POLL_COMPETITION).upsert(signals.competition(spread(listings), keys))
 
 
 def update_listing_outcomes(
@@ -93,7 +55,8 @@ def update_listing_outcomes(
     Auctions in the range of the batch, or of those that have just matured, are judged afresh from
     all their rows. So a late row can correct an outcome, or withdraw it from the cohort.
     """
-    log, outcomes = store.table(OUTCOME_LOG), store.table(LISTING_OUTCOMES)
+    log = store.table(specs.LISTING_OUTCOMES_LOG)
+    outcomes = store.table(specs.LISTING_OUTCOMES)
     extent = poll_extent(batch)
     _, newest = extent["seen_at"]
     if newest is None:
@@ -105,7 +68,8 @@ def update_listing_outcomes(
     due = None
     if previous:
         matured = log.read({"seen_at": (rules_at(previous).matured_before, rules.matured_before)})
-        due = extent_of(matured.select(*AUCTION).union(batch.select(*AUCTION)), *AUCTION)
+        auctions = matured.select("auction_id").union(batch.select("auction_id"))
+        due = extent_of(auctions, "auction_id")
     rows = log.read(due)
     market = Market(polls.first_sightings(rows), rows, store.item_catalog.read())
     outcomes.sync(market_cohort(market, rules), due)
