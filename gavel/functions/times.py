@@ -21,7 +21,7 @@ def hour_start(time: str) -> Column:
 
 def hour_boundaries(start: str, end: str) -> Column:
     """How often the hour strikes between two times: once from 12:59 to 13:01."""
-    return F.timestamp_diff("HOUR", hour_start(start), hour_start(end))
+    return F.date_diff(end, start).cast("long") * 24 + F.hour(end) - F.hour(start)
 
 
 def date_parts(time: str) -> list[Column]:

@@ -88,13 +88,14 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     reason = F.when(F.col("status") != "ok", F.col("status")).when(
         F.isnotnull("position"), polls.rejection_reason()
     )
+    entry_text = F.when(F.isnotnull("position"), F.coalesce("entry", F.lit("null")))
     return entries.select(
         *ENTRY_ORDER,
         "status",
         *polls.REQUIRED_FIELDS,
         *polls.OPTIONAL_FIELDS,
         reason.alias("reason"),
-        F.when(~polls.is_usable(), F.coalesce("rejected_body", "entry")).alias("raw_text"),
+        F.when(~polls.is_usable(), F.coalesce("rejected_body", entry_text)).alias("raw_text"),
     )
 
 
