@@ -39,7 +39,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Search forest settings on the store's sales, and save the best model."""
     market = MarketStore(spark, args.store).market()
     categorical = ITEM_CATEGORIES if args.categories else ()
-    rows = training.training_set(market, options.sale_rules(args), categorical)
+    cohort = training.stored_cohort(market, options.sale_rules(args), categorical)
+    rows = training.training_set(cohort, categorical)
     if args.untuned:
         training.train_model(rows, UNTUNED_MODELS[args.untuned](args.seed), args.model)
     else:

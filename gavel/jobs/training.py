@@ -13,7 +13,7 @@ from gavel.models.selection import FOREST_GRID, Candidate
 from gavel.operators import signals
 from gavel.operators.history import Market, market_cohort
 from gavel.rules import SaleRules
-from gavel.runtime import summary_table
+from gavel.runtime import materialize, summary_table
 from gavel.schemas import BOOLEAN, DOUBLE, INT, record
 from gavel.sources.csv_reports import write_report
 
@@ -27,10 +27,15 @@ SEARCH_REPORT = record(
 )
 
 
-def training_set(market: Market, rules: SaleRules, categorical: Sequence[str] = ()) -> TrainingSet:
-    """The market's priced sales, encoded with any ``categorical`` catalog columns."""
-    rows = signals.training_features(market_cohort(market, rules), categorical)
-    return prepare_training(rows, categorical)
+def stored_cohort(market: Market, rules: SaleRules, categorical: Sequence[str] = ()) -> DataFrame:
+    """The cohort's price columns, computed once so that the sighting log is read only once."""
+    needed = ("auction_id", "item_id", "first_seen", "quantity", "sold", "unit_price", *categorical)
+    return materialize(market_cohort(market, rules).select(*needed))
+
+
+def training_set(cohort: DataFrame, categorical: Sequence[str] = ()) -> TrainingSet:
+    """A stored cohort's priced sales, encoded with any ``categorical`` catalog columns."""
+    return prepare_training(signals.training_features(cohort, categorical), categorical)
 
 
 def train_model(training: TrainingSet, regressor: Estimator, model_folder: str) -> None:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gavel.operators.signals import PRICE_SIGNALS
 from gavel.runtime import checkpoint, materialize
@@ -17,8 +18,6 @@ ITEM_CATEGORIES = ("quality", "item_class")
 
 # Every category is an entry of every vector and a part of the model, so their number is limited.
 MAX_CATEGORIES = 10_000
-# A fit passes over its rows hundreds of times, so a task should have enough to be worth starting.
-ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -35,6 +34,7 @@ class TrainingSet:
 
     rows: DataFrame
     size: int
+    label_range: tuple[float, float]
     encoder: Encoder
 
 
@@ -63,12 +63,20 @@ def prepare_training(rows: DataFrame, categorical: Sequence[str] = ()) -> Traini
     a seed gives the same model on any cluster, and after the loss of an executor.
     """
     rows = materialize(rows)
-    size = rows.count()
+    size, lowest, highest = rows.select(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
     encoder = fit_encoder(rows, categorical)
-    tasks = max(2, math.ceil(size / ROWS_PER_TASK))
-    laid_out = rows.repartition(tasks, "auction_id").sortWithinPartitions("auction_id")
+    laid_out = rows.repartition(_task_count(size), "auction_id").sortWithinPartitions("auction_id")
     encoded = encoder.pipeline.transform(laid_out).select(*rows.columns, "features")
-    return TrainingSet(checkpoint(encoded), size, encoder)
+    return TrainingSet(checkpoint(encoded), size, (lowest, highest), encoder)
+
+
+def _task_count(rows: int) -> int:
+    """About 25 tasks for a million rows, and 2,500 for ten billion.
+
+    On each of a tree fit's many passes, every task ships a full set of histograms. That cost and
+    the time to scan a task's rows balance when the tasks grow with the square root of the rows.
+    """
+    return max(2, math.ceil(math.sqrt(rows) / 40))
 
 
 def _tags(categorical: Sequence[str]) -> str:

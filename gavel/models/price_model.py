@@ -1,6 +1,7 @@
 """Price models: an encoder and a regressor that are fitted, saved, loaded and applied as one."""
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.regression import RandomForestRegressor, RegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.models.encoding import TrainingSet
@@ -8,10 +9,22 @@ from gavel.sources.folders import Folder
 
 
 def fit_model(training: TrainingSet, regressor: Estimator) -> PipelineModel:
-    """Fit on all training rows. The result scores unencoded rows; its last stage is the regressor."""
+    """Fit on all training rows. The result includes the encoder, so it scores unencoded rows."""
     if not training.size:
         raise ValueError("There are no priced sales to learn from.")
-    return PipelineModel([*training.encoder.pipeline.stages, regressor.fit(training.rows)])
+    stages = [*training.encoder.pipeline.stages, regressor.fit(training.rows)]
+    if isinstance(regressor, RandomForestRegressor):
+        # A forest averages labels, so only a rounding error can carry it outside their range.
+        lowest, highest = training.label_range
+        clipped = f"least(greatest(prediction, {lowest!r}D), {highest!r}D) AS prediction"
+        statement = f"SELECT * EXCEPT (prediction), {clipped} FROM __THIS__"
+        stages.append(SQLTransformer(statement=statement))
+    return PipelineModel(stages)
+
+
+def regressor_of(model: PipelineModel) -> RegressionModel:
+    """The fitted regressor within a price model."""
+    return next(stage for stage in model.stages if isinstance(stage, RegressionModel))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
@@ -42,6 +55,6 @@ def score(rows: DataFrame, model: Transformer) -> DataFrame:
 
 def ranked_importances(model: PipelineModel, training: TrainingSet) -> list[tuple[str, float]]:
     """Each feature's share of a tree model's error reduction, largest first, ties by name."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
+    shares = regressor_of(model).featureImportances.toArray().tolist()
     named = zip(training.encoder.feature_names, shares, strict=True)
     return sorted(named, key=lambda feature: (-feature[1], feature[0]))

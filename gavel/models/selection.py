@@ -11,7 +11,7 @@ from gavel.models import regressors
 from gavel.models.encoding import TrainingSet, prepare_training
 from gavel.models.regressors import DEFAULT_SEED, ForestSettings
 from gavel.models.validation import Folds, mean_error
-from gavel.operators.selection import lowest
+from gavel.operators.selection import many_lowest
 from gavel.runtime import run_together
 
 FOLDS = 5
@@ -74,7 +74,8 @@ def compare_families(
     """
     sample = training
     if training.size > sample_size:
-        sample = prepare_training(lowest(training.rows.drop("features"), "auction_id", sample_size))
+        unencoded = training.rows.drop("features")
+        sample = prepare_training(many_lowest(unencoded, "auction_id", sample_size))
     trials = [(family, "sample", sample) for family in families]
     trials += [(family, "all", training) for family in families if family.on_all_rows]
     needed = {(family.name, rows.size): partial(_errors, family, rows) for family, _, rows in trials}

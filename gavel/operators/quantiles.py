@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A band spans about 0.025% of its values, so 64-bit numbers need fewer than 360,000 bands.
-BANDS_PER_LOG_UNIT = 4096
+# A band spans about 0.4% of its values, so all 64-bit numbers fit in fewer than 23,000 bands.
+BANDS_PER_LOG_UNIT = 256
 
 
 def distribution(

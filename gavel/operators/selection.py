@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SKETCH_ACCURACY = 10_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row by ``order``.
@@ -19,3 +21,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def lowest(rows: DataFrame, unique_column: str, count: int | None) -> DataFrame:
     """The ``count`` rows that are lowest in a unique column; all rows if ``count`` is None."""
     return rows if count is None else rows.orderBy(unique_column).limit(count)
+
+
+def many_lowest(rows: DataFrame, unique_column: str, count: int) -> DataFrame:
+    """Like :func:`lowest`, for a large ``count`` of rows that are cheap to read again.
+
+    Every task would send its own ``count`` rows to the last one. A sketch, whose error in rank is
+    guaranteed, first finds a value above which no wanted row can lie.
+    """
+    total = rows.count()
+    if total <= count:
+        return rows
+    share = min(1.0, (count + 1) / total + 2 / SKETCH_ACCURACY)
+    value = F.col(unique_column).cast("double")
+    bound = rows.select(F.percentile_approx(value, share, SKETCH_ACCURACY)).scalar()
+    return lowest(rows.where(value <= bound), unique_column, count)

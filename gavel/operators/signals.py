@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gavel.functions import times
 from gavel.operators import quantiles
 from gavel.operators.history import priced_sales
-from gavel.runtime import materialize
 
 PRICE_SIGNALS = ("historical_price", "median_competitor_price", "lowest_competitor_price")
 ITEM_DESCRIPTION = ("name", "quality", "item_class")
@@ -70,16 +69,14 @@ def training_features(cohort: DataFrame, attributes: Sequence[str] = ()) -> Data
 
     Signals are computed on the whole cohort before sales are picked, because unsold listings were
     competitors too. Every signal includes the listing's own price, so errors measured on these
-    rows are optimistic.
+    rows are optimistic. The cohort is read three times, so pass one that is stored.
     """
-    own = ["auction_id", "quantity", *attributes]
-    cohort = materialize(cohort.select(*own, "item_id", "first_seen", "sold", "unit_price"))
     signals = hourly_competition(cohort).join(historical_prices(cohort), "item_id")
     return (
         _with_hour(priced_sales(cohort))
         .join(signals, ["item_id", "hour_start"])
         .fillna(0.0, PRICE_SIGNALS)
-        .select(*own, *PRICE_SIGNALS, "unit_price")
+        .select("auction_id", "quantity", *attributes, *PRICE_SIGNALS, "unit_price")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.jobs import pricing, training
 from gavel.models import regressors
 from gavel.models.price_model import load_model
-from gavel.operators import polls
+from gavel.operators import polls, signals
 from gavel.operators.history import Market, market_cohort, sighting_counts
 from gavel.rules import SaleRules
 from gavel.runtime import materialize, run_together, scratch_folder
@@ -80,16 +80,18 @@ def appraiser(
 ) -> pricing.Appraiser:
     """The dataset's signals with the model in ``model_folder``, or else one trained and saved now."""
     tables = market(spark, data_dir)
+    listings = training.stored_cohort(tables, rules, categorical)
 
     def saved_model() -> PipelineModel:
         folder = model_folder or scratch_folder(spark)
         if not model_folder:
-            rows = training.training_set(tables, rules, categorical)
+            rows = training.training_set(listings, categorical)
             forest = regressors.random_forest(regressors.QUOTING_FOREST)
             training.train_model(rows, regressor or forest, folder)
         return load_model(spark, folder)
 
     def item_signals() -> DataFrame:
-        return materialize(pricing.market_signals(tables, live(spark, data_dir), rules))
+        prices = signals.historical_prices(listings)
+        return materialize(signals.item_signals(prices, live(spark, data_dir), tables.item_catalog))
 
     return pricing.Appraiser(*run_together(spark, item_signals, saved_model))

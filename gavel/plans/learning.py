@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.jobs import training as training_jobs
+from gavel.jobs.training import search_report, stored_cohort, train_tuned_forest, training_set
 from gavel.models import regressors, selection
 from gavel.models.encoding import ITEM_CATEGORIES, LABEL, TrainingSet, fit_encoder
 from gavel.models.price_model import fit_model, load_model, ranked_importances, score
@@ -13,11 +13,11 @@ from gavel.models.selection import COMPARISON_SAMPLE
 from gavel.models.validation import Folds, mean_error
 from gavel.operators import signals
 from gavel.operators.history import priced_sales
-from gavel.operators.selection import lowest
-from gavel.plans import common, prices
+from gavel.operators.selection import many_lowest
+from gavel.plans import common
 from gavel.plans.common import AT_EXPORT
 from gavel.rules import SaleRules
-from gavel.runtime import run_together, scratch_folder, summary_table
+from gavel.runtime import materialize, run_together, scratch_folder, summary_table
 from gavel.schemas import DOUBLE, INT, LONG, STRING, record
 
 _LINEAR_FIT = record(
@@ -41,14 +41,14 @@ def training_features(
     spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT
 ) -> DataFrame:
     """The training table: each sale with its quantity, three price signals and unit price."""
-    return signals.training_features(common.cohort(spark, data_dir, rules))
+    return signals.training_features(stored_cohort(common.market(spark, data_dir), rules))
 
 
 def training_sample(
     spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT, size: int = COMPARISON_SAMPLE
 ) -> DataFrame:
     """The repeatable sample of training rows on which model families are compared."""
-    return lowest(training_features(spark, data_dir, rules), "auction_id", size)
+    return many_lowest(materialize(training_features(spark, data_dir, rules)), "auction_id", size)
 
 
 def encode_features(spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT) -> DataFrame:
@@ -56,8 +56,12 @@ def encode_features(spark: SparkSession, data_dir: str, rules: SaleRules = AT_EX
 
     The names of the entries are in the metadata of the ``features`` column.
     """
-    encoder = fit_encoder(priced_sales(common.cohort(spark, data_dir, rules)), ITEM_CATEGORIES)
-    requests = prices.request_signals(spark, data_dir, rules).where("quantity IS NOT NULL")
+    market, live = common.market(spark, data_dir), common.live(spark, data_dir)
+    cohort = stored_cohort(market, rules, ITEM_CATEGORIES)
+    encoder = fit_encoder(priced_sales(cohort), ITEM_CATEGORIES)
+    items = signals.item_signals(signals.historical_prices(cohort), live, market.item_catalog)
+    requests = common.table(spark, data_dir, "quote_requests").where("quantity IS NOT NULL")
+    requests = signals.attach_signals(requests, items)
     names = {"feature_names": list(encoder.feature_names)}
     features = vector_to_array(F.col("features")).alias("features", metadata=names)
     return encoder.pipeline.transform(requests).select("request_id", features)
@@ -124,7 +128,7 @@ def tune_forest(
 ) -> DataFrame:
     """The test and training error of each of 18 forest settings, with the best marked."""
     candidates = selection.search_forests(_training_set(spark, data_dir, rules), seed=seed)
-    return training_jobs.search_report(spark, candidates)
+    return search_report(spark, candidates)
 
 
 def feature_importances(
@@ -158,7 +162,7 @@ def train_price_model(
     """The training rows, scored by the best forest of the search after it was saved and loaded."""
     training = _training_set(spark, data_dir, rules)
     model_folder = model_folder or scratch_folder(spark)
-    best = training_jobs.train_tuned_forest(training, model_folder, seed)[0].settings
+    best = train_tuned_forest(training, model_folder, seed)[0].settings
     return score(training.rows, load_model(spark, model_folder)).select(
         "auction_id",
         LABEL,
@@ -170,4 +174,4 @@ def train_price_model(
 
 
 def _training_set(spark: SparkSession, data_dir: str, rules: SaleRules) -> TrainingSet:
-    return training_jobs.training_set(common.market(spark, data_dir), rules)
+    return training_set(stored_cohort(common.market(spark, data_dir), rules))

@@ -6,7 +6,14 @@ import pytest
 from gavel.jobs.training import SEARCH_REPORT, train_tuned_forest
 from gavel.models import encoding, regressors, selection
 from gavel.models.encoding import ITEM_CATEGORIES, NUMERIC_FEATURES, fit_encoder, prepare_training
-from gavel.models.price_model import fit_model, load_model, ranked_importances, save_model, score
+from gavel.models.price_model import (
+    fit_model,
+    load_model,
+    ranked_importances,
+    regressor_of,
+    save_model,
+    score,
+)
 from gavel.models.regressors import ForestSettings
 from gavel.models.validation import Folds
 from gavel.schemas import DOUBLE, INT, LONG, STRING, record
@@ -177,6 +184,6 @@ def test_the_search_saves_the_candidate_with_the_lowest_test_error(spark, traini
     best, same, worst = train_tuned_forest(training, str(tmp_path), grid=grid)
     assert [best.settings, same.settings, worst.settings] == [grid[1], grid[2], grid[0]]
     assert best.train_mae < best.test_mae == same.test_mae < worst.test_mae
-    assert load_model(spark, str(tmp_path)).stages[-1].getNumTrees == 6
+    assert regressor_of(load_model(spark, str(tmp_path))).getNumTrees == 6
     report = read_report(spark, str(tmp_path / "search"), SEARCH_REPORT)
     assert tuples(report, "features_per_split", "is_best") == [(1, False), (4, False), (8, True)]

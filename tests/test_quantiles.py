@@ -8,8 +8,9 @@ import pytest
 
 from gavel.operators import quantiles
 from gavel.operators.running_median import running_medians
+from gavel.operators.selection import many_lowest
 from gavel.schemas import DOUBLE, INT, STRING, record
-from tests.builders import frame, tuples
+from tests.builders import column, frame, tuples
 
 ROWS = record(name=STRING, day=INT, price=DOUBLE, copies=INT)
 
@@ -79,3 +80,11 @@ def test_running_medians_equal_the_median_of_all_values_so_far(spark):
             so_far = [price for index, price in enumerate(prices) if index % 7 * 2 <= day]
             expected.append((name, day, len(so_far), median(so_far)))
     assert tuples(running_medians(rows, "name", "day", "price")) == sorted(expected)
+
+
+@pytest.mark.parametrize("count", [1, 4_999, 29_999, 40_000])
+def test_many_lowest_loses_no_row_to_its_sketch(spark, count):
+    # Ids this large are not exact as doubles, which is how the sketch holds them.
+    ids = range(2**62, 2**62 + 30_000)
+    rows = spark.range(ids.start, ids.stop).repartition(6)
+    assert column(many_lowest(rows, "id", count), "id") == list(ids[:count])

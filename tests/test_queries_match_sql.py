@@ -1,11 +1,9 @@
 """Every named query with a SQL statement returns what that statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from gavel.plans import sql
-from gavel.plans.index import named_queries
+from tests.query_results import QueryResults
 from tests.sql_checks import assert_same_table, run_sql
 
 # Queries that reach the result of another query by a different route.
@@ -18,25 +16,17 @@ SAME_RESULT = {
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The selected cases, run a few at a time because small queries leave most cores idle."""
-
-    def run(name, data_dir):
-        return named_queries()[name](spark, data_dir).toArrow()
-
     cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["dataset"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with QueryResults(spark) as results:
+        for case in cases:
+            results.start(case["name"], request.getfixturevalue(case["dataset"]))
+        yield results
 
 
 @pytest.mark.parametrize("name", [*sql.names(), *SAME_RESULT])
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_matches_its_statement(results, request, name, dataset):
-    expected = run_sql(request.getfixturevalue(dataset), sql.statement(SAME_RESULT.get(name, name)))
+    data_dir = request.getfixturevalue(dataset)
+    expected = run_sql(data_dir, sql.statement(SAME_RESULT.get(name, name)))
     assert expected.num_rows or dataset == "empty_dir", "the dataset does not exercise the query"
-    assert_same_table(results[name, dataset].result(), expected)
+    assert_same_table(results.table(name, data_dir), expected)
