@@ -2,11 +2,12 @@
 
 import inspect
 from argparse import Namespace
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from gavel.cli import options
-from gavel.cli.options import REPORT, RULES, STORE, option
+from gavel.cli.options import DATABASE, REPORT, RULES, STORE, option
 from gavel.operators.history import listing_history
 from gavel.plans.index import named_queries
 from gavel.sources.statements import run_statement_file
@@ -29,6 +30,18 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     options.output(run_statement_file(market, args.file), args.report)
 
 
+@commands.declare(
+    *DATABASE,
+    option("file", "text file with one SELECT in the database's own dialect"),
+    option("--split-by", "integer column of the result by which to read it in parallel"),
+    REPORT,
+)
+def database_sql(spark: SparkSession, args: Namespace) -> None:
+    """Have a relational database run a SQL file, and read its result into the cluster."""
+    statement = Path(args.file).read_text(encoding="utf-8-sig")
+    options.output(options.database(spark, args).read_query(statement, args.split_by), args.report)
+
+
 @commands.declare(
     option("name", "one of: %(choices)s", choices=named_queries(), metavar="name"),
     option("data", "a dataset, or a store if the query reads only the market's three tables"),

@@ -1,19 +1,17 @@
 """Subcommands that set up, load and maintain the store."""
 
-import json
 from argparse import Namespace
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from gavel import schemas
 from gavel.cli import options
-from gavel.cli.options import DOCUMENTS, LIMIT, REPORT, RULES, SNAPSHOTS, STORE, option
+from gavel.cli.options import DATABASE, DOCUMENTS, LIMIT, REPORT, RULES, SNAPSHOTS, STORE, option
 from gavel.jobs import ingest, refresh
 from gavel.jobs.backfill import CatalogBackfill
 from gavel.jobs.hourly import HourlyLoad
 from gavel.sources import landing
-from gavel.sources.database import RELATIONAL_LAYOUT, STORE_LAYOUT, Database
+from gavel.sources.database import RELATIONAL_LAYOUT, STORE_LAYOUT
 from gavel.sources.dataset import Dataset
 from gavel.sources.store import MarketStore
 
@@ -41,22 +39,20 @@ def init_store(spark: SparkSession, args: Namespace) -> None:
 
 @commands.declare(
     STORE,
-    option("url", "JDBC URL of the database"),
-    option("--jdbc-options", "JSON file of further JDBC options, such as user and password"),
+    *DATABASE,
     option("--layout", "table and column names", choices=LAYOUTS, default="relational"),
-    option("--connections", "parallel connections per table", type=int, default=Database.connections),
 )
 def import_database(spark: SparkSession, args: Namespace) -> None:
     """Copy the rows that the store lacks from a relational database."""
-    settings = json.loads(Path(args.jdbc_options).read_bytes()) if args.jdbc_options else {}
-    database = Database(spark, args.url, settings, args.connections)
-    MarketStore(spark, args.store).create().load(database.market(LAYOUTS[args.layout]))
+    market = options.database(spark, args).market(LAYOUTS[args.layout])
+    MarketStore(spark, args.store).create().load(market)
 
 
 @commands.declare(STORE, SNAPSHOTS)
 def ingest_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Load landed snapshots into listings and sightings."""
-    ingest.ingest_snapshots(MarketStore(spark, args.store), landing.read_files(spark, args.snapshots))
+    files = landing.read_files(spark, args.snapshots)
+    ingest.ingest_snapshots(MarketStore(spark, args.store), files)
 
 
 @commands.declare(STORE, SNAPSHOTS, REPORT)
@@ -94,11 +90,12 @@ def backfill_items(spark: SparkSession, args: Namespace) -> None:
     SNAPSHOTS,
     DOCUMENTS,
     LIMIT,
-    option("--poll", "time of the one poll to run (default: all unfinished)", type=options.utc_time),
+    option("--poll", "the one poll to run (default: all unfinished)", type=options.utc_time),
 )
 def hourly_load(spark: SparkSession, args: Namespace) -> None:
     """The scheduled load: per landed poll, store its snapshot and then backfill items."""
-    files, documents = landing.read_files(spark, args.snapshots), options.item_documents(spark, args)
+    files = landing.read_files(spark, args.snapshots)
+    documents = options.item_documents(spark, args)
     load = HourlyLoad(MarketStore(spark, args.store), files, documents, args.limit)
     runs = load.run(args.poll) if args.poll else load.catch_up()
     options.output(runs.orderBy("seen_at", ascending=False))

@@ -1,8 +1,10 @@
 """Declaring subcommands, and the options that several of them share."""
 
+import json
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from gavel.rules import BACKFILL_LIMIT, SaleRules
 from gavel.runtime import materialize
 from gavel.sources import landing
 from gavel.sources.csv_reports import write_report
+from gavel.sources.database import Database
 
 Option = tuple[str, dict]
 Handler = Callable[[SparkSession, Namespace], None]
@@ -64,7 +67,7 @@ STORE = option("store", "location of the market store")
 MODEL = option("model", "folder of the saved model")
 SNAPSHOTS = option("snapshots", "folder of landed JSON snapshots, or a .parquet archive of them")
 DOCUMENTS = option("documents", "Parquet table of item documents")
-LIMIT = option("--limit", "missing ids per run, or 'all'", type=count_or_all, default=BACKFILL_LIMIT)
+LIMIT = option("--limit", "item ids per run, or 'all'", type=count_or_all, default=BACKFILL_LIMIT)
 REPORT = option("--report", "folder of a CSV report to replace; otherwise some rows are printed")
 RULES = (
     option("--as-of", "ISO time to report as of (default: now)", type=utc_time, default="now"),
@@ -81,6 +84,11 @@ RULES = (
         default=SaleRules.max_sightings,
     ),
 )
+DATABASE = (
+    option("url", "JDBC URL of the database"),
+    option("--jdbc-options", "JSON file of further JDBC options, such as user and password"),
+    option("--connections", "connections per table", type=int, default=Database.connections),
+)
 LIVE_SOURCE = (
     option("--feed", "Parquet poll rows whose newest poll is the live market"),
     option("--snapshots", "landed snapshots whose newest poll is the live market"),
@@ -102,11 +110,16 @@ def live_market(spark: SparkSession, args: Namespace) -> DataFrame:
     """The live market given by the ``LIVE_SOURCE`` options. It is not loaded into the store."""
     require_one(args, "feed", "snapshots")
     if args.feed:
-        rows = landing.read_rows(spark, args.feed, schemas.AUCTION_FEED)
+        live = polls.live_market(landing.read_rows(spark, args.feed, schemas.AUCTION_FEED))
     else:
-        files = snapshots.newest_files(landing.read_files(spark, args.snapshots))
-        rows = snapshots.valid_entries(snapshots.parse_snapshots(files))
-    return materialize(polls.live_market(rows))
+        live = snapshots.live_market(landing.read_files(spark, args.snapshots))
+    return materialize(live)
+
+
+def database(spark: SparkSession, args: Namespace) -> Database:
+    """The database given by the ``DATABASE`` options."""
+    settings = json.loads(Path(args.jdbc_options).read_bytes()) if args.jdbc_options else {}
+    return Database(spark, args.url, settings, args.connections)
 
 
 def item_documents(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -94,8 +94,9 @@ def best_offers(spark: SparkSession, args: Namespace) -> None:
 @commands.declare(STORE, REPORT_FOLDER, *LIVE_SOURCE)
 def underpriced(spark: SparkSession, args: Namespace) -> None:
     """Report the live listings that cost less than a vendor pays."""
-    live, item_catalog = options.live_market(spark, args), MarketStore(spark, args.store).item_catalog
-    options.output(pricing.report_underpriced(live, item_catalog.read(), args.report))
+    live = options.live_market(spark, args)
+    item_catalog = MarketStore(spark, args.store).item_catalog.read()
+    options.output(pricing.report_underpriced(live, item_catalog, args.report))
 
 
 def _appraiser(spark: SparkSession, args: Namespace, live: DataFrame) -> Appraiser:

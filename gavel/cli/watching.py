@@ -3,7 +3,7 @@
 from argparse import Namespace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
 from gavel.cli import options
@@ -11,7 +11,7 @@ from gavel.cli.options import LIVE_SOURCE, MODEL, RULES, STORE, option
 from gavel.jobs.pricing import Appraiser
 from gavel.sources import landing
 from gavel.sources.store import MarketStore
-from gavel.streaming import events, loads, views
+from gavel.streaming import events, health, loads, views
 from gavel.streaming.runner import Step, run_stream
 
 commands = options.Commands()
@@ -19,7 +19,7 @@ commands = options.Commands()
 STREAM = (
     option("landing", "folder in which the input lands"),
     option("checkpoint", "folder in which this job saves its progress"),
-    option("--every", "keep running at this interval, such as '1 hour' (default: catch up and end)"),
+    option("--every", "run on at this interval, such as '1 hour' (default: catch up and end)"),
     option("--max-files", "most files in one batch", type=int),
 )
 BACKFILL = option("--documents", "item documents from which to backfill after each loaded batch")
@@ -37,22 +37,27 @@ FEED_JOBS = {
 def watch_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Load JSON snapshots into the store as they land."""
     stream = landing.watch_files(spark, args.landing, args.max_files)
-    run_stream(stream, _load_step(loads.snapshot_load, spark, args), args.checkpoint, args.every)
+    _run(stream, _load_step(loads.snapshot_load, spark, args), args)
 
 
 @commands.declare(STORE, *STREAM, BACKFILL)
 def watch_feed(spark: SparkSession, args: Namespace) -> None:
     """Load raw poll rows into the store as they land."""
-    stream = landing.watch_rows(spark, args.landing, schemas.AUCTION_FEED, args.max_files)
-    run_stream(stream, _load_step(loads.feed_load, spark, args), args.checkpoint, args.every)
+    _run(_feed(spark, args), _load_step(loads.feed_load, spark, args), args)
 
 
 @commands.declare(option("job", "the table to maintain", choices=FEED_JOBS), STORE, *STREAM)
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep one derived table up to date from raw poll rows as they land."""
-    stream = landing.watch_rows(spark, args.landing, schemas.AUCTION_FEED, args.max_files)
     step = partial(FEED_JOBS[args.job], MarketStore(spark, args.store))
-    run_stream(stream, step, args.checkpoint, args.every)
+    _run(_feed(spark, args), step, args)
+
+
+@commands.declare(STORE, *STREAM)
+def watch_feed_health(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly counts of the raw poll rows that land, and of the unusable and late ones."""
+    arrivals = health.hourly_arrivals(_feed(spark, args))
+    _run(arrivals, partial(health.record_arrivals, MarketStore(spark, args.store)), args)
 
 
 @commands.declare(STORE, MODEL, *STREAM, *LIVE_SOURCE, *RULES)
@@ -61,11 +66,20 @@ def watch_requests(spark: SparkSession, args: Namespace) -> None:
     store, live = MarketStore(spark, args.store), options.live_market(spark, args)
     appraiser = Appraiser.load(args.model, store.market(), live, options.sale_rules(args))
     stream = landing.watch_rows(spark, args.landing, schemas.QUOTE_REQUESTS, args.max_files)
-    run_stream(stream, partial(events.answer_requests, store, appraiser), args.checkpoint, args.every)
+    _run(stream, partial(events.answer_requests, store, appraiser), args)
 
 
 def _load_step(make_load, spark: SparkSession, args: Namespace) -> Step:
     store = MarketStore(spark, args.store)
     if not args.documents:
         return make_load(store)
-    return loads.with_backfill(make_load(store), store, partial(options.item_documents, spark, args))
+    documents = partial(options.item_documents, spark, args)
+    return loads.with_backfill(make_load(store), store, documents)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return landing.watch_rows(spark, args.landing, schemas.AUCTION_FEED, args.max_files)
+
+
+def _run(stream: DataFrame, step: Step, args: Namespace) -> None:
+    run_stream(stream, step, args.checkpoint, args.every)

@@ -10,7 +10,7 @@ from gavel.rules import BACKFILL_LIMIT
 from gavel.runtime import cached, materialize, run_together
 from gavel.sources.specs import REJECTED_ITEM_DOCUMENTS
 from gavel.sources.store import MarketStore
-from gavel.sources.table import Extent
+from gavel.sources.table import Extent, Table
 
 
 class BackfillReport(NamedTuple):
@@ -32,6 +32,7 @@ class CatalogBackfill:
     def __init__(self, store: MarketStore, limit: int | None = BACKFILL_LIMIT):
         self.store = store
         self.limit = limit
+        self.quarantine = store.table(REJECTED_ITEM_DOCUMENTS)
         self._still_missing: DataFrame | None = None
 
     def run(
@@ -42,20 +43,24 @@ class CatalogBackfill:
         Invalid documents are quarantined and skipped. Retrying under the same ``load_id`` takes
         the same ids again, rather than the next ones, and reports the same numbers.
         """
+        spark, catalog = self.store.spark, self.store.item_catalog
         missing = materialize(self._missing_ids(loaded, load_id))
         requested = documents.join(lowest(missing, "item_id", self.limit), "item_id", "semi")
         with cached(items.parse_item_documents(requested)) as parsed:
-            new_items = items.catalog_rows(parsed)
-            missing_count, added = run_together(self.store.spark, missing.count, new_items.count)
-            quarantine = self.store.table(REJECTED_ITEM_DOCUMENTS)
-            writes = [lambda: quarantine.insert_absent(items.rejects(parsed))] if missing_count else []
-            if added:
-                writes.append(lambda: self.store.item_catalog.insert_absent(new_items, None, load_id))
-            run_together(self.store.spark, *writes)
-        self._still_missing = missing.join(self.store.item_catalog.read(), "item_id", "anti")
+            missing_count, added, _ = run_together(
+                spark,
+                missing.count,
+                lambda: _insert_if_any(catalog, items.catalog_rows(parsed), load_id),
+                lambda: _insert_if_any(self.quarantine, items.rejects(parsed)),
+            )
+        self._still_missing = missing.join(catalog.read(), "item_id", "anti")
         taken = missing_count if self.limit is None else min(self.limit, missing_count)
         return BackfillReport(taken, added, missing_count - added, self._still_missing)
 
+    def forget(self) -> None:
+        """Have the next run look at all listings, because some were stored without a backfill."""
+        self._still_missing = None
+
     def _missing_ids(self, loaded: Extent | None, load_id: str | None) -> DataFrame:
         catalog = self.store.item_catalog
         if self._still_missing is None:
@@ -64,3 +69,11 @@ class CatalogBackfill:
             listed = self.store.listings.read(loaded).select("item_id").union(self._still_missing)
         missing = items.missing_items(listed, catalog.read()).select("item_id")
         return missing.union(catalog.loaded_by(load_id).select("item_id")) if load_id else missing
+
+
+def _insert_if_any(table: Table, rows: DataFrame, load_id: str | None = None) -> int:
+    """Most runs find nothing, and should not leave an empty file each. Returns the row count."""
+    count = rows.count()
+    if count:
+        table.insert_absent(rows, load_id=load_id)
+    return count

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gavel.functions import times
 from gavel.jobs import ingest
 from gavel.jobs.backfill import CatalogBackfill
-from gavel.operators import snapshots
+from gavel.operators import changes, snapshots
 from gavel.rules import BACKFILL_LIMIT
 from gavel.runtime import materialize, run_together, summary_table
-from gavel.sources.specs import LOAD_RUNS
+from gavel.sources.specs import LOAD_RUNS, LOADED_FILES
 from gavel.sources.store import MarketStore
 
 
@@ -19,6 +19,7 @@ class HourlyLoad:
     """Loads landed snapshot ``files`` into a store poll by poll, with items from ``documents``.
 
     A run ends by adding its row to the table of load runs. A poll without that row is run again.
+    A file that lands after its poll's run is still loaded, but gets no run of its own.
     """
 
     def __init__(
@@ -31,8 +32,9 @@ class HourlyLoad:
         self.store = store
         self.files = files
         self.documents = documents
-        self.backfill = CatalogBackfill(store, limit)
+        self.limit = limit
         self.runs = store.table(LOAD_RUNS)
+        self.loaded_files = store.table(LOADED_FILES)
 
     def catch_up(self) -> DataFrame:
         """Run every poll that has a readable file and no finished run; returns all runs."""
@@ -45,19 +47,33 @@ class HourlyLoad:
         return self.runs.read({"seen_at": (seen_at, seen_at)})
 
     def _run_pending(self, files: DataFrame) -> None:
-        """Parse the files of all unfinished polls once, then load those polls in order."""
-        timed = files.withColumn("seen_at", snapshots.poll_time())
-        pending = timed.join(self.runs.read(), "seen_at", "anti")
-        parsed = materialize(snapshots.parse_snapshots(pending), partition_by=["seen_at"])
+        """Parse all new files once, then load their polls in order."""
+        store = self.store
+        parsed = snapshots.parse_snapshots(self._new_files(files))
+        parsed = materialize(parsed, partition_by=["seen_at"])
+        readable = parsed.where("status = 'ok'").select("seen_at").distinct()
         polls, _ = run_together(
-            self.store.spark,
-            parsed.where("status = 'ok'").select("seen_at").distinct().collect,
-            lambda: ingest.quarantine_snapshots(self.store, parsed),
+            store.spark,
+            changes.mark_new(self.runs.read(), readable, "seen_at").collect,
+            lambda: ingest.quarantine_snapshots(store, parsed),
         )
-        for (seen_at,) in sorted(polls):
-            self._load(seen_at, parsed.where(F.col("seen_at") == times.literal(seen_at)))
+        backfill = CatalogBackfill(store, self.limit)
+        for seen_at, needs_run in sorted(polls):
+            entries = parsed.where(F.col("seen_at") == times.literal(seen_at))
+            if needs_run:
+                self._load(seen_at, entries, backfill)
+            else:
+                ingest.store_entries(store, entries)
+                backfill.forget()
+        self.loaded_files.insert_absent(parsed.select("file_name").distinct())
+
+    def _new_files(self, files: DataFrame) -> DataFrame:
+        """The files not loaded yet. Names are checked first, so that old polls are not opened."""
+        new = files.join(self.loaded_files.read(), "file_name", "anti")
+        earliest = new.select(F.min(snapshots.poll_time())).first()[0]
+        return new.where(F.ifnull(snapshots.poll_time() >= times.literal(earliest), F.lit(True)))
 
-    def _load(self, seen_at: datetime, parsed: DataFrame) -> None:
+    def _load(self, seen_at: datetime, parsed: DataFrame, backfill: CatalogBackfill) -> None:
         """Rows are stored under the poll's load id, so a retry counts those of earlier attempts."""
         store, load_id = self.store, seen_at.isoformat()
         loaded = ingest.store_entries(store, parsed, load_id)
@@ -65,7 +81,7 @@ class HourlyLoad:
             store.spark,
             lambda: store.listings.loaded_by(load_id, loaded).count(),
             lambda: store.sightings.loaded_by(load_id, loaded).count(),
-            lambda: self.backfill.run(self.documents, loaded, load_id),
+            lambda: backfill.run(self.documents, loaded, load_id),
         )
         item_counts = items.ids_requested, items.items_added, items.ids_still_missing
         run = (seen_at, listings, sightings, *item_counts)

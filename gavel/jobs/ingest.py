@@ -89,7 +89,7 @@ def append_sightings(store: MarketStore, feed: DataFrame) -> DataFrame:
 
 
 def repair_first_sightings(store: MarketStore, feed: DataFrame) -> DataFrame:
-    """Refreeze the listings that a late poll shows earlier; returns them with ``old_first_seen``."""
+    """Refreeze listings that a late poll shows earlier; returns them with ``old_first_seen``."""
     extent = poll_extent(feed)
     before = store.listings.read(extent)
     repaired = store.listings.upsert(polls.earlier_sightings(before, polls.usable_rows(feed)))

@@ -22,7 +22,7 @@ _QUOTE_NAMES = {
 
 
 def market_signals(market: Market, live: DataFrame, rules: SaleRules) -> DataFrame:
-    """Per item, the price signals from a market's history and ``live`` listings, and a description."""
+    """Per item, its description and its price signals from a market and its ``live`` listings."""
     prices = signals.historical_prices(market_cohort(market, rules))
     return signals.item_signals(prices, live, market.item_catalog)
 
@@ -61,11 +61,6 @@ def read_requests(store: MarketStore, files: DataFrame) -> DataFrame:
     return lines
 
 
-def report_quotes(appraiser: Appraiser, price_requests: DataFrame, report_folder: str) -> DataFrame:
-    """Quote every request, and replace the CSV report with the returned rows."""
-    return _publish(appraiser.quote(price_requests), report_folder)
-
-
 def report_file_quotes(
     appraiser: Appraiser, store: MarketStore, files: DataFrame, report_folder: str
 ) -> DataFrame:

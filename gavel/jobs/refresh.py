@@ -25,20 +25,22 @@ def refresh_history(store: MarketStore, rules: SaleRules, loaded: Extent | None
     if covered is None or rules.matured_before < covered:
         table.replace(history.listing_history(store.market(), rules))
     else:
-        due = _auctions_due(store, rules, covered, loaded) if loaded else None
-        market = Market(store.listings.read(due), store.sightings.read(due), store.item_catalog.read())
+        due = _auctions_due(store.listings.read(), rules, covered, loaded) if loaded else None
+        market = Market(*(core.read(due) for core in store.core_tables))
         table.sync(history.listing_history(market, rules), due)
     table.advance_bookmark(rules.matured_before)
 
 
 def refresh_historical_prices(store: MarketStore, rules: SaleRules) -> None:
-    """Insert, update and delete rows so that the price table holds the prices at ``rules.as_of``."""
+    """Insert, update and delete rows until the price table holds the prices at ``rules.as_of``."""
     prices = signals.historical_prices(history.market_cohort(store.market(), rules))
     store.table(HISTORICAL_PRICES).sync(prices)
 
 
-def _auctions_due(store: MarketStore, rules: SaleRules, covered: datetime, loaded: Extent) -> Extent:
+def _auctions_due(
+    listings: DataFrame, rules: SaleRules, covered: datetime, loaded: Extent
+) -> Extent:
     newly_matured = F.col("first_seen") >= times.literal(covered)
     touched = F.col("auction_id").between(*loaded["auction_id"])
-    listings = store.listings.read().where(history.has_matured(rules) & (newly_matured | touched))
-    return extent_of(listings, "auction_id")
+    due = listings.where(history.has_matured(rules) & (newly_matured | touched))
+    return extent_of(due, "auction_id")

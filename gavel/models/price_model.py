@@ -1,6 +1,7 @@
 """Price models: an encoder and a regressor that are fitted, saved, loaded and applied as one."""
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressor, RegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ def fit_model(training: TrainingSet, regressor: Estimator) -> PipelineModel:
     """Fit on all training rows. The result includes the encoder, so it scores unencoded rows."""
     if not training.size:
         raise ValueError("There are no priced sales to learn from.")
-    stages = [*training.encoder.pipeline.stages, regressor.fit(training.rows)]
+    stages = [*training.encoder.pipeline.stages, regressor.copy().fit(training.rows)]
     if isinstance(regressor, RandomForestRegressor):
         # A forest averages labels, so only a rounding error can carry it outside their range.
         lowest, highest = training.label_range

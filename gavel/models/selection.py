@@ -78,8 +78,8 @@ def compare_families(
         sample = prepare_training(many_lowest(unencoded, "auction_id", sample_size))
     trials = [(family, "sample", sample) for family in families]
     trials += [(family, "all", training) for family in families if family.on_all_rows]
-    needed = {(family.name, rows.size): partial(_errors, family, rows) for family, _, rows in trials}
-    errors = dict(zip(needed, run_together(training.rows.sparkSession, *needed.values())))
+    runs = {(family.name, rows.size): partial(_errors, family, rows) for family, _, rows in trials}
+    errors = dict(zip(runs, run_together(training.rows.sparkSession, *runs.values())))
     return [
         Comparison(family.name, scope, rows.size, family.folds, *errors[family.name, rows.size])
         for family, scope, rows in trials

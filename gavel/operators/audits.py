@@ -1,6 +1,6 @@
 """Checks on how far the stored market, and the sold label drawn from it, can be trusted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import money, times
@@ -25,7 +25,7 @@ def history_funnel(market: Market, rules: SaleRules) -> DataFrame:
     )
     return (
         _cross_checked(market, "left")
-        .groupBy(F.col("first_seen").cast("date").alias("first_seen_date"), outcome.alias("outcome"))
+        .groupBy(F.expr("date(first_seen) AS first_seen_date"), outcome.alias("outcome"))
         .agg(F.count("*").alias("listing_count"))
     )
 
@@ -49,7 +49,7 @@ def store_problems(market: Market) -> DataFrame:
 
 
 def poll_coverage(sightings: DataFrame) -> DataFrame:
-    """Per hour from the first poll to the last: polls, sightings, and auctions that came or went."""
+    """Per hour from the first poll to the last: polls, sightings, and auctions come or gone."""
     polls = sightings.groupBy("seen_at").agg(
         F.lit(1).alias("polls"), F.count("*").alias("sighting_count")
     )
@@ -70,26 +70,11 @@ def poll_coverage(sightings: DataFrame) -> DataFrame:
     )
 
 
-def poll_successors(sightings: DataFrame) -> DataFrame:
-    """Each distinct ``seen_at`` with the ``next_poll`` after it, null for the last.
-
-    Times are ordered within their hour, and only the hours are ordered globally. That stays
-    parallel even for a log in which every row carries a clock time of its own.
-    """
-    polls = sightings.select("seen_at").distinct().withColumn("hour", times.hour_start("seen_at"))
-    hours = polls.groupBy("hour").agg(F.min("seen_at").alias("opening"))
-    next_opening = F.lead("opening").over(Window.orderBy("hour")).alias("next_opening")
-    next_in_hour = F.lead("seen_at").over(Window.partitionBy("hour").orderBy("seen_at"))
-    return polls.join(hours.select("hour", next_opening), "hour").select(
-        "seen_at", F.coalesce(next_in_hour, "next_opening").alias("next_poll")
-    )
-
-
 def doubtful_sales(
     market: Market, rules: SaleRules, shortest_run_hours: int = SHORTEST_RUN_HOURS
 ) -> DataFrame:
     """Listings labelled sold that no poll found missing before they could have expired."""
-    successors = poll_successors(market.sightings).toDF("last_seen_at", "gone_at")
+    successors = history.poll_successors(market.sightings).toDF("last_seen_at", "gone_at")
     hours = F.col("hours_until_gone")
     return (
         history.market_cohort(market, rules)
@@ -102,7 +87,7 @@ def doubtful_sales(
 
 
 def silver_rounding_errors(feed: DataFrame) -> DataFrame:
-    """The buyouts whose silver a floating-point loader stores wrongly, and the auctions affected."""
+    """The buyouts whose silver a floating-point loader stores wrongly, with their auctions."""
     return (
         feed.select(
             "auction_id",

@@ -1,15 +1,19 @@
 """Prices as they stood at past moments, rebuilt from the stored market."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import money
 from gavel.operators import history, quantiles, signals
 from gavel.operators.history import Market
 from gavel.operators.running_median import running_medians
-from gavel.operators.skew import lookup_side
+from gavel.operators.skew import lookup_side, spread
+from gavel.rules import SaleRules
 from gavel.runtime import materialize
 
+# An item in one poll.
+MOMENT = ["item_id", "seen_at"]
+
 
 def competition_at_listing(cohort: DataFrame, market: Market) -> DataFrame:
     """For each cohort listing, the offers of its item in the poll in which it appeared.
@@ -17,24 +21,15 @@ def competition_at_listing(cohort: DataFrame, market: Market) -> DataFrame:
     Listings are never paired with their rivals. Each cohort price is put, with no weight, into
     the price distribution of its item and poll, where its rank is the number of cheaper offers.
     """
-    moment = ["item_id", "first_seen"]
-    stack = ["buyout_price", "quantity"]
     price = money.exact_unit_price().alias("value")
-    newcomers = materialize(cohort.select("auction_id", *moment, "sold", "unit_price", price))
-    offers = (
-        history.with_buyout(market.listings)
-        .where("quantity != 0")
-        .select("auction_id", "item_id", *stack)
-        .join(market.sightings.withColumnRenamed("seen_at", "first_seen"), "auction_id")
-        .distinct()
-        .join(lookup_side(newcomers.select(moment).distinct()), moment, "semi")
-        .select(*moment, price, F.lit(1).alias("offers"))
-    )
-    probes = newcomers.select(*moment, "value", F.lit(0).alias("offers"))
-    prices = materialize(quantiles.distribution(offers.union(probes), moment, "value", "offers"))
+    appeared = cohort.withColumnRenamed("first_seen", "seen_at")
+    newcomers = materialize(appeared.select("auction_id", *MOMENT, "sold", "unit_price", price))
+    offers = _offers_at(newcomers, market).select(*MOMENT, price, F.lit(1).alias("offers"))
+    probes = newcomers.select(*MOMENT, "value", F.lit(0).alias("offers"))
+    prices = materialize(quantiles.distribution(offers.union(probes), MOMENT, "value", "offers"))
     return (
-        newcomers.join(lookup_side(signals.summarise_competition(prices, moment)), moment)
-        .join(prices, [*moment, "value"], "left")
+        newcomers.join(lookup_side(signals.summarise_competition(prices, MOMENT)), MOMENT)
+        .join(prices, [*MOMENT, "value"], "left")
         .selectExpr(
             "auction_id",
             "item_id",
@@ -50,13 +45,74 @@ def competition_at_listing(cohort: DataFrame, market: Market) -> DataFrame:
 
 def historical_price_by_day(cohort: DataFrame) -> DataFrame:
     """Per item and day with sales, that day's median price and the median of all sales so far."""
-    day = F.col("first_seen").cast("date").alias("first_seen_date")
-    sales = materialize(history.priced_sales(cohort).select("item_id", day, "unit_price"))
+    sales = materialize(_dated_sales(cohort).select("item_id", "first_seen_date", "unit_price"))
     keys = ["item_id", "first_seen_date"]
     daily = (
         quantiles.distribution(sales, keys, "unit_price")
         .groupBy(keys)
         .agg(F.sum("weight").alias("day_sold"), quantiles.median().alias("day_price"))
     )
-    to_date = running_medians(sales, "item_id", "first_seen_date", "unit_price")
-    return daily.join(to_date.toDF(*keys, "sold_to_date", "historical_price"), keys)
+    return daily.join(_prices_to_date(sales), keys)
+
+
+def point_in_time_features(market: Market, rules: SaleRules) -> DataFrame:
+    """Each priced sale with the signals that a seller could have known before listing it.
+
+    Unlike the usual training rows these hold no trace of the label. The historical price covers
+    the whole days that had matured by then, and the competitors are those of the poll before.
+    """
+    own = ["auction_id", "item_id", "first_seen", "quantity"]
+    sales = _dated_sales(history.market_cohort(market, rules))
+    previous_polls = history.poll_successors(market.sightings).toDF("seen_at", "first_seen")
+    settled = F.timestamp_add("HOUR", F.lit(1 - rules.maturity_hours), "first_seen")
+    sales = materialize(
+        sales.select(*own, "first_seen_date", "unit_price")
+        .join(previous_polls, "first_seen", "left")
+        .withColumn("last_matured_date", F.date_sub(settled, 1))
+    )
+    offers = _offers_at(sales, market).withColumn("unit_price", money.unit_price())
+    return (
+        sales.join(lookup_side(signals.competition(spread(offers), MOMENT)), MOMENT, "left")
+        .join(_prices_as_known(sales), ["item_id", "last_matured_date"])
+        .fillna(0.0, signals.PRICE_SIGNALS)
+        .select(*own, *signals.PRICE_SIGNALS, "unit_price")
+    )
+
+
+def _offers_at(moments: DataFrame, market: Market) -> DataFrame:
+    """The stacks with a unit price that were on offer for the given items in the given polls."""
+    return (
+        history.with_buyout(market.listings)
+        .where("quantity != 0")
+        .select("auction_id", "item_id", "buyout_price", "quantity")
+        .join(market.sightings, "auction_id")
+        .distinct()
+        .join(lookup_side(moments.select(MOMENT).distinct()), MOMENT, "semi")
+    )
+
+
+def _dated_sales(cohort: DataFrame) -> DataFrame:
+    day = F.col("first_seen").cast("date")
+    return history.priced_sales(cohort).withColumn("first_seen_date", day)
+
+
+def _prices_to_date(sales: DataFrame) -> DataFrame:
+    medians = running_medians(sales, "item_id", "first_seen_date", "unit_price")
+    return medians.withColumnsRenamed({"count": "sold_to_date", "median": "historical_price"})
+
+
+def _prices_as_known(sales: DataFrame) -> DataFrame:
+    """An as-of lookup of each item's price at the sales' ``last_matured_date``.
+
+    Questions and prices are both reduced to one row per item and day before they share a window.
+    """
+    keys = ["item_id", "last_matured_date"]
+    prices = _prices_to_date(sales).withColumnRenamed("first_seen_date", "last_matured_date")
+    so_far = Window.partitionBy("item_id").orderBy("last_matured_date")
+    return (
+        sales.select(keys)
+        .distinct()
+        .unionByName(prices, allowMissingColumns=True)
+        .withColumn("historical_price", F.last("historical_price", ignorenulls=True).over(so_far))
+        .where("sold_to_date IS NULL")
+    )

@@ -90,7 +90,7 @@ def missing_items(listings: DataFrame, item_catalog: DataFrame) -> DataFrame:
 def backfill_queue(missing: DataFrame, limit: int = BACKFILL_LIMIT) -> DataFrame:
     """Mark the missing items that the next backfill takes: the ``limit`` lowest ids."""
     last_taken = lowest(missing, "item_id", limit).select(F.max("item_id")).scalar()
-    return missing.withColumn("in_next_batch", F.ifnull(F.col("item_id") <= last_taken, F.lit(False)))
+    return missing.withColumn("in_next_batch", (F.col("item_id") <= last_taken).eqNullSafe(True))
 
 
 def backfill_outcomes(

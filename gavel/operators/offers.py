@@ -29,7 +29,7 @@ def is_worth_buying(value: str, min_margin: float) -> Column:
 
 
 def underpriced(listings: DataFrame, item_catalog: DataFrame) -> DataFrame:
-    """The priced listings that can be resold to a vendor at a profit, with name and vendor price."""
+    """The priced listings that a vendor would buy for more, with name and vendor price."""
     return (
         listings.join(with_vendor_price(item_catalog), "item_id")
         .where(is_underpriced())

@@ -10,6 +10,7 @@ from gavel.operators.history import is_long_running
 from gavel.rules import SaleRules
 
 MEASURES = ("bid_price", "buyout_price", "quantity", "times_seen")
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Distinct-count sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -32,7 +33,7 @@ def profile_history(history: DataFrame, rules: SaleRules) -> DataFrame:
 
 
 def describe(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Per measure, the count, mean, sample deviation, extremes and exact quartiles of its values."""
+    """Per measure, its count of values, mean, sample deviation, extremes and exact quartiles."""
 
     def moments(measure: str) -> list[Column]:
         value = F.col(measure).cast("double")
@@ -48,12 +49,12 @@ def describe(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     quartiles = (
         quantiles.distribution(values, ["measure"], "value")
         .groupBy("measure")
-        .agg(*(quantiles.quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)))
+        .agg(*(quantiles.quantile(share).alias(name) for name, share in QUARTILES.items()))
     )
     return (
         _aggregate_each(rows, measures, "measure", moments)
         .join(quartiles, "measure", "left")
-        .select("measure", "value_count", "mean", "std_dev", "minimum", "p25", "p50", "p75", "maximum")
+        .select("measure", "value_count", "mean", "std_dev", "minimum", *QUARTILES, "maximum")
     )
 
 
@@ -63,8 +64,9 @@ def approximate_quartiles(
     """Per measure, quartiles from one pass of sketches, off by at most ``1 / accuracy`` in rank."""
 
     def statistics(measure: str) -> list[Column]:
-        sketch = F.percentile_approx(F.col(measure).cast("double"), [0.25, 0.5, 0.75], accuracy)
-        quartiles = (sketch[index].alias(name) for index, name in enumerate(("p25", "p50", "p75")))
+        value = F.col(measure).cast("double")
+        sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
+        quartiles = (sketch[index].alias(name) for index, name in enumerate(QUARTILES))
         return [F.count(measure).alias("value_count"), *quartiles]
 
     return _aggregate_each(rows, measures, "measure", statistics)

@@ -51,7 +51,8 @@ def _middle_ranks(counts: DataFrame) -> DataFrame:
         counts.groupBy("key", "period")
         .agg(F.sum("count").alias("count"))
         .selectExpr("key", "period", "sum(count) OVER (PARTITION BY key ORDER BY period) AS total")
-        .selectExpr("*", "0L AS prefix", "explode(sequence((total - 1) DIV 2, total DIV 2)) AS rank")
+        .withColumn("rank", F.expr("explode(sequence((total - 1) DIV 2, total DIV 2))"))
+        .withColumn("prefix", F.lit(0))
     )
 
 
@@ -74,7 +75,7 @@ def _find_next_digit(searches: DataFrame, counts: DataFrame, place: int) -> Data
     skipped = ", ".join(f"IF({name} <= rank, {name}, 0)" for name in under.values())
     return (
         searches.unionByName(tallies, allowMissingColumns=True)
-        .selectExpr(*searches.columns, *(f"sum({name}) {so_far} AS {name}" for name in under.values()))
+        .withColumns({name: F.expr(f"sum({name}) {so_far}") for name in under.values()})
         .where("rank IS NOT NULL")
         .selectExpr(
             "key",

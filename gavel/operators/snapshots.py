@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gavel.functions import strict_json
+from gavel.functions import strict_json, times
 from gavel.functions.strict_json import ANY_VALUE
 from gavel.operators import polls
+from gavel.operators.selection import first_per_key
 from gavel.schemas import INT, LONG, STRING, record
 
 # snapshot_yyyyMMddTHHmmss_N.json: the time of the poll, then the number of the part.
@@ -38,7 +39,7 @@ def poll_time(file_name: str = "file_name") -> Column:
 def check_files(files: DataFrame) -> DataFrame:
     """Give ``(file_name, body)`` files a ``status``, and their ``entries`` or ``rejected_body``.
 
-    The status is the first that applies of ``bad_name``, ``unreadable``, ``no_auctions`` and ``ok``.
+    Of ``bad_name``, ``unreadable``, ``no_auctions`` and ``ok``, the first that applies is given.
     """
     status = (
         F.when(F.isnull("seen_at"), "bad_name")
@@ -59,12 +60,6 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def newest_files(files: DataFrame) -> DataFrame:
-    """The files of the latest poll that has a readable one."""
-    newest = check_files(files).select(F.max(F.expr("IF(status = 'ok', seen_at, NULL)")))
-    return files.where(poll_time() == newest.scalar())
-
-
 def parse_snapshots(files: DataFrame) -> DataFrame:
     """One row per entry of ``(file_name, body)`` files, and one per file without entries.
 
@@ -118,6 +113,22 @@ def file_summaries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def newest_files(files: DataFrame) -> DataFrame:
+    """The files of the latest poll that has a readable one. Older polls' files are not opened."""
+    while newest := files.select(F.max(poll_time())).first()[0]:
+        poll = files.where(poll_time() == times.literal(newest))
+        if not check_files(poll).where("status = 'ok'").isEmpty():
+            return poll
+        files = files.where(poll_time() < times.literal(newest))
+    return files.where(F.lit(False))
+
+
+def live_market(files: DataFrame) -> DataFrame:
+    """What can be bought outright in the newest landed poll, by each auction's first entry."""
+    entries = valid_entries(parse_snapshots(newest_files(files)))
+    return polls.buyable_listings(first_per_key(entries, ["auction_id"], ENTRY_ORDER))
+
+
 def _entry_texts(body: str) -> Column:
     """The JSON text of each element of the auctions array.
 

@@ -38,7 +38,8 @@ def backfill_all_items(spark: SparkSession, data_dir: str, report: str | None =
     """The whole catalog after an unlimited backfill; ids that stay missing go to a CSV report."""
     store = common.dataset_store(spark, data_dir)
     before = store.item_catalog.read()
-    outcome = CatalogBackfill(store, limit=None).run(common.table(spark, data_dir, "item_documents"))
+    documents = common.table(spark, data_dir, "item_documents")
+    outcome = CatalogBackfill(store, limit=None).run(documents)
     write_report(outcome.still_missing, report or scratch_folder(spark))
     return changes.mark_new(before, store.item_catalog.read(), "item_id")
 

@@ -78,7 +78,7 @@ def appraiser(
     regressor: Estimator | None = None,
     categorical: Sequence[str] = (),
 ) -> pricing.Appraiser:
-    """The dataset's signals with the model in ``model_folder``, or else one trained and saved now."""
+    """The dataset's signals with the model in ``model_folder``, or one trained and saved now."""
     tables = market(spark, data_dir)
     listings = training.stored_cohort(tables, rules, categorical)
 

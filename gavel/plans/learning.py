@@ -4,6 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.jobs.backtest import backtest
 from gavel.jobs.training import search_report, stored_cohort, train_tuned_forest, training_set
 from gavel.models import regressors, selection
 from gavel.models.encoding import ITEM_CATEGORIES, LABEL, TrainingSet, fit_encoder
@@ -11,7 +12,7 @@ from gavel.models.price_model import fit_model, load_model, ranked_importances,
 from gavel.models.regressors import DEFAULT_SEED
 from gavel.models.selection import COMPARISON_SAMPLE
 from gavel.models.validation import Folds, mean_error
-from gavel.operators import signals
+from gavel.operators import hindsight, signals
 from gavel.operators.history import priced_sales
 from gavel.operators.selection import many_lowest
 from gavel.plans import common
@@ -44,6 +45,13 @@ def training_features(
     return signals.training_features(stored_cohort(common.market(spark, data_dir), rules))
 
 
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT
+) -> DataFrame:
+    """Each sale with only the price signals that were known before it was listed."""
+    return hindsight.point_in_time_features(common.market(spark, data_dir), rules)
+
+
 def training_sample(
     spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT, size: int = COMPARISON_SAMPLE
 ) -> DataFrame:
@@ -173,5 +181,13 @@ def train_price_model(
     )
 
 
+def backtest_price_model(
+    spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How far off the quoting forest, and each signal alone, would have been on recent sales."""
+    forest = regressors.random_forest(regressors.QUOTING_FOREST, seed)
+    return backtest(common.market(spark, data_dir), rules, forest)
+
+
 def _training_set(spark: SparkSession, data_dir: str, rules: SaleRules) -> TrainingSet:
     return training_set(stored_cohort(common.market(spark, data_dir), rules))

@@ -44,7 +44,7 @@ def run_store_sql(
 
 
 def read_snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid entries of the landed snapshots, flattened but not stored: a dry run of the load."""
+    """The landed snapshots' valid entries, flattened but not stored: a dry run of the load."""
     entries = snapshots.valid_entries(snapshots.parse_snapshots(_snapshot_files(spark, data_dir)))
     return entries.select("file_name", "position", "seen_at", *polls.listing_fields())
 

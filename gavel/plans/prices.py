@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.jobs import ingest, pricing, refresh
-from gavel.operators import changes, hindsight, signals
+from gavel.operators import changes, hindsight, signals, snapshots
 from gavel.operators.history import market_cohort
 from gavel.plans import common
 from gavel.plans.common import AFTER_FEED, AT_EXPORT
@@ -51,6 +51,11 @@ def live_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.live(spark, data_dir)
 
 
+def snapshot_live_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live market taken from the newest landed snapshots instead of the feed."""
+    return snapshots.live_market(common.files(spark, data_dir, "snapshot_files"))
+
+
 def live_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and lowest unit price of each item on the live market."""
     return signals.competition(common.live(spark, data_dir))
@@ -66,13 +71,16 @@ def relative_item_prices(
 
 def request_signals(spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT) -> DataFrame:
     """Each price request with its item's historical price, live competition and description."""
-    items = pricing.market_signals(common.market(spark, data_dir), common.live(spark, data_dir), rules)
+    market, live = common.market(spark, data_dir), common.live(spark, data_dir)
     requests = common.table(spark, data_dir, "quote_requests").drop("requested_at")
-    return signals.attach_signals(requests, items)
+    return signals.attach_signals(requests, pricing.market_signals(market, live, rules))
 
 
 def refresh_historical_prices(
-    spark: SparkSession, data_dir: str, rules: SaleRules = AFTER_FEED, earlier: SaleRules = AT_EXPORT
+    spark: SparkSession,
+    data_dir: str,
+    rules: SaleRules = AFTER_FEED,
+    earlier: SaleRules = AT_EXPORT,
 ) -> DataFrame:
     """How each row of a stored price table moves when the feed is loaded."""
     store = common.dataset_store(spark, data_dir)

@@ -55,7 +55,10 @@ def cohort_preview(
 
 
 def refresh_history(
-    spark: SparkSession, data_dir: str, rules: SaleRules = AFTER_FEED, earlier: SaleRules = AT_EXPORT
+    spark: SparkSession,
+    data_dir: str,
+    rules: SaleRules = AFTER_FEED,
+    earlier: SaleRules = AT_EXPORT,
 ) -> DataFrame:
     """The rows that loading the feed inserts into, or updates in, a stored history table."""
     store = common.dataset_store(spark, data_dir)

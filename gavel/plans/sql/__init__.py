@@ -16,5 +16,6 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for one result."""
-    shared, own = ((_FOLDER / f"{file}.sql").read_text(encoding="utf-8") for file in ("_shared", name))
+    shared = (_FOLDER / "_shared.sql").read_text(encoding="utf-8")
+    own = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{own})"

@@ -11,7 +11,7 @@ from gavel.plans import common
 from gavel.plans.common import AT_EXPORT
 from gavel.rules import SaleRules
 from gavel.sources import specs
-from gavel.streaming import events, loads, views
+from gavel.streaming import events, health, loads, views
 from gavel.streaming.replay import DELIVERIES, replay_files, replay_rows
 from gavel.streaming.runner import Step
 
@@ -92,6 +92,16 @@ def stream_listing_outcomes(
     return store.table(specs.LISTING_OUTCOMES).read()
 
 
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Per hour of arrival, how many rows the feed delivered, and how many were unusable or late."""
+    store = common.empty_store(spark)
+    step = partial(health.record_arrivals, store)
+    replay_rows(common.feed(spark, data_dir), "landed_at", step, deliveries, health.hourly_arrivals)
+    return store.table(specs.FEED_HEALTH).read()
+
+
 def stream_quotes(
     spark: SparkSession,
     data_dir: str,
@@ -103,7 +113,8 @@ def stream_quotes(
     store = common.empty_store(spark)
     appraiser = common.appraiser(spark, data_dir, rules, model_folder)
     requests = common.table(spark, data_dir, "quote_requests")
-    replay_rows(requests, "request_id", partial(events.answer_requests, store, appraiser), deliveries)
+    step = partial(events.answer_requests, store, appraiser)
+    replay_rows(requests, "request_id", step, deliveries)
     return store.table(specs.QUOTES).read()
 
 

@@ -25,7 +25,10 @@ def read_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_prices(
-    spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT, model_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rules: SaleRules = AT_EXPORT,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """A recommended unit and stack price for each request."""
     requests = common.table(spark, data_dir, "quote_requests").drop("requested_at")
@@ -87,6 +90,19 @@ def best_offers(
     return pricing.report_best_offers(appraiser, live, report or scratch_folder(spark), min_margin)
 
 
+def best_stack_offers(
+    spark: SparkSession,
+    data_dir: str,
+    rules: SaleRules = AT_EXPORT,
+    min_margin: float = MIN_MARGIN,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """The live stacks that cost ``min_margin`` less than the model expects for all their units."""
+    appraiser = common.appraiser(spark, data_dir, rules, model_folder)
+    scored = appraiser.appraise(common.live(spark, data_dir))
+    return offers.rate_offers(scored, min_margin, per_stack=True).where("is_offer").drop("is_offer")
+
+
 def stack_offers(
     spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT, min_margin: float = MIN_MARGIN
 ) -> DataFrame:

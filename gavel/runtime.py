@@ -78,7 +78,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a session setting for the length of a ``with`` block, unless the user has chosen one."""
+    """Apply a session setting during a ``with`` block, unless the user has chosen a value."""
     if spark.conf.get(name, None) is not None:
         yield
         return

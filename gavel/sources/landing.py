@@ -1,4 +1,4 @@
-"""Reading landed input: loose JSON or CSV files, and Parquet deliveries, in batch or as a stream."""
+"""Landed input, in batch or as a stream: loose JSON or CSV files, and Parquet deliveries."""
 
 import re
 from collections.abc import Iterable

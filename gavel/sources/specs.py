@@ -46,6 +46,7 @@ LOAD_RUNS = TableSpec(
     ),
     ("seen_at",),
 )
+LOADED_FILES = TableSpec("loaded_files", record(file_name=STRING), ("file_name",))
 HISTORY = TableSpec("history", schemas.HISTORY, _AUCTION, day_of="first_seen")
 HISTORICAL_PRICES = TableSpec(
     "historical_prices", record(item_id=LONG, sold_listings=LONG, historical_price=DOUBLE), _ITEM
@@ -112,6 +113,17 @@ LISTING_OUTCOMES = TableSpec(
     _AUCTION,
     day_of="first_seen",
 )
+FEED_HEALTH = TableSpec(
+    "feed_health",
+    record(
+        hour_start=TIME,
+        row_count=LONG,
+        unusable_rows=LONG,
+        late_rows=LONG,
+        longest_delay_seconds=LONG,
+    ),
+    ("hour_start",),
+)
 
 # The distinct rows that a streaming job has seen, from which it recomputes what a late row changes.
 POLL_COMPETITION_LOG = TableSpec(
@@ -133,6 +145,7 @@ ALL = (
     REJECTED_ITEM_DOCUMENTS,
     REJECTED_REQUESTS,
     LOAD_RUNS,
+    LOADED_FILES,
     HISTORY,
     HISTORICAL_PRICES,
     NEW_LISTINGS,
@@ -141,6 +154,7 @@ ALL = (
     LIVE_MARKET,
     POLL_COMPETITION,
     LISTING_OUTCOMES,
+    FEED_HEALTH,
     POLL_COMPETITION_LOG,
     LISTING_OUTCOMES_LOG,
 )

@@ -41,8 +41,8 @@ class MarketStore:
 
     def load(self, market: Market) -> None:
         """Copy a market's rows into the core tables, unchanged, except for keys stored already."""
-        loads = (partial(table.insert_absent, rows) for table, rows in zip(self.core_tables, market))
-        run_together(self.spark, *loads)
+        pairs = zip(self.core_tables, market)
+        run_together(self.spark, *(partial(table.insert_absent, rows) for table, rows in pairs))
 
     def adopt(self, dataset: Dataset) -> "MarketStore":
         """Set up a new store on top of a dataset's exported tables, without copying them."""

@@ -9,6 +9,7 @@ keeps showing the table as it was when it was read. A table must have one writer
     <table>/v00000002/...                              after a replace, reset or compaction
 """
 
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -198,14 +199,16 @@ class Table:
     def _write_rows(
         self, version: Folder, rows: DataFrame, load_id: str | None = None, bulk: bool = True
     ) -> None:
-        """A ``bulk`` write is sorted by day and key, so that no task writes a file for every day."""
+        """A ``bulk`` write is sorted by day and key, or each task would write to every day."""
         rows = self._conform(rows).withColumn("load_id", F.lit(load_id).cast("string"))
         days = []
         if self.spec.day_of:
             rows, days = rows.withColumn("day", F.col(self.spec.day_of).cast("date")), ["day"]
             if bulk:
                 rows = rows.orderBy("day", *self.key)
-        rows.write.mode("append").partitionBy(days).parquet((version / "rows").path)
+        # Appends that share a staging folder would also publish what a killed one had left there.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
+        writer.mode("append").partitionBy(days).parquet((version / "rows").path)
 
     def _write_changes(self, changes: DataFrame) -> DataFrame:
         folder = self._current() / "changes"

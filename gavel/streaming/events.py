@@ -20,7 +20,9 @@ from gavel.sources.table import extent_of
 MAX_DELAY = timedelta(hours=50)
 
 
-def emit_new_listings(store: MarketStore, batch: DataFrame, max_delay: timedelta = MAX_DELAY) -> None:
+def emit_new_listings(
+    store: MarketStore, batch: DataFrame, max_delay: timedelta = MAX_DELAY
+) -> None:
     """Emit each auction as it stood in its first usable row to land in time."""
     timely = polls.landed_within(polls.usable_rows(batch), max_delay)
     listings = polls.first_sightings(timely, polls.ARRIVAL_ORDER)

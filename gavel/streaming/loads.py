@@ -35,7 +35,7 @@ def listing_load(store: MarketStore) -> Load:
 
 
 def with_backfill(load: Load, store: MarketStore, documents: Callable[[], DataFrame]) -> Step:
-    """Follow each ``load`` by a backfill of all missing items, from the ``documents`` of the moment."""
+    """Follow each ``load`` by a backfill of all missing items, reading ``documents`` afresh."""
     backfill = CatalogBackfill(store, limit=None)
 
     def step(batch: DataFrame) -> None:

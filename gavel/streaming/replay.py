@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gavel.functions.times import literal
 from gavel.runtime import scratch_folder
 from gavel.sources import landing
-from gavel.sources.folders import Folder
 from gavel.streaming.runner import Step, run_stream
 
 DELIVERIES = 3
@@ -20,40 +19,31 @@ DELIVERIES = 3
 _CUT_CANDIDATES = 1000
 
 
-def replay_rows(archive: DataFrame, order: str, step: Step, deliveries: int = DELIVERIES) -> None:
-    """Stream a table through ``step`` as Parquet deliveries, by the non-null column ``order``."""
-    _replay(
-        _consecutive_parts(archive, order, deliveries),
-        lambda part, folder: part.write.mode("append").parquet(folder),
-        lambda folder: landing.watch_rows(archive.sparkSession, folder, archive.schema),
-        step,
-        Folder(archive.sparkSession, scratch_folder(archive.sparkSession)),
-    )
+def replay_rows(
+    archive: DataFrame,
+    order: str,
+    step: Step,
+    deliveries: int = DELIVERIES,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+) -> None:
+    """Stream a table through ``step`` as Parquet deliveries, by the non-null column ``order``.
+
+    ``prepare`` adds any stateful operators that come before the step.
+    """
+    spark = archive.sparkSession
+    inbox, progress = scratch_folder(spark), scratch_folder(spark)
+    for part in _consecutive_parts(archive, order, deliveries):
+        part.write.mode("append").parquet(inbox)
+        run_stream(prepare(landing.watch_rows(spark, inbox, archive.schema)), step, progress)
 
 
 def replay_files(archive: DataFrame, step: Step, deliveries: int = DELIVERIES) -> None:
     """Stream ``(file_name, body)`` rows through ``step`` as files, in the order of their names."""
-    _replay(
-        _consecutive_parts(archive, "file_name", deliveries),
-        landing.unpack_files,
-        lambda folder: landing.watch_files(archive.sparkSession, folder),
-        step,
-        Folder(archive.sparkSession, scratch_folder(archive.sparkSession)),
-    )
-
-
-def _replay(
-    parts: Iterator[DataFrame],
-    deliver: Callable[[DataFrame, str], None],
-    watch: Callable[[str], DataFrame],
-    step: Step,
-    workspace: Folder,
-) -> None:
-    inbox = workspace / "landing"
-    inbox.make()
-    for part in parts:
-        deliver(part, inbox.path)
-        run_stream(watch(inbox.path), step, (workspace / "progress").path)
+    spark = archive.sparkSession
+    inbox, progress = scratch_folder(spark), scratch_folder(spark)
+    for part in _consecutive_parts(archive, "file_name", deliveries):
+        landing.unpack_files(part, inbox)
+        run_stream(landing.watch_files(spark, inbox), step, progress)
 
 
 def _consecutive_parts(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:

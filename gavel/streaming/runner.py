@@ -21,6 +21,7 @@ def run_stream(stream: DataFrame, step: Step, checkpoint: str, every: str | None
     spark = stream.sparkSession
     writer = (
         stream.writeStream.foreachBatch(lambda batch, _: step(batch))
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )

@@ -65,7 +65,8 @@ def _stored_market(pick):
             first_seen=polls[opening],
         )
         listings.append(row | ({"buyout_silver": None} if auction_id % 40 == 0 else {}))
-        seen = polls[opening + pick.choice([0, 0, 0, 1]) :][: pick.choice([0, 1, 3, 11, 12, 13, 60])]
+        first = opening + pick.choice([0, 0, 0, 1])
+        seen = polls[first : first + pick.choice([0, 1, 3, 11, 12, 13, 60])]
         sightings += [{"auction_id": auction_id, "seen_at": poll} for poll in seen]
     return listings, sightings
 

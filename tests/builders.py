@@ -92,7 +92,8 @@ def files(spark, *rows):
 
 def item_document(fetch_id, item_id, at=0, **fields):
     body = {"name": f"Item {item_id}", "quality": {"name": "Plain"}, "level": 1} | fields
-    return {"fetch_id": fetch_id, "item_id": item_id, "fetched_at": hour(at), "body": json.dumps(body)}
+    request = {"fetch_id": fetch_id, "item_id": item_id, "fetched_at": hour(at)}
+    return request | {"body": json.dumps(body)}
 
 
 def documents(spark, *rows):

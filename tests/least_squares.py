@@ -26,14 +26,17 @@ def splits(rows, folds):
 
 def fold_errors(rows, folds):
     """Per fold, the mean absolute error on the fitted rows and on the held-out ones."""
-    return np.array(
-        [
-            [np.abs(design(part) @ solve(fitted) - labels(part)).mean() for part in (fitted, held_out)]
-            for fitted, held_out in splits(rows, folds)
-        ]
-    )
+    errors = []
+    for fitted, held_out in splits(rows, folds):
+        line = solve(fitted)
+        errors.append([mean_error(part, design(part) @ line) for part in (fitted, held_out)])
+    return np.array(errors)
 
 
 def baseline_error(rows, folds):
-    errors = (labels(held_out) - np.median(labels(fitted)) for fitted, held_out in splits(rows, folds))
-    return np.mean([np.abs(error).mean() for error in errors])
+    parts = splits(rows, folds)
+    return np.mean([mean_error(held_out, np.median(labels(fitted))) for fitted, held_out in parts])
+
+
+def mean_error(rows, predictions):
+    return np.abs(labels(rows) - predictions).mean()

@@ -5,6 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from gavel.plans.index import named_queries
 
 
+def selected_cases(request):
+    """The parameters of those tests of the requesting module that are going to run."""
+    return [test.callspec.params for test in request.session.items if test.module is request.module]
+
+
 class QueryResults:
     """Runs each query once per dataset, in the background, and keeps its result."""
 

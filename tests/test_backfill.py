@@ -7,7 +7,7 @@ from gavel.jobs.hourly import HourlyLoad
 from gavel.operators import items
 from gavel.plans import loading, sql
 from gavel.rules import BACKFILL_LIMIT
-from gavel.sources import specs
+from gavel.sources import landing, specs
 from tests.builders import (
     Crash,
     column,
@@ -17,6 +17,7 @@ from tests.builders import (
     hour,
     item,
     item_document,
+    land,
     listing,
     market,
     snapshot,
@@ -26,7 +27,8 @@ from tests.sql_checks import run_sql
 
 
 def test_the_earliest_valid_document_of_a_listed_unknown_item_is_added(spark, store):
-    store.load(market(spark, [listing(1, 1), listing(2, 2), listing(3, 3), listing(4, None)], [item(1)]))
+    listed = [listing(key, item_id) for key, item_id in enumerate([1, 2, 3, None])]
+    store.load(market(spark, listed, [item(1)]))
     available = documents(
         spark,
         item_document(1, 1, name="stored already"),
@@ -76,7 +78,7 @@ RUNS = [(hour(1), 5, 5, 2, 1, 4), (hour(2), 0, 0, 2, 1, 3)]
 
 
 @pytest.mark.parametrize("failing", ["sightings", "item_catalog", "load_runs"])
-def test_a_restart_gives_the_same_runs_and_the_same_store(store, scheduled_load, crash_once, failing):
+def test_a_restart_gives_the_same_runs_and_store(store, scheduled_load, crash_once, failing):
     crash_once(failing)
     with pytest.raises(Crash):
         scheduled_load().catch_up()
@@ -93,6 +95,17 @@ def test_a_finished_run_is_not_repeated(store, scheduled_load):
     assert column(store.item_catalog.read(), "item_id") == [2]
 
 
+def test_a_file_that_lands_after_its_run_is_still_loaded(spark, store, tmp_path):
+    def catch_up(*landed):
+        folder = landing.read_files(spark, land(tmp_path / "landing", *landed))
+        return tuples(HourlyLoad(store, folder, documents(spark, item_document(1, 2))).catch_up())
+
+    (first_run,) = catch_up(snapshot(1, entry(1, item_id=1)))
+    runs = catch_up(snapshot(1, entry(2, item_id=2), part=1), snapshot(2))
+    assert runs == [first_run, (hour(2), 0, 0, 2, 1, 1)]
+    assert column(store.listings.read(), "auction_id") == [1, 2]
+
+
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_the_runs_equal_a_replay_with_python_sets(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

@@ -23,7 +23,8 @@ def is_within_rank(estimate, values, share, error):
 
 def test_historical_prices_are_within_one_percent_in_rank(spark, data_dir):
     sales = f"({sql.statement('labelled_cohort')}) WHERE sold AND unit_price IS NOT NULL"
-    exact = run_sql(data_dir, f"SELECT item_id, list(unit_price) FROM {sales} GROUP BY 1 ORDER BY 1")
+    by_item = f"SELECT item_id, list(unit_price) FROM {sales} GROUP BY item_id ORDER BY item_id"
+    exact = run_sql(data_dir, by_item)
     estimates = tuples(prices.approx_historical_prices(spark, data_dir))
     for (item_id, count, estimate), row in zip(estimates, exact.to_pylist(), strict=True):
         exact_id, values = row.values()

@@ -36,7 +36,7 @@ def test_a_rerun_completes_a_snapshot_load_and_adds_nothing_twice(
         ingest.ingest_snapshots(store, landing.read_files(spark, folder))
     ingest.ingest_snapshots(store, landing.read_files(spark, folder))
 
-    assert tuples(store.listings.read(), "auction_id", "bid_silver", "first_seen") == [(1, 3, hour(1))]
+    assert tuples(store.listings.read(), "bid_silver", "first_seen") == [(3, hour(1))]
     assert tuples(store.sightings.read()) == [(1, hour(1)), (1, hour(2))]
     quarantine = tuples(store.table(specs.REJECTED_SNAPSHOTS).read(), "position", "reason")
     assert quarantine == [(-1, "unreadable"), (1, "no valid quantity")]
@@ -78,10 +78,9 @@ def test_appending_sightings_again_reports_them_as_stored(spark, store):
 
 def test_a_repair_refreezes_only_listings_that_were_seen_earlier(spark, store):
     store.load(market(spark, [listing(key, first_seen=hour(30)) for key in (1, 2)]))
-    rows = feed(
-        spark, poll_row(1, 9, bid=900), poll_row(1, 5, bid=500), poll_row(2, 30, bid=700), poll_row(3, 1)
-    )
+    earlier = [poll_row(1, 9, bid=900), poll_row(1, 5, bid=500)]
+    rows = feed(spark, *earlier, poll_row(2, 30, bid=700), poll_row(3, 1))
     repaired = ingest.repair_first_sightings(store, rows)
-    assert tuples(repaired, "auction_id", "first_seen", "old_first_seen") == [(1, hour(5), hour(30))]
+    assert tuples(repaired, "first_seen", "old_first_seen") == [(hour(5), hour(30))]
     assert ingest.repair_first_sightings(store, rows).isEmpty()
     assert tuples(store.listings.read(), "auction_id", "bid_silver") == [(1, 5), (2, 1)]

@@ -5,6 +5,7 @@ their accuracy and to the properties that any forest has.
 """
 
 from collections import Counter
+from datetime import datetime
 from statistics import fmean, median
 
 import numpy as np
@@ -14,8 +15,8 @@ from gavel.models.encoding import ITEM_CATEGORIES, NUMERIC_FEATURES
 from gavel.operators.signals import PRICE_SIGNALS
 from gavel.plans import learning, sql
 from tests.builders import tuples
-from tests.least_squares import baseline_error, design, fold_errors, labels, solve
-from tests.query_results import QueryResults
+from tests.least_squares import baseline_error, design, fold_errors, labels, mean_error, solve
+from tests.query_results import QueryResults, selected_cases
 from tests.sql_checks import assert_same_table, run_sql
 
 
@@ -26,9 +27,8 @@ def of(*names):
 
 @pytest.fixture(scope="module")
 def results(spark, request, small_dir):
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
     with QueryResults(spark) as results:
-        for case in cases:
+        for case in selected_cases(request):
             results.start(case["name"], small_dir)
         yield results
 
@@ -55,7 +55,7 @@ def live_with_signals(exact):
 
 
 def median_error(sales):
-    return np.abs(labels(sales) - median(labels(sales))).mean()
+    return mean_error(sales, median(labels(sales)))
 
 
 def assert_scores_the_sales_well(rows, prediction, sales):
@@ -92,7 +92,8 @@ def test_tree_families_beat_the_median_under_cross_validation(result, sales):
     assert result[0]["mae"] == pytest.approx(fold_errors(sales, 3)[:, 1].mean(), rel=1e-4)
     for row in result:
         assert row["row_count"] == len(sales)
-        assert 0 < row["mae"] < row["baseline_mae"] == pytest.approx(baseline_error(sales, row["folds"]))
+        assert row["baseline_mae"] == pytest.approx(baseline_error(sales, row["folds"]))
+        assert 0 < row["mae"] < row["baseline_mae"]
 
 
 @of("fit_boosted_trees")
@@ -105,7 +106,7 @@ def test_boosting_is_accurate_on_fitted_and_held_out_rows(result, sales):
 @of("feature_importances")
 def test_prices_matter_more_than_quantity(result):
     for model in ("boosted_trees", "tuned_forest"):
-        ranked = sorted((row for row in result if row["model"] == model), key=lambda row: row["place"])
+        ranked = [row for row in result if row["model"] == model]
         shares = {row["feature"]: row["importance"] for row in ranked}
         assert [row["place"] for row in ranked] == [1, 2, 3, 4]
         assert list(shares.values()) == sorted(shares.values(), reverse=True)
@@ -153,7 +154,8 @@ def test_a_saved_linear_model_scores_the_live_market_like_numpy(result, sales, l
     assert_agrees_with(result, live_with_signals)
     unit_prices = design(result) @ solve(sales)
     assert [row["predicted_unit_price"] for row in result] == pytest.approx(unit_prices, rel=1e-4)
-    assert all(r["predicted_stack_price"] == r["predicted_unit_price"] * r["quantity"] for r in result)
+    for row in result:
+        assert row["predicted_stack_price"] == row["predicted_unit_price"] * row["quantity"]
 
 
 @of("category_price_model")
@@ -165,15 +167,36 @@ def test_the_category_model_scores_unknown_items_too(result, sales, live_with_si
 
 
 @of("best_offers")
-def test_offers_are_the_listings_a_gold_below_their_recommendation(result, sales, live_with_signals):
-    with_history = {key: row for key, row in live_with_signals.items() if row["historical_price"] > 0}
-    assert_agrees_with(result, with_history)
+def test_offers_are_a_gold_below_their_recommendation(result, sales, live_with_signals):
+    live = live_with_signals.items()
+    assert_agrees_with(result, {key: row for key, row in live if row["historical_price"] > 0})
     assert_like_a_forest(result, "recommended_price", sales)
     for row in result:
         assert row["price_difference"] == row["recommended_price"] - row["buyout_price"]
         assert row["is_offer"] == (row["price_difference"] >= 1)
 
 
+@of("best_stack_offers")
+def test_stack_offers_value_every_unit(result, results, small_dir):
+    stacks = {
+        row["auction_id"]: row["recommended_price"] * row["quantity"] - row["buyout_price"]
+        for row in results.table("best_offers", small_dir).to_pylist()
+    }
+    expected = {key: margin for key, margin in stacks.items() if margin >= 1}
+    assert {row["auction_id"]: row["price_difference"] for row in result} == expected != {}
+
+
+@of("backtest_price_model")
+def test_the_backtest_scores_the_last_matured_day(result, exact):
+    start = datetime(2024, 1, 7, 13)
+    tested = [row for row in exact("point_in_time_features") if row["first_seen"] >= start]
+    errors = {row["predictor"]: row["mae"] for row in result}
+    assert {row["test_rows"] for row in result} == {len(tested)}
+    for signal in PRICE_SIGNALS:
+        assert errors.pop(signal) == pytest.approx(mean_error(tested, [r[signal] for r in tested]))
+    assert errors.keys() == {"standard_model", "point_in_time_model"}
+
+
 @of("quote_prices", "stream_quotes")
 def test_every_request_is_quoted_from_its_signals(result, results, name, small_dir, sales):
     signals = run_sql(small_dir, sql.statement("request_signals"))
@@ -181,7 +204,8 @@ def test_every_request_is_quoted_from_its_signals(result, results, name, small_d
     priced = [row for row in result if row["quantity"] is not None]
     assert priced == [row for row in result if row["recommended_unit_price"] is not None]
     assert_like_a_forest(priced, "recommended_unit_price", sales)
-    assert all(r["recommended_price"] == r["recommended_unit_price"] * r["quantity"] for r in priced)
+    for row in priced:
+        assert row["recommended_price"] == row["recommended_unit_price"] * row["quantity"]
 
 
 @of("quote_csv_batch")

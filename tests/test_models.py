@@ -117,7 +117,8 @@ def test_held_out_predictions_never_see_their_own_fold(spark):
     rows = [sale(key, 1.0, unit_price=100.0 * (key % 2)) for key in range(6)]
     folds = Folds(prepare_training(frame(spark, ROWS, rows)), 2)
     predictions = folds.held_out_predictions(regressors.boosted_trees(trees=2))
-    assert tuples(predictions, "unit_price", "held_out_prediction") == [(0, 100)] * 3 + [(100, 0)] * 3
+    found = tuples(predictions, "unit_price", "held_out_prediction")
+    assert found == [(0, 100)] * 3 + [(100, 0)] * 3
 
 
 def test_there_is_no_model_without_sales(spark):
@@ -139,7 +140,8 @@ def test_a_seed_gives_the_same_forest_whatever_the_input_order(spark, training,
 
 
 def test_importances_are_named_ranked_and_add_up(training):
-    ranked = ranked_importances(fit_model(training, regressors.random_forest(SMALL_FOREST)), training)
+    model = fit_model(training, regressors.random_forest(SMALL_FOREST))
+    ranked = ranked_importances(model, training)
     assert [name for name, _ in ranked[:2]] == ["historical_price", "median_competitor_price"]
     assert sum(share for _, share in ranked) == pytest.approx(1)
 
@@ -153,7 +155,8 @@ def test_the_last_saved_model_scores_unencoded_rows_as_before(spark, training, t
     save_model(spark, fit_model(training, regressors.least_squares()), str(tmp_path))
     save_model(spark, model, str(tmp_path))
 
-    asked = frame(spark, ROWS, (sale(n, 1.0, quality=q) for n, q in enumerate(["a", "b", "c", None])))
+    qualities = enumerate(["a", "b", "unseen", None])
+    asked = frame(spark, ROWS, (sale(key, 1.0, quality=quality) for key, quality in qualities))
     before, after = (
         tuples(score(asked, fitted), "auction_id", "predicted_unit_price")
         for fitted in (model, load_model(spark, str(tmp_path)))

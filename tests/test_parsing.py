@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from gavel.operators import items, requests, snapshots
-from tests.builders import column, documents, entry, files, hour, item_document, snapshot, tuples
+from tests.builders import documents, entry, files, hour, item_document, snapshot, tuples
 
 
 def test_file_status_is_the_first_problem_that_applies(spark):
@@ -79,7 +79,7 @@ def test_rolled_traits_are_optional_integers(spark):
 def test_the_newest_files_are_those_of_the_last_readable_poll(spark):
     wanted = [snapshot(2, entry(1)), snapshot(2, entry(2), part=1)]
     landed = files(spark, snapshot(1, entry(1)), *wanted, snapshot(3) | {"body": "{"})
-    assert column(snapshots.newest_files(landed), "file_name") == [row["file_name"] for row in wanted]
+    assert tuples(snapshots.newest_files(landed)) == [tuple(row.values()) for row in wanted]
 
 
 def test_item_documents_are_flattened_and_bad_values_become_null(spark):

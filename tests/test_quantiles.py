@@ -60,7 +60,8 @@ def test_ranks_count_the_strictly_smaller_values(spark):
 def test_null_values_are_not_ranked_and_null_keys_form_no_group(spark):
     values = {"mixed": [None, -3.0, None, 0.0, 8.0], "unpriced": [None], None: [1.0]}
     ranked = quantiles.distribution(as_frame(spark, values), ["name"], "price")
-    assert tuples(ranked.groupBy("name").agg(quantiles.median())) == [("mixed", 0), ("unpriced", None)]
+    medians = ranked.groupBy("name").agg(quantiles.median())
+    assert tuples(medians) == [("mixed", 0), ("unpriced", None)]
 
 
 def test_weightless_values_get_a_rank_but_do_not_move_the_median(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from gavel.plans import sql
-from tests.query_results import QueryResults
+from tests.query_results import QueryResults, selected_cases
 from tests.sql_checks import assert_same_table, run_sql
 
 # Queries that reach the result of another query by a different route.
@@ -16,9 +16,8 @@ SAME_RESULT = {
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
     with QueryResults(spark) as results:
-        for case in cases:
+        for case in selected_cases(request):
             results.start(case["name"], request.getfixturevalue(case["dataset"]))
         yield results
 

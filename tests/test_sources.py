@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from gavel.cli import main
 from gavel.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIME, record
 from gavel.sources import landing
 from gavel.sources.csv_reports import read_report, write_report
@@ -34,7 +35,8 @@ def test_a_new_report_replaces_the_old_and_has_only_a_header_when_empty(spark, t
     write_report(frame(spark, REPORT, [{"id": 1}]), str(tmp_path))
     written = write_report(frame(spark, REPORT, []), str(tmp_path))
     assert read_report(spark, str(tmp_path), REPORT).isEmpty()
-    assert [part.read_text() for part in Path(written).glob("*.csv")] == [",".join(REPORT.names) + "\n"]
+    (part,) = Path(written).glob("*.csv")
+    assert part.read_text() == ",".join(REPORT.names) + "\n"
 
 
 def test_reading_a_report_that_was_never_written_says_so(spark, tmp_path):
@@ -43,7 +45,7 @@ def test_reading_a_report_that_was_never_written_says_so(spark, tmp_path):
 
 
 def test_landed_files_are_read_whole_under_their_own_names(spark, tmp_path):
-    rows = [{"file_name": "a b+c%20.csv", "body": "é\r\n2\n"}, {"file_name": "d.json", "body": "{}"}]
+    rows = [{"file_name": "a b+c%20.csv", "body": "é\r\n2\n"}, {"file_name": "d", "body": "{}"}]
     found = landing.read_files(spark, land(tmp_path / "in", *rows))
     assert tuples(found) == [tuple(row.values()) for row in rows]
 
@@ -97,3 +99,11 @@ def test_database_tables_are_read_in_parallel_under_our_names(database, exported
 def test_a_query_is_computed_by_the_database(database):
     query = "SELECT AuctionId, COUNT(*) AS Seen FROM RecordedAuction GROUP BY AuctionId;"
     assert column(database.read_query(query, split_by="AuctionId"), "Seen") == [1] + [2] * 20
+
+
+def test_the_command_line_imports_and_queries_a_database(database, store, tmp_path, capsys):
+    main(["import-database", store.folder.path, database.url])
+    assert [rows.count() for rows in store.market()] == [21, 41, 1]
+    (tmp_path / "count.sql").write_text("SELECT COUNT(*) AS Seen FROM RecordedAuction")
+    main(["database-sql", database.url, str(tmp_path / "count.sql")])
+    assert "|41  |" in capsys.readouterr().out

@@ -73,6 +73,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, notes, write):
     assert texts_of(table.read()) == {1: "kept", 2: "retried"}
 
 
+def test_files_left_by_a_killed_insert_are_not_published_by_the_retry(table, notes):
+    (version,) = table.folder.versions()
+    abandoned = version / "rows/_temporary/0/task_202401010000_0001_m_000000/day=2024-01-02"
+    notes({1: "half written"}).write.parquet(abandoned.path)
+    table.insert_absent(notes({1: "retried"}))
+    assert texts_of(table.read()) == {1: "retried"}
+
+
 def test_compaction_keeps_rows_and_bookmark_and_frees_the_old_version(table, notes):
     table.insert_absent(notes({1: "a", 2: "b"}))
     table.sync(notes({2: "c"}))

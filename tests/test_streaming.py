@@ -46,7 +46,7 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark):
     assert sum(batches, []) == column(archive, "landed_at")
 
 
-def test_a_restarted_stream_repeats_the_failed_batch_and_no_other(spark, store, tmp_path, crash_once):
+def test_a_restart_repeats_the_failed_batch_and_no_other(spark, store, tmp_path, crash_once):
     batches = []
 
     def step(batch):
@@ -95,7 +95,8 @@ def test_a_listing_is_emitted_once_however_long_it_lives(spark, store):
 
 def test_an_alert_is_raised_once_when_the_price_first_drops(spark, catalogued_store):
     for at, buyout in enumerate([5_000, 4_900, 100]):
-        events.raise_underpriced_alerts(catalogued_store, feed(spark, poll_row(1, at, buyout=buyout)))
+        batch = feed(spark, poll_row(1, at, buyout=buyout))
+        events.raise_underpriced_alerts(catalogued_store, batch)
     alerts = catalogued_store.table(specs.UNDERPRICED_ALERTS).read()
     assert tuples(alerts) == [(1, hour(1), 10, "Item 10", 1, 0.49, 0.5)]
 
@@ -105,7 +106,7 @@ def test_a_request_is_answered_once_however_often_it_arrives(spark, store):
     usual_price = SQLTransformer(statement="SELECT *, historical_price AS prediction FROM __THIS__")
     appraiser = Appraiser(signals.select("item_id", *PRICE_SIGNALS, *ITEM_DESCRIPTION), usual_price)
     for ids in ([1, 1], [2, 1]):
-        asked = ({"request_id": n, "item_id": 10, "quantity": n, "requested_at": hour(n)} for n in ids)
+        asked = (dict(request_id=n, item_id=10, quantity=n, requested_at=hour(n)) for n in ids)
         events.answer_requests(store, appraiser, frame(spark, schemas.QUOTE_REQUESTS, asked))
     answers = store.table(specs.QUOTES).read()
     assert tuples(answers, "request_id", "recommended_price") == [(1, 2), (2, 4)]
@@ -131,7 +132,7 @@ def test_a_late_row_updates_the_prices_of_its_own_poll(spark, store):
     assert tuples(prices) == [(10, hour(1), 2, 2, 1), (10, hour(99), 1, 1, 1)]
 
 
-def test_outcomes_appear_on_maturity_and_are_corrected_or_withdrawn(spark, catalogued_store, crash_once):
+def test_outcomes_mature_and_are_corrected_or_withdrawn(spark, catalogued_store, crash_once):
     update = partial(views.update_listing_outcomes, catalogued_store)
 
     def after(*rows):
@@ -144,4 +145,5 @@ def test_outcomes_appear_on_maturity_and_are_corrected_or_withdrawn(spark, catal
     with pytest.raises(Crash):
         after(clock_tick)
     assert after(clock_tick) == [(1, True), (2, True)]
-    assert after(poll_row(1, 13, late=40), poll_row(2, 0, late=53, time_left="LONG")) == [(1, False)]
+    late_rows = poll_row(1, 13, late=40), poll_row(2, 0, late=53, time_left="LONG")
+    assert after(*late_rows) == [(1, False)]

@@ -153,6 +153,6 @@ def test_best_sellers_merge_namesakes_skip_nulls_and_break_ties_by_value(spark):
     catalog = [item(1, name="b"), item(2, name="b"), item(3, name="a"), item(4, name="B")]
     sales = [listing(index, item_id) for index, item_id in enumerate([1, 2, 3, 4])]
     market = builders.market(spark, sales, catalog)
-    rankings = {"name": 2, "item_class": 5}
-    ranked = demand.best_sellers(history.market_cohort(market, RULES), market.item_catalog, rankings)
+    cohort = history.market_cohort(market, RULES)
+    ranked = demand.best_sellers(cohort, market.item_catalog, {"name": 2, "item_class": 5})
     assert tuples(ranked) == [("name", 1, "b", 2), ("name", 2, "B", 1)]
