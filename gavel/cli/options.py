@@ -110,7 +110,7 @@ def live_market(spark: SparkSession, args: Namespace) -> DataFrame:
     """The live market given by the ``LIVE_SOURCE`` options. It is not loaded into the store."""
     require_one(args, "feed", "snapshots")
     if args.feed:
-        live = polls.live_market(landing.read_rows(spark, args.feed, schemas.AUCTION_FEED))
+        live = polls.buyable_listings(landing.read_newest_poll(spark, args.feed))
     else:
         live = snapshots.live_market(landing.read_files(spark, args.snapshots))
     return materialize(live)

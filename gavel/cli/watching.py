@@ -56,8 +56,8 @@ def maintain(spark: SparkSession, args: Namespace) -> None:
 @commands.declare(STORE, *STREAM)
 def watch_feed_health(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts of the raw poll rows that land, and of the unusable and late ones."""
-    arrivals = health.hourly_arrivals(_feed(spark, args))
-    _run(arrivals, partial(health.record_arrivals, MarketStore(spark, args.store)), args)
+    store = MarketStore(spark, args.store)
+    health.watch_feed_health(store, _feed(spark, args), args.checkpoint, args.every)
 
 
 @commands.declare(STORE, MODEL, *STREAM, *LIVE_SOURCE, *RULES)
@@ -82,4 +82,4 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _run(stream: DataFrame, step: Step, args: Namespace) -> None:
-    run_stream(stream, step, args.checkpoint, args.every)
+    run_stream(step, stream, args.checkpoint, args.every)

@@ -10,7 +10,7 @@ from gavel.jobs import ingest
 from gavel.jobs.backfill import CatalogBackfill
 from gavel.operators import changes, snapshots
 from gavel.rules import BACKFILL_LIMIT
-from gavel.runtime import materialize, run_together, summary_table
+from gavel.runtime import materialize, run_together, small_table
 from gavel.sources.specs import LOAD_RUNS, LOADED_FILES
 from gavel.sources.store import MarketStore
 
@@ -85,4 +85,4 @@ class HourlyLoad:
         )
         item_counts = items.ids_requested, items.items_added, items.ids_still_missing
         run = (seen_at, listings, sightings, *item_counts)
-        self.runs.insert_absent(summary_table(store.spark, [run], LOAD_RUNS.schema))
+        self.runs.insert_absent(small_table(store.spark, [run], LOAD_RUNS.schema))

@@ -10,7 +10,7 @@ from gavel.models.price_model import load_model, score
 from gavel.operators import offers, requests, signals
 from gavel.operators.history import Market, market_cohort
 from gavel.rules import MIN_MARGIN, SaleRules
-from gavel.runtime import materialize, summary_table
+from gavel.runtime import materialize, small_table
 from gavel.sources.csv_reports import write_report
 from gavel.sources.specs import REJECTED_REQUESTS
 from gavel.sources.store import MarketStore
@@ -51,7 +51,7 @@ class Appraiser:
     def quote_one(self, item_id: int, quantity: int) -> DataFrame:
         """The quote for a single question."""
         spark = self.item_signals.sparkSession
-        return self.quote(summary_table(spark, [(item_id, quantity)], schemas.REQUEST_LINE))
+        return self.quote(small_table(spark, [(item_id, quantity)], schemas.REQUEST_LINE))
 
 
 def read_requests(store: MarketStore, files: DataFrame) -> DataFrame:

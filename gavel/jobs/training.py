@@ -13,7 +13,7 @@ from gavel.models.selection import FOREST_GRID, Candidate
 from gavel.operators import signals
 from gavel.operators.history import Market, market_cohort
 from gavel.rules import SaleRules
-from gavel.runtime import materialize, summary_table
+from gavel.runtime import materialize, small_table
 from gavel.schemas import BOOLEAN, DOUBLE, INT, record
 from gavel.sources.csv_reports import write_report
 
@@ -65,4 +65,4 @@ def search_report(spark: SparkSession, candidates: Sequence[Candidate]) -> DataF
         (*candidate.settings, candidate.test_mae, candidate.train_mae, rank == 0)
         for rank, candidate in enumerate(candidates)
     )
-    return summary_table(spark, rows, SEARCH_REPORT)
+    return small_table(spark, rows, SEARCH_REPORT)

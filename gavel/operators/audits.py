@@ -57,16 +57,16 @@ def poll_coverage(sightings: DataFrame) -> DataFrame:
         "stack(2, first_seen_at, 1, 0, last_seen_at, 0, 1)"
         " AS (seen_at, auctions_appeared, auctions_last_seen)"
     )
-    hour = times.hour_start("seen_at")
-    every_hour = polls.agg(F.min(hour).alias("first"), F.max(hour).alias("last")).selectExpr(
-        "explode(sequence(first, last, INTERVAL 1 HOUR)) AS seen_at"
-    )
     counts = ("polls", "sighting_count", "auctions_appeared", "auctions_last_seen")
     return (
         polls.unionByName(turnover, allowMissingColumns=True)
-        .unionByName(every_hour, allowMissingColumns=True)
-        .groupBy(hour.alias("hour_start"))
-        .agg(*(F.expr(f"nvl(sum({count}), 0) AS {count}") for count in counts))
+        .groupBy(times.hour_start("seen_at").alias("polled"))
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        # Each polled hour is followed by the empty hours up to the next one.
+        .selectExpr("*", "lead(polled) OVER (ORDER BY polled) - INTERVAL 1 HOUR AS gap_end")
+        .selectExpr("*", "explode(sequence(polled, nvl(gap_end, polled), INTERVAL 1 HOUR)) AS hour")
+        .selectExpr("hour AS hour_start", *(f"IF(hour = polled, {c}, 0) AS {c}" for c in counts))
+        .fillna(0, counts)
     )
 
 

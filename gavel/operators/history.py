@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavel import schemas
 from gavel.functions import money, times
 from gavel.rules import SaleRules
+from gavel.runtime import materialize
 
 
 class Market(NamedTuple):
@@ -33,7 +34,8 @@ def poll_successors(sightings: DataFrame) -> DataFrame:
     Times are ordered within their hour, and only the hours are ordered globally. That stays
     parallel even for a log in which every row carries a clock time of its own.
     """
-    polls = sightings.select("seen_at").distinct().withColumn("hour", times.hour_start("seen_at"))
+    polls = materialize(sightings.select("seen_at").distinct())
+    polls = polls.withColumn("hour", times.hour_start("seen_at"))
     hours = polls.groupBy("hour").agg(F.min("seen_at").alias("opening"))
     next_opening = F.lead("opening").over(Window.orderBy("hour")).alias("next_opening")
     next_in_hour = F.lead("seen_at").over(Window.partitionBy("hour").orderBy("seen_at"))
@@ -43,7 +45,7 @@ def poll_successors(sightings: DataFrame) -> DataFrame:
 
 
 def has_matured(rules: SaleRules) -> Column:
-    """Whether a listing's outcome is settled, as a bare comparison that reaches the scan."""
+    """Whether a listing appeared long enough ago for its outcome to be settled."""
     return F.col("first_seen") < times.literal(rules.matured_before)
 
 

@@ -90,18 +90,11 @@ def priced_rows(feed: DataFrame) -> DataFrame:
 
 
 def buyable_listings(feed: DataFrame) -> DataFrame:
-    """What each poll offered for outright purchase, once per auction and poll."""
-    return priced_rows(feed).select(schemas.LIVE_MARKET.names).distinct()
-
-
-def newest_poll(feed: DataFrame) -> DataFrame:
-    """The rows of the latest poll. Its time is found first and pushed into the scan."""
-    return feed.where(F.col("seen_at") == feed.select(F.max("seen_at")).scalar())
+    """What each poll offered for outright purchase, whatever its age, duration or item.
 
-
-def live_market(feed: DataFrame) -> DataFrame:
-    """What can be bought outright now, whatever its age, duration or item."""
-    return buyable_listings(newest_poll(feed))
+    Of the newest poll, this is the live market.
+    """
+    return priced_rows(feed).select(schemas.LIVE_MARKET.names).distinct()
 
 
 def sighting_receipts(feed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

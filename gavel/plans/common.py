@@ -51,7 +51,8 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyable listings of the feed's newest poll."""
-    return polls.live_market(feed(spark, data_dir))
+    newest = landing.read_newest_poll(spark, Dataset(spark, data_dir).path("auction_feed"))
+    return polls.buyable_listings(newest)
 
 
 def empty_store(spark: SparkSession) -> MarketStore:

@@ -18,7 +18,7 @@ from gavel.operators.selection import many_lowest
 from gavel.plans import common
 from gavel.plans.common import AT_EXPORT
 from gavel.rules import SaleRules
-from gavel.runtime import materialize, run_together, scratch_folder, summary_table
+from gavel.runtime import materialize, run_together, scratch_folder, small_table
 from gavel.schemas import DOUBLE, INT, LONG, STRING, record
 
 _LINEAR_FIT = record(
@@ -83,7 +83,7 @@ def fit_linear(spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT)
         line = regressors.least_squares().fit(training.rows)
         errors = line.summary.meanAbsoluteError, line.summary.rootMeanSquaredError
         fit = [line.intercept, *line.coefficients.toArray(), *errors]
-    return summary_table(spark, [(training.size, *fit)], _LINEAR_FIT)
+    return small_table(spark, [(training.size, *fit)], _LINEAR_FIT)
 
 
 def cross_validate_linear(
@@ -94,7 +94,7 @@ def cross_validate_linear(
     (errors,) = folds.errors([regressors.least_squares()])
     mean = mean_error(fold.test_mae for fold in errors)
     rows = ((fold.fold, fold.training_rows, fold.test_rows, fold.test_mae, mean) for fold in errors)
-    return summary_table(spark, rows, _FOLD_ERRORS)
+    return small_table(spark, rows, _FOLD_ERRORS)
 
 
 def fit_random_forest(
@@ -128,7 +128,7 @@ def compare_models(
     """Cross-validated errors of three model families on a sample, and of boosting on all rows."""
     training = _training_set(spark, data_dir, rules)
     results = selection.compare_families(training, selection.standard_families(seed))
-    return summary_table(spark, results, _COMPARISON)
+    return small_table(spark, results, _COMPARISON)
 
 
 def tune_forest(
@@ -157,7 +157,7 @@ def feature_importances(
         for name, model in zip(("boosted_trees", "tuned_forest"), models)
         for place, (feature, importance) in enumerate(ranked_importances(model, training), 1)
     )
-    return summary_table(spark, rows, _IMPORTANCES)
+    return small_table(spark, rows, _IMPORTANCES)
 
 
 def train_price_model(

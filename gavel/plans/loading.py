@@ -9,7 +9,7 @@ from gavel.jobs.hourly import HourlyLoad
 from gavel.operators import changes, polls, snapshots
 from gavel.plans import common
 from gavel.rules import BACKFILL_LIMIT
-from gavel.runtime import run_together, summary_table
+from gavel.runtime import run_together, small_table
 from gavel.schemas import LONG, STRING, record
 from gavel.sources import statements
 
@@ -33,7 +33,7 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
     after_rerun = row_counts()
     store.create(reset=True)
     names = [table.spec.name for table in store.core_tables]
-    return summary_table(spark, zip(names, loaded, after_rerun, row_counts()), _SETUP_REPORT)
+    return small_table(spark, zip(names, loaded, after_rerun, row_counts()), _SETUP_REPORT)
 
 
 def run_store_sql(

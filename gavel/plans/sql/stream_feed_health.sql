@@ -4,5 +4,5 @@ SELECT date_trunc('hour', landed_at) AS hour_start, count(*) AS row_count,
     ) AS unusable_rows,
     count(*) FILTER (landed_at > seen_at + INTERVAL 1 HOUR) AS late_rows,
     max(date_sub('second', seen_at, landed_at)) AS longest_delay_seconds
-FROM (SELECT DISTINCT * FROM auction_feed)
+FROM auction_feed
 GROUP BY ALL

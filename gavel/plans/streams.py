@@ -13,7 +13,7 @@ from gavel.rules import SaleRules
 from gavel.sources import specs
 from gavel.streaming import events, health, loads, views
 from gavel.streaming.replay import DELIVERIES, replay_files, replay_rows
-from gavel.streaming.runner import Step
+from gavel.streaming.runner import Step, run_stream
 
 
 def stream_snapshot_files(
@@ -22,7 +22,7 @@ def stream_snapshot_files(
     """All stored listings, with sighting counts, after watching the snapshots land in a folder."""
     store = common.dataset_store(spark, data_dir)
     archive = common.files(spark, data_dir, "snapshot_files")
-    replay_files(archive, loads.snapshot_load(store), deliveries)
+    replay_files(archive, partial(run_stream, loads.snapshot_load(store)), deliveries)
     return common.stored_listings(store)
 
 
@@ -97,8 +97,8 @@ def stream_feed_health(
 ) -> DataFrame:
     """Per hour of arrival, how many rows the feed delivered, and how many were unusable or late."""
     store = common.empty_store(spark)
-    step = partial(health.record_arrivals, store)
-    replay_rows(common.feed(spark, data_dir), "landed_at", step, deliveries, health.hourly_arrivals)
+    job = partial(health.watch_feed_health, store)
+    replay_rows(common.feed(spark, data_dir), "landed_at", job, deliveries)
     return store.table(specs.FEED_HEALTH).read()
 
 
@@ -114,9 +114,9 @@ def stream_quotes(
     appraiser = common.appraiser(spark, data_dir, rules, model_folder)
     requests = common.table(spark, data_dir, "quote_requests")
     step = partial(events.answer_requests, store, appraiser)
-    replay_rows(requests, "request_id", step, deliveries)
+    replay_rows(requests, "request_id", partial(run_stream, step), deliveries)
     return store.table(specs.QUOTES).read()
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, step: Step, deliveries: int) -> None:
-    replay_rows(common.feed(spark, data_dir), "landed_at", step, deliveries)
+    replay_rows(common.feed(spark, data_dir), "landed_at", partial(run_stream, step), deliveries)

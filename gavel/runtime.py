@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="gavel-")
+        folder = _new_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -38,9 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty shared folder, which lasts until this application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"gavel-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder.path
+    return _new_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,8 +60,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def summary_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A job's few result rows as a DataFrame. Going through Arrow starts no Python workers."""
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """Rows at hand, such as a job's results, as a DataFrame. Arrow needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
@@ -77,16 +76,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a session setting during a ``with`` block, unless the user has chosen a value."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Apply a session setting for the length of a ``with`` block."""
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -97,3 +97,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def _new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    folder = Folder(spark, parent) / f"gavel-{uuid.uuid4().hex}"
+    folder.make_temporary()
+    return folder.path

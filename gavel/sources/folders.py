@@ -38,6 +38,12 @@ class Folder:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a new path on the same file system."""
+        file_system, path = self._locate()
+        if not file_system.rename(path, target._locate()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
     def touch(self, name: str) -> None:
         """Create an empty file, unless it is there already."""
         file_system, path = (self / name)._locate()

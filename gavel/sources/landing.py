@@ -2,13 +2,16 @@
 
 import re
 from collections.abc import Iterable
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel import schemas
+from gavel.functions import times
+from gavel.runtime import small_table
 from gavel.sources.folders import Folder
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
@@ -18,11 +21,16 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     """One ``(file_name, body)`` row per landed file.
 
     ``location`` is a folder of UTF-8 files, or an archive of such rows if it ends in ``.parquet``.
-    Of a folder Spark skips files without a byte, and opens only those whose name passes a filter.
+    Of a folder, only the files whose name passes a later filter are opened.
     """
     if location.rstrip("/").endswith(".parquet"):
         return read_rows(spark, location, schemas.LANDED_FILES)
-    return _named_texts(spark.read.format("binaryFile").load(location))
+    files = spark.read.format("binaryFile").load(location)
+    texts = _named_texts(files)
+    # Spark lists a file without a single byte, but gives it no row.
+    names = (unquote(uri.rpartition("/")[2]) for uri in files.inputFiles())
+    listed = small_table(spark, ((name, "") for name in names), schemas.LANDED_FILES)
+    return texts.union(listed.join(texts, "file_name", "anti"))
 
 
 def watch_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -56,11 +64,32 @@ def read_rows(spark: SparkSession, location: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(location)
 
 
+def read_newest_poll(spark: SparkSession, feed_location: str) -> DataFrame:
+    """The rows of a feed's latest poll, however late they landed.
+
+    Spark cannot skip Parquet data by a zoneless time. So a first pass over that column alone finds
+    the files that hold the poll, and only their other columns are read.
+    """
+    feed = read_rows(spark, feed_location, schemas.AUCTION_FEED)
+    file_name = F.col("_metadata.file_name")
+    holders = (
+        feed.groupBy(file_name.alias("file_name"))
+        .agg(F.max("seen_at").alias("newest"))
+        .selectExpr("*", "rank() OVER (ORDER BY newest DESC) AS place")
+        .where("place = 1")
+        .collect()
+    )
+    newest = times.literal(holders[0].newest if holders else None)
+    names = [holder.file_name for holder in holders]
+    return feed.where(file_name.isin(names) & (F.col("seen_at") == newest))
+
+
 def watch_rows(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of the Parquet files that land in ``folder``, oldest file first."""
-    return spark.readStream.format("parquet").schema(schema).load(folder, **_batch_limit(max_files))
+    """A stream of the rows of the Parquet files that land under ``folder``, oldest file first."""
+    reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", True)
+    return reader.load(folder, **_batch_limit(max_files))
 
 
 def _batch_limit(max_files: int | None) -> dict[str, int]:

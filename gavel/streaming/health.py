@@ -1,7 +1,7 @@
 """Watching the feed itself: how much arrives each hour, and how much of that is bad or late.
 
 Rows come in order of arrival, so here a watermark on the arrival time bounds the stream's own state
-and loses nothing. A copy of a row keeps the time at which the row first arrived.
+and loses nothing.
 """
 
 from datetime import timedelta
@@ -11,38 +11,36 @@ from pyspark.sql import functions as F
 
 from gavel.functions import times
 from gavel.operators import polls
+from gavel.runtime import session_setting
 from gavel.sources.specs import FEED_HEALTH
 from gavel.sources.store import MarketStore
+from gavel.streaming.runner import run_stream
 
 # A row that takes longer than this to land has missed the next poll.
 LATE_AFTER = timedelta(hours=1)
 
 
-def hourly_arrivals(stream: DataFrame, disorder: str = "2 hours") -> DataFrame:
-    """Summarise the distinct rows by hour of arrival; files may be ``disorder`` out of order."""
+def hourly_arrivals(stream: DataFrame, disorder: str = "7 days") -> DataFrame:
+    """Summarise rows, copies included, by hour of arrival; files may be ``disorder`` behind."""
     delay = F.col("landed_at") - F.col("seen_at")
     return (
-        stream.select(
-            "auction_id",
-            "seen_at",
-            times.instant("landed_at").alias("arrival"),
-            times.hour_start("landed_at").alias("hour_start"),
-            polls.is_usable().alias("usable"),
-            delay.alias("delay"),
-        )
+        stream.withColumn("arrival", times.instant("landed_at"))
         .withWatermark("arrival", disorder)
-        .dropDuplicatesWithinWatermark(["auction_id", "seen_at"])
-        .groupBy(F.window("arrival", "1 hour"), "hour_start")
+        .groupBy(F.window("arrival", "1 hour"), times.hour_start("landed_at").alias("hour_start"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(~F.col("usable")).alias("unusable_rows"),
-            F.count_if(F.col("delay") > F.lit(LATE_AFTER)).alias("late_rows"),
-            F.max("delay").cast("long").alias("longest_delay_seconds"),
+            F.count_if(~polls.is_usable()).alias("unusable_rows"),
+            F.count_if(delay > F.lit(LATE_AFTER)).alias("late_rows"),
+            F.max(delay).cast("long").alias("longest_delay_seconds"),
         )
         .drop("window")
     )
 
 
-def record_arrivals(store: MarketStore, updated_hours: DataFrame) -> None:
-    """Store the hours of :func:`hourly_arrivals` that a batch has changed."""
-    store.table(FEED_HEALTH).upsert(updated_hours)
+def watch_feed_health(
+    store: MarketStore, stream: DataFrame, checkpoint: str, every: str | None = None
+) -> None:
+    """Keep the store's table of :func:`hourly_arrivals` up to date."""
+    # Each task reduces its rows to a few hours before the shuffle, so the state is always tiny.
+    with session_setting(store.spark, "spark.sql.shuffle.partitions", 2):
+        run_stream(store.table(FEED_HEALTH).upsert, hourly_arrivals(stream), checkpoint, every)

@@ -4,15 +4,18 @@ The archive is delivered to a landing folder in consecutive parts, in its order
 is started afresh for each part, as a scheduler would start it, and resumes from its checkpoint.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.times import literal
 from gavel.runtime import scratch_folder
 from gavel.sources import landing
-from gavel.streaming.runner import Step, run_stream
+from gavel.sources.folders import Folder
+
+# Catches up with a stream, given that stream and the folder of its checkpoint.
+StreamJob = Callable[[DataFrame, str], None]
 
 DELIVERIES = 3
 # Deliveries are cut at the quantiles of this many values, picked by hash. No row is left out.
@@ -20,38 +23,32 @@ _CUT_CANDIDATES = 1000
 
 
 def replay_rows(
-    archive: DataFrame,
-    order: str,
-    step: Step,
-    deliveries: int = DELIVERIES,
-    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    archive: DataFrame, order: str, job: StreamJob, deliveries: int = DELIVERIES
 ) -> None:
-    """Stream a table through ``step`` as Parquet deliveries, by the non-null column ``order``.
-
-    ``prepare`` adds any stateful operators that come before the step.
-    """
+    """Stream a table through ``job`` as Parquet deliveries, by the non-null column ``order``."""
     spark = archive.sparkSession
-    inbox, progress = scratch_folder(spark), scratch_folder(spark)
-    for part in _consecutive_parts(archive, order, deliveries):
-        part.write.mode("append").parquet(inbox)
-        run_stream(prepare(landing.watch_rows(spark, inbox, archive.schema)), step, progress)
+    outbox, inbox, progress = (Folder(spark, scratch_folder(spark)) for _ in range(3))
+    numbered = archive.withColumn("delivery", _delivery_number(archive, order, deliveries))
+    numbered.write.mode("append").partitionBy("delivery").parquet(outbox.path)
+    for number in range(deliveries):
+        for name in outbox.glob(f"delivery={number}"):
+            (outbox / name).move_to(inbox / name)
+            job(landing.watch_rows(spark, inbox.path, archive.schema), progress.path)
 
 
-def replay_files(archive: DataFrame, step: Step, deliveries: int = DELIVERIES) -> None:
-    """Stream ``(file_name, body)`` rows through ``step`` as files, in the order of their names."""
+def replay_files(archive: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
+    """Stream ``(file_name, body)`` rows through ``job`` as files, in the order of their names."""
     spark = archive.sparkSession
     inbox, progress = scratch_folder(spark), scratch_folder(spark)
-    for part in _consecutive_parts(archive, "file_name", deliveries):
-        landing.unpack_files(part, inbox)
-        run_stream(landing.watch_files(spark, inbox), step, progress)
+    delivery = _delivery_number(archive, "file_name", deliveries)
+    for number in range(deliveries):
+        landing.unpack_files(archive.where(delivery == number), inbox)
+        job(landing.watch_files(spark, inbox), progress)
 
 
-def _consecutive_parts(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
+def _delivery_number(rows: DataFrame, order: str, count: int) -> Column:
+    """A number below ``count`` that never falls as ``order`` rises."""
     candidates = rows.select(order).distinct().orderBy(F.xxhash64(order)).take(_CUT_CANDIDATES)
     values = sorted(row[0] for row in candidates)
-    positions = sorted({len(values) * part // count for part in range(1, count)} - {0})
-    for position in positions:
-        is_earlier = F.col(order) < literal(values[position])
-        yield rows.where(is_earlier)
-        rows = rows.where(~is_earlier)
-    yield rows
+    cuts = [values[len(values) * part // count] for part in range(1, count)] if values else []
+    return sum(((F.col(order) >= literal(cut)).cast("int") for cut in cuts), F.lit(0))

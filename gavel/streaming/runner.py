@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gavel.runtime import default_setting
+from gavel.runtime import session_setting
 
 Step = Callable[[DataFrame], object]
 
@@ -12,7 +12,7 @@ Step = Callable[[DataFrame], object]
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def run_stream(stream: DataFrame, step: Step, checkpoint: str, every: str | None = None) -> None:
+def run_stream(step: Step, stream: DataFrame, checkpoint: str, every: str | None = None) -> None:
     """Apply ``step`` to each micro-batch, resuming from the progress saved in ``checkpoint``.
 
     By default the job catches up with what has landed and ends. With ``every``, such as
@@ -25,7 +25,8 @@ def run_stream(stream: DataFrame, step: Step, checkpoint: str, every: str | None
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    listing_tasks = spark.conf.get(_LISTING_TASKS, None) or spark.sparkContext.defaultParallelism
+    with session_setting(spark, _LISTING_TASKS, listing_tasks):
         query = writer.start()
         try:
             query.awaitTermination()

@@ -25,14 +25,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_default_setting_is_undone_and_yields_to_the_users_choice(spark):
+@pytest.mark.parametrize("previous", [None, "9"])
+def test_a_session_setting_is_undone(spark, previous):
     session, name = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
-    with runtime.default_setting(session, name, "5"):
+    if previous:
+        session.conf.set(name, previous)
+    with runtime.session_setting(session, name, 5):
         assert session.conf.get(name) == "5"
-    assert session.conf.get(name, None) is None
-    session.conf.set(name, "9")
-    with runtime.default_setting(session, name, "5"):
-        assert session.conf.get(name) == "9"
+    assert session.conf.get(name, None) == previous
 
 
 def test_all_steps_end_before_a_failure_is_raised(spark):

@@ -13,7 +13,19 @@ from gavel.sources import landing
 from gavel.sources.csv_reports import read_report, write_report
 from gavel.sources.database import RELATIONAL_LAYOUT, Database
 from gavel.sources.statements import run_statement_file
-from tests.builders import column, files, frame, hour, item, land, listing, market, tuples
+from tests.builders import (
+    column,
+    feed,
+    files,
+    frame,
+    hour,
+    item,
+    land,
+    listing,
+    market,
+    poll_row,
+    tuples,
+)
 
 REPORT = record(id=LONG, text=STRING, price=DOUBLE, at=TIME, flag=BOOLEAN, last=STRING)
 
@@ -45,11 +57,17 @@ def test_reading_a_report_that_was_never_written_says_so(spark, tmp_path):
 
 
 def test_landed_files_are_read_whole_under_their_own_names(spark, tmp_path):
-    rows = [{"file_name": "a b+c%20.csv", "body": "é\r\n2\n"}, {"file_name": "d", "body": "{}"}]
+    rows = [{"file_name": "a b+c%20.csv", "body": "é\r\n2\n"}, {"file_name": "d e", "body": ""}]
     found = landing.read_files(spark, land(tmp_path / "in", *rows))
     assert tuples(found) == [tuple(row.values()) for row in rows]
 
 
+def test_the_newest_poll_is_gathered_from_every_file_that_holds_some_of_it(spark, tmp_path):
+    for delivery in ([poll_row(1, 1)], [poll_row(2, 1), poll_row(3, 2)], [poll_row(4, 2, late=9)]):
+        feed(spark, *delivery).coalesce(1).write.mode("append").parquet(str(tmp_path))
+    assert column(landing.read_newest_poll(spark, str(tmp_path)), "auction_id") == [3, 4]
+
+
 def test_unpacking_keeps_every_file_inside_the_folder(spark, tmp_path):
     names = ["../escape.json", "_hidden.json", "plain.json"]
     archive = files(spark, *({"file_name": name, "body": name} for name in names))

@@ -41,7 +41,8 @@ def catalogued_store(spark, store):
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
     archive = feed(spark, *(poll_row(key, at=key % 10) for key in range(40)))
     batches = []
-    replay_rows(archive, "landed_at", lambda batch: batches.append(column(batch, "landed_at")), 4)
+    job = partial(run_stream, lambda batch: batches.append(column(batch, "landed_at")))
+    replay_rows(archive, "landed_at", job, deliveries=4)
     assert len(batches) == 4
     assert sum(batches, []) == column(archive, "landed_at")
 
@@ -55,7 +56,7 @@ def test_a_restart_repeats_the_failed_batch_and_no_other(spark, store, tmp_path,
 
     def watch(*landed):
         stream = landing.watch_files(spark, land(tmp_path / "landing", *landed))
-        run_stream(stream, step, str(tmp_path / "progress"))
+        run_stream(step, stream, str(tmp_path / "progress"))
 
     watch(snapshot(1, entry(1)))
     crash_once("sightings")

@@ -44,7 +44,6 @@ def cohort(market):
 def live(spark):
     rows = feed(
         spark,
-        poll_row(100, 4, buyout=100),
         poll_row(101, 5, buyout=4_000),
         poll_row(101, 5, buyout=4_000),
         poll_row(102, 5, buyout=50_000, quantity=10),
@@ -54,7 +53,7 @@ def live(spark):
         poll_row(106, 5, buyout=99),
         poll_row(107, 5, bid=None),
     )
-    return materialize(polls.live_market(rows))
+    return materialize(polls.buyable_listings(rows))
 
 
 @pytest.fixture(scope="module")
