@@ -45,7 +45,7 @@ class CatalogBackfill:
         """
         spark, catalog = self.store.spark, self.store.item_catalog
         missing = materialize(self._missing_ids(loaded, load_id))
-        requested = documents.join(lowest(missing, "item_id", self.limit), "item_id", "semi")
+        requested = items.documents_for(documents, lowest(missing, "item_id", self.limit))
         with cached(items.parse_item_documents(requested)) as parsed:
             missing_count, added, _ = run_together(
                 spark,

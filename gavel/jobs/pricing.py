@@ -38,7 +38,7 @@ class Appraiser:
     def load(cls, model_folder: str, market: Market, live: DataFrame, rules: SaleRules):
         """Load a saved model, and compute the signals of ``market`` with its ``live`` listings."""
         model = load_model(live.sparkSession, model_folder)
-        return cls(materialize(market_signals(market, live, rules)), model)
+        return cls(market_signals(market, live, rules), model)
 
     def appraise(self, rows: DataFrame) -> DataFrame:
         """Add signals and predicted prices to rows that have an ``item_id`` and a ``quantity``."""

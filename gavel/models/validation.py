@@ -72,6 +72,7 @@ class Folds:
             .groupBy("fold")
             .agg(quantiles.median().alias("prediction"))
         )
+        # There is one median per fold, however many rows there are.
         by_fold = self.rows.join(F.broadcast(medians), "fold").groupBy("fold")
         errors = by_fold.agg(F.avg(_absolute_error("prediction")).alias("mae"))
         return mean_error(row.mae for row in errors.collect())

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from gavel.functions import money, times
 from gavel.operators import history
 from gavel.operators.history import Market
+from gavel.operators.skew import lookup
 from gavel.rules import SaleRules
+from gavel.runtime import materialize
 
 # The fewest hours for which a long-running listing stays up unless it is bought.
 SHORTEST_RUN_HOURS = 12
@@ -75,11 +77,10 @@ def doubtful_sales(
 ) -> DataFrame:
     """Listings labelled sold that no poll found missing before they could have expired."""
     successors = history.poll_successors(market.sightings).toDF("last_seen_at", "gone_at")
+    sales = history.market_cohort(market, rules).where("sold")
     hours = F.col("hours_until_gone")
     return (
-        history.market_cohort(market, rules)
-        .where("sold")
-        .join(successors, "last_seen_at")
+        lookup(sales, materialize(successors), ["last_seen_at"])
         .withColumn("hours_until_gone", times.hour_boundaries("first_seen", "gone_at"))
         .where(hours.isNull() | (hours > shortest_run_hours))
         .select("auction_id", "item_id", "times_seen", "last_seen_at", "gone_at", hours)
@@ -106,4 +107,4 @@ def _cross_checked(market: Market, how: str) -> DataFrame:
     """Listings beside their sighting counts, with ``catalogued`` null for an unknown item."""
     known = market.item_catalog.select("item_id", F.lit(True).alias("catalogued"))
     counts = history.sighting_counts(market.sightings)
-    return market.listings.join(known, "item_id", "left").join(counts, "auction_id", how)
+    return lookup(market.listings, known, ["item_id"], "left").join(counts, "auction_id", how)

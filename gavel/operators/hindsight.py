@@ -7,7 +7,7 @@ from gavel.functions import money
 from gavel.operators import history, quantiles, signals
 from gavel.operators.history import Market
 from gavel.operators.running_median import running_medians
-from gavel.operators.skew import lookup_side, spread
+from gavel.operators.skew import lookup
 from gavel.rules import SaleRules
 from gavel.runtime import materialize
 
@@ -27,19 +27,17 @@ def competition_at_listing(cohort: DataFrame, market: Market) -> DataFrame:
     offers = _offers_at(newcomers, market).select(*MOMENT, price, F.lit(1).alias("offers"))
     probes = newcomers.select(*MOMENT, "value", F.lit(0).alias("offers"))
     prices = materialize(quantiles.distribution(offers.union(probes), MOMENT, "value", "offers"))
-    return (
-        newcomers.join(lookup_side(signals.summarise_competition(prices, MOMENT)), MOMENT)
-        .join(prices, [*MOMENT, "value"], "left")
-        .selectExpr(
-            "auction_id",
-            "item_id",
-            "sold",
-            "unit_price",
-            "listing_count AS market_listings",
-            "median_competitor_price AS median_market_price",
-            "lowest_competitor_price AS lowest_market_price",
-            "below AS cheaper_listings",
-        )
+    markets = materialize(signals.summarise_competition(prices, MOMENT))
+    ranked = lookup(newcomers, prices, [*MOMENT, "value"], "left")
+    return lookup(ranked, markets, MOMENT).selectExpr(
+        "auction_id",
+        "item_id",
+        "sold",
+        "unit_price",
+        "listing_count AS market_listings",
+        "median_competitor_price AS median_market_price",
+        "lowest_competitor_price AS lowest_market_price",
+        "below AS cheaper_listings",
     )
 
 
@@ -66,14 +64,14 @@ def point_in_time_features(market: Market, rules: SaleRules) -> DataFrame:
     previous_polls = history.poll_successors(market.sightings).toDF("seen_at", "first_seen")
     settled = F.timestamp_add("HOUR", F.lit(1 - rules.maturity_hours), "first_seen")
     sales = materialize(
-        sales.select(*own, "first_seen_date", "unit_price")
-        .join(previous_polls, "first_seen", "left")
+        lookup(sales, materialize(previous_polls), ["first_seen"], "left")
+        .select(*own, "first_seen_date", "seen_at", "unit_price")
         .withColumn("last_matured_date", F.date_sub(settled, 1))
     )
     offers = _offers_at(sales, market).withColumn("unit_price", money.unit_price())
+    rivalled = lookup(sales, materialize(signals.competition(offers, MOMENT)), MOMENT, "left")
     return (
-        sales.join(lookup_side(signals.competition(spread(offers), MOMENT)), MOMENT, "left")
-        .join(_prices_as_known(sales), ["item_id", "last_matured_date"])
+        lookup(rivalled, materialize(_prices_as_known(sales)), ["item_id", "last_matured_date"])
         .fillna(0.0, signals.PRICE_SIGNALS)
         .select(*own, *signals.PRICE_SIGNALS, "unit_price")
     )
@@ -81,14 +79,14 @@ def point_in_time_features(market: Market, rules: SaleRules) -> DataFrame:
 
 def _offers_at(moments: DataFrame, market: Market) -> DataFrame:
     """The stacks with a unit price that were on offer for the given items in the given polls."""
-    return (
+    offers = (
         history.with_buyout(market.listings)
         .where("quantity != 0")
         .select("auction_id", "item_id", "buyout_price", "quantity")
         .join(market.sightings, "auction_id")
-        .distinct()
-        .join(lookup_side(moments.select(MOMENT).distinct()), MOMENT, "semi")
     )
+    wanted = materialize(moments.select(MOMENT).distinct())
+    return lookup(offers, wanted, MOMENT, "semi").distinct()
 
 
 def _dated_sales(cohort: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.functions import money, times
+from gavel.operators.skew import lookup
 from gavel.rules import SaleRules
 from gavel.runtime import materialize
 
@@ -39,9 +40,8 @@ def poll_successors(sightings: DataFrame) -> DataFrame:
     hours = polls.groupBy("hour").agg(F.min("seen_at").alias("opening"))
     next_opening = F.lead("opening").over(Window.orderBy("hour")).alias("next_opening")
     next_in_hour = F.lead("seen_at").over(Window.partitionBy("hour").orderBy("seen_at"))
-    return polls.join(hours.select("hour", next_opening), "hour").select(
-        "seen_at", F.coalesce(next_in_hour, "next_opening").alias("next_poll")
-    )
+    next_poll = F.coalesce(next_in_hour, "next_opening").alias("next_poll")
+    return polls.join(hours.select("hour", next_opening), "hour").select("seen_at", next_poll)
 
 
 def has_matured(rules: SaleRules) -> Column:
@@ -67,13 +67,12 @@ def with_buyout(listings: DataFrame) -> DataFrame:
 def matured_listings(market: Market, rules: SaleRules) -> DataFrame:
     """Matured listings with a buyout, joined to their item and their :func:`sighting_counts`.
 
-    Listings of unknown items, and those without a sighting, are left out. The catalog is joined
-    first: Spark can then split a popular item across tasks, and the second join leaves the rows
-    spread evenly by auction for whatever follows.
+    Listings of unknown items, and those without a sighting, are left out. The counts are joined
+    last, which leaves the rows spread evenly by auction for whatever follows.
     """
+    listings = with_buyout(market.listings.where(has_matured(rules)))
     return (
-        with_buyout(market.listings.where(has_matured(rules)))
-        .join(market.item_catalog.withColumnRenamed("name", "item_name"), "item_id")
+        lookup(listings, market.item_catalog.withColumnRenamed("name", "item_name"), ["item_id"])
         .join(sighting_counts(market.sightings), "auction_id")
         .withColumn("bid_price", money.to_gold("bid"))
     )

@@ -7,8 +7,9 @@ from gavel import schemas
 from gavel.functions import money, strict_json
 from gavel.functions.strict_json import ANY_VALUE
 from gavel.operators.selection import first_per_key, lowest
-from gavel.operators.skew import lookup_side
+from gavel.operators.skew import lookup
 from gavel.rules import BACKFILL_LIMIT
+from gavel.runtime import materialize
 from gavel.schemas import BOOLEAN, INT, LONG, record
 
 DOCUMENT = record(
@@ -28,6 +29,11 @@ DOCUMENT = record(
 ATTRIBUTES = [name for name in schemas.ITEM_CATALOG.names if name != "item_id"]
 
 
+def documents_for(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The responses for the ``wanted`` item ids, so that no others need to be parsed."""
+    return lookup(documents, wanted.select("item_id"), ["item_id"], "semi", spread_by=["fetch_id"])
+
+
 def parse_item_documents(documents: DataFrame) -> DataFrame:
     """Add a ``status`` and the catalog columns to item responses.
 
@@ -101,7 +107,8 @@ def backfill_outcomes(
     An id without a valid document keeps its place in every run. Once ``limit`` such ids fill all
     places, no higher id is ever taken. So the outcome follows from that one id, with no loop.
     """
-    parsed = parse_item_documents(documents.join(lookup_side(missing), "item_id", "semi"))
+    missing = materialize(missing)
+    parsed = parse_item_documents(documents_for(documents, missing))
     available = parsed.groupBy("item_id").agg(F.expr("bool_or(status = 'valid') AS available"))
     items = missing.join(available, "item_id", "left").fillna(False, "available")
     outcome = (

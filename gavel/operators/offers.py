@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import money
-from gavel.operators import signals
+from gavel.operators import polls, signals
 from gavel.operators.items import with_vendor_price
-from gavel.operators.skew import lookup_side
+from gavel.operators.skew import lookup
 from gavel.rules import MIN_MARGIN
+from gavel.runtime import materialize
 
 # Prices are doubles, so a margin that is met exactly can come out this little short.
 MARGIN_TOLERANCE = 1e-9
@@ -31,7 +32,7 @@ def is_worth_buying(value: str, min_margin: float) -> Column:
 def underpriced(listings: DataFrame, item_catalog: DataFrame) -> DataFrame:
     """The priced listings that a vendor would buy for more, with name and vendor price."""
     return (
-        listings.join(with_vendor_price(item_catalog), "item_id")
+        lookup(listings, with_vendor_price(item_catalog), ["item_id"])
         .where(is_underpriced())
         .select(*listings.columns, "name", "sell_price")
     )
@@ -43,7 +44,7 @@ def stack_offers(live: DataFrame, prices: DataFrame, min_margin: float = MIN_MAR
     ``is_unit_offer`` tells whether the value of a single unit would already justify the purchase.
     """
     return (
-        live.join(lookup_side(prices), "item_id")
+        lookup(live, materialize(prices), ["item_id"])
         .withColumn("stack_value", F.col("historical_price") * F.col("quantity"))
         .where(is_worth_buying("stack_value", min_margin))
         .select(
@@ -85,21 +86,24 @@ def rate_offers(
 
 
 def bargains_per_poll(
-    buyable: DataFrame, prices: DataFrame, item_catalog: DataFrame, min_margin: float = MIN_MARGIN
+    feed: DataFrame, prices: DataFrame, item_catalog: DataFrame, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
     """Per poll, how many listings beat the vendor price or the historical price, and the profit."""
-    items = item_catalog.join(prices, "item_id", "full")
+    vendor_prices = item_catalog.select("item_id", "sell_gold", "sell_silver")
+    items = materialize(vendor_prices.join(prices, "item_id", "full"))
     resale = money.total_silver("sell").cast("decimal(20, 0)") * F.col("quantity")
-    profit = F.when(F.col("underpriced"), resale - money.to_silver("buyout_price"))
+    profit = F.when(is_underpriced(), resale - money.to_silver("buyout_price")).cast("double")
+    is_offer = is_worth_buying("historical_price", min_margin)
     return (
-        buyable.join(items, "item_id", "left")
-        .withColumn("underpriced", is_underpriced())
+        lookup(polls.priced_rows(feed), items, ["item_id"], "left")
+        .select("auction_id", "seen_at", profit.alias("silver_profit"), is_offer.alias("is_offer"))
+        .distinct()
         .groupBy("seen_at")
         .agg(
             F.count("*").alias("listing_count"),
-            F.count_if("underpriced").alias("underpriced_count"),
-            (F.sum(profit).cast("double") / money.SILVER_PER_GOLD).alias("vendor_profit"),
-            F.count_if(is_worth_buying("historical_price", min_margin)).alias("offer_count"),
+            F.count("silver_profit").alias("underpriced_count"),
+            (F.sum("silver_profit") / money.SILVER_PER_GOLD).alias("vendor_profit"),
+            F.count_if("is_offer").alias("offer_count"),
         )
         .fillna(0.0, "vendor_profit")
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gavel.functions import times
 from gavel.operators import quantiles
 from gavel.operators.history import priced_sales
+from gavel.operators.skew import lookup
+from gavel.runtime import materialize
 
 PRICE_SIGNALS = ("historical_price", "median_competitor_price", "lowest_competitor_price")
 ITEM_DESCRIPTION = ("name", "quality", "item_class")
@@ -73,8 +75,7 @@ def training_features(cohort: DataFrame, attributes: Sequence[str] = ()) -> Data
     """
     signals = hourly_competition(cohort).join(historical_prices(cohort), "item_id")
     return (
-        _with_hour(priced_sales(cohort))
-        .join(signals, ["item_id", "hour_start"])
+        lookup(_with_hour(priced_sales(cohort)), materialize(signals), ["item_id", "hour_start"])
         .fillna(0.0, PRICE_SIGNALS)
         .select("auction_id", "quantity", *attributes, *PRICE_SIGNALS, "unit_price")
     )
@@ -83,9 +84,9 @@ def training_features(cohort: DataFrame, attributes: Sequence[str] = ()) -> Data
 def item_signals(prices: DataFrame, live: DataFrame, item_catalog: DataFrame) -> DataFrame:
     """One row per item that has historical ``prices``, a live listing or a description.
 
-    Gathering these first leaves a single join against the much larger and skewed rows to price.
+    They are stored together, which leaves a single lookup for each set of rows to be priced.
     """
-    return (
+    return materialize(
         prices.join(competition(live), "item_id", "full")
         .join(item_catalog, "item_id", "full")
         .select("item_id", *PRICE_SIGNALS, *ITEM_DESCRIPTION)
@@ -95,8 +96,8 @@ def item_signals(prices: DataFrame, live: DataFrame, item_catalog: DataFrame) ->
 def attach_signals(rows: DataFrame, signals: DataFrame) -> DataFrame:
     """Give every row its :func:`item_signals`: missing prices are 0, a missing description null."""
     added = [column for column in signals.columns if column != "item_id"]
-    joined = rows.join(signals, "item_id", "left").select(*rows.columns, *added)
-    return joined.fillna(0.0, PRICE_SIGNALS)
+    joined = lookup(rows, signals, ["item_id"], "left", spread_by=rows.columns)
+    return joined.select(*rows.columns, *added).fillna(0.0, PRICE_SIGNALS)
 
 
 def relative_prices() -> list[Column]:

@@ -1,18 +1,59 @@
-"""Keeping joins on a popular key splittable.
+"""Joining many rows to a table of one row per key, when a single key may have most of the rows.
 
-Spark broadcasts a join's side if that measures small, and otherwise splits a hot key across tasks.
-It splits only if both sides come straight from a shuffle, and if no later step counts on the join's
-partitioning. These helpers remove those two obstacles.
+Spark's own skew handling is only a backstop here. It does not apply if an aggregate precedes or
+follows the join, nor if the shuffle is so wide that Spark keeps only average block sizes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gavel.runtime import cached, materialize
+
+# Slices land in tasks at random, so it takes many small ones to load the tasks evenly.
+SLICES_PER_TASK = 16
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ("auction_id",),
+) -> DataFrame:
+    """An inner, left or semi join that never sends all rows of a hot key to one task.
+
+    A ``table`` that measures small is left to Spark to broadcast; to be measured, an aggregate has
+    to be materialized first. Otherwise the rows of each hot key are salted by ``spread_by``, and
+    the table's row for that key is repeated once per salt. Other keys are joined as they are.
+    """
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    hot = F.broadcast(_hot_keys(rows, keys))
+    row_hash = F.xxhash64(*spread_by)
+    # Rows with a null key match nothing, so they can go anywhere.
+    no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.when(no_key, row_hash).otherwise(F.pmod(row_hash, F.expr("nvl(salts, 1)")))
+    every_salt = F.expr("explode(sequence(0L, nvl(salts, 1) - 1))")
+    salted = rows.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
+    repeated = table.join(hot, keys, "left").withColumn("salt", every_salt).drop("salts")
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is known to be within the session's broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
-def lookup_side(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate, which is partitioned by the join key already, for a skewed join."""
-    return aggregate.hint("rebalance")
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more than one slice of the rows, and the number of ``salts`` that each needs.
 
-def spread(joined: DataFrame) -> DataFrame:
-    """Even out the result of a skewed join before it is grouped by the same key."""
-    return joined.hint("rebalance")
+    There are fewer such keys than slices, whatever the size of the data.
+    """
+    slices = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(rows.dropna(subset=keys).groupBy(keys).count()) as counts:
+        salts = F.ceil(F.col("count") / counts.select(F.sum("count")).scalar() * slices)
+        return materialize(counts.select(*keys, salts.alias("salts")).where("salts > 1"))

@@ -12,7 +12,7 @@ from gavel.models.price_model import load_model
 from gavel.operators import polls, signals
 from gavel.operators.history import Market, market_cohort, sighting_counts
 from gavel.rules import SaleRules
-from gavel.runtime import materialize, run_together, scratch_folder
+from gavel.runtime import run_together, scratch_folder
 from gavel.sources import landing
 from gavel.sources.dataset import Dataset
 from gavel.sources.store import MarketStore
@@ -75,24 +75,25 @@ def appraiser(
     spark: SparkSession,
     data_dir: str,
     rules: SaleRules,
+    live_listings: DataFrame,
     model_folder: str | None = None,
     regressor: Estimator | None = None,
     categorical: Sequence[str] = (),
 ) -> pricing.Appraiser:
     """The dataset's signals with the model in ``model_folder``, or one trained and saved now."""
     tables = market(spark, data_dir)
-    listings = training.stored_cohort(tables, rules, categorical)
+    labelled = training.stored_cohort(tables, rules, categorical)
 
     def saved_model() -> PipelineModel:
         folder = model_folder or scratch_folder(spark)
         if not model_folder:
-            rows = training.training_set(listings, categorical)
+            rows = training.training_set(labelled, categorical)
             forest = regressors.random_forest(regressors.QUOTING_FOREST)
             training.train_model(rows, regressor or forest, folder)
         return load_model(spark, folder)
 
     def item_signals() -> DataFrame:
-        prices = signals.historical_prices(listings)
-        return materialize(signals.item_signals(prices, live(spark, data_dir), tables.item_catalog))
+        prices = signals.historical_prices(labelled)
+        return signals.item_signals(prices, live_listings, tables.item_catalog)
 
     return pricing.Appraiser(*run_together(spark, item_signals, saved_model))

@@ -111,7 +111,7 @@ def stream_quotes(
 ) -> DataFrame:
     """An answer to each request as it arrives, from signals and a model that are loaded once."""
     store = common.empty_store(spark)
-    appraiser = common.appraiser(spark, data_dir, rules, model_folder)
+    appraiser = common.appraiser(spark, data_dir, rules, common.live(spark, data_dir), model_folder)
     requests = common.table(spark, data_dir, "quote_requests")
     step = partial(events.answer_requests, store, appraiser)
     replay_rows(requests, "request_id", partial(run_stream, step), deliveries)

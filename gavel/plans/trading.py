@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.jobs import pricing
 from gavel.models import regressors
 from gavel.models.encoding import ITEM_CATEGORIES
-from gavel.operators import offers, polls
+from gavel.operators import offers
 from gavel.operators.signals import PRICE_SIGNALS
 from gavel.plans import common, prices
 from gavel.plans.common import AT_EXPORT
@@ -32,7 +32,8 @@ def quote_prices(
 ) -> DataFrame:
     """A recommended unit and stack price for each request."""
     requests = common.table(spark, data_dir, "quote_requests").drop("requested_at")
-    return common.appraiser(spark, data_dir, rules, model_folder).quote(requests)
+    live = common.live(spark, data_dir)
+    return common.appraiser(spark, data_dir, rules, live, model_folder).quote(requests)
 
 
 def quote_csv_batch(
@@ -44,7 +45,7 @@ def quote_csv_batch(
 ) -> DataFrame:
     """A recommended unit price for each valid uploaded line, also written as a CSV report."""
     return pricing.report_file_quotes(
-        common.appraiser(spark, data_dir, rules, model_folder),
+        common.appraiser(spark, data_dir, rules, common.live(spark, data_dir), model_folder),
         common.empty_store(spark),
         common.files(spark, data_dir, "request_files"),
         report or scratch_folder(spark),
@@ -55,8 +56,9 @@ def score_live_market(
     spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT
 ) -> DataFrame:
     """Every live listing with the prices that a saved least-squares model predicts for it."""
-    appraiser = common.appraiser(spark, data_dir, rules, regressor=regressors.least_squares())
-    return appraiser.appraise(common.live(spark, data_dir)).select(
+    live = common.live(spark, data_dir)
+    appraiser = common.appraiser(spark, data_dir, rules, live, regressor=regressors.least_squares())
+    return appraiser.appraise(live).select(
         "auction_id",
         "item_id",
         "quantity",
@@ -70,8 +72,9 @@ def category_price_model(
     spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT
 ) -> DataFrame:
     """Every live listing, priced by a saved forest that also knows item quality and class."""
-    appraiser = common.appraiser(spark, data_dir, rules, categorical=ITEM_CATEGORIES)
-    return appraiser.appraise(common.live(spark, data_dir)).select(
+    live = common.live(spark, data_dir)
+    appraiser = common.appraiser(spark, data_dir, rules, live, categorical=ITEM_CATEGORIES)
+    return appraiser.appraise(live).select(
         "auction_id", "item_id", "quantity", *ITEM_CATEGORIES, "predicted_unit_price"
     )
 
@@ -85,8 +88,8 @@ def best_offers(
     report: str | None = None,
 ) -> DataFrame:
     """Live listings held against the model's price; those ``min_margin`` below go to a report."""
-    appraiser = common.appraiser(spark, data_dir, rules, model_folder)
     live = common.live(spark, data_dir)
+    appraiser = common.appraiser(spark, data_dir, rules, live, model_folder)
     return pricing.report_best_offers(appraiser, live, report or scratch_folder(spark), min_margin)
 
 
@@ -98,8 +101,9 @@ def best_stack_offers(
     model_folder: str | None = None,
 ) -> DataFrame:
     """The live stacks that cost ``min_margin`` less than the model expects for all their units."""
-    appraiser = common.appraiser(spark, data_dir, rules, model_folder)
-    scored = appraiser.appraise(common.live(spark, data_dir))
+    live = common.live(spark, data_dir)
+    appraiser = common.appraiser(spark, data_dir, rules, live, model_folder)
+    scored = appraiser.appraise(live)
     return offers.rate_offers(scored, min_margin, per_stack=True).where("is_offer").drop("is_offer")
 
 
@@ -125,7 +129,7 @@ def bargains_per_poll(
 ) -> DataFrame:
     """Both bargain searches replayed over every poll of the feed."""
     return offers.bargains_per_poll(
-        polls.buyable_listings(common.feed(spark, data_dir)),
+        common.feed(spark, data_dir),
         prices.historical_prices(spark, data_dir, rules),
         common.market(spark, data_dir).item_catalog,
         min_margin,

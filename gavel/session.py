@@ -5,9 +5,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # One item can hold a large share of all listings, so joins on item_id must be splittable.
+    # Ad hoc SQL is not salted, and relies on Spark to split its joins on a popular item.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recurring loads cycle through more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -28,6 +28,8 @@ Extent = Mapping[str, tuple[Any, Any]]
 
 # A batch that covers no more than this is written as it is partitioned, without a shuffle.
 SHORT_PERIOD = timedelta(days=14)
+# Readers apply every change, so a table is compacted after a week of hourly ones.
+MAX_REVISIONS = 168
 
 _BOOKMARK_FORMAT = "_UP_TO_%Y%m%dT%H%M%S.%f"
 
@@ -211,6 +213,8 @@ class Table:
         writer.mode("append").partitionBy(days).parquet((version / "rows").path)
 
     def _write_changes(self, changes: DataFrame) -> DataFrame:
+        if len((self._current() / "changes").versions()) >= MAX_REVISIONS:
+            self.compact()
         folder = self._current() / "changes"
         number = F.lit(len(folder.versions()) + 1)
         changes = self._conform(changes, "deleted").withColumn("revision", number)

@@ -10,8 +10,9 @@ from gavel.functions import times
 from gavel.jobs.ingest import poll_extent
 from gavel.operators import polls, signals
 from gavel.operators.history import Market, market_cohort
-from gavel.operators.skew import lookup_side, spread
+from gavel.operators.skew import lookup
 from gavel.rules import SaleRules
+from gavel.runtime import materialize
 from gavel.sources import specs
 from gavel.sources.store import MarketStore
 from gavel.sources.table import extent_of
@@ -42,9 +43,9 @@ def update_poll_competition(store: MarketStore, batch: DataFrame) -> None:
     offered = polls.priced_rows(batch).select(log.columns)
     extent = poll_extent(batch)
     log.insert_absent(offered.distinct(), extent)
-    touched = lookup_side(offered.select(keys).distinct())
-    listings = log.read({"seen_at": extent["seen_at"]}).join(touched, keys, "semi")
-    store.table(specs.POLL_COMPETITION).upsert(signals.competition(spread(listings), keys))
+    touched = materialize(offered.select(keys).distinct())
+    listings = lookup(log.read({"seen_at": extent["seen_at"]}), touched, keys, "semi")
+    store.table(specs.POLL_COMPETITION).upsert(signals.competition(listings, keys))
 
 
 def update_listing_outcomes(
@@ -52,8 +53,8 @@ def update_listing_outcomes(
 ) -> None:
     """Label the auctions that have matured by the newest poll so far.
 
-    Auctions in the range of the batch, or of those that have just matured, are judged afresh from
-    all their rows. So a late row can correct an outcome, or withdraw it from the cohort.
+    Auctions that have just matured, and matured ones in the range of the batch, are labelled afresh
+    from all their rows. So a late row can correct an outcome, or withdraw it from the cohort.
     """
     log = store.table(specs.LISTING_OUTCOMES_LOG)
     outcomes = store.table(specs.LISTING_OUTCOMES)
@@ -65,11 +66,13 @@ def update_listing_outcomes(
 
     previous = outcomes.bookmark()
     rules = rules_at(max(newest, previous or newest))
-    due = None
+    changed = batch.select("auction_id")
     if previous:
-        matured = log.read({"seen_at": (rules_at(previous).matured_before, rules.matured_before)})
-        auctions = matured.select("auction_id").union(batch.select("auction_id"))
-        due = extent_of(auctions, "auction_id")
+        period = rules_at(previous).matured_before, rules.matured_before
+        changed = changed.union(log.read({"seen_at": period}).select("auction_id"))
+    candidates = log.read(extent_of(changed, "auction_id"))
+    matured = candidates.where(F.col("seen_at") < times.literal(rules.matured_before))
+    due = extent_of(matured, "auction_id")
     rows = log.read(due)
     market = Market(polls.first_sightings(rows), rows, store.item_catalog.read())
     outcomes.sync(market_cohort(market, rules), due)

@@ -11,10 +11,9 @@ def selected_cases(request):
 
 
 class QueryResults:
-    """Runs each query once per dataset, in the background, and keeps its result."""
+    """Runs each query once per session and dataset, in the background, and keeps its result."""
 
-    def __init__(self, spark):
-        self.spark = spark
+    def __init__(self):
         self.pool = ThreadPoolExecutor(4)
         self.running = {}
 
@@ -24,13 +23,12 @@ class QueryResults:
     def __exit__(self, *_):
         self.pool.shutdown(cancel_futures=True)
 
-    def start(self, name, data_dir):
-        if (name, data_dir) not in self.running:
-            self.running[name, data_dir] = self.pool.submit(self._run, name, data_dir)
-        return self.running[name, data_dir]
+    def start(self, name, spark, data_dir):
+        case = name, spark, data_dir
+        if case not in self.running:
+            query = named_queries()[name]
+            self.running[case] = self.pool.submit(lambda: query(spark, data_dir).toArrow())
+        return self.running[case]
 
-    def table(self, name, data_dir):
-        return self.start(name, data_dir).result()
-
-    def _run(self, name, data_dir):
-        return named_queries()[name](self.spark, data_dir).toArrow()
+    def table(self, name, spark, data_dir):
+        return self.start(name, spark, data_dir).result()

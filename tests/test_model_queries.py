@@ -26,16 +26,16 @@ def of(*names):
 
 
 @pytest.fixture(scope="module")
-def results(spark, request, small_dir):
-    with QueryResults(spark) as results:
+def result_of(spark, request, small_dir):
+    with QueryResults() as results:
         for case in selected_cases(request):
-            results.start(case["name"], small_dir)
-        yield results
+            results.start(case["name"], spark, small_dir)
+        yield lambda name: results.table(name, spark, small_dir)
 
 
 @pytest.fixture
-def result(results, name, small_dir):
-    return results.table(name, small_dir).to_pylist()
+def result(result_of, name):
+    return result_of(name).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -122,14 +122,14 @@ def test_forests_are_accurate_on_their_training_rows(result, sales):
 
 
 @of("tune_forest")
-def test_the_best_of_eighteen_forests_is_the_one_that_is_saved(result, results, small_dir, sales):
+def test_the_best_of_eighteen_forests_is_the_one_that_is_saved(result, result_of, sales):
     def settings(rows):
         return {(row["bootstrap"], row["trees"], row["features_per_split"]) for row in rows}
 
     (best,) = (row for row in result if row["is_best"])
     assert len(result) == len(settings(result)) == 18
     assert best["test_mae"] == min(row["test_mae"] for row in result) < median_error(sales)
-    assert settings(results.table("train_price_model", small_dir).to_pylist()) == settings([best])
+    assert settings(result_of("train_price_model").to_pylist()) == settings([best])
 
 
 @of("fit_linear")
@@ -177,10 +177,10 @@ def test_offers_are_a_gold_below_their_recommendation(result, sales, live_with_s
 
 
 @of("best_stack_offers")
-def test_stack_offers_value_every_unit(result, results, small_dir):
+def test_stack_offers_value_every_unit(result, result_of):
     stacks = {
         row["auction_id"]: row["recommended_price"] * row["quantity"] - row["buyout_price"]
-        for row in results.table("best_offers", small_dir).to_pylist()
+        for row in result_of("best_offers").to_pylist()
     }
     expected = {key: margin for key, margin in stacks.items() if margin >= 1}
     assert {row["auction_id"]: row["price_difference"] for row in result} == expected != {}
@@ -198,9 +198,9 @@ def test_the_backtest_scores_the_last_matured_day(result, exact):
 
 
 @of("quote_prices", "stream_quotes")
-def test_every_request_is_quoted_from_its_signals(result, results, name, small_dir, sales):
+def test_every_request_is_quoted_from_its_signals(result, result_of, name, small_dir, sales):
     signals = run_sql(small_dir, sql.statement("request_signals"))
-    assert_same_table(results.table(name, small_dir).select(signals.schema.names), signals)
+    assert_same_table(result_of(name).select(signals.schema.names), signals)
     priced = [row for row in result if row["quantity"] is not None]
     assert priced == [row for row in result if row["recommended_unit_price"] is not None]
     assert_like_a_forest(priced, "recommended_unit_price", sales)

@@ -13,19 +13,42 @@ SAME_RESULT = {
     "stream_snapshot_files": "ingest_snapshots",
 }
 
+# Between them these make every lookup, which is salted when no table can be broadcast.
+WITH_LOOKUPS = [
+    "backfill_until_stalled",
+    "bargains_per_poll",
+    "competition_at_listing",
+    "doubtful_sold_labels",
+    "point_in_time_features",
+    "request_signals",
+    "stack_offers",
+    "store_audit",
+    "stream_poll_competition",
+    "training_features",
+    "underpriced_listings",
+]
+CASES = [
+    *(
+        (name, "spark", dataset)
+        for dataset in ("sample_dir", "awkward_dir", "empty_dir")
+        for name in (*sql.names(), *SAME_RESULT)
+    ),
+    *((name, "unbroadcast", "awkward_dir") for name in WITH_LOOKUPS),
+]
+
 
 @pytest.fixture(scope="module")
-def results(spark, request):
-    with QueryResults(spark) as results:
+def results(request):
+    fixture = request.getfixturevalue
+    with QueryResults() as results:
         for case in selected_cases(request):
-            results.start(case["name"], request.getfixturevalue(case["dataset"]))
+            results.start(case["name"], fixture(case["session"]), fixture(case["dataset"]))
         yield results
 
 
-@pytest.mark.parametrize("name", [*sql.names(), *SAME_RESULT])
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_statement(results, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
+@pytest.mark.parametrize(("name", "session", "dataset"), CASES)
+def test_query_matches_its_statement(results, request, name, session, dataset):
+    spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(dataset)
     expected = run_sql(data_dir, sql.statement(SAME_RESULT.get(name, name)))
     assert expected.num_rows or dataset == "empty_dir", "the dataset does not exercise the query"
-    assert_same_table(results.table(name, data_dir), expected)
+    assert_same_table(results.table(name, spark, data_dir), expected)

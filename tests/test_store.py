@@ -91,6 +91,14 @@ def test_compaction_keeps_rows_and_bookmark_and_frees_the_old_version(table, not
     assert not any(Path(old).name in path for path in table.read().inputFiles())
 
 
+def test_a_table_compacts_itself_before_changes_pile_up(table, notes, monkeypatch):
+    monkeypatch.setattr("gavel.sources.table.MAX_REVISIONS", 2)
+    for key in range(3):
+        table.upsert(notes({key: "new", 9: str(key)}))
+    assert len(table.superseded()) == 1
+    assert texts_of(table.read()) == {0: "new", 1: "new", 2: "new", 9: "2"}
+
+
 def test_setup_keeps_rows_unless_it_resets(spark, store):
     rows = market(spark, [listing(1), listing(2, item_id=None)], [item(10)])
     store.load(rows)

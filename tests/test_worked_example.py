@@ -59,7 +59,7 @@ def live(spark):
 @pytest.fixture(scope="module")
 def appraiser(market, live):
     usual_price = SQLTransformer(statement="SELECT *, historical_price AS prediction FROM __THIS__")
-    return pricing.Appraiser(materialize(pricing.market_signals(market, live, RULES)), usual_price)
+    return pricing.Appraiser(pricing.market_signals(market, live, RULES), usual_price)
 
 
 def test_history_holds_matured_listings_of_known_items_with_a_buyout(market):
