@@ -19,5 +19,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``argv`` names."""
-    args = build_parser().parse_args(argv)
-    args.run(build_session(args.master), args)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        args.run(build_session(args.master), args)
+    except (FileNotFoundError, FileExistsError) as error:
+        parser.exit(1, f"gavel: {error}\n")

@@ -19,8 +19,8 @@ commands = options.Commands()
 @commands.declare(STORE, *RULES, REPORT)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Show or export the history of matured listings."""
-    market = MarketStore(spark, args.store).market()
-    options.output(listing_history(market, options.sale_rules(args)), args.report)
+    store, rules = options.store_and_rules(spark, args)
+    options.output(listing_history(store.market(), rules), args.report)
 
 
 @commands.declare(STORE, option("file", "text file with one Spark SQL statement"), REPORT)
@@ -49,8 +49,10 @@ def database_sql(spark: SparkSession, args: Namespace) -> None:
     REPORT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the named queries."""
-    run = named_queries()[args.name]
-    takes_rules = "rules" in inspect.signature(run).parameters
-    parameters = {"rules": options.sale_rules(args)} if takes_rules else {}
+    """Run one of the named queries. On a dataset, --as-of defaults to the query's own time."""
+    run, parameters = named_queries()[args.name], {}
+    if rules := inspect.signature(run).parameters.get("rules"):
+        store = MarketStore(spark, args.data)
+        as_of = store.newest_listing_time if store.exists() else lambda: rules.default.as_of
+        parameters["rules"] = options.sale_rules(args, as_of)
     options.output(run(spark, args.data, **parameters), args.report)

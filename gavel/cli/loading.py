@@ -104,7 +104,7 @@ def hourly_load(spark: SparkSession, args: Namespace) -> None:
 @commands.declare(STORE, *RULES)
 def refresh_tables(spark: SparkSession, args: Namespace) -> None:
     """Bring the store's history and price tables up to date."""
-    store, rules = MarketStore(spark, args.store), options.sale_rules(args)
+    store, rules = options.store_and_rules(spark, args)
     refresh.refresh_history(store, rules)
     refresh.refresh_historical_prices(store, rules)
 

@@ -70,7 +70,7 @@ DOCUMENTS = option("documents", "Parquet table of item documents")
 LIMIT = option("--limit", "item ids per run, or 'all'", type=count_or_all, default=BACKFILL_LIMIT)
 REPORT = option("--report", "folder of a CSV report to replace; otherwise some rows are printed")
 RULES = (
-    option("--as-of", "ISO time to report as of (default: now)", type=utc_time, default="now"),
+    option("--as-of", "ISO time or 'now' (default: that of the newest listing)", type=utc_time),
     option(
         "--maturity-hours",
         "hour boundaries after which a listing's outcome is settled",
@@ -95,9 +95,20 @@ LIVE_SOURCE = (
 )
 
 
-def sale_rules(args: Namespace) -> SaleRules:
-    """The rules given by the ``RULES`` options."""
-    return SaleRules(args.as_of, args.maturity_hours, max_sightings=args.max_sightings)
+def sale_rules(args: Namespace, default_as_of: Callable[[], datetime | None]) -> SaleRules:
+    """The rules given by the ``RULES`` options.
+
+    The clock is only the last resort for the time: once polling has stopped, it would make the
+    listings of the last polls look as if they had vanished early, and so had sold.
+    """
+    as_of = args.as_of or default_as_of() or utc_time("now")
+    return SaleRules(as_of, args.maturity_hours, max_sightings=args.max_sightings)
+
+
+def store_and_rules(spark: SparkSession, args: Namespace) -> tuple[MarketStore, SaleRules]:
+    """The store named by the ``store`` option, and the rules to apply to it."""
+    store = MarketStore(spark, args.store)
+    return store, sale_rules(args, store.newest_listing_time)
 
 
 def require_one(args: Namespace, *names: str) -> None:

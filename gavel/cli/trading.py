@@ -37,9 +37,9 @@ UNTUNED_MODELS = {
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Search forest settings on the store's sales, and save the best model."""
-    market = MarketStore(spark, args.store).market()
+    store, rules = options.store_and_rules(spark, args)
     categorical = ITEM_CATEGORIES if args.categories else ()
-    cohort = training.stored_cohort(market, options.sale_rules(args), categorical)
+    cohort = training.stored_cohort(store.market(), rules, categorical)
     rows = training.training_set(cohort, categorical)
     if args.untuned:
         training.train_model(rows, UNTUNED_MODELS[args.untuned](args.seed), args.model)
@@ -100,5 +100,5 @@ def underpriced(spark: SparkSession, args: Namespace) -> None:
 
 
 def _appraiser(spark: SparkSession, args: Namespace, live: DataFrame) -> Appraiser:
-    market = MarketStore(spark, args.store).market()
-    return Appraiser.load(args.model, market, live, options.sale_rules(args))
+    store, rules = options.store_and_rules(spark, args)
+    return Appraiser.load(args.model, store.market(), live, rules)

@@ -63,8 +63,8 @@ def watch_feed_health(spark: SparkSession, args: Namespace) -> None:
 @commands.declare(STORE, MODEL, *STREAM, *LIVE_SOURCE, *RULES)
 def watch_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer price requests as they land, into the store's quotes table."""
-    store, live = MarketStore(spark, args.store), options.live_market(spark, args)
-    appraiser = Appraiser.load(args.model, store.market(), live, options.sale_rules(args))
+    store, rules = options.store_and_rules(spark, args)
+    appraiser = Appraiser.load(args.model, store.market(), options.live_market(spark, args), rules)
     stream = landing.watch_rows(spark, args.landing, schemas.QUOTE_REQUESTS, args.max_files)
     _run(stream, partial(events.answer_requests, store, appraiser), args)
 

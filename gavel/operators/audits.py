@@ -8,7 +8,6 @@ from gavel.operators import history
 from gavel.operators.history import Market
 from gavel.operators.skew import lookup
 from gavel.rules import SaleRules
-from gavel.runtime import materialize
 
 # The fewest hours for which a long-running listing stays up unless it is bought.
 SHORTEST_RUN_HOURS = 12
@@ -80,7 +79,7 @@ def doubtful_sales(
     sales = history.market_cohort(market, rules).where("sold")
     hours = F.col("hours_until_gone")
     return (
-        lookup(sales, materialize(successors), ["last_seen_at"])
+        lookup(sales, successors, ["last_seen_at"])
         .withColumn("hours_until_gone", times.hour_boundaries("first_seen", "gone_at"))
         .where(hours.isNull() | (hours > shortest_run_hours))
         .select("auction_id", "item_id", "times_seen", "last_seen_at", "gone_at", hours)

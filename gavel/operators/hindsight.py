@@ -64,7 +64,7 @@ def point_in_time_features(market: Market, rules: SaleRules) -> DataFrame:
     previous_polls = history.poll_successors(market.sightings).toDF("seen_at", "first_seen")
     settled = F.timestamp_add("HOUR", F.lit(1 - rules.maturity_hours), "first_seen")
     sales = materialize(
-        lookup(sales, materialize(previous_polls), ["first_seen"], "left")
+        lookup(sales, previous_polls, ["first_seen"], "left")
         .select(*own, "first_seen_date", "seen_at", "unit_price")
         .withColumn("last_matured_date", F.date_sub(settled, 1))
     )

@@ -41,7 +41,8 @@ def poll_successors(sightings: DataFrame) -> DataFrame:
     next_opening = F.lead("opening").over(Window.orderBy("hour")).alias("next_opening")
     next_in_hour = F.lead("seen_at").over(Window.partitionBy("hour").orderBy("seen_at"))
     next_poll = F.coalesce(next_in_hour, "next_opening").alias("next_poll")
-    return polls.join(hours.select("hour", next_opening), "hour").select("seen_at", next_poll)
+    polls = polls.join(hours.select("hour", next_opening), "hour")
+    return materialize(polls.select("seen_at", next_poll))
 
 
 def has_matured(rules: SaleRules) -> Column:

@@ -1,5 +1,6 @@
 """The market store: a folder with the three core tables and whatever the jobs derive from them."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,10 @@ class MarketStore:
         """The tables that exist, core tables first."""
         return [table for spec in specs.ALL if (table := Table(self.folder, spec)).exists()]
 
+    def newest_listing_time(self) -> datetime | None:
+        """When the latest listing appeared; None for an empty store."""
+        return self.listings.read().selectExpr("max(first_seen)").first()[0]
+
     def market(self) -> Market:
         """The core tables as they stand now."""
         return Market(*(table.read() for table in self.core_tables))
