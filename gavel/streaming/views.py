@@ -40,9 +40,9 @@ def update_poll_competition(store: MarketStore, batch: DataFrame) -> None:
     """Recompute the competitor prices of every item and poll for which the batch has a listing."""
     log = store.table(specs.POLL_COMPETITION_LOG)
     keys = ["item_id", "seen_at"]
-    offered = polls.priced_rows(batch).select(log.columns)
+    offered = polls.priced_rows(batch)
     extent = poll_extent(batch)
-    log.insert_absent(offered.distinct(), extent)
+    log.insert_absent(offered.dropDuplicates(log.key), extent)
     touched = materialize(offered.select(keys).distinct())
     listings = lookup(log.read({"seen_at": extent["seen_at"]}), touched, keys, "semi")
     store.table(specs.POLL_COMPETITION).upsert(signals.competition(listings, keys))
@@ -62,7 +62,7 @@ def update_listing_outcomes(
     _, newest = extent["seen_at"]
     if newest is None:
         return
-    log.insert_absent(polls.usable_rows(batch).select(log.columns).distinct(), extent)
+    log.insert_absent(polls.usable_rows(batch).dropDuplicates(log.key), extent)
 
     previous = outcomes.bookmark()
     rules = rules_at(max(newest, previous or newest))
