@@ -18,6 +18,7 @@ ITEM_CATEGORIES = ("quality", "item_class")
 
 # Every category is an entry of every vector and a part of the model, so their number is limited.
 MAX_CATEGORIES = 10_000
+TASKS_FOR_A_MILLION_ROWS = 25
 
 
 @dataclass(frozen=True)
@@ -57,26 +58,24 @@ def fit_encoder(rows: DataFrame, categorical: Sequence[str] = ()) -> Encoder:
 
 
 def prepare_training(rows: DataFrame, categorical: Sequence[str] = ()) -> TrainingSet:
-    """Encode training rows and fix their layout in a checkpoint.
-
-    MLlib draws its samples by partition and position. With both decided by the auction id alone,
-    a seed gives the same model on any cluster, and after the loss of an executor.
-    """
+    """Encode training rows once, and checkpoint them for any number of fits."""
     rows = materialize(rows)
     size, lowest, highest = rows.select(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
     encoder = fit_encoder(rows, categorical)
-    laid_out = rows.repartition(_task_count(size), "auction_id").sortWithinPartitions("auction_id")
-    encoded = encoder.pipeline.transform(laid_out).select(*rows.columns, "features")
-    return TrainingSet(checkpoint(encoded), size, (lowest, highest), encoder)
+    encoded = encoder.pipeline.transform(fixed_layout(rows, "auction_id", size))
+    encoded = checkpoint(encoded.select(*rows.columns, "features"))
+    return TrainingSet(encoded, size, (lowest, highest), encoder)
 
 
-def _task_count(rows: int) -> int:
-    """About 25 tasks for a million rows, and 2,500 for ten billion.
+def fixed_layout(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Partition and order ``size`` rows by their unique ``key`` alone.
 
-    On each of a tree fit's many passes, every task ships a full set of histograms. That cost and
-    the time to scan a task's rows balance when the tasks grow with the square root of the rows.
+    MLlib draws its samples by partition and position, so a seed then gives the same samples on any
+    cluster, and after the loss of an executor. On each pass of a fit every task ships a full set of
+    histograms; that cost and the scan balance when tasks grow with the square root of the rows.
     """
-    return max(2, math.ceil(math.sqrt(rows) / 40))
+    tasks = max(2, math.ceil(TASKS_FOR_A_MILLION_ROWS * math.sqrt(size / 1e6)))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def _tags(categorical: Sequence[str]) -> str:

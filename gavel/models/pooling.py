@@ -1,0 +1,41 @@
+"""Boosting on pooled rows, so that its hundreds of passes do not each read the whole market.
+
+A tree only compares binned features, and under squared error it learns from nothing but the count
+and mean label of the rows in each bin. So rows whose features agree to within less than a bin can
+be replaced, in one aggregation, by a single weighted row. Their number levels off as sales grow.
+"""
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gavel.models.encoding import LABEL, fixed_layout
+from gavel.runtime import checkpoint, materialize
+
+WEIGHT = "pooled_rows"
+# Features snap to 32 steps per doubling, which moves them by 1.6% at most and keeps 0 to 64 whole.
+STEPS_PER_DOUBLING = 32
+
+
+class PooledBoosting(GBTRegressor):
+    """Gradient boosting to which every row contributes through its pool."""
+
+    def _fit(self, dataset: DataFrame) -> GBTRegressionModel:
+        self.setWeightCol(WEIGHT)
+        return super()._fit(pool_rows(dataset))
+
+
+def pool_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct snapped ``features``, with its number of rows and their mean label."""
+    snapped = F.transform(vector_to_array(F.col("features")), _snap).alias("snapped")
+    pools = rows.groupBy(snapped).agg(F.count("*").alias(WEIGHT), F.avg(LABEL).alias(LABEL))
+    pools = materialize(pools)
+    pools = fixed_layout(pools, "snapped", pools.count())
+    features = array_to_vector(F.col("snapped")).alias("features")
+    return checkpoint(pools.select(features, WEIGHT, LABEL))
+
+
+def _snap(value: Column) -> Column:
+    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value)))) / STEPS_PER_DOUBLING
+    return F.when(value == 0, value).otherwise(F.rint(value / step) * step)

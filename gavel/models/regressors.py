@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
 from gavel.models.encoding import LABEL
+from gavel.models.pooling import PooledBoosting
 
 DEFAULT_SEED = 7
 FOREST_DEPTH = 8
@@ -50,7 +51,7 @@ def random_forest(
 
 def boosted_trees(seed: int = DEFAULT_SEED, trees: int = 100) -> GBTRegressor:
     """Gradient boosting with squared error, trees of depth 6 and a learning rate of 0.3."""
-    return GBTRegressor(
+    return PooledBoosting(
         labelCol=LABEL,
         lossType="squared",
         maxIter=trees,

@@ -18,8 +18,8 @@ NAMES = ["", "NULL", " Axe ", "axe", 'a,"b"\\', "two\r\nlines", "é", "é", "
 HOURS_TO_EXPORT = 9 * 24 + 12
 
 
-def tables():
-    pick = random.Random(11)
+def tables(seed=11):
+    pick = random.Random(seed)
     listings, sightings = _stored_market(pick)
     return {
         "listings": listings,

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from gavel.jobs.training import SEARCH_REPORT, train_tuned_forest
 from gavel.models import encoding, regressors, selection
 from gavel.models.encoding import ITEM_CATEGORIES, NUMERIC_FEATURES, fit_encoder, prepare_training
+from gavel.models.pooling import WEIGHT, pool_rows
 from gavel.models.price_model import (
     fit_model,
     load_model,
@@ -121,6 +123,26 @@ def test_held_out_predictions_never_see_their_own_fold(spark):
     assert found == [(0, 100)] * 3 + [(100, 0)] * 3
 
 
+def test_boosting_on_pools_equals_boosting_on_the_rows_themselves(spark):
+    pick = np.random.default_rng(2)
+    prices = pick.choice([-2.0, 0.0, 0.25, 1.5, 3.0, 64.0], 400).tolist()
+    rows = (sale(key, price, unit_price=price + pick.normal()) for key, price in enumerate(prices))
+    training = prepare_training(frame(spark, ROWS, rows))
+    unpooled = GBTRegressor(labelCol="unit_price", maxIter=3, maxDepth=1, stepSize=0.3)
+
+    def predictions(regressor):
+        return column(score(training.rows, fit_model(training, regressor)), "predicted_unit_price")
+
+    pooled = regressors.boosted_trees(trees=3).setMaxDepth(1)
+    assert predictions(pooled) == pytest.approx(predictions(unpooled))
+
+
+def test_pools_hold_every_row_and_merge_only_near_equal_prices(spark):
+    rows = [sale(key, price) for key, price in enumerate([0.995, 1.0, 1.005, 1.05])]
+    pools = pool_rows(prepare_training(frame(spark, ROWS, rows)).rows)
+    assert tuples(pools, WEIGHT, "unit_price") == [(1, 1.05), (3, pytest.approx(1))]
+
+
 def test_there_is_no_model_without_sales(spark):
     nothing = prepare_training(frame(spark, ROWS, []))
     with pytest.raises(ValueError, match="no priced sales"):
