@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.operators import quantiles
@@ -77,6 +77,7 @@ def approximate_market_size(feed: DataFrame) -> DataFrame:
 
     The feed is reduced to two sketches per day, and the running totals are unions of those.
     """
+    so_far = Window.orderBy("seen_date")
     return (
         feed.groupBy(F.col("seen_at").cast("date").alias("seen_date"))
         .agg(
@@ -84,20 +85,22 @@ def approximate_market_size(feed: DataFrame) -> DataFrame:
             F.hll_sketch_agg("auction_id", SKETCH_BITS).alias("auctions"),
             F.hll_sketch_agg("item_id", SKETCH_BITS).alias("items"),
         )
-        .selectExpr(
+        .select(
             "seen_date",
             "row_count",
-            "hll_sketch_estimate(auctions) AS auction_count",
-            "hll_sketch_estimate(items) AS item_count",
-            *(
-                f"hll_sketch_estimate(hll_union_agg({sketch}) OVER (ORDER BY seen_date))"
-                f" AS {sketch}_to_date"
-                for sketch in ("auctions", "items")
-            ),
+            _estimate(F.col("auctions")).alias("auction_count"),
+            _estimate(F.col("items")).alias("item_count"),
+            _estimate(F.hll_union_agg("auctions").over(so_far)).alias("auctions_to_date"),
+            _estimate(F.hll_union_agg("items").over(so_far)).alias("items_to_date"),
         )
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """Merging the sketch with itself makes its estimate independent of the order of the rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _aggregate_each(
     rows: DataFrame, columns: Sequence[str], label: str, statistics: Callable[[str], list[Column]]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from gavel.jobs.backfill import CatalogBackfill
 from gavel.operators import changes, items
 from gavel.plans import common
 from gavel.rules import BACKFILL_LIMIT
-from gavel.runtime import scratch_folder
+from gavel.runtime import across_cores, scratch_folder
 from gavel.sources.csv_reports import write_report
 
 
@@ -17,8 +17,7 @@ def item_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item response as a flat row, marked valid, incomplete or unreadable."""
-    parsed = items.parse_item_documents(common.table(spark, data_dir, "item_documents"))
-    return parsed.drop("fetched_at", "body")
+    return items.parse_item_documents(_all_documents(spark, data_dir)).drop("fetched_at", "body")
 
 
 def missing_item_ids(spark: SparkSession, data_dir: str, limit: int = BACKFILL_LIMIT) -> DataFrame:
@@ -38,8 +37,7 @@ def backfill_all_items(spark: SparkSession, data_dir: str, report: str | None =
     """The whole catalog after an unlimited backfill; ids that stay missing go to a CSV report."""
     store = common.dataset_store(spark, data_dir)
     before = store.item_catalog.read()
-    documents = common.table(spark, data_dir, "item_documents")
-    outcome = CatalogBackfill(store, limit=None).run(documents)
+    outcome = CatalogBackfill(store, limit=None).run(_all_documents(spark, data_dir))
     write_report(outcome.still_missing, report or scratch_folder(spark))
     return changes.mark_new(before, store.item_catalog.read(), "item_id")
 
@@ -48,10 +46,14 @@ def backfill_until_stalled(
     spark: SparkSession, data_dir: str, limit: int = BACKFILL_LIMIT
 ) -> DataFrame:
     """Which missing items repeated backfills add, which always fail, and which those block."""
-    documents = common.table(spark, data_dir, "item_documents")
+    documents = _all_documents(spark, data_dir)
     return items.backfill_outcomes(_missing(spark, data_dir), documents, limit)
 
 
 def _missing(spark: SparkSession, data_dir: str) -> DataFrame:
     market = common.market(spark, data_dir)
     return items.missing_items(market.listings, market.item_catalog)
+
+
+def _all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(common.table(spark, data_dir, "item_documents"))

@@ -32,6 +32,14 @@ _LINEAR_FIT = record(
     rmse=DOUBLE,
 )
 _FOLD_ERRORS = record(fold=INT, training_rows=LONG, test_rows=LONG, mae=DOUBLE, mean_mae=DOUBLE)
+_FOREST_SCORES = record(auction_id=LONG, unit_price=DOUBLE, predicted_unit_price=DOUBLE)
+_BOOSTED_SCORES = record(
+    auction_id=LONG,
+    fold=INT,
+    unit_price=DOUBLE,
+    predicted_unit_price=DOUBLE,
+    held_out_prediction=DOUBLE,
+)
 _COMPARISON = record(
     model=STRING, scope=STRING, row_count=LONG, folds=INT, mae=DOUBLE, baseline_mae=DOUBLE
 )
@@ -102,8 +110,10 @@ def fit_random_forest(
 ) -> DataFrame:
     """The training rows, scored by a forest of 100 trees that was fitted on them."""
     training = _training_set(spark, data_dir, rules)
+    if not training.size:
+        return small_table(spark, [], _FOREST_SCORES)
     model = fit_model(training, regressors.random_forest(seed=seed))
-    return score(training.rows, model).select("auction_id", LABEL, "predicted_unit_price")
+    return score(training.rows, model).select(_FOREST_SCORES.names)
 
 
 def fit_boosted_trees(
@@ -111,15 +121,15 @@ def fit_boosted_trees(
 ) -> DataFrame:
     """The training rows, scored by boosted trees fitted on all rows and on the other folds only."""
     training = _training_set(spark, data_dir, rules)
+    if not training.size:
+        return small_table(spark, [], _BOOSTED_SCORES)
     folds = Folds(training, selection.FOLDS)
     model, held_out = run_together(
         spark,
         lambda: fit_model(training, regressors.boosted_trees(seed)),
         lambda: folds.held_out_predictions(regressors.boosted_trees(seed)),
     )
-    return score(held_out, model).select(
-        "auction_id", "fold", LABEL, "predicted_unit_price", "held_out_prediction"
-    )
+    return score(held_out, model).select(_BOOSTED_SCORES.names)
 
 
 def compare_models(

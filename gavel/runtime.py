@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = _new_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
-    if not context.getCheckpointDir():
+    if not (context.getCheckpointDir() or "").startswith(Folder(spark, folder).uri()):
         context.setCheckpointDir(folder)
     return folder
 
@@ -60,6 +60,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores; a large one is left as it is.
+
+    Spark splits files by their compressed size, which says little about the cost of parsing texts.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """Rows at hand, such as a job's results, as a DataFrame. Arrow needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gavel import schemas
 from gavel.functions import times
-from gavel.runtime import small_table
+from gavel.runtime import across_cores, small_table
 from gavel.sources.folders import Folder
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
@@ -24,7 +24,7 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     Of a folder, only the files whose name passes a later filter are opened.
     """
     if location.rstrip("/").endswith(".parquet"):
-        return read_rows(spark, location, schemas.LANDED_FILES)
+        return across_cores(read_rows(spark, location, schemas.LANDED_FILES))
     files = spark.read.format("binaryFile").load(location)
     texts = _named_texts(files)
     # Spark lists a file without a single byte, but gives it no row.

@@ -4,8 +4,9 @@ import math
 
 import pytest
 
-from gavel.operators.profiles import MEASURES
+from gavel.operators.profiles import MEASURES, approximate_market_size
 from gavel.plans import prices, reports, sql
+from gavel.runtime import materialize
 from tests.builders import tuples
 from tests.sql_checks import run_sql
 
@@ -61,3 +62,17 @@ def test_market_size_is_within_five_percent(spark, data_dir):
         true = tuple(row.values())
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
+
+
+def test_market_size_depends_on_neither_copies_nor_order_nor_partitions(spark):
+    feed = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        "id AS auction_id",
+        "IF(id < 50000, id % 3000, NULL) AS item_id",
+        "make_timestamp_ntz(2024, 1, int(1 + id / 25000), 0, 0, 0) AS seen_at",
+    )
+
+    def estimates(rows):
+        return tuples(approximate_market_size(materialize(rows)).drop("row_count"))
+
+    for same_market in (feed.union(feed), feed.repartition(40), feed.orderBy(-feed.auction_id)):
+        assert estimates(same_market) == estimates(feed)

@@ -134,3 +134,9 @@ def test_request_lines_are_two_integers_or_are_set_aside(spark):
     assert found == sorted([*valid.values(), (1, 2)])
     assert tuples(requests.rejects(lines), "line_number", "raw_text") == list(enumerate(invalid, 5))
     assert set(tuples(lines.where("NOT is_valid"), "item_id", "quantity")) == {(None, None)}
+
+
+def test_a_very_long_snapshot_is_parsed_whole(spark):
+    long_file = snapshot(1, *(entry(key) for key in range(100_000)), entry("the last is invalid"))
+    summary = snapshots.file_summaries(snapshots.parse_snapshots(files(spark, long_file)))
+    assert tuples(summary, "valid_entries", "rejected_entries") == [(100_000, 1)]

@@ -1,5 +1,7 @@
 """Every named query with a SQL statement returns what that statement returns."""
 
+from collections import defaultdict
+
 import pytest
 
 from gavel.plans import sql
@@ -29,26 +31,30 @@ WITH_LOOKUPS = [
 ]
 CASES = [
     *(
-        (name, "spark", dataset)
+        (name, dataset, False)
         for dataset in ("sample_dir", "awkward_dir", "empty_dir")
         for name in (*sql.names(), *SAME_RESULT)
     ),
-    *((name, "unbroadcast", "awkward_dir") for name in WITH_LOOKUPS),
+    *((name, "awkward_dir", True) for name in WITH_LOOKUPS),
 ]
 
 
 @pytest.fixture(scope="module")
-def results(request):
-    fixture = request.getfixturevalue
+def result_of(request, spark, unbroadcast):
+    """Each dataset has its own session, so that concurrent queries share no temporary views."""
+    sessions = defaultdict(spark.newSession)
+
+    def arguments(name, dataset, salted):
+        return name, unbroadcast if salted else sessions[dataset], request.getfixturevalue(dataset)
+
     with QueryResults() as results:
         for case in selected_cases(request):
-            results.start(case["name"], fixture(case["session"]), fixture(case["dataset"]))
-        yield results
+            results.start(*arguments(**case))
+        yield lambda *case: results.table(*arguments(*case))
 
 
-@pytest.mark.parametrize(("name", "session", "dataset"), CASES)
-def test_query_matches_its_statement(results, request, name, session, dataset):
-    spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(dataset)
-    expected = run_sql(data_dir, sql.statement(SAME_RESULT.get(name, name)))
+@pytest.mark.parametrize(("name", "dataset", "salted"), CASES)
+def test_query_matches_its_statement(result_of, request, name, dataset, salted):
+    expected = run_sql(request.getfixturevalue(dataset), sql.statement(SAME_RESULT.get(name, name)))
     assert expected.num_rows or dataset == "empty_dir", "the dataset does not exercise the query"
-    assert_same_table(results.table(name, spark, data_dir), expected)
+    assert_same_table(result_of(name, dataset, salted), expected)
