@@ -10,10 +10,13 @@ from gavel.cli.options import DATABASE, DOCUMENTS, LIMIT, REPORT, RULES, SNAPSHO
 from gavel.jobs import ingest, refresh
 from gavel.jobs.backfill import CatalogBackfill
 from gavel.jobs.hourly import HourlyLoad
+from gavel.operators.history import Market
+from gavel.runtime import materialize
 from gavel.sources import landing
 from gavel.sources.database import RELATIONAL_LAYOUT, STORE_LAYOUT
 from gavel.sources.dataset import Dataset
 from gavel.sources.store import MarketStore
+from gavel.sources.table import Table
 
 commands = options.Commands()
 
@@ -33,6 +36,8 @@ def init_store(spark: SparkSession, args: Namespace) -> None:
         store.adopt(Dataset(spark, args.adopt))
     else:
         store.create(args.reset)
+    if args.reset:
+        _print_superseded(store.tables())
     if args.load:
         store.load(Dataset(spark, args.load).market())
 
@@ -45,7 +50,9 @@ def init_store(spark: SparkSession, args: Namespace) -> None:
 def import_database(spark: SparkSession, args: Namespace) -> None:
     """Copy the rows that the store lacks from a relational database."""
     market = options.database(spark, args).market(LAYOUTS[args.layout])
-    MarketStore(spark, args.store).create().load(market)
+    # Loading passes over its rows twice, and the database should have to serve them only once.
+    copy = Market(*(materialize(table) for table in market))
+    MarketStore(spark, args.store).create().load(copy)
 
 
 @commands.declare(STORE, SNAPSHOTS)
@@ -112,7 +119,16 @@ def refresh_tables(spark: SparkSession, args: Namespace) -> None:
 @commands.declare(STORE, option("tables", "tables to compact (default: all)", nargs="*"))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite tables into few sorted files, and print the folders that are no longer needed."""
-    for table in MarketStore(spark, args.store).tables():
-        if not args.tables or table.spec.name in args.tables:
-            table.compact()
-            print(*table.superseded(), sep="\n")
+    stored = {table.spec.name: table for table in MarketStore(spark, args.store).tables()}
+    if unknown := set(args.tables) - stored.keys():
+        args.usage_error(f"the store has no table {', '.join(sorted(unknown))}")
+    tables = [stored[name] for name in args.tables or stored]
+    for table in tables:
+        table.compact()
+    _print_superseded(tables)
+
+
+def _print_superseded(tables: list[Table]) -> None:
+    for table in tables:
+        for folder in table.superseded():
+            print(f"No longer needed: {folder}")

@@ -1,6 +1,7 @@
 """Putting a saved model to work: price quotes, and reports of bargains on the live market."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ class Appraiser:
     model: Transformer
 
     @classmethod
-    def load(cls, model_folder: str, market: Market, live: DataFrame, rules: SaleRules):
+    def load(cls, model_folder: str, market: Market, live: DataFrame, rules: SaleRules) -> Self:
         """Load a saved model, and compute the signals of ``market`` with its ``live`` listings."""
         model = load_model(live.sparkSession, model_folder)
         return cls(market_signals(market, live, rules), model)

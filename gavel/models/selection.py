@@ -12,7 +12,7 @@ from gavel.models.encoding import TrainingSet, prepare_training
 from gavel.models.regressors import DEFAULT_SEED, ForestSettings
 from gavel.models.validation import Folds, mean_error
 from gavel.operators.selection import many_lowest
-from gavel.runtime import run_together
+from gavel.runtime import cached, run_together
 
 FOLDS = 5
 LINEAR_FOLDS = 3
@@ -102,7 +102,9 @@ def search_forests(
         for settings in grid
     ]
     forests = {settings: regressors.random_forest(settings, seed) for settings in effective}
-    errors = dict(zip(forests, folds.errors(list(forests.values()))))
+    # Otherwise every fit would fetch the checkpoint from shared storage several times.
+    with cached(training.rows):
+        errors = dict(zip(forests, folds.errors(list(forests.values()))))
     candidates = [
         Candidate(
             settings,

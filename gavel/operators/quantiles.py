@@ -8,7 +8,7 @@ whole group sees only one count per band.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A band spans about 0.4% of its values, so all 64-bit numbers fit in fewer than 23,000 bands.
@@ -71,6 +71,6 @@ def median() -> Column:
     return quantile(0.5)
 
 
-def _sum_before(column: str, window) -> Column:
+def _sum_before(column: str, window: WindowSpec) -> Column:
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(column).over(running) - F.col(column)

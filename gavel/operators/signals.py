@@ -35,6 +35,7 @@ def approximate_historical_prices(cohort: DataFrame, accuracy: int = 1000) -> Da
 
 def sales_by_group(cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, its cohort listings, the sold ones and the median unit price that they fetched."""
+    # Unsold listings are counted, but have no price that could move the median.
     outcomes = cohort.select(*keys, "sold", F.expr("IF(sold, unit_price, NULL) AS sold_price"))
     return (
         quantiles.distribution(outcomes, [*keys, "sold"], "sold_price")

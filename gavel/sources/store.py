@@ -49,7 +49,8 @@ class MarketStore:
         """Set up a new store on top of a dataset's exported tables, without copying them."""
         if self.exists():
             raise FileExistsError(f"There is a store at {self.folder.path} already.")
-        for table in self.core_tables:
+        # The listings come last, because they are what marks the store as set up.
+        for table in reversed(self.core_tables):
             table.adopt(dataset.path(table.spec.name))
         return self
 
