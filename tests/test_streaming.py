@@ -69,6 +69,23 @@ def test_a_restart_repeats_the_failed_batch_and_no_other(spark, store, tmp_path,
     assert tuples(store.sightings.read()) == [(1, hour(1)), (1, hour(2)), (2, hour(2))]
 
 
+def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_path):
+    inbox, first, second = tmp_path / "landing", snapshot(1), snapshot(2)
+    seen = []
+
+    def step(batch):
+        seen.extend(column(batch, "file_name"))
+        if second["file_name"] in seen:
+            raise Crash
+        land(tmp_path / "upload", second)
+        (tmp_path / "upload" / second["file_name"]).rename(inbox / second["file_name"])
+
+    stream = landing.watch_files(spark, land(inbox, first))
+    with pytest.raises(StreamingQueryException):
+        run_stream(step, stream, str(tmp_path / "progress"), every="100 milliseconds")
+    assert seen == [first["file_name"], second["file_name"]]
+
+
 def test_an_older_poll_that_lands_later_adds_a_sighting_but_moves_no_listing(spark, store):
     loads.feed_load(store)(feed(spark, poll_row(1, 5), poll_row(1, 1, late=9)))
     assert column(store.listings.read(), "first_seen") == [hour(5)]
@@ -126,6 +143,16 @@ def test_the_live_market_never_mixes_two_polls(spark, store):
     assert after(poll_row(6, 4)) == []
 
 
+def test_a_live_market_that_lost_its_bookmark_is_mended_by_the_replay(spark, store, crash_once):
+    batch = feed(spark, poll_row(1, 5))
+    crash_once("live_market", "advance_bookmark")
+    with pytest.raises(Crash):
+        views.update_live_market(store, batch)
+    views.update_live_market(store, batch)
+    views.update_live_market(store, feed(spark, poll_row(2, 4)))
+    assert column(store.table(specs.LIVE_MARKET).read(), "auction_id") == [1]
+
+
 def test_a_late_row_updates_the_prices_of_its_own_poll(spark, store):
     views.update_poll_competition(store, feed(spark, poll_row(1, 1), poll_row(1, 99)))
     views.update_poll_competition(store, feed(spark, poll_row(1, 1), poll_row(2, 1, buyout=30_000)))
