@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.runtime import cached, materialize
+from gavel.runtime import estimated_bytes, shuffle_partitions
 
 # Slices land in tasks at random, so it takes many small ones to load the tasks evenly.
 SLICES_PER_TASK = 16
@@ -21,39 +21,56 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("auction_id",),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or semi join that never sends all rows of a hot key to one task.
 
     A ``table`` that measures small is left to Spark to broadcast; to be measured, an aggregate has
-    to be materialized first. Otherwise the rows of each hot key are salted by ``spread_by``, and
-    the table's row for that key is repeated once per salt. Other keys are joined as they are.
+    to be materialized first. Otherwise both sides are ``salted``. Finding the hot keys then takes
+    a pass over ``rows``, unless ``counts`` tells them from something cheaper.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    if counts is None:
+        counts = rows.groupBy(keys).count()
+    spread, repeated = salted(rows, table, counts, spread_by)
+    return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt``, so that key and salt together cut ``rows`` into even slices.
+
+    ``counts`` has key columns and a ``count`` in proportion to the key's rows; it affects only the
+    balance, never the result. The rows of a hot key are spread by ``spread_by``, and the table's
+    rows for it are repeated once per salt. Other keys have a single salt.
+    """
+    keys = [name for name in counts.columns if name != "count"]
+    hot = F.broadcast(_hot_keys(counts.dropna(subset=keys), keys))
     row_hash = F.xxhash64(*spread_by)
     # Rows with a null key match nothing, so they can go anywhere.
     no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     salt = F.when(no_key, row_hash).otherwise(F.pmod(row_hash, F.expr("nvl(salts, 1)")))
     every_salt = F.expr("explode(sequence(0L, nvl(salts, 1) - 1))")
-    salted = rows.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
-    repeated = table.join(hot, keys, "left").withColumn("salt", every_salt).drop("salts")
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+    return (
+        rows.join(hot, keys, "left").withColumn("salt", salt).drop("salts"),
+        table.join(hot, keys, "left").withColumn("salt", every_salt).drop("salts"),
+    )
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is known to be within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than one slice of the rows, and the number of ``salts`` that each needs.
 
     There are fewer such keys than slices, whatever the size of the data.
     """
-    slices = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(rows.dropna(subset=keys).groupBy(keys).count()) as counts:
-        salts = F.ceil(F.col("count") / counts.select(F.sum("count")).scalar() * slices)
-        return materialize(counts.select(*keys, salts.alias("salts")).where("salts > 1"))
+    slices = SLICES_PER_TASK * shuffle_partitions(counts.sparkSession)
+    salts = F.ceil(F.try_divide("count", counts.select(F.sum("count")).scalar()) * slices)
+    return counts.select(*keys, salts.alias("salts")).where("salts > 1")

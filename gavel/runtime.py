@@ -1,10 +1,13 @@
 """Helpers for running jobs: shared scratch space, lineage cuts, caching and concurrent steps."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -18,6 +21,9 @@ from gavel.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
+WORKER_ARCHIVE = "gavel-workers.zip"
+
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,15 +37,32 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = _new_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
+        temporary = _unused_folder(spark, Path(tempfile.gettempdir()).as_uri())
+        temporary.make_temporary()
+        folder = temporary.path
     if not (context.getCheckpointDir() or "").startswith(Folder(spark, folder).uri()):
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty shared folder, which lasts until this application ends."""
-    return _new_temporary_folder(spark, shared_folder(spark))
+    """Make a new, empty shared folder, for as long as the ``scratch_scope`` or the application."""
+    folder = _unused_folder(spark, shared_folder(spark))
+    remove = folder.make_temporary()
+    if cleanup := _scratch_cleanup.get():
+        cleanup.callback(remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a ``with`` block when it ends.
+
+    Jobs that run for ever wrap each batch in one. No scratch table may be read after its block.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -69,6 +92,34 @@ def across_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: measured for a scan, and an upper guess for most else."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even if it is not installed there.
+
+    A package that was itself loaded from an archive has been shipped by ``--py-files`` already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(WORKER_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = _unused_folder(spark, shared_folder(spark))
+    folder.make_temporary()
+    folder.write_bytes(WORKER_ARCHIVE, content.getvalue())
+    context.addPyFile((folder / WORKER_ARCHIVE).uri())
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """Rows at hand, such as a job's results, as a DataFrame. Arrow needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -104,11 +155,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     Every step runs to its end before a failure is raised, so a retry never races a straggler.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]
 
 
-def _new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    folder = Folder(spark, parent) / f"gavel-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder.path
+def _unused_folder(spark: SparkSession, parent: str) -> Folder:
+    return Folder(spark, parent) / f"gavel-{uuid.uuid4().hex}"

@@ -30,14 +30,20 @@ class Folder:
         file_system, path = self._locate()
         file_system.mkdirs(path)
 
-    def make_temporary(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def make_temporary(self) -> Callable[[], None]:
+        """Create a new folder that goes when the application ends, or when the result is called."""
         file_system, path = self._locate()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def remove() -> None:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+        return remove
+
     def move_to(self, target: "Folder") -> None:
         """Give the folder a new path on the same file system."""
         file_system, path = self._locate()
@@ -51,9 +57,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, which must not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         file_system, path = (self / name)._locate()
         with closing(file_system.create(path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self, name: str) -> str | None:
         """The content of a small text file; None if there is no such file."""
