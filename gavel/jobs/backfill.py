@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from gavel.operators import items
 from gavel.operators.selection import lowest
 from gavel.rules import BACKFILL_LIMIT
-from gavel.runtime import cached, materialize, run_together
-from gavel.sources.specs import REJECTED_ITEM_DOCUMENTS
+from gavel.runtime import cached, materialize, run_together, scratch_scope
+from gavel.sources.extents import Extent
+from gavel.sources.specs import REJECTED_ITEM_DOCUMENTS, WANTED_ITEMS
 from gavel.sources.store import MarketStore
-from gavel.sources.table import Extent, Table
+from gavel.sources.table import Table
 
 
 class BackfillReport(NamedTuple):
@@ -25,49 +26,53 @@ class BackfillReport(NamedTuple):
 class CatalogBackfill:
     """Adds the ``limit`` lowest missing items to a store's catalog per run; None lifts the limit.
 
-    The first run looks for missing items in all listings. Later runs remember those that remained
-    and need to look only at the listings loaded since.
+    The first run looks for missing items in all listings, and notes them in the store. Later runs
+    need to look only at those notes and at the listings loaded since.
     """
 
     def __init__(self, store: MarketStore, limit: int | None = BACKFILL_LIMIT):
         self.store = store
         self.limit = limit
         self.quarantine = store.table(REJECTED_ITEM_DOCUMENTS)
-        self._still_missing: DataFrame | None = None
+        self.wanted = store.table(WANTED_ITEMS)
+        self._notes_are_complete = False
 
     def run(
         self, documents: DataFrame, loaded: Extent | None = None, load_id: str | None = None
     ) -> BackfillReport:
         """Backfill once, after the listings in the extent ``loaded`` were stored.
 
-        Invalid documents are quarantined and skipped. Retrying under the same ``load_id`` takes
-        the same ids again, rather than the next ones, and reports the same numbers.
+        Invalid documents are quarantined and never parsed again. Retrying under the same
+        ``load_id`` takes the same ids again, not the next ones, and reports the same numbers.
         """
-        spark, catalog = self.store.spark, self.store.item_catalog
-        missing = materialize(self._missing_ids(loaded, load_id))
-        requested = items.documents_for(documents, lowest(missing, "item_id", self.limit))
-        with cached(items.parse_item_documents(requested)) as parsed:
-            missing_count, added, _ = run_together(
-                spark,
-                missing.count,
-                lambda: _insert_if_any(catalog, items.catalog_rows(parsed), load_id),
-                lambda: _insert_if_any(self.quarantine, items.rejects(parsed)),
-            )
-        self._still_missing = missing.join(catalog.read(), "item_id", "anti")
+        catalog = self.store.item_catalog
+        with scratch_scope():
+            missing = materialize(self._missing_ids(loaded, load_id))
+            requested = items.documents_for(documents, lowest(missing, "item_id", self.limit))
+            untried = requested.join(self.quarantine.read(), ["fetch_id", "item_id"], "anti")
+            unnoted = missing.join(self.wanted.read(), "item_id", "anti")
+            with cached(items.parse_item_documents(untried)) as parsed:
+                missing_count, added, *_ = run_together(
+                    self.store.spark,
+                    missing.count,
+                    lambda: _insert_if_any(catalog, items.catalog_rows(parsed), load_id),
+                    lambda: _insert_if_any(self.quarantine, items.rejects(parsed)),
+                    lambda: _insert_if_any(self.wanted, unnoted),
+                )
+        self._notes_are_complete = True
+        still_missing = self.wanted.read().join(catalog.read(), "item_id", "anti")
         taken = missing_count if self.limit is None else min(self.limit, missing_count)
-        return BackfillReport(taken, added, missing_count - added, self._still_missing)
+        return BackfillReport(taken, added, missing_count - added, still_missing)
 
     def forget(self) -> None:
         """Have the next run look at all listings, because some were stored without a backfill."""
-        self._still_missing = None
+        self._notes_are_complete = False
 
     def _missing_ids(self, loaded: Extent | None, load_id: str | None) -> DataFrame:
         catalog = self.store.item_catalog
-        if self._still_missing is None:
-            listed = self.store.listings.read()
-        else:
-            listed = self.store.listings.read(loaded).select("item_id").union(self._still_missing)
-        missing = items.missing_items(listed, catalog.read()).select("item_id")
+        listed = self.store.listings.read(loaded if self._notes_are_complete else None)
+        wanted = listed.select("item_id").union(self.wanted.read())
+        missing = items.missing_items(wanted, catalog.read()).select("item_id")
         return missing.union(catalog.loaded_by(load_id).select("item_id")) if load_id else missing
 
 

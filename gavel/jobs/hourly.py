@@ -10,7 +10,7 @@ from gavel.jobs import ingest
 from gavel.jobs.backfill import CatalogBackfill
 from gavel.operators import changes, snapshots
 from gavel.rules import BACKFILL_LIMIT
-from gavel.runtime import materialize, run_together, small_table
+from gavel.runtime import materialize, run_together, scratch_scope, small_table
 from gavel.sources.specs import LOAD_RUNS, LOADED_FILES
 from gavel.sources.store import MarketStore
 
@@ -44,8 +44,9 @@ class HourlyLoad:
     def run(self, seen_at: datetime) -> DataFrame:
         """Run one poll, unless its run has finished; returns that run."""
         self._run_pending(self.files.where(snapshots.poll_time() == times.literal(seen_at)))
-        return self.runs.read({"seen_at": (seen_at, seen_at)})
+        return self.runs.read({"seen_at": [(seen_at, seen_at)]})
 
+    @scratch_scope()
     def _run_pending(self, files: DataFrame) -> None:
         """Parse all new files once, then load their polls in order."""
         store = self.store

@@ -5,14 +5,16 @@ a load run side by side, and rerunning a load that stopped halfway completes it.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gavel.operators import polls, snapshots
 from gavel.runtime import cached, materialize, run_together
+from gavel.sources.extents import Extent, extent_of
 from gavel.sources.specs import REJECTED_FEED_ROWS, REJECTED_SNAPSHOTS
 from gavel.sources.store import MarketStore
-from gavel.sources.table import Extent, extent_of
 
 
 def ingest_snapshots(store: MarketStore, files: DataFrame) -> Extent:
@@ -26,6 +28,22 @@ def ingest_snapshots(store: MarketStore, files: DataFrame) -> Extent:
     return extent
 
 
+def ingest_poll(store: MarketStore, files: DataFrame, seen_at: datetime) -> DataFrame:
+    """Load snapshots of any names as one poll; returns each auction's ``entries_received``.
+
+    Such names can recur from poll to poll, so the quarantine puts the time before them.
+    """
+    parsed = materialize(snapshots.parse_snapshots(files, seen_at))
+    dated_name = F.concat(F.lit(f"{seen_at.isoformat()}/"), "file_name")
+    run_together(
+        store.spark,
+        lambda: store_entries(store, parsed),
+        lambda: quarantine_snapshots(store, parsed.withColumn("file_name", dated_name)),
+    )
+    entries = snapshots.valid_entries(parsed)
+    return entries.groupBy("auction_id").agg(F.count("*").alias("entries_received"))
+
+
 def validate_snapshots(store: MarketStore, files: DataFrame) -> DataFrame:
     """Quarantine bad files and entries without loading anything, and report on every file."""
     parsed = snapshots.parse_snapshots(files)
@@ -100,7 +118,7 @@ def repair_first_sightings(store: MarketStore, feed: DataFrame) -> DataFrame:
 
 
 def poll_extent(rows: DataFrame) -> Extent:
-    """The range of auctions and poll times in a batch of poll rows."""
+    """The ranges of auctions and poll times in a batch of poll rows."""
     return extent_of(rows, "auction_id", "seen_at")
 
 

@@ -9,9 +9,9 @@ from gavel.functions import times
 from gavel.operators import history, signals
 from gavel.operators.history import Market
 from gavel.rules import SaleRules
+from gavel.sources.extents import Extent, extent_of, lies_in
 from gavel.sources.specs import HISTORICAL_PRICES, HISTORY
 from gavel.sources.store import MarketStore
-from gavel.sources.table import Extent, extent_of
 
 
 def refresh_history(store: MarketStore, rules: SaleRules, loaded: Extent | None = None) -> None:
@@ -33,14 +33,20 @@ def refresh_history(store: MarketStore, rules: SaleRules, loaded: Extent | None
 
 def refresh_historical_prices(store: MarketStore, rules: SaleRules) -> None:
     """Insert, update and delete rows until the price table holds the prices at ``rules.as_of``."""
-    prices = signals.historical_prices(history.market_cohort(store.market(), rules))
-    store.table(HISTORICAL_PRICES).sync(prices)
+    store_historical_prices(store, history.market_cohort(store.market(), rules))
+
+
+def store_historical_prices(store: MarketStore, cohort: DataFrame) -> DataFrame:
+    """Make the price table hold a cohort's prices, and return its rows."""
+    table = store.table(HISTORICAL_PRICES)
+    table.sync(signals.historical_prices(cohort))
+    return table.read()
 
 
 def _auctions_due(
     listings: DataFrame, rules: SaleRules, covered: datetime, loaded: Extent
 ) -> Extent:
     newly_matured = F.col("first_seen") >= times.literal(covered)
-    touched = F.col("auction_id").between(*loaded["auction_id"])
+    touched = lies_in("auction_id", loaded["auction_id"])
     due = listings.where(history.has_matured(rules) & (newly_matured | touched))
-    return extent_of(due, "auction_id")
+    return extent_of(due, "auction_id", "first_seen")

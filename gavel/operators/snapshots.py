@@ -1,5 +1,7 @@
 """Parsing landed snapshots: JSON files that each hold some of the auctions of one poll."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -36,11 +38,13 @@ def poll_time(file_name: str = "file_name") -> Column:
     return F.when(F.col(file_name).rlike(FILE_NAME), text.try_cast("timestamp_ntz"))
 
 
-def check_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, seen_at: datetime | None = None) -> DataFrame:
     """Give ``(file_name, body)`` files a ``status``, and their ``entries`` or ``rejected_body``.
 
     Of ``bad_name``, ``unreadable``, ``no_auctions`` and ``ok``, the first that applies is given.
+    A file's time is that in its name, unless ``seen_at`` gives one for all; any name will do then.
     """
+    time = times.literal(seen_at) if seen_at else poll_time()
     status = (
         F.when(F.isnull("seen_at"), "bad_name")
         .when(~strict_json.is_whole_object("body"), "unreadable")
@@ -48,7 +52,7 @@ def check_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        files.withColumns({"seen_at": poll_time(), "entries": _entry_texts("body")})
+        files.withColumns({"seen_at": time, "entries": _entry_texts("body")})
         .withColumn("status", status)
         .selectExpr(
             "file_name",
@@ -60,14 +64,14 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_snapshots(files: DataFrame) -> DataFrame:
+def parse_snapshots(files: DataFrame, seen_at: datetime | None = None) -> DataFrame:
     """One row per entry of ``(file_name, body)`` files, and one per file without entries.
 
     ``status`` is the file's. Where a file or an entry cannot be loaded, the row has a ``reason``
     and the ``raw_text``.
     """
     entries = (
-        check_files(files)
+        check_files(files, seen_at)
         .select("*", F.posexplode_outer("entries").alias("position", "entry"))
         .select("*", strict_json.parse_to_columns("entry", ENTRY))
         .withColumns(

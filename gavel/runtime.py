@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,6 +25,7 @@ MAX_CONCURRENT_STEPS = 8
 WORKER_ARCHIVE = "gavel-workers.zip"
 
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -108,16 +110,17 @@ def ship_library(spark: SparkSession) -> None:
     A package that was itself loaded from an archive has been shipped by ``--py-files`` already.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(WORKER_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = _unused_folder(spark, shared_folder(spark))
-    folder.make_temporary()
-    folder.write_bytes(WORKER_ARCHIVE, content.getvalue())
-    context.addPyFile((folder / WORKER_ARCHIVE).uri())
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(WORKER_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder = _unused_folder(spark, shared_folder(spark))
+        folder.make_temporary()
+        folder.write_bytes(WORKER_ARCHIVE, content.getvalue())
+        context.addPyFile((folder / WORKER_ARCHIVE).uri())
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:

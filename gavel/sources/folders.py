@@ -25,13 +25,18 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        file_system, path = self._locate()
+        return file_system.exists(path)
+
     def make(self) -> None:
         """Create the folder and its parents, if they are missing."""
         file_system, path = self._locate()
         file_system.mkdirs(path)
 
     def make_temporary(self) -> Callable[[], None]:
-        """Create a new folder that goes when the application ends, or when the result is called."""
+        """Create a new folder, which goes when the result is called or the application ends."""
         file_system, path = self._locate()
         if file_system.exists(path):
             raise FileExistsError(self.path)
@@ -80,6 +85,25 @@ class Folder:
         matches = (status.getPath().toString() for status in file_system.globStatus(path) or ())
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
+    def empty_files(self) -> list[str]:
+        """The names of the visible files without a single byte; the path may be a glob.
+
+        The listing is sifted inside the JVM, so that the names of all other files stay there.
+        """
+        file_system, path = self._locate()
+        tools = self.spark.sparkContext._jvm.org.apache.commons.collections4
+        tests, getters = tools.PredicateUtils, tools.TransformerUtils
+        iterators = tools.IteratorUtils
+        is_empty = tests.equalPredicate("0")
+        for getter in (getters.stringValueTransformer(), getters.invokerTransformer("getLen")):
+            is_empty = tests.transformedPredicate(getter, is_empty)
+        names = []
+        for pattern in (path, (self / "*")._locate()[1]):
+            listing = iterators.getIterator(file_system.globStatus(pattern))
+            found = iterators.toList(iterators.filteredIterator(listing, is_empty))
+            names += [status.getPath().getName() for status in found if status.isFile()]
+        return [name for name in names if not name.startswith((".", "_"))]
+
     def versions(self) -> list["Folder"]:
         """The completely written versions in this folder, oldest first."""
         markers = self.glob(f"{VERSION_PATTERN}/{COMPLETE_MARKER}")

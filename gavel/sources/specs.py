@@ -47,6 +47,7 @@ LOAD_RUNS = TableSpec(
     ("seen_at",),
 )
 LOADED_FILES = TableSpec("loaded_files", record(file_name=STRING), ("file_name",))
+WANTED_ITEMS = TableSpec("wanted_items", record(item_id=LONG), _ITEM)
 HISTORY = TableSpec("history", schemas.HISTORY, _AUCTION, day_of="first_seen")
 HISTORICAL_PRICES = TableSpec(
     "historical_prices", record(item_id=LONG, sold_listings=LONG, historical_price=DOUBLE), _ITEM
@@ -125,15 +126,27 @@ FEED_HEALTH = TableSpec(
     ("hour_start",),
 )
 
-# The distinct rows that a streaming job has seen, from which it recomputes what a late row changes.
+# What streaming jobs remember, to tell a repeated row from a new one and to act on a late one.
 POLL_COMPETITION_LOG = TableSpec(
     "poll_competition_log",
     record(schemas.SIGHTINGS, item_id=LONG, unit_price=DOUBLE),
     _AUCTION_AND_POLL,
     day_of="seen_at",
 )
-LISTING_OUTCOMES_LOG = TableSpec(
-    "listing_outcomes_log", schemas.POLL_ROWS, _AUCTION_AND_POLL, day_of="seen_at"
+COUNTED_SIGHTINGS = TableSpec(
+    "counted_sightings", schemas.SIGHTINGS, _AUCTION_AND_POLL, day_of="seen_at"
+)
+AUCTION_STATES = TableSpec(
+    "auction_states",
+    record(schemas.LISTINGS, times_seen=LONG, batch_id=STRING),
+    _AUCTION,
+    day_of="first_seen",
+)
+FEED_HEALTH_LOG = TableSpec(
+    "feed_health_log",
+    record(FEED_HEALTH.schema, batch_id=STRING),
+    ("hour_start", "batch_id"),
+    day_of="hour_start",
 )
 
 ALL = (
@@ -146,6 +159,7 @@ ALL = (
     REJECTED_REQUESTS,
     LOAD_RUNS,
     LOADED_FILES,
+    WANTED_ITEMS,
     HISTORY,
     HISTORICAL_PRICES,
     NEW_LISTINGS,
@@ -156,5 +170,7 @@ ALL = (
     LISTING_OUTCOMES,
     FEED_HEALTH,
     POLL_COMPETITION_LOG,
-    LISTING_OUTCOMES_LOG,
+    COUNTED_SIGHTINGS,
+    AUCTION_STATES,
+    FEED_HEALTH_LOG,
 )

@@ -10,39 +10,25 @@ keeps showing the table as it was when it was read. A table must have one writer
 """
 
 import secrets
-from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from typing import Any
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from gavel.functions.times import literal
+from gavel.runtime import small_table
 from gavel.schemas import BOOLEAN, INT, STRING, record
-from gavel.sources.folders import Folder
+from gavel.sources.extents import Extent, days_of, lies_in
+from gavel.sources.folders import VERSION_PATTERN, Folder
 
-# The lowest and highest value of some columns in a batch.
-Extent = Mapping[str, tuple[Any, Any]]
-
-# A batch that covers no more than this is written as it is partitioned, without a shuffle.
-SHORT_PERIOD = timedelta(days=14)
-# Readers apply every change, so a table is compacted after a week of hourly ones.
-MAX_REVISIONS = 168
+# A batch that touches no more days than this is written as it is partitioned, without a shuffle.
+FEW_DAYS = 14
+# Readers apply every change, so each day's worth of hourly ones is folded into one.
+MAX_REVISIONS = 24
 
 _BOOKMARK_FORMAT = "_UP_TO_%Y%m%dT%H%M%S.%f"
-
-
-def extent_of(rows: DataFrame, *columns: str) -> Extent:
-    """Measure a batch, so that only the matching part of a table has to be read."""
-    bounds = rows.select([F.array(F.min(column), F.max(column)) for column in columns]).first()
-    return {column: tuple(pair) for column, pair in zip(columns, bounds)}
-
-
-def _is_bulk(extent: Extent | None) -> bool:
-    periods = (high - low for low, high in (extent or {}).values() if isinstance(low, datetime))
-    return extent is None or any(period > SHORT_PERIOD for period in periods)
+_FOLDED_MARKER = "_FOLDED"
 
 
 @dataclass(frozen=True)
@@ -91,13 +77,12 @@ class Table:
     def read(self, within: Extent | None = None) -> DataFrame:
         """The table's rows, or those whose key lies ``within`` an extent.
 
-        An extent prunes day partitions and, as ids rise over time, Parquet row groups.
+        Only the extent's days are listed and opened. As ids rise over time, its id ranges also
+        skip Parquet row groups.
         """
         version = self._current()
-        rows = self._inserted(version, within).drop("load_id")
-        if adopted := version.read_text("_ADOPTED"):
-            rows = rows.unionByName(self.spark.read.schema(self.spec.schema).parquet(adopted))
-        if revisions := (version / "changes").versions():
+        rows = self._unchanged_rows(version, within).drop("load_id")
+        if revisions := sum(self._revisions(version), []):
             changes = self._latest_changes(revisions)
             kept = changes.where("NOT deleted").drop("deleted")
             rows = rows.join(changes, self.key, "anti").unionByName(kept).select(self.columns)
@@ -116,31 +101,41 @@ class Table:
         ``within`` is an extent that covers ``rows``. A deleted key comes back only by an upsert.
         """
         absent = rows.join(self.read(within).select(self.key), self.key, "anti")
-        self._write_rows(self._current(), absent, load_id, bulk=_is_bulk(within))
+        self._write_rows(self._current(), _with_load_id(absent, load_id), _is_bulk(within))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, in one step."""
-        self.folder.add_version(lambda version: self._write_rows(version, rows))
+        self.folder.add_version(lambda version: self._write_rows(version, _with_load_id(rows)))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or update ``rows`` in one step, and return them as they were stored."""
         return self._write_changes(rows.withColumn("deleted", F.lit(False))).drop("deleted")
 
-    def sync(self, wanted: DataFrame, within: Extent | None = None) -> None:
-        """Make the table, or its part ``within`` an extent, equal ``wanted``.
+    def sync(
+        self, wanted: DataFrame, within: Extent | None = None, among: DataFrame | None = None
+    ) -> None:
+        """Make the table, or its part ``within`` an extent and ``among`` keys, equal ``wanted``.
 
         Only the rows to insert, update or delete are written, in one step.
         """
         values = F.struct([column for column in self.columns if column not in self.key])
         new = self._conform(wanted).select(*self.key, values.alias("new"))
         old = self.read(within).select(*self.key, values.alias("old"))
+        if among is not None:
+            old = old.join(among, self.key, "semi")
         different = new.join(old, self.key, "full").where("NOT new <=> old")
         self._write_changes(different.selectExpr(*self.key, "new.*", "new IS NULL AS deleted"))
 
     def compact(self) -> None:
-        """Fold changes, adopted data and small files into a new version with the same content."""
-        bookmark = self.bookmark()
-        rows = self.read()
+        """Fold changes, adopted data and small files into a new version with the same content.
+
+        Bookmark and load ids are kept, so a job that had stopped halfway can still be resumed.
+        """
+        current, bookmark = self._current(), self.bookmark()
+        rows = self._unchanged_rows(current, None)
+        if any(self._revisions(current)):
+            loads = rows.groupBy(self.key).agg(F.min("load_id").alias("load_id"))
+            rows = self.read().join(loads, self.key, "left")
 
         def rewrite(version: Folder) -> None:
             self._write_rows(version, rows)
@@ -168,26 +163,40 @@ class Table:
             raise FileNotFoundError(f"No table at {self.folder.path}; set up the store first.")
         return versions[-1]
 
+    def _unchanged_rows(self, version: Folder, within: Extent | None) -> DataFrame:
+        rows = self._inserted(version, within)
+        if adopted := version.read_text("_ADOPTED"):
+            exported = self.spark.read.schema(self.spec.schema).parquet(adopted)
+            rows = rows.union(_with_load_id(exported))
+        return rows
+
     def _inserted(self, version: Folder, within: Extent | None) -> DataFrame:
-        schema = record(self.spec.schema, load_id=STRING, day=DateType())
-        rows = self.spark.read.schema(schema).parquet((version / "rows").path)
+        schema, folders = record(self.spec.schema, load_id=STRING), [version / "rows"]
         if within and self.spec.day_of in self.key and self.spec.day_of in within:
-            first, last = (literal(time).cast("date") for time in within[self.spec.day_of])
-            rows = rows.where(F.col("day").between(first, last))
-        return rows.drop("day")
+            days = (version / f"rows/day={day}" for day in days_of(within[self.spec.day_of]))
+            folders = [day for day in days if day.exists()]
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _restrict(self, rows: DataFrame, within: Extent | None) -> DataFrame:
-        for column, (low, high) in (within or {}).items():
+        for column, ranges in (within or {}).items():
             if column in self.key:
-                rows = rows.where(F.col(column).between(literal(low), literal(high)))
+                rows = rows.where(lies_in(column, ranges))
         return rows
 
-    def _changes(self, revisions: list[Folder]) -> DataFrame:
-        schema = record(self.spec.schema, deleted=BOOLEAN, revision=INT)
-        return self.spark.read.schema(schema).parquet(*(revision.path for revision in revisions))
+    def _revisions(self, version: Folder) -> tuple[list[Folder], list[Folder]]:
+        """The revisions that count: the folded ones, and those written after the last of them."""
+        folder = version / "changes"
+        complete = folder.versions()
+        markers = folder.glob(f"{VERSION_PATTERN}/{_FOLDED_MARKER}") if complete else []
+        folded = [own for name in markers if (own := folder / name.split("/")[0]) in complete]
+        return folded, complete[complete.index(folded[-1]) + 1 :] if folded else complete
 
     def _latest_changes(self, revisions: list[Folder]) -> DataFrame:
-        changes = self._changes(revisions)
+        schema = record(self.spec.schema, deleted=BOOLEAN, revision=INT)
+        changes = self.spark.read.schema(schema).parquet(*(revision.path for revision in revisions))
         if len(revisions) == 1:
             return changes.drop("revision")
         values = F.struct(*(column for column in self.columns if column not in self.key), "deleted")
@@ -198,12 +207,9 @@ class Table:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.spec.schema)
         return rows.selectExpr(*casts, *extra)
 
-    def _write_rows(
-        self, version: Folder, rows: DataFrame, load_id: str | None = None, bulk: bool = True
-    ) -> None:
+    def _write_rows(self, version: Folder, rows: DataFrame, bulk: bool = True) -> None:
         """A ``bulk`` write is sorted by day and key, or each task would write to every day."""
-        rows = self._conform(rows).withColumn("load_id", F.lit(load_id).cast("string"))
-        days = []
+        rows, days = self._conform(rows, "load_id"), []
         if self.spec.day_of:
             rows, days = rows.withColumn("day", F.col(self.spec.day_of).cast("date")), ["day"]
             if bulk:
@@ -213,10 +219,31 @@ class Table:
         writer.mode("append").partitionBy(days).parquet((version / "rows").path)
 
     def _write_changes(self, changes: DataFrame) -> DataFrame:
-        if len((self._current() / "changes").versions()) >= MAX_REVISIONS:
-            self.compact()
+        _, recent = self._revisions(self._current())
+        if len(recent) >= MAX_REVISIONS:
+            # This rewrites only the keys that changed since the last fold, never the whole table.
+            self._add_revision(self._latest_changes(recent), folded=True)
+        return self._latest_changes([self._add_revision(changes)])
+
+    def _add_revision(self, changes: DataFrame, folded: bool = False) -> Folder:
         folder = self._current() / "changes"
         number = F.lit(len(folder.versions()) + 1)
-        changes = self._conform(changes, "deleted").withColumn("revision", number)
-        revision = folder.add_version(lambda version: changes.write.parquet(version.path))
-        return self._latest_changes([revision])
+
+        def write(revision: Folder) -> None:
+            numbered = self._conform(changes, "deleted").withColumn("revision", number)
+            numbered.write.parquet(revision.path)
+            if folded:
+                revision.touch(_FOLDED_MARKER)
+
+        return folder.add_version(write)
+
+
+def _with_load_id(rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    return rows.withColumn("load_id", F.lit(load_id).cast("string"))
+
+
+def _is_bulk(extent: Extent | None) -> bool:
+    if extent is None:
+        return True
+    periods = [pair for own in extent.values() for pair in own if isinstance(pair[0], datetime)]
+    return len(days_of(periods)) > FEW_DAYS

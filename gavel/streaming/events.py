@@ -12,9 +12,9 @@ from gavel.jobs.ingest import poll_extent
 from gavel.jobs.pricing import Appraiser
 from gavel.operators import offers, polls
 from gavel.operators.selection import first_per_key
+from gavel.sources.extents import extent_of
 from gavel.sources.specs import NEW_LISTINGS, QUOTES, UNDERPRICED_ALERTS
 from gavel.sources.store import MarketStore
-from gavel.sources.table import extent_of
 
 # A row that lands later than this is no news: its auction is over.
 MAX_DELAY = timedelta(hours=50)

@@ -48,6 +48,15 @@ def test_the_earliest_valid_document_of_a_listed_unknown_item_is_added(spark, st
     assert column(store.table(specs.REJECTED_ITEM_DOCUMENTS).read(), "fetch_id") == [2]
 
 
+def test_a_quarantined_document_is_not_parsed_again(spark, store):
+    store.load(market(spark, [listing(1, item_id=1)]))
+    CatalogBackfill(store).run(documents(spark, item_document(1, 1, level=None)))
+    # Were the first response read again, its body would now make it the earliest valid one.
+    again = documents(spark, item_document(1, 1, name="read again"), item_document(2, 1))
+    CatalogBackfill(store).run(again)
+    assert column(store.item_catalog.read(), "name") == ["Item 1"]
+
+
 def test_predicted_outcomes_equal_those_of_really_repeating_the_backfill(spark, store):
     listed = market(spark, [listing(key, item_id=key) for key in range(1, 8)])
     store.load(listed)
@@ -77,12 +86,19 @@ def scheduled_load(spark, store):
 RUNS = [(hour(1), 5, 5, 2, 1, 4), (hour(2), 0, 0, 2, 1, 3)]
 
 
-@pytest.mark.parametrize("failing", ["sightings", "item_catalog", "load_runs"])
-def test_a_restart_gives_the_same_runs_and_store(store, scheduled_load, crash_once, failing):
+@pytest.mark.parametrize(
+    ("failing", "compacted"),
+    [("sightings", False), ("item_catalog", False), ("load_runs", False), ("load_runs", True)],
+)
+def test_a_restart_gives_the_same_runs_and_store(
+    store, scheduled_load, crash_once, failing, compacted
+):
     crash_once(failing)
     with pytest.raises(Crash):
         scheduled_load().catch_up()
     assert store.item_catalog.read().count() == (failing == "load_runs")
+    for table in store.tables() if compacted else ():
+        table.compact()
 
     assert tuples(scheduled_load().catch_up()) == RUNS
     assert column(store.item_catalog.read(), "item_id") == [2, 3]

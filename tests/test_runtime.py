@@ -1,6 +1,7 @@
 """Scratch space, settings and concurrent steps."""
 
 import time
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -19,6 +20,24 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert any(Path(shared).glob("*/rdd-*"))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    lasting = runtime.scratch_folder(spark)
+    with pytest.raises(Crash), runtime.scratch_scope():
+        (passing,) = runtime.run_together(spark, lambda: runtime.scratch_folder(spark))
+        assert Path(passing).exists()
+        raise Crash
+    assert Path(lasting).exists() and not Path(passing).exists()
+
+
+def test_workers_get_the_library_once(spark):
+    for _ in range(2):
+        runtime.ship_library(spark)
+    shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
+    (archive,) = shared.glob(f"*/{runtime.WORKER_ARCHIVE}")
+    with zipfile.ZipFile(archive) as content:
+        assert "gavel/sources/task_files.py" in content.namelist()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gavel.schemas import LONG, STRING, TIME, record
 from gavel.sources import specs
 from gavel.sources.dataset import Dataset
+from gavel.sources.extents import MAX_RANGES, extent_of, merged
 from gavel.sources.store import MarketStore
-from gavel.sources.table import TableSpec, extent_of
+from gavel.sources.table import TableSpec
 from tests.builders import column, frame, hour, item, listing, market, tuples, write_dataset
 
 NOTES = TableSpec("notes", record(id=LONG, text=STRING, at=TIME), ("id",), day_of="at")
@@ -39,7 +40,7 @@ def texts_of(rows):
 def test_inserts_keep_the_first_row_of_each_key(table, notes):
     table.insert_absent(notes({1: "first", 2: None}))
     batch = notes({2: "again", 3: "new"})
-    table.insert_absent(batch, extent_of(batch, "id"), load_id="second load")
+    table.insert_absent(batch, extent_of(batch, "id", "at"), load_id="second load")
     assert texts_of(table.read()) == {1: "first", 2: None, 3: "new"}
     assert texts_of(table.loaded_by("second load")) == {3: "new"}
 
@@ -56,7 +57,7 @@ def test_the_last_upsert_wins_and_earlier_reads_keep_their_rows(table, notes):
 
 def test_sync_inserts_updates_and_deletes_only_within_its_extent(table, notes):
     table.replace(notes({1: "outside", 2: "same", 3: "old", 4: "gone"}))
-    table.sync(notes({2: "same", 3: None, 5: "new"}), {"id": (2, 5)})
+    table.sync(notes({2: "same", 3: None, 5: "new"}), {"id": [(2, 3), (4, 5)]})
     assert texts_of(table.read()) == {1: "outside", 2: "same", 3: None, 5: "new"}
     table.sync(notes({4: "back"}))
     assert texts_of(table.read()) == {4: "back"}
@@ -81,22 +82,34 @@ def test_files_left_by_a_killed_insert_are_not_published_by_the_retry(table, not
     assert texts_of(table.read()) == {1: "retried"}
 
 
-def test_compaction_keeps_rows_and_bookmark_and_frees_the_old_version(table, notes):
-    table.insert_absent(notes({1: "a", 2: "b"}))
-    table.sync(notes({2: "c"}))
+def test_compaction_keeps_rows_load_ids_and_bookmark_and_frees_the_old_version(table, notes):
+    table.insert_absent(notes({1: "a", 2: "b"}), load_id="first load")
+    table.sync(notes({2: "c", 3: "d"}))
     table.advance_bookmark(hour(5))
     table.compact()
-    assert (texts_of(table.read()), table.bookmark()) == ({2: "c"}, hour(5))
+    assert (texts_of(table.read()), table.bookmark()) == ({2: "c", 3: "d"}, hour(5))
+    assert texts_of(table.loaded_by("first load")) == {2: "c"}
     (old,) = table.superseded()
     assert not any(Path(old).name in path for path in table.read().inputFiles())
 
 
-def test_a_table_compacts_itself_before_changes_pile_up(table, notes, monkeypatch):
+def test_changes_are_folded_before_they_pile_up_and_rows_are_left_alone(table, notes, monkeypatch):
     monkeypatch.setattr("gavel.sources.table.MAX_REVISIONS", 2)
-    for key in range(3):
+    table.insert_absent(notes({7: "deleted", 8: "untouched"}))
+    table.sync(notes({}), among=notes({7: None}))
+    for key in range(4):
         table.upsert(notes({key: "new", 9: str(key)}))
-    assert len(table.superseded()) == 1
-    assert texts_of(table.read()) == {0: "new", 1: "new", 2: "new", 9: "2"}
+    assert texts_of(table.read()) == dict.fromkeys(range(4), "new") | {8: "untouched", 9: "3"}
+    revisions = {Path(path).parent for path in table.read().inputFiles() if "/changes/" in path}
+    assert len(revisions) == 3 and not table.superseded()
+
+
+def test_an_extent_keeps_its_widest_gaps():
+    assert merged([(5, 9), (1, 2), (2, 3), (6, 7)]) == [(1, 3), (5, 9)]
+    points = [*range(0, 400, 2), 1000]
+    ranges = merged((point, point) for point in points)
+    assert len(ranges) == MAX_RANGES and ranges[-1] == (1000, 1000)
+    assert all(any(low <= point <= high for low, high in ranges) for point in points)
 
 
 def test_setup_keeps_rows_unless_it_resets(spark, store):
