@@ -12,7 +12,7 @@ from gavel.jobs.pricing import Appraiser
 from gavel.sources import landing
 from gavel.sources.store import MarketStore
 from gavel.streaming import events, health, loads, views
-from gavel.streaming.runner import Step, run_stream
+from gavel.streaming.runner import Step, run_counting_stream, run_stream
 
 commands = options.Commands()
 
@@ -29,15 +29,15 @@ FEED_JOBS = {
     "underpriced-alerts": events.raise_underpriced_alerts,
     "live-market": views.update_live_market,
     "poll-competition": views.update_poll_competition,
-    "listing-outcomes": views.update_listing_outcomes,
 }
+COUNTING_FEED_JOBS = {"listing-outcomes": views.update_listing_outcomes}
 
 
 @commands.declare(STORE, *STREAM, BACKFILL)
 def watch_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Load JSON snapshots into the store as they land."""
     stream = landing.watch_files(spark, args.landing, args.max_files)
-    _run(stream, _load_step(loads.snapshot_load, spark, args), args)
+    _run(stream, _load_step(partial(loads.snapshot_load, folder=args.landing), spark, args), args)
 
 
 @commands.declare(STORE, *STREAM, BACKFILL)
@@ -46,18 +46,21 @@ def watch_feed(spark: SparkSession, args: Namespace) -> None:
     _run(_feed(spark, args), _load_step(loads.feed_load, spark, args), args)
 
 
-@commands.declare(option("job", "the table to maintain", choices=FEED_JOBS), STORE, *STREAM)
+@commands.declare(
+    option("job", "the table to maintain", choices=FEED_JOBS | COUNTING_FEED_JOBS), STORE, *STREAM
+)
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep one derived table up to date from raw poll rows as they land."""
-    step = partial(FEED_JOBS[args.job], MarketStore(spark, args.store))
-    _run(_feed(spark, args), step, args)
+    step = partial((FEED_JOBS | COUNTING_FEED_JOBS)[args.job], MarketStore(spark, args.store))
+    run = run_counting_stream if args.job in COUNTING_FEED_JOBS else run_stream
+    run(step, _feed(spark, args), args.checkpoint, args.every)
 
 
 @commands.declare(STORE, *STREAM)
 def watch_feed_health(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts of the raw poll rows that land, and of the unusable and late ones."""
-    store = MarketStore(spark, args.store)
-    health.watch_feed_health(store, _feed(spark, args), args.checkpoint, args.every)
+    step = partial(health.update_feed_health, MarketStore(spark, args.store))
+    run_counting_stream(step, _feed(spark, args), args.checkpoint, args.every)
 
 
 @commands.declare(STORE, MODEL, *STREAM, *LIVE_SOURCE, *RULES)

@@ -13,11 +13,6 @@ def literal(value: object) -> Column:
     return F.lit(value)
 
 
-def instant(time: str) -> Column:
-    """The time, taken as UTC, as the zoned timestamp that a watermark needs; in whole seconds."""
-    return F.timestamp_seconds((F.col(time) - literal(datetime(1970, 1, 1))).cast("long"))
-
-
 def hour_start(time: str) -> Column:
     """The time rounded down to the hour. ``date_trunc`` would pass through the session's zone."""
     midnight = F.col(time).cast("date").cast("timestamp_ntz")

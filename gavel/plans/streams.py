@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.plans import common
 from gavel.plans.common import AT_EXPORT
 from gavel.rules import SaleRules
+from gavel.runtime import scratch_folder
 from gavel.sources import specs
 from gavel.streaming import events, health, loads, views
 from gavel.streaming.replay import DELIVERIES, replay_files, replay_rows
-from gavel.streaming.runner import Step, run_stream
+from gavel.streaming.runner import CountingStep, Step, run_counting_stream, run_stream
 
 
 def stream_snapshot_files(
@@ -21,8 +22,8 @@ def stream_snapshot_files(
 ) -> DataFrame:
     """All stored listings, with sighting counts, after watching the snapshots land in a folder."""
     store = common.dataset_store(spark, data_dir)
-    archive = common.files(spark, data_dir, "snapshot_files")
-    replay_files(archive, partial(run_stream, loads.snapshot_load(store)), deliveries)
+    archive, inbox = common.files(spark, data_dir, "snapshot_files"), scratch_folder(spark)
+    replay_files(archive, inbox, partial(run_stream, loads.snapshot_load(store, inbox)), deliveries)
     return common.stored_listings(store)
 
 
@@ -88,7 +89,7 @@ def stream_listing_outcomes(
 ) -> DataFrame:
     """Each long-running auction of the stream, labelled sold or unsold once it has matured."""
     store = common.dataset_store(spark, data_dir)
-    _replay_feed(spark, data_dir, partial(views.update_listing_outcomes, store), deliveries)
+    _count_feed(spark, data_dir, partial(views.update_listing_outcomes, store), deliveries)
     return store.table(specs.LISTING_OUTCOMES).read()
 
 
@@ -97,8 +98,7 @@ def stream_feed_health(
 ) -> DataFrame:
     """Per hour of arrival, how many rows the feed delivered, and how many were unusable or late."""
     store = common.empty_store(spark)
-    job = partial(health.watch_feed_health, store)
-    replay_rows(common.feed(spark, data_dir), "landed_at", job, deliveries)
+    _count_feed(spark, data_dir, partial(health.update_feed_health, store), deliveries)
     return store.table(specs.FEED_HEALTH).read()
 
 
@@ -120,3 +120,8 @@ def stream_quotes(
 
 def _replay_feed(spark: SparkSession, data_dir: str, step: Step, deliveries: int) -> None:
     replay_rows(common.feed(spark, data_dir), "landed_at", partial(run_stream, step), deliveries)
+
+
+def _count_feed(spark: SparkSession, data_dir: str, step: CountingStep, deliveries: int) -> None:
+    job = partial(run_counting_stream, step)
+    replay_rows(common.feed(spark, data_dir), "landed_at", job, deliveries)

@@ -1,62 +1,68 @@
 """Landed input, in batch or as a stream: loose JSON or CSV files, and Parquet deliveries."""
 
 import re
-from collections.abc import Iterable
-from urllib.parse import quote, unquote
+from collections.abc import Iterator
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel import schemas
 from gavel.functions import times
-from gavel.runtime import across_cores, small_table
+from gavel.runtime import across_cores, ship_library, small_table
+from gavel.sources import task_files
 from gavel.sources.folders import Folder
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+# By default Spark ignores a file that is a week older than the newest, as one that was moved is.
+_ANY_AGE = "100000d"
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     """One ``(file_name, body)`` row per landed file.
 
-    ``location`` is a folder of UTF-8 files, or an archive of such rows if it ends in ``.parquet``.
-    Of a folder, only the files whose name passes a later filter are opened.
+    ``location`` is a folder of UTF-8 files or a glob of such folders, or an archive of such rows if
+    it ends in ``.parquet``. Of a folder, only files whose name passes a later filter are opened.
     """
     if location.rstrip("/").endswith(".parquet"):
         return across_cores(read_rows(spark, location, schemas.LANDED_FILES))
-    files = spark.read.format("binaryFile").load(location)
-    texts = _named_texts(files)
-    # Spark lists a file without a single byte, but gives it no row.
-    names = (unquote(uri.rpartition("/")[2]) for uri in files.inputFiles())
-    listed = small_table(spark, ((name, "") for name in names), schemas.LANDED_FILES)
-    return texts.union(listed.join(texts, "file_name", "anti"))
+    texts = _named_texts(spark.read.format("binaryFile").load(location))
+    return texts.union(empty_files(spark, location))
 
 
 def watch_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the files that land in ``folder``, oldest first and ``max_files`` to a batch."""
+    """A stream of the files that land in ``folder``, oldest first and ``max_files`` to a batch.
+
+    A file without a single byte starts a batch but has no row in it; see :func:`empty_files`.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _named_texts(reader.load(folder, **_batch_limit(max_files)))
+    return _named_texts(reader.load(folder, **_stream_options(max_files)))
 
 
-def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each ``(file_name, body)`` row as a file into a shared folder, from the executors.
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that Spark's readers leave out: those of the files without a single byte."""
+    rows = ((name, "") for name in Folder(spark, folder).empty_files())
+    return small_table(spark, rows, schemas.LANDED_FILES)
 
-    A missing or empty body becomes one blank line, so that Spark finds the file and rejects it.
-    """
+
+def unpack_files(archive: DataFrame, folder: str) -> None:
+    """Write each ``(file_name, body)`` row as a file into a shared folder, from the executors."""
     target = Folder(archive.sparkSession, folder)
     target.make()
-    uri = quote(re.sub(r"^s3a:", "s3:", target.uri()), safe="/:@")
+    uri = target.uri()
 
-    def write(files: Iterable[Row]) -> None:
-        file_system, root = FileSystem.from_uri(uri)
-        for name, body in files:
-            # Escaping keeps every name inside the folder, and visible to Spark.
-            safe_name = re.sub(r"^[._]|[/:]", lambda found: f"%{ord(found[0]):02X}", name)
-            with file_system.open_output_stream(f"{root}/{safe_name}", compression=None) as stream:
-                stream.write((body or "\n").encode())
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, body in zip(batch["file_name"].to_pylist(), batch["body"].fill_null("")):
+                # Escaping keeps every name inside the folder, and visible to Spark.
+                safe_name = re.sub(r"^[._]|[/:]", lambda found: f"%{ord(found[0]):02X}", name)
+                with task_files.create(f"{uri}/{safe_name}") as file:
+                    file.write(body.as_buffer())
+            yield batch.select(["file_name"])
 
-    archive.select(schemas.LANDED_FILES.names).foreachPartition(write)
+    ship_library(archive.sparkSession)
+    archive.select(schemas.LANDED_FILES.names).mapInArrow(write, "file_name string").count()
 
 
 def read_rows(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -68,20 +74,13 @@ def read_newest_poll(spark: SparkSession, feed_location: str) -> DataFrame:
     """The rows of a feed's latest poll, however late they landed.
 
     Spark cannot skip Parquet data by a zoneless time. So a first pass over that column alone finds
-    the files that hold the poll, and only their other columns are read.
+    when the first file of the poll was written, and older files are not opened again.
     """
     feed = read_rows(spark, feed_location, schemas.AUCTION_FEED)
-    file_name = F.col("_metadata.file_name")
-    holders = (
-        feed.groupBy(file_name.alias("file_name"))
-        .agg(F.max("seen_at").alias("newest"))
-        .selectExpr("*", "rank() OVER (ORDER BY newest DESC) AS place")
-        .where("place = 1")
-        .collect()
-    )
-    newest = times.literal(holders[0].newest if holders else None)
-    names = [holder.file_name for holder in holders]
-    return feed.where(file_name.isin(names) & (F.col("seen_at") == newest))
+    written = F.unix_micros("_metadata.file_modification_time")
+    poll = feed.groupBy("seen_at").agg(F.min(written)).orderBy(F.desc("seen_at")).first()
+    newest, first_written = poll or (None, None)
+    return feed.where((written >= first_written) & (F.col("seen_at") == times.literal(newest)))
 
 
 def watch_rows(
@@ -89,11 +88,11 @@ def watch_rows(
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that land under ``folder``, oldest file first."""
     reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", True)
-    return reader.load(folder, **_batch_limit(max_files))
+    return reader.load(folder, **_stream_options(max_files))
 
 
-def _batch_limit(max_files: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": max_files} if max_files else {}
+def _stream_options(max_files: int | None) -> dict[str, str | int]:
+    return {"maxFileAge": _ANY_AGE} | ({"maxFilesPerTrigger": max_files} if max_files else {})
 
 
 def _named_texts(files: DataFrame) -> DataFrame:

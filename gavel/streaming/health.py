@@ -1,8 +1,4 @@
-"""Watching the feed itself: how much arrives each hour, and how much of that is bad or late.
-
-Rows come in order of arrival, so here a watermark on the arrival time bounds the stream's own state
-and loses nothing.
-"""
+"""Watching the feed itself: how much arrives each hour, and how much of that is bad or late."""
 
 from datetime import timedelta
 
@@ -11,36 +7,35 @@ from pyspark.sql import functions as F
 
 from gavel.functions import times
 from gavel.operators import polls
-from gavel.runtime import session_setting
-from gavel.sources.specs import FEED_HEALTH
+from gavel.runtime import cached
+from gavel.sources.extents import merged
+from gavel.sources.specs import FEED_HEALTH, FEED_HEALTH_LOG
 from gavel.sources.store import MarketStore
-from gavel.streaming.runner import run_stream
 
 # A row that takes longer than this to land has missed the next poll.
 LATE_AFTER = timedelta(hours=1)
 
 
-def hourly_arrivals(stream: DataFrame, disorder: str = "7 days") -> DataFrame:
-    """Summarise rows, copies included, by hour of arrival; files may be ``disorder`` behind."""
+def hourly_arrivals(rows: DataFrame) -> DataFrame:
+    """Summarise feed rows, copies included, by hour of arrival."""
     delay = F.col("landed_at") - F.col("seen_at")
-    return (
-        stream.withColumn("arrival", times.instant("landed_at"))
-        .withWatermark("arrival", disorder)
-        .groupBy(F.window("arrival", "1 hour"), times.hour_start("landed_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~polls.is_usable()).alias("unusable_rows"),
-            F.count_if(delay > F.lit(LATE_AFTER)).alias("late_rows"),
-            F.max(delay).cast("long").alias("longest_delay_seconds"),
-        )
-        .drop("window")
+    return rows.groupBy(times.hour_start("landed_at").alias("hour_start")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~polls.is_usable()).alias("unusable_rows"),
+        F.count_if(delay > F.lit(LATE_AFTER)).alias("late_rows"),
+        F.max(delay).cast("long").alias("longest_delay_seconds"),
     )
 
 
-def watch_feed_health(
-    store: MarketStore, stream: DataFrame, checkpoint: str, every: str | None = None
-) -> None:
-    """Keep the store's table of :func:`hourly_arrivals` up to date."""
-    # Each task reduces its rows to a few hours before the shuffle, so the state is always tiny.
-    with session_setting(store.spark, "spark.sql.shuffle.partitions", 2):
-        run_stream(store.table(FEED_HEALTH).upsert, hourly_arrivals(stream), checkpoint, every)
+def update_feed_health(store: MarketStore, batch: DataFrame, batch_id: str) -> None:
+    """Add a batch to the store's table of :func:`hourly_arrivals`, however old its rows are.
+
+    Its counts are logged under its id, so that a replayed batch is not counted twice.
+    """
+    log = store.table(FEED_HEALTH_LOG)
+    with cached(hourly_arrivals(batch).withColumn("batch_id", F.lit(batch_id))) as counts:
+        hours = {"hour_start": merged((row.hour_start,) * 2 for row in counts.collect())}
+        log.insert_absent(counts, hours)
+    totals = (F.sum(name).alias(name) for name in ("row_count", "unusable_rows", "late_rows"))
+    longest = F.max("longest_delay_seconds").alias("longest_delay_seconds")
+    store.table(FEED_HEALTH).upsert(log.read(hours).groupBy("hour_start").agg(*totals, longest))

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 from gavel.jobs import ingest
 from gavel.jobs.backfill import CatalogBackfill
 from gavel.operators.polls import ARRIVAL_ORDER
+from gavel.sources import landing
+from gavel.sources.extents import Extent
 from gavel.sources.store import MarketStore
-from gavel.sources.table import Extent
 from gavel.streaming.runner import Step
 
 Load = Callable[[DataFrame], Extent]
 
 
-def snapshot_load(store: MarketStore) -> Load:
-    """Load each batch of snapshot files."""
-    return partial(ingest.ingest_snapshots, store)
+def snapshot_load(store: MarketStore, folder: str) -> Load:
+    """Load each batch of the snapshot files in ``folder``, and quarantine its empty files too."""
+
+    def load(batch: DataFrame) -> Extent:
+        files = batch.union(landing.empty_files(batch.sparkSession, folder))
+        return ingest.ingest_snapshots(store, files)
+
+    return load
 
 
 def feed_load(store: MarketStore) -> Load:

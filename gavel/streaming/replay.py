@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.times import literal
-from gavel.runtime import scratch_folder
+from gavel.runtime import materialize, scratch_folder
 from gavel.sources import landing
 from gavel.sources.folders import Folder
 
@@ -36,13 +36,16 @@ def replay_rows(
             job(landing.watch_rows(spark, inbox.path, archive.schema), progress.path)
 
 
-def replay_files(archive: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Stream ``(file_name, body)`` rows through ``job`` as files, in the order of their names."""
+def replay_files(
+    archive: DataFrame, inbox: str, job: StreamJob, deliveries: int = DELIVERIES
+) -> None:
+    """Stream ``(file_name, body)`` rows through ``job`` as files in ``inbox``, by their names."""
     spark = archive.sparkSession
-    inbox, progress = scratch_folder(spark), scratch_folder(spark)
-    delivery = _delivery_number(archive, "file_name", deliveries)
+    progress = scratch_folder(spark)
+    numbered = archive.withColumn("delivery", _delivery_number(archive, "file_name", deliveries))
+    outbox = materialize(numbered, partition_by=["delivery"])
     for number in range(deliveries):
-        landing.unpack_files(archive.where(delivery == number), inbox)
+        landing.unpack_files(outbox.where(F.col("delivery") == number), inbox)
         job(landing.watch_files(spark, inbox), progress)
 
 

@@ -1,12 +1,16 @@
 """Running a streaming job."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gavel.runtime import session_setting
+from gavel.runtime import scratch_scope, session_setting
+from gavel.sources.folders import Folder
 
 Step = Callable[[DataFrame], object]
+# A step that counts needs an id for its batch, by which to recognise a replay.
+CountingStep = Callable[[DataFrame, str], object]
 
 # Left alone, Spark starts a task for each file of a batch, only to look up the file's size.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -16,12 +20,25 @@ def run_stream(step: Step, stream: DataFrame, checkpoint: str, every: str | None
     """Apply ``step`` to each micro-batch, resuming from the progress saved in ``checkpoint``.
 
     By default the job catches up with what has landed and ends. With ``every``, such as
-    ``"1 hour"``, it runs until it is stopped. An interrupted batch is given to ``step`` again.
+    ``"1 hour"``, it runs until it is stopped. An interrupted batch is given to ``step`` again, and
+    the scratch tables that a batch made are removed after it.
     """
+    run_counting_stream(lambda batch, _: step(batch), stream, checkpoint, every)
+
+
+def run_counting_stream(
+    step: CountingStep, stream: DataFrame, checkpoint: str, every: str | None = None
+) -> None:
+    """Like :func:`run_stream`, with an id that only the replays of one batch have in common."""
     spark = stream.sparkSession
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        job_id = json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]
+        with scratch_scope():
+            step(batch, f"{job_id}/{number}")
+
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, _: step(batch))
-        .outputMode("update")
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )

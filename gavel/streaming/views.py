@@ -6,16 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel import schemas
 from gavel.functions import times
 from gavel.jobs.ingest import poll_extent
-from gavel.operators import polls, signals
-from gavel.operators.history import Market, market_cohort
+from gavel.operators import history, polls, signals
 from gavel.operators.skew import lookup
 from gavel.rules import SaleRules
 from gavel.runtime import materialize
 from gavel.sources import specs
+from gavel.sources.extents import Extent, merged
 from gavel.sources.store import MarketStore
-from gavel.sources.table import extent_of
 
 
 def update_live_market(store: MarketStore, batch: DataFrame) -> None:
@@ -25,7 +25,7 @@ def update_live_market(store: MarketStore, batch: DataFrame) -> None:
     """
     table = store.table(specs.LIVE_MARKET)
     held = table.bookmark()
-    _, newest = extent_of(batch, "seen_at")["seen_at"]
+    newest = batch.agg(F.max("seen_at")).first()[0]
     if newest is None or (held and newest < held):
         return
     listings = polls.buyable_listings(batch.where(F.col("seen_at") == times.literal(newest)))
@@ -43,37 +43,66 @@ def update_poll_competition(store: MarketStore, batch: DataFrame) -> None:
     offered = polls.priced_rows(batch)
     extent = poll_extent(batch)
     log.insert_absent(offered.dropDuplicates(log.key), extent)
-    touched = materialize(offered.select(keys).distinct())
-    listings = lookup(log.read({"seen_at": extent["seen_at"]}), touched, keys, "semi")
+    touched = materialize(offered.groupBy(keys).count())
+    logged = log.read({"seen_at": extent["seen_at"]})
+    busy_items = touched.groupBy("item_id").agg(F.sum("count").alias("count"))
+    listings = lookup(logged, touched.select(keys), keys, "semi", counts=busy_items)
     store.table(specs.POLL_COMPETITION).upsert(signals.competition(listings, keys))
 
 
 def update_listing_outcomes(
-    store: MarketStore, batch: DataFrame, rules_at: Callable[[datetime], SaleRules] = SaleRules
+    store: MarketStore,
+    batch: DataFrame,
+    batch_id: str,
+    rules_at: Callable[[datetime], SaleRules] = SaleRules,
 ) -> None:
     """Label the auctions that have matured by the newest poll so far.
 
-    Auctions that have just matured, and matured ones in the range of the batch, are labelled afresh
-    from all their rows. So a late row can correct an outcome, or withdraw it from the cohort.
+    Only those that have just matured, and matured ones with a new row in the batch, are labelled.
+    So a late row can correct an outcome, or withdraw it from the cohort.
     """
-    log = store.table(specs.LISTING_OUTCOMES_LOG)
     outcomes = store.table(specs.LISTING_OUTCOMES)
     extent = poll_extent(batch)
-    _, newest = extent["seen_at"]
-    if newest is None:
+    if not extent["seen_at"]:
         return
-    log.insert_absent(polls.usable_rows(batch).dropDuplicates(log.key), extent)
+    _follow_auctions(store, polls.usable_rows(batch), extent, batch_id)
 
-    previous = outcomes.bookmark()
+    previous, newest = outcomes.bookmark(), extent["seen_at"][-1][1]
     rules = rules_at(max(newest, previous or newest))
-    changed = batch.select("auction_id")
+    ids, is_due = extent["auction_id"], F.col("batch_id") == batch_id
     if previous:
-        period = rules_at(previous).matured_before, rules.matured_before
-        changed = changed.union(log.read({"seen_at": period}).select("auction_id"))
-    candidates = log.read(extent_of(changed, "auction_id"))
-    matured = candidates.where(F.col("seen_at") < times.literal(rules.matured_before))
-    due = extent_of(matured, "auction_id")
-    rows = log.read(due)
-    market = Market(polls.first_sightings(rows), rows, store.item_catalog.read())
-    outcomes.sync(market_cohort(market, rules), due)
+        since = rules_at(previous).matured_before
+        maturing = store.table(specs.COUNTED_SIGHTINGS).read(
+            {"seen_at": [(since, rules.matured_before)]}
+        )
+        ids = merged([*ids, *poll_extent(maturing)["auction_id"]])
+        is_due |= F.col("first_seen") >= times.literal(since)
+    states = store.table(specs.AUCTION_STATES).read({"auction_id": ids})
+    due = materialize(states.where(is_due & history.has_matured(rules)))
+    known = lookup(history.with_buyout(due), store.item_catalog.read(), ["item_id"], "semi")
+    outcomes.sync(history.labelled_cohort(known, rules), {"auction_id": ids}, among=due)
     outcomes.advance_bookmark(rules.as_of)
+
+
+def _follow_auctions(store: MarketStore, usable: DataFrame, extent: Extent, batch_id: str) -> None:
+    """Add a batch's new sightings to one row per auction, with its earliest values and its count.
+
+    A row notes the batch that last changed it, so a replay leaves it alone.
+    """
+    counted, states = store.table(specs.COUNTED_SIGHTINGS), store.table(specs.AUCTION_STATES)
+    counted.insert_absent(polls.distinct_sightings(usable), extent, batch_id)
+    new_counts = history.sighting_counts(counted.loaded_by(batch_id, extent))
+    arrived = polls.first_sightings(usable).join(new_counts, "auction_id")
+    values = F.struct([name for name in schemas.LISTINGS.names if name != "auction_id"])
+    updated = (
+        arrived.unionByName(states.read(extent), allowMissingColumns=True)
+        .groupBy("auction_id")
+        .agg(
+            F.min_by(values, "first_seen").alias("earliest"),
+            F.sum("times_seen").alias("times_seen"),
+            F.bool_or(F.isnull("batch_id")).alias("has_news"),
+            F.bool_or(F.col("batch_id").eqNullSafe(batch_id)).alias("is_done"),
+        )
+        .where("has_news AND NOT is_done")
+    )
+    states.upsert(updated.select("*", "earliest.*", F.lit(batch_id).alias("batch_id")))

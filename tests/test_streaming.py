@@ -1,18 +1,24 @@
 """Streaming jobs under late rows, replayed batches and restarts."""
 
+import os
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.feature import SQLTransformer
 
 from gavel import schemas
+from gavel.jobs import ingest
 from gavel.jobs.pricing import Appraiser
 from gavel.operators.signals import ITEM_DESCRIPTION, PRICE_SIGNALS
+from gavel.runtime import CHECKPOINT_SETTING
 from gavel.sources import landing, specs
-from gavel.streaming import events, loads, views
+from gavel.sources.store import MarketStore
+from gavel.streaming import events, health, loads, views
 from gavel.streaming.replay import replay_rows
-from gavel.streaming.runner import run_stream
+from gavel.streaming.runner import run_counting_stream, run_stream
 from tests.builders import (
     Crash,
     column,
@@ -52,7 +58,7 @@ def test_a_restart_repeats_the_failed_batch_and_no_other(spark, store, tmp_path,
 
     def step(batch):
         batches.append(batch.count())
-        loads.snapshot_load(store)(batch)
+        loads.snapshot_load(store, str(tmp_path / "landing"))(batch)
 
     def watch(*landed):
         stream = landing.watch_files(spark, land(tmp_path / "landing", *landed))
@@ -86,6 +92,62 @@ def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_
     assert seen == [first["file_name"], second["file_name"]]
 
 
+def make_old(*paths):
+    month_ago = time.time() - 30 * 24 * 3600
+    for path in paths:
+        os.utime(path, (month_ago, month_ago))
+
+
+def test_old_and_empty_files_are_treated_as_a_batch_load_treats_them(spark, store, tmp_path):
+    inbox, old = tmp_path / "landing", snapshot(2, entry(2))
+    for landed in (snapshot(1, entry(1)), old, snapshot(3) | {"body": ""}):
+        land(inbox, landed)
+        make_old(*inbox.glob(old["file_name"]))
+        step = loads.snapshot_load(store, str(inbox))
+        run_stream(step, landing.watch_files(spark, str(inbox)), str(tmp_path / "progress"))
+
+    at_once = MarketStore(spark, str(tmp_path / "at once")).create()
+    ingest.ingest_snapshots(at_once, landing.read_files(spark, str(inbox)))
+    streamed, loaded = ([tuples(one.read()) for one in own.tables()] for own in (store, at_once))
+    assert streamed == loaded and list(map(len, streamed)) == [2, 2, 0, 1]
+
+
+def test_feed_health_counts_old_rows_in_old_files_once(spark, store, tmp_path, crash_once):
+    inbox = str(tmp_path / "landing")
+
+    def watch():
+        stream = landing.watch_rows(spark, inbox, schemas.AUCTION_FEED)
+        run_counting_stream(partial(health.update_feed_health, store), stream, f"{inbox} progress")
+
+    feed(spark, poll_row(1, 0), poll_row(2, 720)).write.parquet(f"{inbox}/new")
+    watch()
+    feed(spark, poll_row(3, -2, late=2, bid=None)).write.parquet(f"{inbox}/old")
+    make_old(*Path(inbox).glob("old/*"))
+    crash_once("feed_health", "upsert")
+    with pytest.raises(StreamingQueryException):
+        watch()
+    watch()
+    expected = health.hourly_arrivals(landing.read_rows(spark, f"{inbox}/*", schemas.AUCTION_FEED))
+    assert tuples(store.table(specs.FEED_HEALTH).read()) == tuples(expected)
+    assert tuples(expected)[0] == (hour(0), 2, 1, 1, 7200)
+
+
+def test_scratch_space_does_not_grow_from_batch_to_batch(spark, store):
+    shared, sizes = Path(spark.conf.get(CHECKPOINT_SETTING)), []
+    backfill = loads.with_backfill(loads.listing_load(store), store, lambda: documents(spark))
+
+    def step(batch):
+        sizes.append(len(list(shared.glob("gavel-*"))))
+        if len(sizes) % 5 == 1:
+            backfill(batch)
+        else:
+            views.update_poll_competition(store, batch)
+
+    archive = feed(spark, *(poll_row(at, at, item_id=at) for at in range(10)))
+    replay_rows(archive, "landed_at", partial(run_stream, step), deliveries=10)
+    assert sizes == sizes[:1] * 10
+
+
 def test_an_older_poll_that_lands_later_adds_a_sighting_but_moves_no_listing(spark, store):
     loads.feed_load(store)(feed(spark, poll_row(1, 5), poll_row(1, 1, late=9)))
     assert column(store.listings.read(), "first_seen") == [hour(5)]
@@ -161,17 +223,21 @@ def test_a_late_row_updates_the_prices_of_its_own_poll(spark, store):
 
 
 def test_outcomes_mature_and_are_corrected_or_withdrawn(spark, catalogued_store, crash_once):
-    update = partial(views.update_listing_outcomes, catalogued_store)
-
-    def after(*rows):
-        update(feed(spark, *rows))
-        return tuples(catalogued_store.table(specs.LISTING_OUTCOMES).read(), "auction_id", "sold")
-
-    assert after(*(poll_row(1, at) for at in range(1, 13)), poll_row(2, 1), poll_row(8, 48)) == []
-    clock_tick = poll_row(9, 49, bid=None)
-    crash_once("listing_outcomes", "sync")
-    with pytest.raises(Crash):
-        after(clock_tick)
-    assert after(clock_tick) == [(1, True), (2, True)]
-    late_rows = poll_row(1, 13, late=40), poll_row(2, 0, late=53, time_left="LONG")
-    assert after(*late_rows) == [(1, False)]
+    def after(batch_id, *rows):
+        views.update_listing_outcomes(catalogued_store, feed(spark, *rows), batch_id)
+        outcomes = catalogued_store.table(specs.LISTING_OUTCOMES).read()
+        return tuples(outcomes, "auction_id", "times_seen", "sold")
+
+    def after_a_crash_in(table, method, *batch):
+        crash_once(table, method)
+        with pytest.raises(Crash):
+            after(*batch)
+        return after(*batch)
+
+    early = [*(poll_row(1, at) for at in range(1, 13)), poll_row(2, 1), poll_row(3, 1)]
+    assert after("first", *early, poll_row(8, 48)) == []
+    matured = after_a_crash_in("auction_states", "upsert", "second", poll_row(9, 49, bid=None))
+    assert matured == [(1, 12, True), (2, 1, True), (3, 1, True)]
+    late = early[0], poll_row(1, 13, late=40), poll_row(3, 0, late=53, time_left="LONG")
+    corrected = after_a_crash_in("listing_outcomes", "sync", "third", *late)
+    assert corrected == [(1, 13, False), (2, 1, True)]
