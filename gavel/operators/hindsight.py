@@ -28,8 +28,9 @@ def competition_at_listing(cohort: DataFrame, market: Market) -> DataFrame:
     probes = newcomers.select(*MOMENT, "value", F.lit(0).alias("offers"))
     prices = materialize(quantiles.distribution(offers.union(probes), MOMENT, "value", "offers"))
     markets = materialize(signals.summarise_competition(prices, MOMENT))
-    ranked = lookup(newcomers, prices, [*MOMENT, "value"], "left")
-    return lookup(ranked, markets, MOMENT).selectExpr(
+    popularity = history.item_counts(newcomers)
+    ranked = lookup(newcomers, prices, [*MOMENT, "value"], "left", counts=popularity)
+    return lookup(ranked, markets, MOMENT, counts=popularity).selectExpr(
         "auction_id",
         "item_id",
         "sold",
@@ -58,20 +59,24 @@ def point_in_time_features(market: Market, rules: SaleRules) -> DataFrame:
 
     Unlike the usual training rows these hold no trace of the label. The historical price covers
     the whole days that had matured by then, and the competitors are those of the poll before.
+    If a late poll showed the listing before its ``first_seen``, that poll is when it appeared.
     """
     own = ["auction_id", "item_id", "first_seen", "quantity"]
     sales = _dated_sales(history.market_cohort(market, rules))
-    previous_polls = history.poll_successors(market.sightings).toDF("seen_at", "first_seen")
-    settled = F.timestamp_add("HOUR", F.lit(1 - rules.maturity_hours), "first_seen")
+    sales = sales.withColumn("appeared", F.least("first_seen", "first_seen_at"))
+    sales = materialize(sales.select(*own, "first_seen_date", "appeared", "unit_price"))
+    previous_polls = history.poll_successors(market.sightings).toDF("seen_at", "appeared")
+    settled = F.timestamp_add("HOUR", F.lit(1 - rules.maturity_hours), "appeared")
     sales = materialize(
-        lookup(sales, previous_polls, ["first_seen"], "left")
-        .select(*own, "first_seen_date", "seen_at", "unit_price")
+        lookup(sales, previous_polls, ["appeared"], "left")
         .withColumn("last_matured_date", F.date_sub(settled, 1))
+        .drop("appeared")
     )
     offers = _offers_at(sales, market).withColumn("unit_price", money.unit_price())
     rivalled = lookup(sales, materialize(signals.competition(offers, MOMENT)), MOMENT, "left")
+    prices, popularity = materialize(_prices_as_known(sales)), history.item_counts(sales)
     return (
-        lookup(rivalled, materialize(_prices_as_known(sales)), ["item_id", "last_matured_date"])
+        lookup(rivalled, prices, ["item_id", "last_matured_date"], counts=popularity)
         .fillna(0.0, signals.PRICE_SIGNALS)
         .select(*own, *signals.PRICE_SIGNALS, "unit_price")
     )
@@ -86,7 +91,8 @@ def _offers_at(moments: DataFrame, market: Market) -> DataFrame:
         .join(market.sightings, "auction_id")
     )
     wanted = materialize(moments.select(MOMENT).distinct())
-    return lookup(offers, wanted, MOMENT, "semi").distinct()
+    popularity = history.item_counts(market.listings)
+    return lookup(offers, wanted, MOMENT, "semi", counts=popularity).distinct()
 
 
 def _dated_sales(cohort: DataFrame) -> DataFrame:

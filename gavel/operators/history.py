@@ -29,6 +29,11 @@ def sighting_counts(sightings: DataFrame) -> DataFrame:
     )
 
 
+def item_counts(listings: DataFrame) -> DataFrame:
+    """Each item's ``count`` of listings, by which a lookup can tell the popular items."""
+    return listings.groupBy("item_id").count()
+
+
 def poll_successors(sightings: DataFrame) -> DataFrame:
     """Each distinct ``seen_at`` with the ``next_poll`` after it, null for the last.
 
@@ -72,8 +77,9 @@ def matured_listings(market: Market, rules: SaleRules) -> DataFrame:
     last, which leaves the rows spread evenly by auction for whatever follows.
     """
     listings = with_buyout(market.listings.where(has_matured(rules)))
+    catalog = market.item_catalog.withColumnRenamed("name", "item_name")
     return (
-        lookup(listings, market.item_catalog.withColumnRenamed("name", "item_name"), ["item_id"])
+        lookup(listings, catalog, ["item_id"])
         .join(sighting_counts(market.sightings), "auction_id")
         .withColumn("bid_price", money.to_gold("bid"))
     )

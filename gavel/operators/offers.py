@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions import money
 from gavel.operators import polls, signals
+from gavel.operators.history import Market, item_counts
 from gavel.operators.items import with_vendor_price
 from gavel.operators.skew import lookup
 from gavel.rules import MIN_MARGIN
@@ -86,16 +87,17 @@ def rate_offers(
 
 
 def bargains_per_poll(
-    feed: DataFrame, prices: DataFrame, item_catalog: DataFrame, min_margin: float = MIN_MARGIN
+    feed: DataFrame, prices: DataFrame, market: Market, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
     """Per poll, how many listings beat the vendor price or the historical price, and the profit."""
-    vendor_prices = item_catalog.select("item_id", "sell_gold", "sell_silver")
+    vendor_prices = market.item_catalog.select("item_id", "sell_gold", "sell_silver")
     items = materialize(vendor_prices.join(prices, "item_id", "full"))
     resale = money.total_silver("sell").cast("decimal(20, 0)") * F.col("quantity")
     profit = F.when(is_underpriced(), resale - money.to_silver("buyout_price")).cast("double")
     is_offer = is_worth_buying("historical_price", min_margin)
+    popularity = item_counts(market.listings)
     return (
-        lookup(polls.priced_rows(feed), items, ["item_id"], "left")
+        lookup(polls.priced_rows(feed), items, ["item_id"], "left", counts=popularity)
         .select("auction_id", "seen_at", profit.alias("silver_profit"), is_offer.alias("is_offer"))
         .distinct()
         .groupBy("seen_at")

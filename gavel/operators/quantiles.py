@@ -24,32 +24,23 @@ def distribution(
     ``below`` (the weight of the group's smaller values) and ``total`` (that of all its non-null
     values). Group the result by ``keys`` and aggregate it with :func:`quantile`.
     """
-    band = f"nvl(floor(sign(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT}), 0)"
-    counts = (
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys, F.col(value).alias("value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
-        .withColumn("band", F.expr(band))
-        # Both uses of the counts read this one shuffle, so the input is computed once.
-        .repartition(*keys, "band")
-        .withColumn("ranked", F.expr("IF(value IS NULL, 0, weight)"))
+    return _ranked(*_bands(rows, keys, value, weight), keys).select(
+        *keys, "value", "weight", "below", "total"
     )
-    group = Window.partitionBy(*keys).orderBy("band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("ranked").alias("ranked"))
-        .select(
-            *keys,
-            "band",
-            _sum_before("ranked", group).alias("below_band"),
-            F.sum("ranked").over(whole_group).alias("total"),
-        )
-    )
-    below_in_band = _sum_before("ranked", Window.partitionBy(*keys, "band").orderBy("value"))
-    return counts.join(bands, [*keys, "band"]).select(
-        *keys, "value", "weight", (F.col("below_band") + below_in_band).alias("below"), "total"
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, its number of ``rows``, and its ``median`` and ``lowest_positive`` value.
+
+    This is cheaper than a whole :func:`distribution`: only the one or two bands that hold the
+    middle of a group are ranked.
+    """
+    counts, bands = _bands(rows, keys, value)
+    middle = bands.where(
+        "below_band <= ceil((total - 1) / 2) AND below_band + in_band > floor((total - 1) / 2)"
     )
+    of_group = (F.max(name).alias(name) for name in ("rows", "lowest_positive"))
+    return _ranked(counts, middle, keys).groupBy(*keys).agg(*of_group, median().alias("median"))
 
 
 def quantile(share: float) -> Column:
@@ -71,6 +62,48 @@ def median() -> Column:
     return quantile(0.5)
 
 
+def _bands(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The weight and band of each group's values, and where each band lies in its group."""
+    band = f"nvl(floor(sign(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT}), 0)"
+    counts = (
+        rows.dropna(subset=list(keys))
+        .groupBy(*keys, F.col(value).alias("value"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
+        .withColumn("band", F.expr(band))
+        # Both uses of the counts read this one shuffle, so the input is computed once.
+        .repartition(*keys, "band")
+        .withColumn("ranked", F.expr("IF(value IS NULL, 0, weight)"))
+    )
+    group = Window.partitionBy(*keys).orderBy("band")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = (
+        counts.groupBy(*keys, "band")
+        .agg(
+            F.expr("sum(ranked) AS in_band"),
+            F.expr("sum(weight) AS rows"),
+            F.expr("min(IF(value > 0, double(value), NULL)) AS lowest_positive"),
+        )
+        .select(
+            *keys,
+            "band",
+            "in_band",
+            _sum_before("in_band", group).alias("below_band"),
+            F.sum("in_band").over(whole_group).alias("total"),
+            F.sum("rows").over(whole_group).alias("rows"),
+            F.min("lowest_positive").over(whole_group).alias("lowest_positive"),
+        )
+    )
+    return counts, bands
+
+
+def _ranked(counts: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    below_in_band = _sum_before("ranked", Window.partitionBy(*keys, "band").orderBy("value"))
+    banded = counts.join(bands, [*keys, "band"])
+    return banded.withColumn("below", F.col("below_band") + below_in_band)
+
+
 def _sum_before(column: str, window: WindowSpec) -> Column:
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(column).over(running) - F.col(column)

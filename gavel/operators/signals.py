@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavel.functions import times
 from gavel.operators import quantiles
 from gavel.operators.history import priced_sales
+from gavel.operators.items import with_vendor_price
 from gavel.operators.skew import lookup
 from gavel.runtime import materialize
 
@@ -17,10 +18,8 @@ ITEM_DESCRIPTION = ("name", "quality", "item_class")
 
 def historical_prices(cohort: DataFrame) -> DataFrame:
     """Per item, the number of priced sales and their exact median unit price."""
-    prices = quantiles.distribution(priced_sales(cohort), ["item_id"], "unit_price")
-    return prices.groupBy("item_id").agg(
-        F.sum("weight").alias("sold_listings"), quantiles.median().alias("historical_price")
-    )
+    prices = quantiles.medians(priced_sales(cohort), ["item_id"], "unit_price")
+    return prices.selectExpr("item_id", "rows AS sold_listings", "median AS historical_price")
 
 
 def approximate_historical_prices(cohort: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -59,7 +58,12 @@ def summarise_competition(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def competition(listings: DataFrame, keys: Sequence[str] = ("item_id",)) -> DataFrame:
     """Per group, the number of listings and their median and lowest positive unit price."""
-    return summarise_competition(quantiles.distribution(listings, keys, "unit_price"), keys)
+    return quantiles.medians(listings, keys, "unit_price").selectExpr(
+        *keys,
+        "rows AS listing_count",
+        "median AS median_competitor_price",
+        "lowest_positive AS lowest_competitor_price",
+    )
 
 
 def hourly_competition(cohort: DataFrame) -> DataFrame:
@@ -67,14 +71,18 @@ def hourly_competition(cohort: DataFrame) -> DataFrame:
     return competition(_with_hour(cohort), ["item_id", "hour_start"])
 
 
-def training_features(cohort: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+def training_features(
+    cohort: DataFrame, attributes: Sequence[str] = (), prices: DataFrame | None = None
+) -> DataFrame:
     """Each priced sale with its quantity, price signals, ``attributes`` and the label.
 
     Signals are computed on the whole cohort before sales are picked, because unsold listings were
     competitors too. Every signal includes the listing's own price, so errors measured on these
-    rows are optimistic. The cohort is read three times, so pass one that is stored.
+    rows are optimistic. The cohort is read three times, so pass one that is stored, and its
+    historical ``prices`` if they are at hand.
     """
-    signals = hourly_competition(cohort).join(historical_prices(cohort), "item_id")
+    prices = historical_prices(cohort) if prices is None else prices
+    signals = hourly_competition(cohort).join(prices, "item_id")
     return (
         lookup(_with_hour(priced_sales(cohort)), materialize(signals), ["item_id", "hour_start"])
         .fillna(0.0, PRICE_SIGNALS)
@@ -82,15 +90,20 @@ def training_features(cohort: DataFrame, attributes: Sequence[str] = ()) -> Data
     )
 
 
-def item_signals(prices: DataFrame, live: DataFrame, item_catalog: DataFrame) -> DataFrame:
+def item_signals(
+    prices: DataFrame, live: DataFrame, item_catalog: DataFrame, attributes: Sequence[str] = ()
+) -> DataFrame:
     """One row per item that has historical ``prices``, a live listing or a description.
 
-    They are stored together, which leaves a single lookup for each set of rows to be priced.
+    They are stored together, which leaves a single lookup for each set of rows to be priced. Those
+    of a model's further ``attributes`` that belong to the item come along.
     """
+    items = with_vendor_price(item_catalog)
+    own = [name for name in attributes if name in items.columns]
     return materialize(
         prices.join(competition(live), "item_id", "full")
-        .join(item_catalog, "item_id", "full")
-        .select("item_id", *PRICE_SIGNALS, *ITEM_DESCRIPTION)
+        .join(items, "item_id", "full")
+        .select(*dict.fromkeys(["item_id", *PRICE_SIGNALS, *ITEM_DESCRIPTION, *own]))
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.runtime import estimated_bytes, shuffle_partitions
+from gavel.runtime import estimated_bytes, materialize, shuffle_partitions
 
 # Slices land in tasks at random, so it takes many small ones to load the tasks evenly.
 SLICES_PER_TASK = 16
@@ -33,7 +33,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, keys, how)
     if counts is None:
-        counts = rows.groupBy(keys).count()
+        counts = materialize(rows.groupBy(keys).count())
     spread, repeated = salted(rows, table, counts, spread_by)
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
 

@@ -12,7 +12,7 @@ WITH rivals AS (
 SELECT auction_id, sales.item_id, first_seen, quantity, coalesce(usual, 0) AS historical_price,
     coalesce(middle, 0) AS median_competitor_price, coalesce(lowest, 0) AS lowest_competitor_price,
     unit_price
-FROM sales
-ASOF LEFT JOIN (SELECT DISTINCT seen_at FROM sightings) ON first_seen > seen_at
+FROM (SELECT *, least(first_seen, first_seen_at) AS appeared FROM sales) sales
+ASOF LEFT JOIN (SELECT DISTINCT seen_at FROM sightings) ON appeared > seen_at
 LEFT JOIN rivals USING (item_id, seen_at)
-ASOF LEFT JOIN known_prices ON sales.item_id = known_prices.item_id AND first_seen >= known_from
+ASOF LEFT JOIN known_prices ON sales.item_id = known_prices.item_id AND appeared >= known_from

@@ -2,11 +2,12 @@
 
 import pytest
 
+from gavel.jobs import ingest
 from gavel.jobs.backtest import backtest
 from gavel.models.regressors import least_squares
 from gavel.operators.hindsight import point_in_time_features
 from gavel.rules import SaleRules
-from tests.builders import hour, item, listing, market, tuples
+from tests.builders import feed, hour, item, listing, market, poll_row, tuples
 
 RULES = SaleRules(as_of=hour(250))
 
@@ -24,6 +25,15 @@ def test_a_day_is_known_once_its_last_hour_has_matured(rising_market):
     assert signals == [(0, 0, 0), (70, 0, 2), (71, 2, 2), (200, 2, 2)]
 
 
+def test_a_listing_that_a_late_poll_shows_earlier_is_not_its_own_competitor(spark, store):
+    rival = listing(1, silver=200, first_seen=hour(3))
+    sale = listing(2, silver=777, first_seen=hour(5))
+    store.load(market(spark, [rival, sale], [item(10)]))
+    ingest.ingest_feed(store, feed(spark, poll_row(2, 4, late=30, buyout=77_700)))
+    features = point_in_time_features(store.market(), RULES).where("auction_id = 2")
+    assert tuples(features, "median_competitor_price", "lowest_competitor_price") == [(2, 2)]
+
+
 def test_no_predictor_foresees_a_sudden_rise(rising_market):
     errors = tuples(backtest(rising_market, RULES, least_squares()), "test_rows", "mae")
     assert errors == [(1, 7)] * 5
