@@ -11,7 +11,7 @@ from gavel.cli import main
 from gavel.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIME, record
 from gavel.sources import landing
 from gavel.sources.csv_reports import read_report, write_report
-from gavel.sources.database import RELATIONAL_LAYOUT, Database
+from gavel.sources.database import RELATIONAL_LAYOUT, Database, query_options
 from gavel.sources.statements import run_statement_file
 from tests.builders import (
     column,
@@ -88,6 +88,14 @@ def test_a_sql_file_sees_the_three_tables_by_name(spark, tmp_path):
     assert (answer.columns, tuples(answer)) == (["item", "seen"], [("Item 10", 3)])
 
 
+def test_a_leading_with_clause_is_kept_out_of_the_derived_table():
+    clause = "-- select (\nwith A (n) AS (SELECT ')' AS [x (]), B AS (SELECT * FROM A) /* ) */\n"
+    main_part = "SELECT n FROM B WHERE n IN (SELECT 'WITH')"
+    plain = {"dbtable": f"({main_part}\n) query_result"}
+    assert query_options(f" {main_part};\n") == plain
+    assert query_options(f"{clause}{main_part};") == plain | {"prepareQuery": clause}
+
+
 @pytest.fixture(scope="module")
 def exported(spark):
     listings = [listing(2**40 + n, first_seen=hour(n + 0.0001), times_seen=2) for n in range(20)]
