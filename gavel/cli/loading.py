@@ -17,6 +17,7 @@ from gavel.sources.database import RELATIONAL_LAYOUT, STORE_LAYOUT
 from gavel.sources.dataset import Dataset
 from gavel.sources.store import MarketStore
 from gavel.sources.table import Table
+from gavel.streaming.views import update_live_market
 
 commands = options.Commands()
 
@@ -55,11 +56,18 @@ def import_database(spark: SparkSession, args: Namespace) -> None:
     MarketStore(spark, args.store).create().load(copy)
 
 
-@commands.declare(STORE, SNAPSHOTS)
+@commands.declare(
+    STORE,
+    SNAPSHOTS,
+    option("--seen-at", "load files of any name as one poll at this time", type=options.utc_time),
+)
 def ingest_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Load landed snapshots into listings and sightings."""
-    files = landing.read_files(spark, args.snapshots)
-    ingest.ingest_snapshots(MarketStore(spark, args.store), files)
+    store, files = MarketStore(spark, args.store), landing.read_files(spark, args.snapshots)
+    if args.seen_at:
+        ingest.ingest_poll(store, files, args.seen_at)
+    else:
+        ingest.ingest_snapshots(store, files)
 
 
 @commands.declare(STORE, SNAPSHOTS, REPORT)
@@ -108,12 +116,16 @@ def hourly_load(spark: SparkSession, args: Namespace) -> None:
     options.output(runs.orderBy("seen_at", ascending=False))
 
 
-@commands.declare(STORE, *RULES)
+@commands.declare(
+    STORE, *RULES, option("--feed", "Parquet poll rows whose newest poll becomes the live market")
+)
 def refresh_tables(spark: SparkSession, args: Namespace) -> None:
-    """Bring the store's history and price tables up to date."""
+    """Bring the store's history and price tables up to date, and with --feed its live market."""
     store, rules = options.store_and_rules(spark, args)
     refresh.refresh_history(store, rules)
     refresh.refresh_historical_prices(store, rules)
+    if args.feed:
+        update_live_market(store, landing.read_newest_poll(spark, args.feed))
 
 
 @commands.declare(STORE, option("tables", "tables to compact (default: all)", nargs="*"))

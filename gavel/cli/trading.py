@@ -1,19 +1,20 @@
 """Subcommands that train a price model, quote prices and search for bargains."""
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
 from gavel.cli import options
 from gavel.cli.options import LIVE_SOURCE, MODEL, REPORT, RULES, STORE, option
-from gavel.jobs import pricing, training
+from gavel.jobs import advice, pricing, training
 from gavel.jobs.pricing import Appraiser
 from gavel.models import regressors
-from gavel.models.encoding import ITEM_CATEGORIES
+from gavel.models.encoding import ITEM_CATEGORIES, MAX_CATEGORIES, NUMERIC_FEATURES, Features
 from gavel.operators import requests
 from gavel.rules import MIN_MARGIN
 from gavel.sources import landing
+from gavel.sources.dataset import Dataset
 from gavel.sources.store import MarketStore
 
 commands = options.Commands()
@@ -27,6 +28,20 @@ UNTUNED_MODELS = {
 }
 
 
+def feature_names(text: str) -> list[str]:
+    """Numeric features, separated by commas."""
+    names = text.split(",")
+    if not set(names) <= set(training.NUMERIC_CHOICES):
+        raise ArgumentTypeError(f"choose among {', '.join(training.NUMERIC_CHOICES)}")
+    return names
+
+
+def named_features(text: str) -> tuple[str, list[str]]:
+    """A list of features in the form ``name=feature,feature``."""
+    name, _, features = text.partition("=")
+    return name, feature_names(features)
+
+
 @commands.declare(
     STORE,
     MODEL,
@@ -34,13 +49,15 @@ UNTUNED_MODELS = {
     option("--seed", "random seed", type=int, default=regressors.DEFAULT_SEED),
     option("--untuned", "fit this model instead of searching forests", choices=UNTUNED_MODELS),
     option("--categories", "also learn from item quality and class", action="store_true"),
+    option("--max-categories", "most values that those may have", type=int, default=MAX_CATEGORIES),
+    option("--features", "numeric features, with commas", type=feature_names),
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Search forest settings on the store's sales, and save the best model."""
     store, rules = options.store_and_rules(spark, args)
     categorical = ITEM_CATEGORIES if args.categories else ()
-    cohort = training.stored_cohort(store.market(), rules, categorical)
-    rows = training.training_set(cohort, categorical)
+    features = Features(args.features or NUMERIC_FEATURES, categorical, args.max_categories)
+    rows = training.training_set(training.stored_cohort(store.market(), rules, features), features)
     if args.untuned:
         training.train_model(rows, UNTUNED_MODELS[args.untuned](args.seed), args.model)
     else:
@@ -48,6 +65,20 @@ def train(spark: SparkSession, args: Namespace) -> None:
         options.output(training.search_report(spark, candidates))
 
 
+@commands.declare(
+    STORE,
+    MODEL,
+    option("lists", "lists of the form name=feature,feature", type=named_features, nargs="+"),
+    *RULES,
+    REPORT,
+)
+def choose_features(spark: SparkSession, args: Namespace) -> None:
+    """Compare lists of numeric features, and save a least-squares model on the best."""
+    store, rules = options.store_and_rules(spark, args)
+    errors = training.train_on_best_features(store.market(), rules, dict(args.lists), args.model)
+    options.output(errors, args.report)
+
+
 @commands.declare(
     STORE,
     MODEL,
@@ -60,9 +91,12 @@ def train(spark: SparkSession, args: Namespace) -> None:
     REPORT,
 )
 def quote(spark: SparkSession, args: Namespace) -> None:
-    """Recommend prices for one item, a table of requests or uploaded request files."""
+    """Recommend prices, from the stored tables unless --feed or --snapshots gives a live market."""
     options.require_one(args, "item", "requests", "request_files")
-    appraiser = _appraiser(spark, args, options.live_market(spark, args))
+    if args.feed or args.snapshots:
+        appraiser = _appraiser(spark, args, options.live_market(spark, args))
+    else:
+        appraiser = Appraiser.from_store(args.model, MarketStore(spark, args.store), args.item)
     if args.requests:
         quotes = appraiser.quote(landing.read_rows(spark, args.requests, schemas.QUOTE_REQUESTS))
     elif args.request_files:
@@ -99,6 +133,26 @@ def underpriced(spark: SparkSession, args: Namespace) -> None:
     options.output(pricing.report_underpriced(live, item_catalog, args.report))
 
 
+@commands.declare(
+    STORE,
+    MODEL,
+    option("inputs", "dataset with the waiting feed, item documents, snapshots and request files"),
+    option("reports", "folder of the three CSV reports to replace"),
+    option("--snapshots", "folder of JSON snapshots to take instead of the dataset's"),
+    option("--request-files", "folder of CSV request files to take instead of the dataset's"),
+    *RULES,
+)
+def advise(spark: SparkSession, args: Namespace) -> None:
+    """Load all waiting input, retrain as of the newest poll, and write the three reports."""
+    inputs = Dataset(spark, args.inputs)
+    waiting = advice.WaitingInput.of(inputs, args.snapshots, args.request_files)
+    newest_time = waiting.newest_poll.selectExpr("max(seen_at)")
+    rules = options.sale_rules(args, lambda: newest_time.first()[0])
+    store = MarketStore(spark, args.store)
+    advised = advice.refresh_advice(store, waiting, rules, args.model, args.reports)
+    options.output(advised.where("is_offer OR underpriced"))
+
+
 def _appraiser(spark: SparkSession, args: Namespace, live: DataFrame) -> Appraiser:
     store, rules = options.store_and_rules(spark, args)
     return Appraiser.load(args.model, store.market(), live, rules)

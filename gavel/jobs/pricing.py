@@ -3,18 +3,23 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gavel import schemas
-from gavel.models.price_model import load_model, score
+from gavel.jobs import training
+from gavel.models import regressors
+from gavel.models.encoding import STANDARD, Features
+from gavel.models.price_model import load_features, load_model, score
 from gavel.operators import offers, requests, signals
 from gavel.operators.history import Market, market_cohort
 from gavel.rules import MIN_MARGIN, SaleRules
-from gavel.runtime import materialize, small_table
+from gavel.runtime import materialize, run_together, small_table
 from gavel.sources.csv_reports import write_report
-from gavel.sources.specs import REJECTED_REQUESTS
+from gavel.sources.specs import HISTORICAL_PRICES, LIVE_MARKET, REJECTED_REQUESTS
 from gavel.sources.store import MarketStore
+from gavel.sources.table import Table
 
 _QUOTE_NAMES = {
     "predicted_unit_price": "recommended_unit_price",
@@ -38,8 +43,60 @@ class Appraiser:
     @classmethod
     def load(cls, model_folder: str, market: Market, live: DataFrame, rules: SaleRules) -> Self:
         """Load a saved model, and compute the signals of ``market`` with its ``live`` listings."""
-        model = load_model(live.sparkSession, model_folder)
-        return cls(market_signals(market, live, rules), model)
+        prices = signals.historical_prices(market_cohort(market, rules))
+        return cls._with_saved_model(model_folder, prices, live, market.item_catalog)
+
+    @classmethod
+    def from_store(cls, model_folder: str, store: MarketStore, item_id: int | None = None) -> Self:
+        """Load a saved model and the store's price and live-market tables, or one item's rows.
+
+        No listing or sighting is read, so the answers are as fresh as those two tables.
+        """
+        tables = [Table(store.folder, spec) for spec in (HISTORICAL_PRICES, LIVE_MARKET)]
+        if missing := [table.spec.name for table in tables if not table.exists()]:
+            raise FileNotFoundError(f"The store lacks {' and '.join(missing)}; refresh its tables.")
+        inputs = [table.read() for table in (*tables, store.item_catalog)]
+        if item_id is not None:
+            inputs = [rows.where(F.col("item_id") == item_id) for rows in inputs]
+        return cls._with_saved_model(model_folder, *inputs)
+
+    @classmethod
+    def train(
+        cls,
+        model_folder: str,
+        market: Market,
+        live: DataFrame,
+        rules: SaleRules,
+        regressor: Estimator | None = None,
+        features: Features = STANDARD,
+    ) -> Self:
+        """Fit, save and load a model, by default a forest, from the same prices as the signals."""
+        cohort = training.stored_cohort(market, rules, features)
+        prices = materialize(signals.historical_prices(cohort))
+
+        def saved_model() -> Transformer:
+            estimator = regressor or regressors.random_forest(regressors.QUOTING_FOREST)
+            rows = training.training_set(cohort, features, prices)
+            training.train_model(rows, estimator, model_folder)
+            return load_model(live.sparkSession, model_folder)
+
+        def item_signals() -> DataFrame:
+            return signals.item_signals(prices, live, market.item_catalog, features.attributes)
+
+        return cls(*run_together(live.sparkSession, item_signals, saved_model))
+
+    @classmethod
+    def _with_saved_model(
+        cls, model_folder: str, prices: DataFrame, live: DataFrame, item_catalog: DataFrame
+    ) -> Self:
+        spark = live.sparkSession
+        attributes = load_features(spark, model_folder).attributes
+        prepared = run_together(
+            spark,
+            lambda: signals.item_signals(prices, live, item_catalog, attributes),
+            lambda: load_model(spark, model_folder),
+        )
+        return cls(*prepared)
 
     def appraise(self, rows: DataFrame) -> DataFrame:
         """Add signals and predicted prices to rows that have an ``item_id`` and a ``quantity``."""

@@ -1,20 +1,23 @@
 """Training price models from a market's tables and saving them for scoring."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
+from gavel.functions import times
 from gavel.models import regressors, selection
-from gavel.models.encoding import TrainingSet, prepare_training
+from gavel.models.encoding import STANDARD, Features, TrainingSet, prepare_training
 from gavel.models.price_model import fit_model, save_model
 from gavel.models.regressors import DEFAULT_SEED, ForestSettings
 from gavel.models.selection import FOREST_GRID, Candidate
 from gavel.operators import signals
 from gavel.operators.history import Market, market_cohort
+from gavel.operators.items import with_vendor_price
 from gavel.rules import SaleRules
 from gavel.runtime import materialize, small_table
-from gavel.schemas import BOOLEAN, DOUBLE, INT, record
+from gavel.schemas import BOOLEAN, DOUBLE, HISTORY, INT, LONG, STRING, record
 from gavel.sources.csv_reports import write_report
 
 SEARCH_REPORT = record(
@@ -25,22 +28,60 @@ SEARCH_REPORT = record(
     train_mae=DOUBLE,
     is_best=BOOLEAN,
 )
+FEATURE_REPORT = record(
+    feature_list=STRING, feature_count=INT, training_rows=LONG, mae=DOUBLE, is_best=BOOLEAN
+)
+NUMERIC_CHOICES = (
+    *(f.name for f in HISTORY if isinstance(f.dataType, NumericType) and f.name != "auction_id"),
+    "sell_price",
+    *signals.PRICE_SIGNALS,
+)
 
 
-def stored_cohort(market: Market, rules: SaleRules, categorical: Sequence[str] = ()) -> DataFrame:
-    """The cohort's price columns, computed once so that the sighting log is read only once."""
-    needed = ("auction_id", "item_id", "first_seen", "quantity", "sold", "unit_price", *categorical)
-    return materialize(market_cohort(market, rules).select(*needed))
+def stored_cohort(market: Market, rules: SaleRules, features: Features = STANDARD) -> DataFrame:
+    """The cohort's prices and features, stored so that the sighting log is read only once."""
+    if unknown := [name for name in features.numeric if name not in NUMERIC_CHOICES]:
+        raise ValueError(f"{', '.join(unknown)}: not one of {', '.join(NUMERIC_CHOICES)}.")
+    needed = ("auction_id", "item_id", "first_seen", "quantity", "sold", "unit_price")
+    cohort = with_vendor_price(market_cohort(market, rules))
+    cohort = cohort.select("*", *times.date_parts("first_seen"))
+    return materialize(cohort.select(*dict.fromkeys([*needed, *features.attributes])))
 
 
-def training_set(cohort: DataFrame, categorical: Sequence[str] = ()) -> TrainingSet:
-    """A stored cohort's priced sales, encoded with any ``categorical`` catalog columns."""
-    return prepare_training(signals.training_features(cohort, categorical), categorical)
+def training_set(
+    cohort: DataFrame, features: Features = STANDARD, prices: DataFrame | None = None
+) -> TrainingSet:
+    """A stored cohort's priced sales, encoded. Pass its historical ``prices`` if at hand."""
+    rows = signals.training_features(cohort, features.attributes, prices)
+    return prepare_training(rows, features)
 
 
 def train_model(training: TrainingSet, regressor: Estimator, model_folder: str) -> None:
-    """Fit one regressor on all training rows and save it with its encoder."""
-    save_model(training.rows.sparkSession, fit_model(training, regressor), model_folder)
+    """Fit one regressor on all training rows, and save it with its encoder and feature names."""
+    model = fit_model(training, regressor)
+    save_model(training.rows.sparkSession, model, model_folder, training.encoder.inputs)
+
+
+def train_on_best_features(
+    market: Market, rules: SaleRules, feature_lists: Mapping[str, Sequence[str]], model_folder: str
+) -> DataFrame:
+    """Report the error of least squares on each named list of features, and save the best model.
+
+    Ties go to the lower name. Sales in fewer than two folds give no errors and no model.
+    """
+    choices = {name: Features(tuple(columns)) for name, columns in feature_lists.items()}
+    all_columns = Features(sorted({name for own in feature_lists.values() for name in own}))
+    training = training_set(stored_cohort(market, rules, all_columns), all_columns)
+    errors = selection.compare_features(training, choices)
+    measured = [(error, name) for name, error in errors.items() if error is not None]
+    _, best = min(measured, default=(None, None))
+    if best is not None:
+        train_model(training.encoded_as(choices[best]), regressors.least_squares(), model_folder)
+    rows = (
+        (name, len(columns), training.size, errors[name], name == best)
+        for name, columns in feature_lists.items()
+    )
+    return small_table(training.rows.sparkSession, rows, FEATURE_REPORT)
 
 
 def train_tuned_forest(

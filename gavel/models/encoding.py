@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
@@ -16,16 +16,38 @@ LABEL = "unit_price"
 NUMERIC_FEATURES = ("quantity", *PRICE_SIGNALS)
 ITEM_CATEGORIES = ("quality", "item_class")
 
-# Every category is an entry of every vector and a part of the model, so their number is limited.
 MAX_CATEGORIES = 10_000
 TASKS_FOR_A_MILLION_ROWS = 25
 
 
+@dataclass(frozen=True)
+class Features:
+    """The columns that a model learns from.
+
+    Every category is an entry of every vector and a part of the model. So more than
+    ``max_categories`` of them in all are refused with an error, rather than some being dropped.
+    """
+
+    numeric: Sequence[str] = NUMERIC_FEATURES
+    categorical: Sequence[str] = ()
+    max_categories: int = MAX_CATEGORIES
+
+    @property
+    def attributes(self) -> list[str]:
+        """Its columns other than the quantity and the price signals, which all rows have."""
+        return [name for name in (*self.categorical, *self.numeric) if name not in NUMERIC_FEATURES]
+
+
+STANDARD = Features()
+WITH_CATEGORIES = Features(categorical=ITEM_CATEGORIES)
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted stages that add a ``features`` vector, and the names of that vector's entries."""
+    """Fitted stages that add a ``features`` vector, its inputs, and the names of its entries."""
 
     pipeline: PipelineModel
+    inputs: Features
     feature_names: tuple[str, ...]
 
 
@@ -38,44 +60,55 @@ class TrainingSet:
     label_range: tuple[float, float]
     encoder: Encoder
 
+    def encoded_as(self, features: Features) -> "TrainingSet":
+        """The same rows, with vectors of some other of their columns."""
+        rows = self.rows.drop("features")
+        encoder = fit_encoder(rows, features)
+        return replace(self, rows=_encode(rows, encoder), encoder=encoder)
 
-def fit_encoder(rows: DataFrame, categorical: Sequence[str] = ()) -> Encoder:
-    """Learn one-hot entries for the ``categorical`` columns, to precede the numeric features.
+
+def fit_encoder(rows: DataFrame, features: Features = STANDARD) -> Encoder:
+    """Learn one-hot entries for the categorical features, to precede the numeric ones.
 
     Entries are named ``column=value`` and sorted by value within their column. A null or unseen
-    value leaves all entries of its column at 0.
+    value leaves all entries of its column at 0, and a null numeric attribute counts as 0.
     """
-    categories = _categories(rows, categorical) if categorical else []
-    stages, inputs = [], list(NUMERIC_FEATURES)
+    categories = _categories(rows, features) if features.categorical else []
+    filled = {name: f"{name}_or_0" for name in features.numeric if name in features.attributes}
+    derived = [f"nvl({name}, 0) AS {alias}" for name, alias in filled.items()]
+    stages, inputs = [], [filled.get(name, name) for name in features.numeric]
     if categories:
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {_tags(categorical)} AS tags FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(categories, "tags", "one_hot", binary=True),
-        ]
+        derived.append(f"{_tags(features.categorical)} AS tags")
+        stages = [CountVectorizerModel.from_vocabulary(categories, "tags", "one_hot", binary=True)]
         inputs.insert(0, "one_hot")
+    if derived:
+        stages.insert(0, SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__"))
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
-    return Encoder(PipelineModel(stages), (*categories, *NUMERIC_FEATURES))
+    return Encoder(PipelineModel(stages), features, (*categories, *features.numeric))
 
 
-def prepare_training(rows: DataFrame, categorical: Sequence[str] = ()) -> TrainingSet:
+def prepare_training(rows: DataFrame, features: Features = STANDARD) -> TrainingSet:
     """Encode training rows once, and checkpoint them for any number of fits."""
     rows = materialize(rows)
     size, lowest, highest = rows.select(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
-    encoder = fit_encoder(rows, categorical)
-    encoded = encoder.pipeline.transform(fixed_layout(rows, "auction_id", size))
-    encoded = checkpoint(encoded.select(*rows.columns, "features"))
+    encoder = fit_encoder(rows, features)
+    encoded = checkpoint(_encode(_fixed_layout(rows, size), encoder))
     return TrainingSet(encoded, size, (lowest, highest), encoder)
 
 
-def fixed_layout(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Partition and order ``size`` rows by their unique ``key`` alone.
+def _encode(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    return encoder.pipeline.transform(rows).select(*rows.columns, "features")
+
+
+def _fixed_layout(rows: DataFrame, size: int) -> DataFrame:
+    """Partition and order ``size`` rows by their auction alone.
 
     MLlib draws its samples by partition and position, so a seed then gives the same samples on any
     cluster, and after the loss of an executor. On each pass of a fit every task ships a full set of
     histograms; that cost and the scan balance when tasks grow with the square root of the rows.
     """
     tasks = max(2, math.ceil(TASKS_FOR_A_MILLION_ROWS * math.sqrt(size / 1e6)))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(tasks, "auction_id").sortWithinPartitions("auction_id")
 
 
 def _tags(categorical: Sequence[str]) -> str:
@@ -84,9 +117,10 @@ def _tags(categorical: Sequence[str]) -> str:
     return f"array_compact(array({tags}))"
 
 
-def _categories(rows: DataFrame, categorical: Sequence[str]) -> list[str]:
-    tags = rows.selectExpr(f"explode({_tags(categorical)}) AS tag").distinct()
-    found = [row.tag for row in tags.take(MAX_CATEGORIES + 1)]
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(categorical)} have over {MAX_CATEGORIES} values to encode.")
-    return sorted(found, key=lambda tag: (categorical.index(tag.partition("=")[0]), tag))
+def _categories(rows: DataFrame, features: Features) -> list[str]:
+    columns, limit = features.categorical, features.max_categories
+    tags = rows.selectExpr(f"explode({_tags(columns)}) AS tag").distinct()
+    found = [row.tag for row in tags.take(limit + 1)]
+    if len(found) > limit:
+        raise ValueError(f"{', '.join(columns)} have over max_categories={limit} values to encode.")
+    return sorted(found, key=lambda tag: (columns.index(tag.partition("=")[0]), tag))

@@ -1,13 +1,18 @@
 """Price models: an encoder and a regressor that are fitted, saved, loaded and applied as one."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressor, RegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.models.encoding import TrainingSet
+from gavel.models.encoding import STANDARD, Features, TrainingSet
 from gavel.sources.folders import Folder
 
+FEATURES_FILE = "features.json"
+
 
 def fit_model(training: TrainingSet, regressor: Estimator) -> PipelineModel:
     """Fit on all training rows. The result includes the encoder, so it scores unencoded rows."""
@@ -28,30 +33,42 @@ def regressor_of(model: PipelineModel) -> RegressionModel:
     return next(stage for stage in model.stages if isinstance(stage, RegressionModel))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
+def save_model(
+    spark: SparkSession, model: PipelineModel, folder: str, features: Features = STANDARD
+) -> str:
     """Make ``model`` the current one in ``folder``, and return the subfolder of this version."""
-    return Folder(spark, folder).add_version(lambda version: model.save(version.path)).path
+
+    def write(version: Folder) -> None:
+        model.save(version.path)
+        version.write_text(FEATURES_FILE, json.dumps(asdict(features)))
+
+    return Folder(spark, folder).add_version(write).path
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The model that was last saved to ``folder``."""
-    versions = Folder(spark, folder).versions()
-    if not versions:
-        raise FileNotFoundError(f"No model has been saved to {folder}.")
-    return PipelineModel.load(versions[-1].path)
+    return PipelineModel.load(_last_saved(spark, folder).path)
+
+
+def load_features(spark: SparkSession, folder: str) -> Features:
+    """The columns that the model last saved to ``folder`` needs."""
+    saved = _last_saved(spark, folder).read_text(FEATURES_FILE)
+    return Features(**json.loads(saved)) if saved else STANDARD
 
 
 def score(rows: DataFrame, model: Transformer) -> DataFrame:
-    """Add ``predicted_unit_price`` and ``predicted_stack_price``; null without a quantity.
+    """Add ``predicted_unit_price``, and for rows with a quantity ``predicted_stack_price``.
 
-    ``model`` is any transformer that adds a ``prediction`` from quantity and the price signals.
+    Both are null where the quantity is. ``model`` is any transformer that adds a ``prediction``.
     """
     rows = rows.drop("features")
-    return model.transform(rows).selectExpr(
-        *rows.columns,
-        "IF(quantity IS NULL, NULL, prediction) AS predicted_unit_price",
-        "prediction * quantity AS predicted_stack_price",
-    )
+    prices = ["prediction AS predicted_unit_price"]
+    if "quantity" in rows.columns:
+        prices = [
+            "IF(quantity IS NULL, NULL, prediction) AS predicted_unit_price",
+            "prediction * quantity AS predicted_stack_price",
+        ]
+    return model.transform(rows).selectExpr(*rows.columns, *prices)
 
 
 def ranked_importances(model: PipelineModel, training: TrainingSet) -> list[tuple[str, float]]:
@@ -59,3 +76,10 @@ def ranked_importances(model: PipelineModel, training: TrainingSet) -> list[tupl
     shares = regressor_of(model).featureImportances.toArray().tolist()
     named = zip(training.encoder.feature_names, shares, strict=True)
     return sorted(named, key=lambda feature: (-feature[1], feature[0]))
+
+
+def _last_saved(spark: SparkSession, folder: str) -> Folder:
+    versions = Folder(spark, folder).versions()
+    if not versions:
+        raise FileNotFoundError(f"No model has been saved to {folder}.")
+    return versions[-1]

@@ -1,6 +1,6 @@
-"""Choosing a price model: comparing model families, and searching forest settings."""
+"""Choosing a price model: comparing model families and features, and searching forest settings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator
 
 from gavel.models import regressors
-from gavel.models.encoding import TrainingSet, prepare_training
+from gavel.models.encoding import Features, TrainingSet, prepare_training
 from gavel.models.regressors import DEFAULT_SEED, ForestSettings
 from gavel.models.validation import Folds, mean_error
 from gavel.operators.selection import many_lowest
@@ -68,50 +68,51 @@ def standard_families(seed: int = DEFAULT_SEED) -> list[Family]:
 def compare_families(
     training: TrainingSet, families: Sequence[Family], sample_size: int = COMPARISON_SAMPLE
 ) -> list[Comparison]:
-    """Cross-validate each family on the rows with the lowest ids, and some also on all rows.
-
-    Where the sample is the whole set, one validation answers for both scopes.
-    """
-    sample = training
-    if training.size > sample_size:
-        unencoded = training.rows.drop("features")
-        sample = prepare_training(many_lowest(unencoded, "auction_id", sample_size))
+    """Cross-validate each family on the rows with the lowest ids, and some also on all rows."""
+    lowest = many_lowest(training.rows.drop("features"), "auction_id", sample_size)
+    sample = prepare_training(lowest, training.encoder.inputs)
     trials = [(family, "sample", sample) for family in families]
     trials += [(family, "all", training) for family in families if family.on_all_rows]
-    runs = {(family.name, rows.size): partial(_errors, family, rows) for family, _, rows in trials}
-    errors = dict(zip(runs, run_together(training.rows.sparkSession, *runs.values())))
+    with cached(sample.rows), cached(training.rows):
+        runs = (partial(_errors, family, rows) for family, _, rows in trials)
+        errors = run_together(training.rows.sparkSession, *runs)
     return [
-        Comparison(family.name, scope, rows.size, family.folds, *errors[family.name, rows.size])
-        for family, scope, rows in trials
+        Comparison(family.name, scope, rows.size, family.folds, *own)
+        for (family, scope, rows), own in zip(trials, errors)
     ]
 
 
+def compare_features(
+    training: TrainingSet, choices: Mapping[str, Features]
+) -> dict[str, float | None]:
+    """The cross-validated error of least squares with each choice of the training rows' columns."""
+
+    def validate(features: Features) -> float | None:
+        folds = Folds(training.encoded_as(features), LINEAR_FOLDS)
+        return folds.mean_test_error(regressors.least_squares())
+
+    with cached(training.rows):
+        runs = (partial(validate, features) for features in choices.values())
+        return dict(zip(choices, run_together(training.rows.sparkSession, *runs)))
+
+
 def search_forests(
     training: TrainingSet, grid: Sequence[ForestSettings] = FOREST_GRID, seed: int = DEFAULT_SEED
 ) -> list[Candidate]:
-    """Cross-validate every candidate of ``grid``; the best comes first, and grid order breaks ties.
-
-    Candidates that ask for all features or more are the same forest, and share their fits.
-    """
+    """Cross-validate every candidate; the best comes first, and grid order breaks ties."""
     folds = Folds(training, FOLDS)
     if not folds.testable:
         raise ValueError("Searching forests needs priced sales in at least two folds.")
-    features = len(training.encoder.feature_names)
-    effective = [
-        settings._replace(features_per_split=min(settings.features_per_split or features, features))
-        for settings in grid
-    ]
-    forests = {settings: regressors.random_forest(settings, seed) for settings in effective}
     # Otherwise every fit would fetch the checkpoint from shared storage several times.
     with cached(training.rows):
-        errors = dict(zip(forests, folds.errors(list(forests.values()))))
+        errors = folds.errors([regressors.random_forest(settings, seed) for settings in grid])
     candidates = [
         Candidate(
             settings,
-            mean_error(fold.test_mae for fold in errors[fitted]),
-            mean_error(fold.train_mae for fold in errors[fitted]),
+            mean_error(fold.test_mae for fold in own),
+            mean_error(fold.train_mae for fold in own),
         )
-        for settings, fitted in zip(grid, effective)
+        for settings, own in zip(grid, errors)
     ]
     return sorted(candidates, key=lambda candidate: candidate.test_mae)
 

@@ -1,18 +1,16 @@
 """Default report times, and the inputs that many named queries share."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.jobs import pricing, training
-from gavel.models import regressors
-from gavel.models.price_model import load_model
-from gavel.operators import polls, signals
+from gavel.jobs.pricing import Appraiser
+from gavel.models.encoding import STANDARD, Features
+from gavel.operators import polls
 from gavel.operators.history import Market, market_cohort, sighting_counts
 from gavel.rules import SaleRules
-from gavel.runtime import run_together, scratch_folder
+from gavel.runtime import scratch_folder
 from gavel.sources import landing
 from gavel.sources.dataset import Dataset
 from gavel.sources.store import MarketStore
@@ -49,10 +47,14 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "auction_feed")
 
 
+def newest_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of the feed's newest poll."""
+    return landing.read_newest_poll(spark, Dataset(spark, data_dir).path("auction_feed"))
+
+
 def live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyable listings of the feed's newest poll."""
-    newest = landing.read_newest_poll(spark, Dataset(spark, data_dir).path("auction_feed"))
-    return polls.buyable_listings(newest)
+    return polls.buyable_listings(newest_poll(spark, data_dir))
 
 
 def empty_store(spark: SparkSession) -> MarketStore:
@@ -78,22 +80,10 @@ def appraiser(
     live_listings: DataFrame,
     model_folder: str | None = None,
     regressor: Estimator | None = None,
-    categorical: Sequence[str] = (),
-) -> pricing.Appraiser:
+    features: Features = STANDARD,
+) -> Appraiser:
     """The dataset's signals with the model in ``model_folder``, or one trained and saved now."""
     tables = market(spark, data_dir)
-    labelled = training.stored_cohort(tables, rules, categorical)
-
-    def saved_model() -> PipelineModel:
-        folder = model_folder or scratch_folder(spark)
-        if not model_folder:
-            rows = training.training_set(labelled, categorical)
-            forest = regressors.random_forest(regressors.QUOTING_FOREST)
-            training.train_model(rows, regressor or forest, folder)
-        return load_model(spark, folder)
-
-    def item_signals() -> DataFrame:
-        prices = signals.historical_prices(labelled)
-        return signals.item_signals(prices, live_listings, tables.item_catalog)
-
-    return pricing.Appraiser(*run_together(spark, item_signals, saved_model))
+    if model_folder:
+        return Appraiser.load(model_folder, tables, live_listings, rules)
+    return Appraiser.train(scratch_folder(spark), tables, live_listings, rules, regressor, features)

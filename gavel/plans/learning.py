@@ -1,13 +1,21 @@
 """Queries that prepare training data, and fit, validate and tune price models."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.jobs.backtest import backtest
-from gavel.jobs.training import search_report, stored_cohort, train_tuned_forest, training_set
+from gavel.jobs.training import (
+    search_report,
+    stored_cohort,
+    train_on_best_features,
+    train_tuned_forest,
+    training_set,
+)
 from gavel.models import regressors, selection
-from gavel.models.encoding import ITEM_CATEGORIES, LABEL, TrainingSet, fit_encoder
+from gavel.models.encoding import LABEL, NUMERIC_FEATURES, WITH_CATEGORIES, TrainingSet, fit_encoder
 from gavel.models.price_model import fit_model, load_model, ranked_importances, score
 from gavel.models.regressors import DEFAULT_SEED
 from gavel.models.selection import COMPARISON_SAMPLE
@@ -18,9 +26,18 @@ from gavel.operators.selection import many_lowest
 from gavel.plans import common
 from gavel.plans.common import AT_EXPORT
 from gavel.rules import SaleRules
-from gavel.runtime import materialize, run_together, scratch_folder, small_table
+from gavel.runtime import cached, materialize, run_together, scratch_folder, small_table
 from gavel.schemas import DOUBLE, INT, LONG, STRING, record
 
+_ITEM_FEATURES = ("level", "required_level", "sell_price")
+FEATURE_LISTS = {
+    "history": ("quantity", "historical_price"),
+    "competition": ("quantity", "median_competitor_price", "lowest_competitor_price"),
+    "standard": NUMERIC_FEATURES,
+    "item": ("quantity", *_ITEM_FEATURES),
+    "all": (*NUMERIC_FEATURES, *_ITEM_FEATURES),
+}
+
 _LINEAR_FIT = record(
     training_rows=LONG,
     intercept=DOUBLE,
@@ -73,8 +90,8 @@ def encode_features(spark: SparkSession, data_dir: str, rules: SaleRules = AT_EX
     The names of the entries are in the metadata of the ``features`` column.
     """
     market, live = common.market(spark, data_dir), common.live(spark, data_dir)
-    cohort = stored_cohort(market, rules, ITEM_CATEGORIES)
-    encoder = fit_encoder(priced_sales(cohort), ITEM_CATEGORIES)
+    cohort = stored_cohort(market, rules, WITH_CATEGORIES)
+    encoder = fit_encoder(priced_sales(cohort), WITH_CATEGORIES)
     items = signals.item_signals(signals.historical_prices(cohort), live, market.item_catalog)
     requests = common.table(spark, data_dir, "quote_requests").where("quantity IS NOT NULL")
     requests = signals.attach_signals(requests, items)
@@ -124,11 +141,12 @@ def fit_boosted_trees(
     if not training.size:
         return small_table(spark, [], _BOOSTED_SCORES)
     folds = Folds(training, selection.FOLDS)
-    model, held_out = run_together(
-        spark,
-        lambda: fit_model(training, regressors.boosted_trees(seed)),
-        lambda: folds.held_out_predictions(regressors.boosted_trees(seed)),
-    )
+    with cached(training.rows):
+        model, held_out = run_together(
+            spark,
+            lambda: fit_model(training, regressors.boosted_trees(seed)),
+            lambda: folds.held_out_predictions(regressors.boosted_trees(seed)),
+        )
     return score(held_out, model).select(_BOOSTED_SCORES.names)
 
 
@@ -141,6 +159,18 @@ def compare_models(
     return small_table(spark, results, _COMPARISON)
 
 
+def choose_price_features(
+    spark: SparkSession,
+    data_dir: str,
+    rules: SaleRules = AT_EXPORT,
+    feature_lists: Mapping[str, Sequence[str]] = FEATURE_LISTS,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """The cross-validated error of least squares on each list of features; the best is saved."""
+    folder = model_folder or scratch_folder(spark)
+    return train_on_best_features(common.market(spark, data_dir), rules, feature_lists, folder)
+
+
 def tune_forest(
     spark: SparkSession, data_dir: str, rules: SaleRules = AT_EXPORT, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that set up the store, check raw input and load it."""
 
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from gavel.schemas import LONG, STRING, record
 from gavel.sources import statements
 
 LISTINGS_BY_CLASS = Path(__file__).with_name("listings_by_class.sql")
+# Half an hour after the last of a dataset's landed polls.
+AFTER_SNAPSHOTS = datetime(2024, 1, 10, 18, 30)
 
 _SETUP_REPORT = record(
     table_name=STRING, rows_loaded=LONG, rows_after_rerun=LONG, rows_after_reset=LONG
@@ -61,6 +64,16 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.stored_listings(store)
 
 
+def ingest_snapshot_at_time(
+    spark: SparkSession, data_dir: str, seen_at: datetime = AFTER_SNAPSHOTS
+) -> DataFrame:
+    """All stored listings after the snapshots, whatever their names, were loaded as one poll."""
+    store = common.dataset_store(spark, data_dir)
+    received = ingest.ingest_poll(store, _snapshot_files(spark, data_dir), seen_at)
+    listings = common.stored_listings(store)
+    return listings.join(received, "auction_id", "left").fillna(0, "entries_received")
+
+
 def hourly_load(spark: SparkSession, data_dir: str, limit: int = BACKFILL_LIMIT) -> DataFrame:
     """What each scheduled run added when the landed polls were loaded and backfilled in turn."""
     store = common.dataset_store(spark, data_dir)

@@ -142,10 +142,14 @@ parsed_entries AS (
     FROM (
         SELECT file_name, seen_at, unnest(entries) AS entry,
             (generate_subscripts(entries, 1) - 1)::INT AS position
-        FROM (SELECT *, document -> '$.auctions[*]' AS entries FROM checked_files WHERE status = 'ok')
+        FROM (
+            SELECT *, document -> '$.auctions[*]' AS entries
+            FROM checked_files
+            WHERE json_type(document, '$.auctions') = 'ARRAY'
+        )
     )
 ),
-snapshot_entries AS (
+entries_of_any_file AS (
     SELECT file_name, position, seen_at, auction_id, item_id,
         floor(bid / 10000)::BIGINT AS bid_gold,
         (floor(bid / 100) - 100 * bid_gold)::INT AS bid_silver,
@@ -155,6 +159,7 @@ snapshot_entries AS (
     FROM parsed_entries
     WHERE valid
 ),
+snapshot_entries AS (SELECT * FROM entries_of_any_file WHERE seen_at IS NOT NULL),
 
 document_values AS (
     SELECT fetch_id, item_id, fetched_at,

@@ -6,15 +6,17 @@ the dataset and save it to scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.jobs import pricing
+from gavel.jobs import advice, pricing, refresh, training
 from gavel.models import regressors
-from gavel.models.encoding import ITEM_CATEGORIES
+from gavel.models.encoding import ITEM_CATEGORIES, WITH_CATEGORIES
 from gavel.operators import offers
 from gavel.operators.signals import PRICE_SIGNALS
 from gavel.plans import common, prices
-from gavel.plans.common import AT_EXPORT
+from gavel.plans.common import AFTER_FEED, AT_EXPORT
 from gavel.rules import MIN_MARGIN, SaleRules
-from gavel.runtime import scratch_folder
+from gavel.runtime import run_together, scratch_folder
+from gavel.sources.dataset import Dataset
+from gavel.streaming.views import update_live_market
 
 
 def read_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,31 @@ def quote_prices(
     return common.appraiser(spark, data_dir, rules, live, model_folder).quote(requests)
 
 
+def quote_from_stored_signals(
+    spark: SparkSession,
+    data_dir: str,
+    rules: SaleRules = AT_EXPORT,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """The same quotes from a store's price and live-market tables, which are prepared first."""
+    store, folder = common.dataset_store(spark, data_dir), model_folder or scratch_folder(spark)
+
+    def prepare_prices_and_model() -> None:
+        cohort = training.stored_cohort(store.market(), rules)
+        prices = refresh.store_historical_prices(store, cohort)
+        if not model_folder:
+            forest = regressors.random_forest(regressors.QUOTING_FOREST)
+            training.train_model(training.training_set(cohort, prices=prices), forest, folder)
+
+    run_together(
+        spark,
+        prepare_prices_and_model,
+        lambda: update_live_market(store, common.newest_poll(spark, data_dir)),
+    )
+    requests = common.table(spark, data_dir, "quote_requests").drop("requested_at")
+    return pricing.Appraiser.from_store(folder, store).quote(requests)
+
+
 def quote_csv_batch(
     spark: SparkSession,
     data_dir: str,
@@ -73,7 +100,7 @@ def category_price_model(
 ) -> DataFrame:
     """Every live listing, priced by a saved forest that also knows item quality and class."""
     live = common.live(spark, data_dir)
-    appraiser = common.appraiser(spark, data_dir, rules, live, categorical=ITEM_CATEGORIES)
+    appraiser = common.appraiser(spark, data_dir, rules, live, features=WITH_CATEGORIES)
     return appraiser.appraise(live).select(
         "auction_id", "item_id", "quantity", *ITEM_CATEGORIES, "predicted_unit_price"
     )
@@ -131,6 +158,22 @@ def bargains_per_poll(
     return offers.bargains_per_poll(
         common.feed(spark, data_dir),
         prices.historical_prices(spark, data_dir, rules),
-        common.market(spark, data_dir).item_catalog,
+        common.market(spark, data_dir),
         min_margin,
     )
+
+
+def load_retrain_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    rules: SaleRules = AFTER_FEED,
+    reports: str | None = None,
+) -> DataFrame:
+    """Advice on each live listing, after all waiting input was loaded and the model retrained."""
+    return advice.refresh_advice(
+        common.dataset_store(spark, data_dir),
+        advice.WaitingInput.of(Dataset(spark, data_dir)),
+        rules,
+        scratch_folder(spark),
+        reports or scratch_folder(spark),
+    )

@@ -5,17 +5,17 @@ import numpy as np
 from gavel.models.encoding import LABEL, NUMERIC_FEATURES
 
 
-def design(rows):
-    return np.array([[1, *(row[name] for name in NUMERIC_FEATURES)] for row in rows], dtype=float)
+def design(rows, features=NUMERIC_FEATURES):
+    return np.array([[1, *(row[name] or 0 for name in features)] for row in rows], dtype=float)
 
 
 def labels(rows):
     return np.array([row[LABEL] for row in rows])
 
 
-def solve(rows):
+def solve(rows, features=NUMERIC_FEATURES):
     """The intercept, followed by the weights."""
-    return np.linalg.lstsq(design(rows), labels(rows), rcond=None)[0]
+    return np.linalg.lstsq(design(rows, features), labels(rows), rcond=None)[0]
 
 
 def splits(rows, folds):
@@ -24,12 +24,12 @@ def splits(rows, folds):
         yield [row for row in rows if row["auction_id"] % folds != fold], held_out
 
 
-def fold_errors(rows, folds):
+def fold_errors(rows, folds, features=NUMERIC_FEATURES):
     """Per fold, the mean absolute error on the fitted rows and on the held-out ones."""
     errors = []
     for fitted, held_out in splits(rows, folds):
-        line = solve(fitted)
-        errors.append([mean_error(part, design(part) @ line) for part in (fitted, held_out)])
+        line, parts = solve(fitted, features), (fitted, held_out)
+        errors.append([mean_error(part, design(part, features) @ line) for part in parts])
     return np.array(errors)
 
 

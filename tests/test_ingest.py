@@ -42,6 +42,26 @@ def test_a_rerun_completes_a_snapshot_load_and_adds_nothing_twice(
     assert quarantine == [(-1, "unreadable"), (1, "no valid quantity")]
 
 
+def test_files_of_any_name_load_as_one_poll_at_a_given_time(spark, store, tmp_path, crash_once):
+    folder = land(
+        tmp_path / "saved",
+        snapshot(9, entry(1, bid=900), entry(2)),
+        snapshot(1, entry(1, bid=300), entry(1)) | {"file_name": "response.json"},
+        {"file_name": "nothing", "body": ""},
+    )
+    crash_once("sightings")
+    with pytest.raises(Crash):
+        ingest.ingest_poll(store, landing.read_files(spark, folder), hour(4))
+    for at in (4, 4, 5):
+        received = ingest.ingest_poll(store, landing.read_files(spark, folder), hour(at))
+        assert tuples(received) == [(1, 3), (2, 1)]
+
+    assert tuples(store.listings.read(), "bid_silver", "first_seen") == [(1, hour(4)), (3, hour(4))]
+    assert tuples(store.sightings.read()) == [(key, hour(at)) for key in (1, 2) for at in (4, 5)]
+    quarantine = tuples(store.table(specs.REJECTED_SNAPSHOTS).read(), "file_name", "reason")
+    assert quarantine == [(f"2024-01-01T0{at}:00:00/nothing", "unreadable") for at in (4, 5)]
+
+
 def test_validation_quarantines_but_loads_nothing(spark, store):
     cut_off = snapshot(2) | {"body": '{"auctions": ['}
     ingest.validate_snapshots(store, files(spark, snapshot(1, entry(1)), cut_off))

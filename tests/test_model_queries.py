@@ -1,36 +1,53 @@
 """The named queries that fit or apply a model, at their full settings.
 
 Whatever does not depend on a tree model is compared with SQL or NumPy. Tree models are held to
-their accuracy and to the properties that any forest has.
+their accuracy and to the properties that any forest has. Queries that apply a model are also run on
+the awkward dataset.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 
-from gavel.models.encoding import ITEM_CATEGORIES, NUMERIC_FEATURES
-from gavel.operators.signals import PRICE_SIGNALS
-from gavel.plans import learning, sql
+from gavel.models.encoding import ITEM_CATEGORIES, NUMERIC_FEATURES, STANDARD, WITH_CATEGORIES
+from gavel.models.price_model import score
+from gavel.operators.signals import PRICE_SIGNALS, training_features
+from gavel.plans import common, learning, sql
 from tests.builders import tuples
 from tests.least_squares import baseline_error, design, fold_errors, labels, mean_error, solve
 from tests.query_results import QueryResults, selected_cases
 from tests.sql_checks import assert_same_table, run_sql
 
 
-def of(*names):
-    """Have a test's ``result`` be that of each named query in turn."""
-    return pytest.mark.parametrize("name", names)
+def of(*names, datasets=("small_dir",)):
+    """Have a test's ``result`` be that of each named query on each dataset in turn."""
+    return pytest.mark.parametrize(("name", "dataset"), list(product(names, datasets)))
+
+
+def on_both_datasets(*names):
+    return of(*names, datasets=("small_dir", "awkward_dir"))
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, request, small_dir):
-    with QueryResults() as results:
+def results(spark, request):
+    with QueryResults() as running:
         for case in selected_cases(request):
-            results.start(case["name"], spark, small_dir)
-        yield lambda name: results.table(name, spark, small_dir)
+            running.start(case["name"], spark, request.getfixturevalue(case["dataset"]))
+        yield running
+
+
+@pytest.fixture
+def data_dir(request, dataset):
+    return request.getfixturevalue(dataset)
+
+
+@pytest.fixture
+def result_of(results, spark, data_dir):
+    return lambda name: results.table(name, spark, data_dir)
 
 
 @pytest.fixture
@@ -38,17 +55,17 @@ def result(result_of, name):
     return result_of(name).to_pylist()
 
 
-@pytest.fixture(scope="module")
-def exact(small_dir):
-    return lambda name: run_sql(small_dir, sql.statement(name)).to_pylist()
+@pytest.fixture
+def exact(data_dir):
+    return lambda name: run_sql(data_dir, sql.statement(name)).to_pylist()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def sales(exact):
     return exact("training_features")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def live_with_signals(exact):
     signals = {row["item_id"]: row for row in exact("relative_item_prices")}
     return {row["auction_id"]: row | signals[row["item_id"]] for row in exact("live_market")}
@@ -149,6 +166,26 @@ def test_linear_fold_errors_are_those_of_numpy(result, sales, spark, empty_dir):
     assert learning.cross_validate_linear(spark, empty_dir).isEmpty()
 
 
+@of("choose_price_features")
+def test_feature_lists_are_ranked_as_numpy_ranks_them(result, exact, sales):
+    items = {row["item_id"]: row for row in exact("item_vendor_prices")}
+    item_of = {row["auction_id"]: items[row["item_id"]] for row in exact("labelled_cohort")}
+    rows = [row | item_of[row["auction_id"]] for row in sales]
+    lists = learning.FEATURE_LISTS
+    errors = {name: fold_errors(rows, 3, lists[name])[:, 1].mean() for name in lists}
+    best = min(errors, key=errors.get)
+    assert [tuple(row.values()) for row in result] == [
+        (name, len(lists[name]), len(rows), pytest.approx(errors[name], rel=1e-4), name == best)
+        for name in lists
+    ]
+
+
+@of("fit_random_forest", "fit_boosted_trees", datasets=["awkward_dir"])
+def test_trees_beat_the_median_on_prices_of_any_size_and_sign(result, sales):
+    errors = [abs(row["predicted_unit_price"] - row["unit_price"]) for row in result]
+    assert len(errors) == len(sales) and fmean(errors) < median_error(sales)
+
+
 @of("score_live_market")
 def test_a_saved_linear_model_scores_the_live_market_like_numpy(result, sales, live_with_signals):
     assert_agrees_with(result, live_with_signals)
@@ -158,7 +195,7 @@ def test_a_saved_linear_model_scores_the_live_market_like_numpy(result, sales, l
         assert row["predicted_stack_price"] == row["predicted_unit_price"] * row["quantity"]
 
 
-@of("category_price_model")
+@on_both_datasets("category_price_model")
 def test_the_category_model_scores_unknown_items_too(result, sales, live_with_signals):
     assert_agrees_with(result, live_with_signals)
     assert any(row["quality"] is None for row in result)
@@ -166,7 +203,7 @@ def test_the_category_model_scores_unknown_items_too(result, sales, live_with_si
     assert_like_a_forest(scored, "predicted_unit_price", sales, NUMERIC_FEATURES + ITEM_CATEGORIES)
 
 
-@of("best_offers")
+@on_both_datasets("best_offers")
 def test_offers_are_a_gold_below_their_recommendation(result, sales, live_with_signals):
     live = live_with_signals.items()
     assert_agrees_with(result, {key: row for key, row in live if row["historical_price"] > 0})
@@ -176,7 +213,7 @@ def test_offers_are_a_gold_below_their_recommendation(result, sales, live_with_s
         assert row["is_offer"] == (row["price_difference"] >= 1)
 
 
-@of("best_stack_offers")
+@on_both_datasets("best_stack_offers")
 def test_stack_offers_value_every_unit(result, result_of):
     stacks = {
         row["auction_id"]: row["recommended_price"] * row["quantity"] - row["buyout_price"]
@@ -197,9 +234,9 @@ def test_the_backtest_scores_the_last_matured_day(result, exact):
     assert errors.keys() == {"standard_model", "point_in_time_model"}
 
 
-@of("quote_prices", "stream_quotes")
-def test_every_request_is_quoted_from_its_signals(result, result_of, name, small_dir, sales):
-    signals = run_sql(small_dir, sql.statement("request_signals"))
+@on_both_datasets("quote_prices", "quote_from_stored_signals", "stream_quotes")
+def test_every_request_is_quoted_from_its_signals(result, result_of, name, data_dir, sales):
+    signals = run_sql(data_dir, sql.statement("request_signals"))
     assert_same_table(result_of(name).select(signals.schema.names), signals)
     priced = [row for row in result if row["quantity"] is not None]
     assert priced == [row for row in result if row["recommended_unit_price"] is not None]
@@ -208,11 +245,30 @@ def test_every_request_is_quoted_from_its_signals(result, result_of, name, small
         assert row["recommended_price"] == row["recommended_unit_price"] * row["quantity"]
 
 
-@of("quote_csv_batch")
+@on_both_datasets("quote_from_stored_signals")
+def test_stored_signals_give_the_same_quotes(result_of, name):
+    assert_same_table(result_of(name), result_of("quote_prices"))
+
+
+@on_both_datasets("quote_prices", "category_price_model")
+def test_quoting_models_beat_the_median_on_their_training_rows(spark, name, data_dir, sales):
+    features = STANDARD if name == "quote_prices" else WITH_CATEGORIES
+    live = common.live(spark, data_dir)
+    model = common.appraiser(spark, data_dir, common.AT_EXPORT, live, features=features).model
+    rows = training_features(common.cohort(spark, data_dir, common.AT_EXPORT), features.attributes)
+    errors = score(rows, model).selectExpr("avg(abs(predicted_unit_price - unit_price))")
+    assert errors.first()[0] < median_error(sales)
+
+
+@on_both_datasets("quote_csv_batch")
 def test_every_valid_line_is_quoted(result, exact, sales):
     def lines(rows):
         return Counter((row["file_name"], row["item_id"], row["quantity"]) for row in rows)
 
     assert lines(result) == lines(row for row in exact("read_quote_requests") if row["is_valid"])
-    assert all(row[signal] is not None for row in result for signal in PRICE_SIGNALS)
+    known = defaultdict(dict)
+    for row in (*exact("historical_prices"), *exact("live_competition")):
+        known[row["item_id"]] |= row
+    for row in result:
+        assert all(row[name] == (known[row["item_id"]].get(name) or 0) for name in PRICE_SIGNALS)
     assert_like_a_forest(result, "recommended_unit_price", sales)

@@ -2,14 +2,20 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
-
-from gavel.jobs.training import SEARCH_REPORT, train_tuned_forest
-from gavel.models import encoding, regressors, selection
-from gavel.models.encoding import ITEM_CATEGORIES, NUMERIC_FEATURES, fit_encoder, prepare_training
-from gavel.models.pooling import WEIGHT, pool_rows
+from pyspark.ml.regression import RandomForestRegressor
+
+from gavel.jobs.training import SEARCH_REPORT, train_on_best_features, train_tuned_forest
+from gavel.models import regressors, selection
+from gavel.models.encoding import (
+    NUMERIC_FEATURES,
+    WITH_CATEGORIES,
+    Features,
+    fit_encoder,
+    prepare_training,
+)
 from gavel.models.price_model import (
     fit_model,
+    load_features,
     load_model,
     ranked_importances,
     regressor_of,
@@ -18,9 +24,10 @@ from gavel.models.price_model import (
 )
 from gavel.models.regressors import ForestSettings
 from gavel.models.validation import Folds
+from gavel.rules import SaleRules
 from gavel.schemas import DOUBLE, INT, LONG, STRING, record
 from gavel.sources.csv_reports import read_report
-from tests.builders import column, frame, tuples
+from tests.builders import column, frame, hour, item, listing, market, tuples
 from tests.least_squares import baseline_error, design, fold_errors, solve
 
 ROWS = record(
@@ -66,7 +73,7 @@ def training(spark, sales):
 def test_categories_are_one_hot_in_code_point_order_before_the_numbers(spark):
     qualities = ["", "B", "a=b", "￮", "\U0001f600"]
     known = [sale(0, 1.0, quality=quality, item_class="B") for quality in [*qualities[::-1], None]]
-    encoder = fit_encoder(frame(spark, ROWS, known), ITEM_CATEGORIES)
+    encoder = fit_encoder(frame(spark, ROWS, known), WITH_CATEGORIES)
     names = (*(f"quality={quality}" for quality in qualities), "item_class=B", *NUMERIC_FEATURES)
     assert encoder.feature_names == names
 
@@ -78,12 +85,12 @@ def test_categories_are_one_hot_in_code_point_order_before_the_numbers(spark):
     ]
 
 
-def test_columns_without_values_add_no_entries_and_too_many_values_are_refused(spark, monkeypatch):
+def test_columns_without_values_add_no_entries_and_too_many_values_are_refused(spark):
     rows = frame(spark, ROWS, [sale(key, 1.0, quality=str(key)) for key in range(3)])
-    assert fit_encoder(rows, ["item_class"]).feature_names == NUMERIC_FEATURES
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
+    assert fit_encoder(rows, Features(categorical=["item_class"])).feature_names == NUMERIC_FEATURES
+    assert len(fit_encoder(rows, Features((), ["quality"], max_categories=3)).feature_names) == 3
     with pytest.raises(ValueError, match="quality"):
-        fit_encoder(rows, ["quality"])
+        fit_encoder(rows, Features((), ["quality"], max_categories=2))
 
 
 def test_least_squares_agrees_with_numpy(training, sales):
@@ -123,24 +130,52 @@ def test_held_out_predictions_never_see_their_own_fold(spark):
     assert found == [(0, 100)] * 3 + [(100, 0)] * 3
 
 
-def test_boosting_on_pools_equals_boosting_on_the_rows_themselves(spark):
-    pick = np.random.default_rng(2)
-    prices = pick.choice([-2.0, 0.0, 0.25, 1.5, 3.0, 64.0], 400).tolist()
-    rows = (sale(key, price, unit_price=price + pick.normal()) for key, price in enumerate(prices))
-    training = prepare_training(frame(spark, ROWS, rows))
-    unpooled = GBTRegressor(labelCol="unit_price", maxIter=3, maxDepth=1, stepSize=0.3)
+def test_boosting_tells_apart_prices_that_lie_close_together(spark):
+    prices = np.linspace(1041, 1071, 300)
+    training = prepare_training(frame(spark, ROWS, map(sale, range(300), prices.tolist())))
+    scored = score(training.rows, fit_model(training, regressors.boosted_trees(trees=3)))
+    error = scored.selectExpr("avg(abs(predicted_unit_price - unit_price))").first()[0]
+    assert error < np.abs(prices - np.median(prices)).mean() / 20
+
+
+def test_the_best_feature_list_is_saved_and_scores_rows_with_only_its_features(spark, tmp_path):
+    items = [item(key, required_level=key or None) for key in range(4)]
+    sold = [listing(key, key % 4, silver=100 + 200 * (key % 4)) for key in range(24)]
+    lists = {"b": ["required_level"], "a": ["required_level"], "flat": ["quantity", "times_seen"]}
+
+    def choose(listings, folder):
+        tables = market(spark, listings, items)
+        report = train_on_best_features(tables, SaleRules(hour(99)), lists, str(folder))
+        return tuples(report, "feature_list", "is_best", "mae")
+
+    a, b, flat = choose(sold, tmp_path)
+    assert [a[1], b[1], flat[1]] == [True, False, False] and a[2] == b[2] < 1e-9 < flat[2]
+    assert load_features(spark, str(tmp_path)).numeric == ["required_level"]
+    asked = frame(spark, record(required_level=INT), [{}, {"required_level": 10}])
+    predicted = column(score(asked, load_model(spark, str(tmp_path))), "predicted_unit_price")
+    assert predicted == pytest.approx([1, 21])
+
+    assert {row[1:] for row in choose(sold[::3], tmp_path / "one fold")} == {(False, None)}
+    assert not (tmp_path / "one fold").exists()
+
+
+def test_the_label_is_no_feature(spark, tmp_path):
+    with pytest.raises(ValueError, match="unit_price: not one of"):
+        lists = {"leak": ["unit_price"]}
+        train_on_best_features(market(spark, []), SaleRules(hour(99)), lists, str(tmp_path))
 
-    def predictions(regressor):
-        return column(score(training.rows, fit_model(training, regressor)), "predicted_unit_price")
 
-    pooled = regressors.boosted_trees(trees=3).setMaxDepth(1)
-    assert predictions(pooled) == pytest.approx(predictions(unpooled))
+def test_the_search_fits_all_eighteen_candidates_on_all_five_folds(training, monkeypatch):
+    stand_in, fitted = regressors.least_squares().fit(training.rows), []
 
+    def fit(forest, _):
+        settings = forest.getBootstrap(), forest.getNumTrees(), forest.getFeatureSubsetStrategy()
+        fitted.append(settings)
+        return stand_in.copy()
 
-def test_pools_hold_every_row_and_merge_only_near_equal_prices(spark):
-    rows = [sale(key, price) for key, price in enumerate([0.995, 1.0, 1.005, 1.05])]
-    pools = pool_rows(prepare_training(frame(spark, ROWS, rows)).rows)
-    assert tuples(pools, WEIGHT, "unit_price") == [(1, 1.05), (3, pytest.approx(1))]
+    monkeypatch.setattr(RandomForestRegressor, "_fit", fit)
+    selection.search_forests(training)
+    assert (len(fitted), len(set(fitted))) == (90, 18)
 
 
 def test_there_is_no_model_without_sales(spark):
@@ -170,7 +205,7 @@ def test_importances_are_named_ranked_and_add_up(training):
 
 def test_the_last_saved_model_scores_unencoded_rows_as_before(spark, training, tmp_path):
     rows = [sale(key, 1.0, quality="ab"[key % 2], unit_price=key % 2 * 9.0) for key in range(40)]
-    graded = prepare_training(frame(spark, ROWS, rows), ITEM_CATEGORIES)
+    graded = prepare_training(frame(spark, ROWS, rows), WITH_CATEGORIES)
     model = fit_model(graded, regressors.random_forest(SMALL_FOREST))
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
