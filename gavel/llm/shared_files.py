@@ -5,10 +5,7 @@ the manifest. Files of lost or repeated attempts are therefore never read.
 """
 
 import uuid
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +13,6 @@ from gavel.runtime import shuffle_partitions
 from gavel.sources.folders import Folder
 
 MANIFEST = "manifest"
-_BUFFER_BYTES = 1 << 20
 
 
 def prepare_folder(spark: SparkSession, folder: str) -> str:
@@ -41,23 +37,3 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def attempt_name() -> str:
     """A file name that sorts by partition and that no other task attempt uses."""
     return f"shard-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
-
-
-def create(uri: str) -> pa.NativeFile:
-    """Open a new file for writing."""
-    file_system, path = _locate(uri)
-    return file_system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
-
-
-def open_mapped(uri: str) -> pa.NativeFile:
-    """Open a file for random access: memory-mapped if it is mounted, else by ranged reads."""
-    file_system, path = _locate(uri)
-    if isinstance(file_system, fs.LocalFileSystem):
-        return pa.memory_map(path)
-    return file_system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    # Hadoop and Arrow know the S3 protocol by different names.
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")

@@ -25,6 +25,7 @@ from gavel.llm.batches import map_batches, map_texts
 from gavel.llm.texts import Runs, portions
 from gavel.llm.tokenizing import PORTION_BYTES, DocumentEncoder
 from gavel.runtime import materialize
+from gavel.sources import task_files
 from gavel.sources.folders import Folder
 
 SUFFIXES = ("ids", "offsets", "documents")
@@ -75,7 +76,7 @@ def _write_shard(
     n_documents = n_tokens = 0
     with ExitStack() as files:
         ids, offsets, doc_ids = (
-            files.enter_context(shared_files.create(f"{uri}/{name}.{kind}")) for kind in SUFFIXES
+            files.enter_context(task_files.create(f"{uri}/{name}.{kind}")) for kind in SUFFIXES
         )
         offsets.write(np.zeros(1, "<u8"))
         for batch in chain([first], batches):
@@ -93,7 +94,7 @@ def _read_shards(uri: str, manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for shard in chain.from_iterable(batch.to_pylist() for batch in manifest):
         with ExitStack() as files:
             ids, offsets_file, documents_file = (
-                files.enter_context(shared_files.open_mapped(f"{uri}/{shard['name']}.{kind}"))
+                files.enter_context(task_files.open_mapped(f"{uri}/{shard['name']}.{kind}"))
                 for kind in SUFFIXES
             )
             offsets = np.frombuffer(offsets_file.read_buffer(), "<u8").astype(np.int64)

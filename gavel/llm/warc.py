@@ -32,6 +32,7 @@ from gavel.llm.warc_format import (
 )
 from gavel.operators.skew import lookup
 from gavel.runtime import materialize
+from gavel.sources import task_files
 from gavel.sources.folders import Folder
 
 RECORDS = pa.schema(
@@ -109,7 +110,7 @@ def _write_files(
     records = (_record(page, date).to_bytes() for batch in batches for page in batch.to_pylist())
     while first := _take_bytes(records, min(TRAINING_BYTES, archive_bytes)):
         name = f"{shared_files.attempt_name()}.warc.zst"
-        with shared_files.create(f"{uri}/{name}") as file:
+        with task_files.create(f"{uri}/{name}") as file:
             archive = ArchiveWriter(file, train_dictionary(first))
             for record in first:
                 archive.append(record)
@@ -168,7 +169,7 @@ def _record(page: dict, date: str) -> Record:
 def _read_files(uri: str, manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for name in chain.from_iterable(batch["name"].to_pylist() for batch in manifest):
-        with shared_files.open_mapped(f"{uri}/{name}") as file:
+        with task_files.open_mapped(f"{uri}/{name}") as file:
             for offset, record in ArchiveReader(file):
                 rows.append(_row(record) | {"archive": name, "offset": offset})
                 size += len(record.block)
