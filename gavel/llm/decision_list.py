@@ -65,19 +65,25 @@ def learn_decision_list(
 ) -> DecisionList:
     """Rules that pick out the rarer value of the boolean ``label`` from numeric ``statistics``.
 
-    Covering ends with the first rule that is right about fewer than ``min_support`` examples, or
-    about no more than half of its pruning examples. Examples without a label are ignored. With no
-    examples, or as many of each label, the default is true.
+    A rule has to be right about ``min_support`` examples, and about more than half of those that it
+    is pruned on. Covering ends when no choice of the pruning third gives one. Examples without a
+    label are ignored. With no examples, or as many of each label, the default is true.
     """
     examples = examples.select(*statistics, "label").dropna(subset="label")
     with cached(examples):
         sizes, thresholds = _survey(examples, statistics)
         default = sizes[True] >= sizes[False]
         with cached(_binned(examples, thresholds, default)) as uncovered:
-            rules = []
-            while rule := _prune(uncovered, _grow(uncovered, thresholds), min_support):
-                rules.append(rule)
-                uncovered = uncovered.where(f"({_sql(rule)}) IS NOT TRUE")
+            rules, left, fold = [], sizes[not default], 0
+            while left >= min_support and fold < PRUNING_FOLDS:
+                split = uncovered.withColumn("for_pruning", F.col("fold") == fold)
+                rule, support = _prune(split, _grow(split, thresholds))
+                if rule and support >= min_support:
+                    rules.append(rule)
+                    uncovered = uncovered.where(f"({_sql(rule)}) IS NOT TRUE")
+                    left, fold = left - support, 0
+                else:
+                    fold += 1
     return DecisionList(tuple(rules), default)
 
 
@@ -110,7 +116,7 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _binned(examples: DataFrame, thresholds: Mapping[str, list[float]], default: bool) -> DataFrame:
-    """Add what rules should cover, the split, and how many thresholds each statistic exceeds."""
+    """Add what rules should cover, a fold, and how many thresholds each statistic exceeds."""
     bins = ", ".join(
         f"'{name}', nvl2({name}, size(filter(array({', '.join(f'{cut!r}D' for cut in cuts)}), "
         f"cut -> {name} > cut)), NULL)"
@@ -119,7 +125,7 @@ def _binned(examples: DataFrame, thresholds: Mapping[str, list[float]], default:
     return examples.withColumns(
         {
             "wanted": F.col("label") != default,
-            "for_pruning": F.pmod(F.xxhash64(*thresholds), F.lit(PRUNING_FOLDS)) == 0,
+            "fold": F.pmod(F.xxhash64(*thresholds), F.lit(PRUNING_FOLDS)),
             "bins": F.expr(f"map({bins})"),
         }
     )
@@ -161,10 +167,10 @@ def _gains(
                     yield right * math.log2(lift), Comparison(name, operator, cut), wrong
 
 
-def _prune(examples: DataFrame, rule: Rule, min_support: int) -> Rule:
-    """The rule's most precise beginning on unseen examples; empty if even that is not good."""
+def _prune(examples: DataFrame, rule: Rule) -> tuple[Rule, int]:
+    """The rule's most precise beginning on unseen examples, if that is any good, and its hits."""
     if not rule:
-        return ()
+        return (), 0
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
     tallies = examples.selectExpr(
         *(
@@ -178,4 +184,4 @@ def _prune(examples: DataFrame, rule: Rule, min_support: int) -> Rule:
     evidence = unseen if sum(unseen[-1]) else overall
     precisions = [right / (right + wrong) for right, wrong in evidence]
     best = precisions.index(max(precisions))
-    return beginnings[best] if precisions[best] > 0.5 and overall[best][0] >= min_support else ()
+    return (beginnings[best], overall[best][0]) if precisions[best] > 0.5 else ((), 0)

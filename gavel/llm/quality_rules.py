@@ -17,9 +17,9 @@ MAX_REPEAT_PERCENT = 30
 RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
+    "echo_share": ("n_echoed_words", "n_words"),
     "repeat_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "chars_per_word": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }

@@ -18,7 +18,7 @@ COUNTS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
-    "n_distinct_words",
+    "n_echoed_words",
     "n_capitals",
 )
 
@@ -28,7 +28,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space, and ``word_chars`` is their code points. Lines count
     if they have a word, and ``n_dup_lines`` is those equal to an earlier one. ``n_repeat_words`` is
-    the words inside any run of eight that occurs more than once. A null text has only zeros.
+    the words inside any run of eight that occurs more than once, and ``n_echoed_words`` those equal
+    to the word before them. A null text has only zeros.
     """
     text = F.coalesce("text", F.lit(""))
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -41,7 +42,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
             _repeats(lines),
             _words_in_repeated_windows(words),
             F.size(lines),
-            F.size(F.array_distinct(words)),
+            F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             _chars_matching(text, CAPITALS),
         )
         named = zip(COUNTS, values, strict=True)
