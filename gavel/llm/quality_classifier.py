@@ -21,6 +21,8 @@ from gavel.runtime import materialize
 FEATURE_BITS = 20
 WORD_NGRAMS = (1, 2)
 SHAPE_NGRAMS = (1, 2, 3)
+# The count that is added to every feature, over both classes.
+SMOOTHING = 4.0
 # One example in this many is kept from the fit, to turn margins into probabilities.
 CALIBRATION_STRIDE = 5
 
@@ -155,11 +157,13 @@ def _fit(features: Runs, is_good: np.ndarray, cost: float) -> QualityModel:
 
 
 def _log_count_ratios(features: Runs, is_good: np.ndarray) -> np.ndarray:
-    """How much likelier each feature is among good texts than among bad ones; 0 if never seen."""
-    counts = np.ones((2, _DIMENSION), np.float32)
+    """How much likelier each feature is among good texts than among bad ones; 0 if never seen.
+
+    The classes share the smoothing by their sizes, or it would swamp the counts of the rarer one.
+    """
+    counts = np.zeros((2, _DIMENSION))
     for row, good in zip(features, is_good.tolist(), strict=True):
         counts[int(good), row] += 1
-    seen = counts.max(axis=0) > 1
-    totals = np.maximum(counts.sum(axis=1, where=seen, keepdims=True, dtype=np.float64), 1)
-    bad, good = np.log(counts / totals.astype(np.float32))
-    return (good - bad) * seen
+    sizes = counts.sum(axis=1, keepdims=True) + 1
+    bad, good = np.log(counts * sizes.sum() / sizes + SMOOTHING)
+    return (good - bad).astype(np.float32)
