@@ -16,7 +16,8 @@ from gavel.llm.batches import spare_name, text_function
 from gavel.llm.passage_search import MATCHES, PassageIndex, Tolerance
 from gavel.runtime import materialize
 
-BLOCK_BYTES = 4 << 20
+# The index of this much item text takes about 60 MB in each Python worker.
+BLOCK_BYTES = 1 << 20
 
 
 def find_contamination(

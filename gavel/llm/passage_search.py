@@ -21,7 +21,7 @@ MATCHES = "array<struct<item_id: long, edits: long, first_word: long, n_words: l
 WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60)
 
 _CELLS_PER_STEP = 1 << 16
-_BITS_PER_WORD = 64
+_SIEVE_SLOTS_PER_HASH = 64
 # Hits this close together are verified in one go.
 _STRIDE = 32
 
@@ -132,19 +132,20 @@ class _WindowTable:
         self, words: Runs, pairs: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Places in the texts, each with a passage and the offset of a window that hashes alike."""
-        places, span = self._possible_places(len(words.values), pairs), np.arange(self._hasher.width)
+        places = self._possible_places(len(words.values), pairs)
         at_once = max(_CELLS_PER_STEP // len(self._hasher.walks), 1)
         for some in (places[start : start + at_once] for start in range(0, len(places), at_once)):
             ends = words.offsets[np.searchsorted(words.offsets, some, "right")]
-            cells = some[:, None] + span
-            keys = self._hasher.keys(words.values.take(cells, mode="clip") * (cells < ends[:, None]))
+            cells = some[:, None] + np.arange(self._hasher.width)
+            within_text = cells < ends[:, None]
+            keys = self._hasher.keys(words.values.take(cells, mode="clip") * within_text)
             rows, walks = np.nonzero(self._known_keys.may_hold(keys))
             low = np.searchsorted(self._keys, keys[rows, walks])
             sizes = np.searchsorted(self._keys, keys[rows, walks], "right") - low
             for part in portions(sizes, _CELLS_PER_STEP):
                 windows = self._windows[ranges(low[part], sizes[part])]
-                hits = distinct(np.repeat(some[rows[part]], sizes[part]) * len(self._items) + windows)
-                at, windows = np.divmod(hits, len(self._items))
+                hits = np.repeat(some[rows[part]], sizes[part]) * len(self._items) + windows
+                at, windows = np.divmod(distinct(hits), len(self._items))
                 yield at, self._items[windows], self._offsets[windows]
 
     def _possible_places(self, n_words: int, pairs: np.ndarray) -> np.ndarray:
@@ -163,7 +164,7 @@ class _Sieve:
     """A quick test for a set of hashes, which also lets about one in a hundred others pass."""
 
     def __init__(self, hashes: np.ndarray):
-        bits = (_BITS_PER_WORD * len(hashes) + 1).bit_length()
+        bits = (_SIEVE_SLOTS_PER_HASH * len(hashes) + 1).bit_length()
         self._shift, self._present = 64 - bits, np.zeros(1 << bits, bool)
         self._present[hashes >> self._shift] = True
 
