@@ -59,7 +59,7 @@ class WindowHasher:
 
 @cache
 def _random_choices(width: int, walks: range) -> tuple[np.ndarray, np.ndarray]:
-    """By step and walk: the coin's multiplier, and the word's weight in the key if it is sampled."""
+    """By step and walk: the coin's multiplier, and a sampled word's weight in the key."""
     # A walk moves on every other step, so later steps would mostly show the padding.
     steps = 2 * width
     seeds = mix(np.array(walks, np.uint64) * GOLDEN + np.uint64(width))

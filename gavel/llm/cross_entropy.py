@@ -100,7 +100,7 @@ def cross_entropy_difference(
 
 
 class _Unigrams:
-    """The vocabulary and its counts. Arrays have a row for the target and one for the background."""
+    """The vocabulary and its counts. Arrays have a target row and a background row."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, prior: float):
         self._vocabulary = pd.Index(hashes)

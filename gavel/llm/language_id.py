@@ -122,7 +122,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, _prediction(documents, model))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, whose main language scores at least ``min_score``.
 
     That rejects texts without a letter, and those in which no language prevails. A model that

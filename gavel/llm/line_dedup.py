@@ -147,7 +147,7 @@ class LineIndex:
         return keyed.withColumn("shard", F.pmod("key_high", F.lit(self.shards)))
 
     def _recounted(self, references: DataFrame, tallies: DataFrame) -> "LineIndex":
-        """Sum up new counts, and move the keys that cross the threshold in or out of the filters."""
+        """Sum up new counts, and move keys that cross the threshold in or out of the filters."""
         ship_library(references.sparkSession)
         before = self.counts.select(*KEY, F.col("count").alias("before"))
         least = self.rules.min_documents

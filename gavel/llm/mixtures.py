@@ -60,7 +60,8 @@ def fit_proportions(
         if not moving.any():
             break
         if not moving.all():
-            active, texts = active.compress(np.repeat(moving, n_spans[texts]), axis=1), texts[moving]
+            active = active.compress(np.repeat(moving, n_spans[texts]), axis=1)
+            texts = texts[moving]
     mixed = (likelihoods * np.repeat(shares, n_spans, axis=1)).sum(axis=0)
     return shares, sum_by_text(np.log(mixed), n_spans)
 

@@ -52,7 +52,8 @@ split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM
 lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split),
 keyed AS (
     SELECT *,
-        regexp_replace({_LOWER.format("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+        regexp_replace({_LOWER.format("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')
+            AS key
     FROM lines
 ),
 common AS (

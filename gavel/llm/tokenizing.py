@@ -60,7 +60,8 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> Runs:
         """The unsigned 32-bit ids of each text. A null or empty text has only the end id."""
         ids = _word_encoder(self.definition.value).encode(texts)
-        return Runs(np.insert(ids.values, ids.offsets[1:], self.end_id), offsets_of(ids.lengths + 1))
+        ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
+        return Runs(ended, offsets_of(ids.lengths + 1))
 
 
 class WordEncoder:
@@ -147,7 +148,8 @@ def _works_word_by_word(definition: dict) -> bool:
 
     def is_never_cut(token: dict) -> bool:
         absorbs_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not absorbs_context and not set(token["content"].encode()) & {*_SPACES, *_PUNCTUATION}
+        in_one_part = set(token["content"].encode()).isdisjoint(_SPACES + _PUNCTUATION)
+        return in_one_part and not absorbs_context
 
     pipeline = steps(definition["normalizer"]) + steps(definition["pre_tokenizer"])
     return (

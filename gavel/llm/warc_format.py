@@ -78,7 +78,8 @@ class ArchiveWriter:
         self._compressor = zstandard.ZstdCompressor(
             LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
         )
-        self.size = file.write(_SKIPPABLE_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary)
+        header = _SKIPPABLE_HEADER.pack(DICTIONARY_MAGIC, len(dictionary))
+        self.size = file.write(header + dictionary)
 
     def append(self, record: bytes) -> None:
         """Write a record as a frame of its own."""
