@@ -1,62 +1,61 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Neither step adds edges, and together they flatten every component into a star around its smallest
-node, in a number of passes that is about logarithmic in its size. No node's neighbours are ever
-gathered: their minimum is aggregated, and handed back by a join that splits the busy nodes.
+node, in a number of passes that is about logarithmic in its size. The neighbours of a busy node
+are handled in slices, so no task ever gathers them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.operators.skew import lookup
-from gavel.runtime import materialize
+from gavel.llm.groups import Grouping
+from gavel.runtime import materialize, small_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a smaller one, with the smallest as its ``component``.
 
     ``links`` has two columns of node ids. Their direction, repeats, loops and nulls do not matter.
-    Every step is written to the shared folder, so a lost executor costs only its running tasks.
+    Every pass is written to the shared folder, so a lost executor costs only its running tasks.
     """
     # Throughout, an edge leads from a node to a smaller neighbour.
     edges = materialize(
         links.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-        .distinct()
     )
+    neighbours = Grouping("node", "neighbour", 2 * edges.count())
     while True:
-        upward = edges.selectExpr("neighbour AS node", "node AS neighbour")
-        around = _lowest_neighbours(edges.union(upward))
-        if around.where("lowest < node AND count > 1").isEmpty():
-            return edges.withColumnRenamed("neighbour", "component")
-        edges = _small_star(_large_star(upward, around))
-
-
-def _large_star(upward: DataFrame, around: DataFrame) -> DataFrame:
+        around = neighbours.tally(_both_ways(edges))
+        unfinished, busy = around.select(
+            F.expr("bool_or(lowest < node AND lowest < highest)"),
+            F.collect_list(F.when(F.col("slices") > 1, F.struct(around.columns))),
+        ).first()
+        if not unfinished:
+            return edges.groupBy("node").agg(F.min("neighbour").alias("component"))
+        busy = small_table(links.sparkSession, busy, around.schema)
+        edges = materialize(_small_star(_large_star(edges, neighbours, busy), neighbours, busy))
+
+
+def _large_star(edges: DataFrame, neighbours: Grouping, busy: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    return materialize(
-        _with_lowest(upward, around).selectExpr(
-            "neighbour AS node", "least(node, lowest) AS neighbour"
-        )
+    return (
+        neighbours.with_range(_both_ways(edges), busy)
+        .where("neighbour > node")
+        .selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    return materialize(
-        _with_lowest(edges, _lowest_neighbours(edges))
-        .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
-        .distinct()
-    )
+def _small_star(edges: DataFrame, neighbours: Grouping, busy: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them.
 
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(
-        edges.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("count"))
+    A busy node does so slice by slice, which leaves it with few edges for the next pass.
+    """
+    by_slice = busy.withColumns(dict.fromkeys(["lowest", "highest"], F.lit(None)))
+    return neighbours.with_range(edges.distinct(), by_slice).selectExpr(
+        "if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour"
     )
 
 
-def _with_lowest(edges: DataFrame, around: DataFrame) -> DataFrame:
-    degrees = around.select("node", "count")
-    return lookup(edges, around.drop("count"), ["node"], spread_by=["neighbour"], counts=degrees)
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")

@@ -65,11 +65,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def mark_listed(documents: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
-    """``doc_id`` and ``text`` of all documents, and as ``flag`` whether ``ids`` lists them.
-
-    The ids are counted: a short list is broadcast, and a long one is joined by a shuffle.
-    """
+    """``doc_id`` and ``text`` of all documents, and as ``flag`` whether ``ids`` lists them."""
     listed = materialize(ids.select("doc_id").dropna().distinct()).withColumn(flag, F.lit(True))
-    if listed.count() <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
-    return documents.select("doc_id", "text").join(listed, "doc_id", "left").fillna({flag: False})
+    marked = documents.select("doc_id", "text").join(broadcast_if_few(listed), "doc_id", "left")
+    return marked.fillna({flag: False})
+
+
+def broadcast_if_few(stored_ids: DataFrame) -> DataFrame:
+    """Count a list of ids: a short one travels to the texts, and a long one is shuffled."""
+    return F.broadcast(stored_ids) if stored_ids.count() <= MAX_BROADCAST_IDS else stored_ids

@@ -3,20 +3,20 @@
 1. Documents with the same shingles are linked to the first of them, which alone goes on.
 2. The first document of a band's bucket is its *leader*. All documents that follow one leader in
    any band are its *circle*, so two documents that share a bucket also share a circle.
-3. A circle is verified block by block, and only a spanning forest of its links leaves the task.
-4. If a circle has several blocks, the members that are not yet linked to the leader also meet all
-   other blocks, two blocks to a task. No candidate is given up, and no task grows with a circle.
+3. Circles are verified block by block, and the links are joined into components.
+4. In circles of several blocks, the pairs that could still join two components are verified too,
+   so no candidate is given up.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.batches import text_function
+from gavel.llm.circles import CircleVerifier
 from gavel.llm.components import connected_components
+from gavel.llm.corpus import broadcast_if_few
+from gavel.llm.groups import Grouping
 from gavel.llm.minhash import SKETCH, MinHash
-from gavel.operators.skew import lookup
 from gavel.runtime import materialize
 
 BLOCK_BYTES = 8 << 20
@@ -39,9 +39,21 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = _sketches(texts, minhash)
-    circles = _circles(sketches.where("doc_id = original AND n_shingles > 0"))
-    links = _verified_links(circles, texts, minhash, block_bytes)
-    components = connected_components(links.union(sketches.select("doc_id", "original")))
+    n_rows = sketches.count()
+    comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    copies = materialize(
+        Grouping("digest", "doc_id", n_rows)
+        .with_range(comparable)
+        .selectExpr("doc_id", "lowest AS original", "weight", "buckets")
+    )
+    circles = _circles(copies.where("doc_id = original"), n_rows * minhash.bands)
+    verifier = CircleVerifier(texts, minhash, block_bytes)
+    links, crowded = verifier.link_within_blocks(circles)
+    components = connected_components(links.union(copies.select("doc_id", "original")))
+    if not crowded.isEmpty():
+        further = verifier.link_across_blocks(crowded, components)
+        if not further.isEmpty():
+            components = connected_components(components.union(further))
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",
@@ -53,114 +65,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of the documents that ``near_duplicate_groups`` keeps, with all their columns."""
     surplus = near_duplicate_groups(documents, minhash).where("NOT kept").select("doc_id")
-    return documents.join(materialize(surplus), "doc_id", "left_anti")
+    return documents.join(broadcast_if_few(materialize(surplus)), "doc_id", "left_anti")
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each row's sketch, and as ``original`` the first document that has the same shingles."""
-    sketches = materialize(
+    return materialize(
         texts.select(
             "doc_id",
             (F.octet_length("text").cast("long") + DOCUMENT_BYTES).alias("weight"),
             text_function(minhash.sketch, SKETCH)("text").alias("sketch"),
         ).select("doc_id", "weight", "sketch.*")
     )
-    copies = _shared(sketches.where("n_shingles > 0"), "digest")
-    return materialize(
-        _with_first(sketches, copies, "digest", "left").selectExpr(
-            "doc_id", "weight", "n_shingles", "buckets", "nvl(first, doc_id) AS original"
-        )
-    )
 
 
-def _circles(sketches: DataFrame) -> DataFrame:
+def _circles(sketches: DataFrame, n_bands: int) -> DataFrame:
     """Each ``leader`` with the documents that share a bucket under it, itself among them."""
     bands = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-    members = _with_first(bands, _shared(bands, "bucket"), "bucket", "inner")
-    return materialize(members.selectExpr("first AS leader", "doc_id", "weight").distinct())
-
-
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that several rows have, with their ``count`` and the ``first`` of their ids."""
-    tally = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
-    return materialize(tally.where("count > 1"))
-
-
-def _with_first(rows: DataFrame, shared: DataFrame, key: str, how: str) -> DataFrame:
-    return lookup(rows, shared.drop("count"), [key], how, ["doc_id"], shared.select(key, "count"))
-
-
-def _verified_links(
-    circles: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: int
-) -> DataFrame:
-    """Links that connect exactly what the similar pairs within the circles connect."""
-    candidates = materialize(texts.join(circles.select("doc_id").distinct(), "doc_id", "left_semi"))
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(minhash, tile)
-
-    def verify(members: DataFrame, tiles: str) -> DataFrame:
-        return materialize(
-            members.join(candidates, "doc_id")
-            .select("leader", "doc_id", "text", "settled", "block", F.inline(F.expr(tiles)))
-            .groupBy("leader", "low", "high")
-            .applyInArrow(link, "leader long, doc_id long, root long")
-        )
-
-    # The leader joins every block, which settles all its close copies in one linear pass.
-    members = _in_blocks(circles.withColumn("settled", F.lit(False)), block_bytes)
-    links = verify(
-        members,
-        """transform(if(doc_id = leader, sequence(0L, blocks - 1), array(block)),
-                     own -> named_struct('low', own, 'high', own))""",
-    )
-    undecided = materialize(
-        members.where("blocks > 1")
-        .join(links, ["leader", "doc_id"], "left")
-        .selectExpr("leader", "doc_id", "weight", "nvl(root, doc_id) = leader AS settled")
-    )
-    if not undecided.where("NOT settled").isEmpty():
-        across = verify(
-            _in_blocks(undecided, block_bytes).where("open_blocks > 0"),
-            """transform(sequence(0L, if(settled, open_blocks, blocks) - 1),
-                         other -> named_struct('low', least(block, other),
-                                               'high', greatest(block, other)))""",
-        )
-        links = links.union(across)
-    return links.select("doc_id", "root")
-
-
-def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each circle into ``blocks``: first ``open_blocks``, then those of settled members."""
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_bytes)
-
-    settled = F.col("settled")
-    large = materialize(
-        members.groupBy("leader")
-        .agg(
-            blocks_for(~settled).alias("open_blocks"),
-            (blocks_for(~settled) + blocks_for(settled)).alias("blocks"),
-            F.count("*").alias("count"),
-        )
-        .where("blocks > 1")
-    )
-    block = """if(settled AND blocks > open_blocks,
-                  open_blocks + pmod(xxhash64(doc_id), blocks - open_blocks),
-                  pmod(xxhash64(doc_id), open_blocks))"""
-    sized = _with_first(members, large, "leader", "left")
-    return sized.fillna(1, ["open_blocks", "blocks"]).withColumn("block", F.expr(block))
-
-
-def _link_tile(minhash: MinHash, tile: pa.Table) -> pa.Table:
-    """Link the documents of one block, or across two, to the first one that they can reach."""
-    ids, blocks = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
-    leaders = tile["leader"].to_numpy()
-    one_block = tile["low"][0] == tile["high"][0]
-    roots = minhash.merge_similar(
-        tile["text"].combine_chunks(),
-        groups=np.where(tile["settled"].to_numpy(), leaders, ids),
-        sides=np.arange(len(ids)) if one_block else blocks,
-    )
-    return pa.table({"leader": leaders, "doc_id": ids, "root": roots}).filter(roots != ids)
+    members = Grouping("bucket", "doc_id", n_bands).with_range(bands).where("lowest < highest")
+    return materialize(members.selectExpr("lowest AS leader", "doc_id", "weight").distinct())
