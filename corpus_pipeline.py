@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm import decontamination, language_id, line_dedup, near_duplicates, queries
 from gavel.llm.corpus import Corpus, on_all_cores
-from gavel.runtime import materialize
+from gavel.runtime import scratch_folder, scratch_scope
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, each result written as Parquet and read again."""
-    docs = Corpus(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the corpus's documents, each result written as Parquet and read again.
+
+    A stage's intermediate tables are removed as soon as its result is stored.
+    """
+    docs, results = Corpus(spark, sf_dir).read("documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
