@@ -1,8 +1,8 @@
 """Learning an ordered list of threshold rules by sequential covering, with Spark aggregates.
 
 Each rule is grown on two thirds of the examples that earlier rules left over, by adding the test
-with the highest FOIL gain, and then pruned on the other third (Cohen's IREP*). Only counts reach
-the driver program.
+with the highest FOIL gain, and then pruned on the other third (Cohen's IREP*). Only counts and
+quantiles are collected.
 """
 
 import math
@@ -43,7 +43,7 @@ class DecisionList:
     default: bool
 
     def sql(self) -> str:
-        """The verdict as SQL, which can be reviewed, kept, and run without this library."""
+        """The verdict as SQL, which can be read, kept, and run without this library."""
         return self._case([str(not self.default)] * len(self.rules), str(self.default))
 
     def verdict(self) -> Column:
@@ -71,7 +71,7 @@ def learn_decision_list(
     """
     examples = examples.select(*statistics, "label").dropna(subset="label")
     with cached(examples):
-        sizes, thresholds = _survey(examples, statistics)
+        sizes, thresholds = _sizes_and_thresholds(examples, statistics)
         default = sizes[True] >= sizes[False]
         with cached(_binned(examples, thresholds, default)) as uncovered:
             rules, left, fold = [], sizes[not default], 0
@@ -79,7 +79,8 @@ def learn_decision_list(
                 split = uncovered.withColumn("for_pruning", F.col("fold") == fold)
                 rule, support = _prune(split, _grow(split, thresholds))
                 if rule and support >= min_support:
-                    rules.append(rule)
+                    # A later test of the same kind is tighter, and makes the earlier one needless.
+                    rules.append(tuple({test[:2]: test for test in rule}.values()))
                     uncovered = uncovered.where(f"({_sql(rule)}) IS NOT TRUE")
                     left, fold = left - support, 0
                 else:
@@ -91,7 +92,7 @@ def _sql(rule: Rule) -> str:
     return " AND ".join(map(str, rule))
 
 
-def _survey(
+def _sizes_and_thresholds(
     examples: DataFrame, statistics: Sequence[str]
 ) -> tuple[Counter[bool], dict[str, list[float]]]:
     """The size of each class, and thresholds halfway between the quantiles of both classes."""

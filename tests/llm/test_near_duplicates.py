@@ -7,6 +7,7 @@ import pytest
 
 from gavel.llm.circles import CircleVerifier
 from gavel.llm.components import connected_components
+from gavel.llm.groups import Grouping
 from gavel.llm.minhash import MinHash
 from gavel.llm.near_duplicates import DOCUMENT_BYTES, drop_near_duplicates, near_duplicate_groups
 from tests.builders import column, tuples
@@ -14,6 +15,7 @@ from tests.llm.builders import (
     ODD_TEXTS,
     ascii_lower,
     documents,
+    largest_task_share,
     prose,
     strings,
     table,
@@ -129,6 +131,14 @@ def test_signatures_estimate_similarity():
     assert agreement.min() >= minhash.min_agreement
 
 
+def test_a_group_with_a_third_of_the_rows_is_spread_and_still_gets_its_range(unbroadcast):
+    rows = unbroadcast.range(6000).selectExpr("if(id % 3 = 0, -1, id DIV 3) AS bucket", "id")
+    ranged = Grouping("bucket", "id", n_rows=6000).with_range(rows)
+    expected = [(-1, 0, 5997), *((key, 3 * key + 1, 3 * key + 2) for key in range(2000))]
+    assert sorted(set(tuples(ranged, "bucket", "lowest", "highest"))) == expected
+    assert largest_task_share(ranged.where("lowest < highest")) < 0.25
+
+
 def test_components_equal_those_of_union_find(spark):
     pick = random.Random(6)
     chain = pick.sample(range(-50, 50), 100)
