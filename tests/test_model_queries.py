@@ -1,8 +1,7 @@
 """The named queries that fit or apply a model, at their full settings.
 
 Whatever does not depend on a tree model is compared with SQL or NumPy. Tree models are held to
-their accuracy and to the properties that any forest has. Queries that apply a model are also run on
-the awkward dataset.
+their accuracy and to the properties that any forest has. Most are also run on the awkward dataset.
 """
 
 from collections import Counter, defaultdict
@@ -157,7 +156,7 @@ def test_the_linear_fit_is_that_of_numpy(result, sales, spark, empty_dir):
     assert tuples(learning.fit_linear(spark, empty_dir)) == [(0, *[None] * 7)]
 
 
-@of("cross_validate_linear")
+@on_both_datasets("cross_validate_linear")
 def test_linear_fold_errors_are_those_of_numpy(result, sales, spark, empty_dir):
     errors = fold_errors(sales, 3)[:, 1]
     assert [row["mae"] for row in result] == pytest.approx(errors, rel=1e-4)
@@ -166,7 +165,7 @@ def test_linear_fold_errors_are_those_of_numpy(result, sales, spark, empty_dir):
     assert learning.cross_validate_linear(spark, empty_dir).isEmpty()
 
 
-@of("choose_price_features")
+@on_both_datasets("choose_price_features")
 def test_feature_lists_are_ranked_as_numpy_ranks_them(result, exact, sales):
     items = {row["item_id"]: row for row in exact("item_vendor_prices")}
     item_of = {row["auction_id"]: items[row["item_id"]] for row in exact("labelled_cohort")}
@@ -186,6 +185,12 @@ def test_trees_beat_the_median_on_prices_of_any_size_and_sign(result, sales):
     assert len(errors) == len(sales) and fmean(errors) < median_error(sales)
 
 
+@of("fit_linear", datasets=["awkward_dir"])
+def test_the_linear_fit_is_best_on_prices_of_any_size_and_sign(result, sales):
+    residuals = design(sales) @ solve(sales) - labels(sales)
+    assert result[0]["rmse"] == pytest.approx(np.sqrt(np.square(residuals).mean()), rel=1e-4)
+
+
 @of("score_live_market")
 def test_a_saved_linear_model_scores_the_live_market_like_numpy(result, sales, live_with_signals):
     assert_agrees_with(result, live_with_signals)
