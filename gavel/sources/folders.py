@@ -72,11 +72,16 @@ class Folder:
 
     def read_text(self, name: str) -> str | None:
         """The content of a small text file; None if there is no such file."""
+        content = self.read_bytes(name)
+        return None if content is None else content.decode()
+
+    def read_bytes(self, name: str) -> bytes | None:
+        """The content of a small file; None if there is no such file."""
         file_system, path = (self / name)._locate()
         if not file_system.exists(path):
             return None
         with closing(file_system.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``, relative to this folder."""
