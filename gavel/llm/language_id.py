@@ -7,17 +7,19 @@ make the spans likeliest. A further language is admitted only if it earns its pe
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.batches import map_texts, records, text_function, with_fields
 from gavel.llm.mixtures import select_mixtures, sum_by_text
+from gavel.llm.model_files import current_version, read_arrays, write_arrays
 from gavel.llm.texts import SPACE, Runs, folded, offsets_of
+from gavel.sources.folders import Folder
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
@@ -43,6 +45,16 @@ class LanguageModel:
     log_probabilities: np.ndarray
     penalty_nats: float = 8.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was last saved completely in a folder."""
+        arrays = read_arrays(current_version(spark, folder))
+        return cls(tuple(arrays.pop("languages").tolist()), **arrays)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model beyond this application, as the folder's next version."""
+        Folder(spark, folder).add_version(lambda version: write_arrays(version, asdict(self)))
+
     def predict(self, texts: pa.Array) -> pa.Array:
         """The ``PREDICTION`` for each text."""
         readable = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)

@@ -5,18 +5,20 @@ never seen. Each indicator is scaled by its log-count ratio between good and bad
 vector is brought to unit length, and a linear support vector machine is fitted to that.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.batches import text_function
 from gavel.llm.corpus import labelled_sample
 from gavel.llm.linear_svm import fit_hinge, fit_sigmoid, sigmoid
+from gavel.llm.model_files import current_version, read_arrays, write_arrays
 from gavel.llm.texts import Runs, distinct, hash_spans, mix, ngrams, offsets_of, utf8, word_spans
 from gavel.runtime import materialize
+from gavel.sources.folders import Folder
 
 FEATURE_BITS = 20
 WORD_NGRAMS = (1, 2)
@@ -57,6 +59,15 @@ class QualityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that was last saved completely in a folder."""
+        return cls(**read_arrays(current_version(spark, folder)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model beyond this application, as the folder's next version."""
+        Folder(spark, folder).add_version(lambda version: write_arrays(version, asdict(self)))
+
     def margins(self, features: Runs) -> np.ndarray:
         """The signed distance of each text from the boundary; good texts lie above 0."""
         ratios, owners = self.ratios.take(features.values), features.owners()
