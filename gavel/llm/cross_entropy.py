@@ -7,6 +7,7 @@ smoothed alike towards their own unigrams::
 
 The background is the whole corpus, with its counts scaled down to the size of the target. A token
 is left out of the bigram count that predicts it, so that no document gains by being in the target.
+Documents that the models were not fitted on are scored under the full counts.
 
 A token's loss is its loss if its bigram were unseen, less a *gain* from the bigram's count. The
 first part needs only per-word tables. Gains of frequent bigrams, which are few and would be the hot
@@ -15,20 +16,22 @@ keys of a join, are broadcast; all others are joined. Nothing is pruned or sampl
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.batches import map_batches, map_texts
 from gavel.llm.corpus import mark_listed
+from gavel.llm.model_files import current_version, read_arrays, write_arrays
 from gavel.llm.texts import Runs, offsets_of, words
 from gavel.runtime import materialize
+from gavel.sources.folders import Folder
 
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 # The target model's gain for a token outside and inside the target, and the background model's.
@@ -54,6 +57,35 @@ class Modelling:
     broadcast_share: float = 5e-7
 
 
+@dataclass(frozen=True)
+class MatchedModels:
+    """The word counts of both models, and a distributed table of all their bigram counts."""
+
+    modelling: Modelling
+    unigrams: Broadcast
+    bigrams: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MatchedModels":
+        """The models that were last saved completely in a folder."""
+        version = current_version(spark, folder)
+        arrays = read_arrays(version)
+        unigrams = _Unigrams(arrays.pop("vocabulary"), arrays.pop("counts"), arrays["prior"])
+        bigrams = spark.read.schema(_TALLIES).parquet((version / "bigrams").path)
+        return cls(Modelling(**arrays), spark.sparkContext.broadcast(unigrams), bigrams)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the models beyond this application, as the folder's next version."""
+        unigrams = self.unigrams.value
+        arrays = {"vocabulary": unigrams.vocabulary.to_numpy(), "counts": unigrams.counts}
+
+        def write(version: Folder) -> None:
+            self.bigrams.write.parquet((version / "bigrams").path)
+            write_arrays(version, arrays | asdict(self.modelling))
+
+        Folder(spark, folder).add_version(write)
+
+
 def cross_entropy_difference(
     documents: DataFrame, target_ids: DataFrame, modelling: Modelling = Modelling()
 ) -> DataFrame:
@@ -68,16 +100,45 @@ def cross_entropy_difference(
     repeated and unknown target ids do not matter. With no target at all the two models are the
     same, and every score is 0. No rows give no rows, and other columns are ignored.
     """
-    context = documents.sparkSession.sparkContext
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    texts = mark_listed(texts, target_ids, "in_target")
-    unigrams = context.broadcast(_fit_unigrams(texts, modelling))
+    texts = mark_listed(_texts(documents), target_ids, "in_target")
+    return _score(texts, _fit(texts, modelling), left_out=1)
+
+
+def fit_matched_models(
+    documents: DataFrame, target_ids: DataFrame, modelling: Modelling = Modelling()
+) -> MatchedModels:
+    """The models of ``cross_entropy_difference``, counted once for use on other documents."""
+    models = _fit(mark_listed(_texts(documents), target_ids, "in_target"), modelling)
+    return replace(models, bigrams=materialize(models.bigrams))
 
-    counts = _count(texts, lambda batch: unigrams.value.bigrams(batch))
-    # Once its only occurrence is left out, a bigram that occurs once has no gain.
+
+def score_new_documents(documents: DataFrame, models: MatchedModels) -> DataFrame:
+    """The result of ``cross_entropy_difference`` for documents that the models have not counted.
+
+    Odd rows fare as they do there. A score does not depend on the other documents given, so scores
+    of different batches can be compared, and copies do not make each other likely.
+    """
+    return _score(_texts(documents).withColumn("in_target", F.lit(False)), models, left_out=0)
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), "text")
+
+
+def _fit(texts: DataFrame, modelling: Modelling) -> MatchedModels:
+    unigrams = texts.sparkSession.sparkContext.broadcast(_fit_unigrams(texts, modelling))
+    bigrams = _count(texts, lambda batch: unigrams.value.bigrams(batch))
+    return MatchedModels(modelling, unigrams, bigrams)
+
+
+def _score(texts: DataFrame, models: MatchedModels, left_out: int) -> DataFrame:
+    """Each document's losses, with ``left_out`` occurrences taken off the count of each bigram."""
+    context, unigrams = texts.sparkSession.sparkContext, models.unigrams
+    # A bigram has no gain once its only occurrence is left out.
+    counts = models.bigrams.where(F.col("n_all") > left_out)
     schema = ", ".join(["key long, n_all long", *(f"{name} float" for name in GAINS)])
-    gains = materialize(map_batches(counts.where("n_all > 1"), partial(_gains, unigrams), schema))
-    is_frequent = F.col("n_all") >= unigrams.value.n_tokens * modelling.broadcast_share
+    gains = materialize(map_batches(counts, partial(_gains, unigrams, left_out), schema))
+    is_frequent = F.col("n_all") >= unigrams.value.n_tokens * models.modelling.broadcast_share
     frequent = context.broadcast(_GainTable(gains.where(is_frequent).drop("n_all").toArrow()))
 
     terms = map_texts(texts, partial(_terms, unigrams, frequent), _TERMS)
@@ -103,7 +164,7 @@ class _Unigrams:
     """The vocabulary and its counts. Arrays have a target row and a background row."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, prior: float):
-        self._vocabulary = pd.Index(hashes)
+        self.vocabulary, self.counts = pd.Index(hashes), counts
         self._size = counts.shape[1]
         n_target, self.n_tokens = counts.sum(axis=1).tolist()
         self._scale = n_target / max(self.n_tokens, 1)
@@ -114,7 +175,7 @@ class _Unigrams:
     def bigrams(self, texts: pa.Array) -> Runs:
         """A key for each token and the one before it; a boundary starts and ends each text."""
         hashes = words(texts)
-        places = self._vocabulary.get_indexer(hashes.values.view(np.int64))
+        places = self.vocabulary.get_indexer(hashes.values.view(np.int64))
         tokens = np.where(places < 0, UNKNOWN, places + FIRST_WORD)
         tokens = np.insert(tokens, hashes.offsets[1:], BOUNDARY)
         return Runs(np.roll(tokens, 1) * self._size + tokens, offsets_of(hashes.lengths + 1))
@@ -124,9 +185,12 @@ class _Unigrams:
         previous, word = np.divmod(keys, self._size)
         return self._context_loss.take(previous, axis=1) + self._word_loss.take(word, axis=1)
 
-    def gains(self, keys: np.ndarray, n_target: np.ndarray, n_all: np.ndarray) -> np.ndarray:
+    def gains(
+        self, keys: np.ndarray, n_target: np.ndarray, n_all: np.ndarray, left_out: int
+    ) -> np.ndarray:
         """The ``GAINS`` in bits of bigrams with these counts."""
-        others = np.stack([n_target, np.maximum(n_target - 1, 0), (n_all - 1) * self._scale])
+        inside = np.maximum(n_target - left_out, 0)
+        others = np.stack([n_target, inside, (n_all - left_out) * self._scale])
         mass = self._mass.take(keys % self._size, axis=1)[[0, 0, 1]]
         return (np.log1p(others / mass) / math.log(2)).astype(np.float32)
 
@@ -182,9 +246,11 @@ def _per_token(flags: pa.Array, tokens: Runs) -> np.ndarray:
     return np.repeat(flags.to_numpy(zero_copy_only=False), tokens.lengths)
 
 
-def _gains(unigrams: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gains(
+    unigrams: Broadcast, left_out: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        gains = unigrams.value.gains(*(column.to_numpy() for column in batch.columns))
+        gains = unigrams.value.gains(*(column.to_numpy() for column in batch.columns), left_out)
         yield pa.record_batch([batch["key"], batch["n_all"], *gains], ["key", "n_all", *GAINS])
 
 

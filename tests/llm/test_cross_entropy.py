@@ -7,12 +7,18 @@ from statistics import fmean
 
 import pytest
 
-from gavel.llm.cross_entropy import Modelling, cross_entropy_difference
+from gavel.llm.cross_entropy import (
+    MatchedModels,
+    Modelling,
+    cross_entropy_difference,
+    fit_matched_models,
+    score_new_documents,
+)
 from tests.builders import column, tuples
 from tests.llm.builders import ODD_TEXTS, documents, junk, prose, table, with_clashes, words_of
 
 
-def scores_of(rows, target_ids, modelling):
+def scores_of(rows, target_ids, modelling, new_rows=()):
     frequencies = Counter(word for _, text in rows for word in words_of(text))
     least = max(2, frequencies.total() * modelling.min_word_share)
     vocabulary = {word for word, count in frequencies.items() if count >= least}
@@ -36,12 +42,12 @@ def scores_of(rows, target_ids, modelling):
         return loss
 
     target_loss, background_loss, pairs_of = model(target), model(everything), defaultdict(list)
-    for key, text in rows:
+    for key, text in new_rows or rows:
         pairs_of[key] += bigrams(text)
-    scores = {}
+    scores, counted = {}, not new_rows
     for key, pairs in pairs_of.items():
-        inside = fmean(target_loss(pair, key in target_ids) for pair in pairs)
-        outside = fmean(background_loss(pair, 1) for pair in pairs)
+        inside = fmean(target_loss(pair, counted and key in target_ids) for pair in pairs)
+        outside = fmean(background_loss(pair, counted) for pair in pairs)
         scores[key] = pytest.approx((len(pairs), inside, outside, inside - outside), abs=1e-5)
     return scores
 
@@ -72,3 +78,24 @@ def test_documents_like_the_target_score_lowest_even_outside_it(spark):
 def test_without_a_target_nothing_stands_out(spark):
     rows = documents(spark, [prose(1), prose(1), junk(2), None])
     assert column(cross_entropy_difference(rows, ids(spark, [])), "score") == [0] * 4
+
+
+@pytest.mark.parametrize("broadcast_share", [0.0, 0.001])
+def test_saved_models_score_new_documents_under_their_full_counts(spark, tmp_path, broadcast_share):
+    rows = list(enumerate(prose(n) if n % 3 else junk(n) for n in range(60)))
+    new_rows = [*enumerate([*ODD_TEXTS, prose(2), prose("new", 8000)]), (9, junk(3)), (None, "x")]
+    modelling = Modelling(min_word_share=0.0005, prior=50.0, broadcast_share=broadcast_share)
+    target = set(range(0, 60, 2))
+    fitted = fit_matched_models(documents(spark, rows), ids(spark, target), modelling)
+    fitted.save(spark, str(tmp_path))
+    clashing = with_clashes(documents(spark, new_rows), "key in_target score")
+    found = score_new_documents(clashing, MatchedModels.load(spark, str(tmp_path)))
+    scores = {row[0]: row[1:] for row in tuples(found)}
+    assert scores == scores_of(rows, target, modelling, new_rows)
+
+
+def test_models_of_no_documents_score_everything_zero(spark):
+    rows = documents(spark, [prose(1), None])
+    models = fit_matched_models(rows.limit(0), ids(spark, [0]))
+    assert column(score_new_documents(rows, models), "score") == [0, 0]
+    assert score_new_documents(rows.limit(0), models).isEmpty()
