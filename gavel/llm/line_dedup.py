@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel.llm.batches import map_texts, records, spare_name, text_function, with_fields
+from gavel.llm.corpus import broadcast_if_few
 from gavel.llm.cuckoo import CuckooFilter
+from gavel.llm.model_files import current_version
 from gavel.operators.skew import lookup, salted
 from gavel.runtime import materialize, ship_library, shuffle_partitions, small_table
 from gavel.sources.folders import Folder
@@ -79,12 +81,10 @@ class LineIndex:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
         """The index that was last saved completely in a folder."""
-        if not (versions := Folder(spark, folder).versions()):
-            raise FileNotFoundError(f"{folder} holds no line index.")
-        settings = json.loads(versions[-1].read_text(SETTINGS_FILE))
+        version = current_version(spark, folder)
+        settings = json.loads(version.read_text(SETTINGS_FILE))
         tables = (
-            spark.read.schema(ddl).parquet((versions[-1] / name).path)
-            for name, ddl in TABLES.items()
+            spark.read.schema(ddl).parquet((version / name).path) for name, ddl in TABLES.items()
         )
         return cls(LineRules(**settings["rules"]), settings["shards"], *tables)
 
@@ -105,15 +105,26 @@ class LineIndex:
         Inserting a document twice changes nothing. To change a document's text, delete it first.
         """
         held = self._references_of(documents).distinct()
-        added = materialize(held.join(self.references, [*KEY, "doc_id"], "left_anti"))
+        if not self.references.isEmpty():
+            known = self.references.join(_ids_of(documents), "doc_id", "left_semi")
+            held = held.join(known, [*KEY, "doc_id"], "left_anti")
+        added = materialize(held)
         return self._recounted(self.references.union(added), self.counts.union(_tally(added)))
 
     def delete(self, documents: DataFrame) -> "LineIndex":
-        """The index as if these ``doc_id`` values had never been inserted; it needs no texts."""
-        ids = documents.select("doc_id").distinct()
+        """The index as if these ``doc_id`` values had never been inserted; it needs no texts.
+
+        Only the keys that they held are counted again. Null, repeated and unknown ids do no harm.
+        """
+        ids = _ids_of(documents)
+        released = self.references.join(ids, "doc_id", "left_semi")
+        touched = materialize(released.select(KEY).distinct())
         remaining = self.references.join(ids, "doc_id", "left_anti").select(*KEY, "doc_id")
         remaining = materialize(remaining)
-        return self._recounted(remaining, _tally(remaining))
+        loads = self.counts.drop("keeper")
+        holders = lookup(remaining, touched, KEY, "left_semi", ["doc_id"], loads)
+        untouched = self.counts.join(touched, KEY, "left_anti")
+        return self._recounted(remaining, untouched.union(_tally(holders)))
 
     def deduplicate(self, documents: DataFrame, report: bool = True) -> DataFrame:
         """Remove from any of the indexed documents the common lines that another one keeps.
@@ -192,6 +203,12 @@ def drop_common_lines(documents: DataFrame, rules: LineRules = LineRules()) -> D
     return LineIndex.empty(documents.sparkSession, rules).insert(documents).deduplicate(documents)
 
 
+def _ids_of(documents: DataFrame) -> DataFrame:
+    """The ids of a change; those of a small one travel to the references, which stay in place."""
+    ids = documents.select(F.col("doc_id").cast("long")).dropna().distinct()
+    return broadcast_if_few(materialize(ids))
+
+
 def _tally(references: DataFrame) -> DataFrame:
     return references.select(*KEY, F.lit(1).alias("count"), F.col("doc_id").alias("keeper"))
 

@@ -108,3 +108,13 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 def test_loading_an_index_that_was_never_saved_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         LineIndex.load(spark, str(tmp_path))
+
+
+def test_deleting_a_keeper_hands_its_lines_to_the_next_document(unbroadcast):
+    rows = documents(unbroadcast, ["a\nb\nc", "a\nc", "a\nb\nd"])
+    rules = LineRules(min_chars=1, min_documents=2)
+    gone = documents(unbroadcast, [(2, None), (2, None), (None, None), (99, None)])
+    index = LineIndex.empty(unbroadcast, rules).insert(rows).delete(gone)
+    assert tuples(index.counts, "count", "keeper") == [(1, 0), (2, 1), (2, 1)]
+    cleaned = index.deduplicate(rows.where("doc_id < 2"))
+    assert tuples(cleaned, "doc_id", "text") == [(0, "b"), (1, "a\nc")]
