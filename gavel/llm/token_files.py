@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +68,49 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(shared_files.read_manifest(spark, folder), read, _DOCUMENTS)
 
 
+class MappedTokens:
+    """Random access to the token files in a mounted folder, for the processes of a training job.
+
+    Only the manifest is loaded. The shards are memory-mapped, so a read costs the pages it touches.
+    """
+
+    def __init__(self, folder: str):
+        shards = pq.read_table(f"{folder}/{shared_files.MANIFEST}").sort_by("token_base")
+        self._folder, self._shards = folder, shards.to_pylist()
+        self._token_bases = shards["token_base"].to_numpy()
+        self._document_bases = shards["document_base"].to_numpy()
+        self.n_tokens = sum(shard["n_tokens"] for shard in self._shards)
+        self.n_documents = sum(shard["n_documents"] for shard in self._shards)
+
+    def tokens(self, start: int, end: int) -> np.ndarray:
+        """The corpus's ids from ``start`` up to ``end``, across documents and shards."""
+        if not 0 <= start <= end <= self.n_tokens:
+            raise IndexError(f"{start} to {end} is not within the {self.n_tokens} tokens.")
+        parts = [np.zeros(0, np.uint32)]
+        while start < end:
+            shard = self._shard_at(self._token_bases, start)
+            ids, base = self._map(shard, "ids", shard["id_bytes"]), shard["token_base"]
+            if len(ids) != shard["n_tokens"]:
+                raise ValueError(f"{shard['name']} does not have the size that was written.")
+            parts.append(ids[start - base : end - base])
+            start += len(parts[-1])
+        return np.concatenate(parts)
+
+    def document(self, number: int) -> np.ndarray:
+        """The ids of the document at this place in the corpus, counted from 0."""
+        if not 0 <= number < self.n_documents:
+            raise IndexError(f"{number} is not within the {self.n_documents} documents.")
+        shard = self._shard_at(self._document_bases, number)
+        start, end = self._map(shard, "offsets", 8)[number - shard["document_base"] :][:2].tolist()
+        return self.tokens(shard["token_base"] + start, shard["token_base"] + end)
+
+    def _shard_at(self, bases: np.ndarray, place: int) -> dict:
+        return self._shards[np.searchsorted(bases, place, "right") - 1]
+
+    def _map(self, shard: dict, kind: str, width: int) -> np.ndarray:
+        return np.memmap(f"{self._folder}/{shard['name']}.{kind}", f"<u{width}", "r")
+
+
 def _write_shard(
     uri: str, encoder: DocumentEncoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gavel.llm.token_files import read_token_files, write_token_files
+from gavel.llm.token_files import MappedTokens, read_token_files, write_token_files
 from gavel.llm.tokenizing import DocumentEncoder, WordEncoder, tokenizer_path
 from tests.builders import tuples
 from tests.llm.builders import (
@@ -93,3 +93,24 @@ def test_odd_ids_wide_token_ids_and_files_of_lost_tasks(spark, tmp_path):
     assert tuples(read_token_files(spark, str(tmp_path))) == expected
     with pytest.raises(FileExistsError):
         write_token_files(rows, str(tmp_path), wide)
+
+
+def test_mapped_files_give_any_document_and_any_span_across_shards(unbroadcast, encoder, tmp_path):
+    texts = [*ODD_TEXTS, *(prose(seed, 9) for seed in range(30))]
+    write_token_files(documents(unbroadcast, texts), str(tmp_path), encoder)
+    expected = [[*token_ids(WORDS, text), 2] for text in texts]
+    corpus, flat = MappedTokens(str(tmp_path)), sum(expected, [])
+    assert len(list(tmp_path.glob("*.ids"))) > 1 and corpus.n_tokens == len(flat)
+    assert [corpus.document(at).tolist() for at in range(corpus.n_documents)] == expected
+    for start, end in [(0, 0), (0, len(flat)), (7, len(flat) - 5), (len(flat), len(flat))]:
+        assert corpus.tokens(start, end).tolist() == flat[start:end]
+    with pytest.raises(IndexError):
+        corpus.tokens(0, len(flat) + 1)
+
+
+def test_mapped_files_of_an_empty_corpus_hold_no_document(spark, encoder, tmp_path):
+    write_token_files(documents(spark, []), str(tmp_path), encoder)
+    corpus = MappedTokens(str(tmp_path))
+    assert (corpus.n_documents, corpus.n_tokens, len(corpus.tokens(0, 0))) == (0, 0, 0)
+    with pytest.raises(IndexError):
+        corpus.document(0)
