@@ -1,5 +1,6 @@
 """Running array code on a DataFrame's texts, in portions that keep a task's memory bounded."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -37,7 +38,12 @@ def map_batches(
 ) -> DataFrame:
     """Turn each partition's stream of Arrow batches into another one."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, returns)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_free_memory()
+
+    return rows.mapInArrow(apply, returns)
 
 
 def map_texts(
@@ -75,3 +81,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(name, struct)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def _release_free_memory() -> None:
+    """Hand freed memory back to the system, or a reused worker stays as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

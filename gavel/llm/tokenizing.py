@@ -2,24 +2,26 @@
 
 import json
 import os
-from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gavel.llm.texts import Runs, offsets_of, ranges, utf8
+from gavel.llm.texts import Runs, hash_spans, offsets_of, ranges, utf8
 
 # Larger portions repeat more of their words.
 PORTION_BYTES = 2 << 20
-MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 120
+MEMO_BYTES = 32 << 20
+# A hash, a place and two offsets.
+_MEMO_ENTRY_BYTES = 20
 _WORDS_PER_CALL = 4096
+_IDS = pa.list_(pa.uint32())
 
 _SPACES = b" \n"
 _PUNCTUATION = b"!#$%&*,.:;?"
@@ -76,8 +78,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = _works_word_by_word(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_room = MEMO_BYTES
+        self._memo = _Memo(MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> Runs:
         """The ids of each text."""
@@ -88,29 +89,71 @@ class WordEncoder:
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = Runs(text.values, cuts).to_binary().dictionary_encode()
-        known = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        known = self._ids_of(parts.dictionary)
         which = parts.indices.to_numpy()
         lengths = known.lengths[which]
         ids = known.values[ranges(known.offsets[which], lengths)]
         return Runs(ids, offsets_of(lengths)[np.searchsorted(cuts, text.offsets)])
 
-    def _ids_of(self, parts: list[bytes]) -> Runs:
-        found = list(map(self._memo.get, parts))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
+    def _ids_of(self, words: pa.Array) -> Runs:
+        text = utf8(words.view(pa.string()))
+        hashes = hash_spans(text, text.offsets[:-1], text.offsets[1:]).values
+        remembered = self._memo.get(words, hashes)
+        missing = np.flatnonzero(remembered.is_null().to_numpy(zero_copy_only=False))
+        new_words = words.take(missing)
+        new_ids = self._tokenize(new_words)
+        self._memo.add(new_words, hashes[missing], new_ids)
+        places = np.arange(len(words))
+        places[missing] = len(words) + np.arange(len(missing))
+        ids = pa.concat_arrays([remembered, new_ids]).take(places)
+        return Runs(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        ids = [pa.array([], _IDS)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
             encodings = self._tokenizer.encode_batch_fast(
-                [parts[place].decode(errors="replace") for place in places],
-                add_special_tokens=False,
+                [word.decode(errors="replace") for word in some], add_special_tokens=False
             )
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = ids = array("I", encoding.ids).tobytes()
-                # Frequent words turn up early, so a full memo simply admits no more.
-                if self._memo_room > 0:
-                    self._memo[parts[place]] = ids
-                    self._memo_room -= _MEMO_ENTRY_BYTES + len(parts[place]) + len(ids)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return Runs(np.frombuffer(b"".join(found), np.uint32), offsets_of(sizes // 4))
+            ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(ids)
+
+
+class _Memo:
+    """Words and their ids in flat arrays, which take a third of the room of a dictionary.
+
+    A word is found by its hash and confirmed by its bytes. Frequent words turn up early, so a full
+    memo simply admits no more.
+    """
+
+    def __init__(self, room: int):
+        self._room = room
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def get(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each word, or null if it is not remembered."""
+        if not len(self._words):
+            return pa.nulls(len(words), _IDS)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        differs = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        return self._ids.take(pa.array(places, mask=differs))
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember as many of these words as there is room for."""
+        sizes = pc.binary_length(words).to_numpy() + 4 * pc.list_value_length(ids).to_numpy()
+        needed = np.cumsum(sizes + _MEMO_ENTRY_BYTES, dtype=np.int64)
+        if not (count := int(np.searchsorted(needed, self._room, "right"))):
+            return
+        self._room -= needed[count - 1]
+        order = np.argsort(hashes[:count])
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words[:count]])
+        self._ids = pa.concat_arrays([self._ids, ids[:count]])
+        # Arrow's allocator would otherwise hold on to the outgrown arrays.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)

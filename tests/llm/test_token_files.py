@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from gavel.llm.texts import Runs
 from gavel.llm.token_files import MappedTokens, read_token_files, write_token_files
 from gavel.llm.tokenizing import DocumentEncoder, WordEncoder, tokenizer_path
 from tests.builders import tuples
@@ -51,6 +52,16 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     check()
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    def by_length(text, starts, ends):
+        return Runs((ends - starts).astype(np.uint64), text.offsets)
+
+    monkeypatch.setattr("gavel.llm.tokenizing.hash_spans", by_length)
+    by_words = WordEncoder(definition_of(BYTES))
+    for text in (prose(1), prose(2), prose(1)):
+        assert by_words.encode(strings([text])).values.tolist() == token_ids(BYTES, text)
+
+
 def test_a_full_memo_changes_no_ids(monkeypatch):
     monkeypatch.setattr("gavel.llm.tokenizing.MEMO_BYTES", 500)
     by_words = WordEncoder(definition_of(BYTES))
