@@ -1,11 +1,13 @@
 """Finding the documents that quote a benchmark item, word for word or with some words edited.
 
-The items travel to the documents, a bounded block at a time, so the corpus is never shuffled and
-an item that is quoted everywhere burdens no task more than another.
+The items travel to the documents, a bounded block at a time, so an item that is quoted everywhere
+burdens no task more than another. Each block beyond the first leaves only its matches in the shared
+folder, and those are joined to the documents once.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,6 +20,8 @@ from gavel.runtime import materialize
 
 # The index of this much item text takes about 60 MB in each Python worker.
 BLOCK_BYTES = 1 << 20
+# A stored match has 64 bytes.
+MAX_BROADCAST_MATCHES = 250_000
 
 
 def find_contamination(
@@ -38,14 +42,15 @@ def find_contamination(
     Each document row is searched by itself, whatever its id, and a column named ``into`` is
     replaced. An empty benchmark gives empty arrays, and no documents give no rows.
     """
-    found = documents.withColumn(into, F.array().cast(MATCHES))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        index = PassageIndex(*(column.combine_chunks() for column in block.columns), tolerance)
-        shared = documents.sparkSession.sparkContext.broadcast(index)
-        # Writing between passes keeps a task from holding several blocks at once.
-        found = materialize(found) if number else found
-        found = found.withColumn(into, F.sort_array(F.concat(into, _matches(shared))))
-    return found
+    indexes = _indexes(benchmark, tolerance, block_bytes)
+    none = F.array().cast(MATCHES)
+    if (first := next(indexes, None)) is None:
+        return documents.withColumn(into, none)
+    matches = _matches(first)
+    if stored := [_stored_matches(documents, index) for index in indexes]:
+        documents = _with_matches(documents, stored, into)
+        matches = F.concat(F.coalesce(into, none), matches)
+    return documents.withColumn(into, F.sort_array(F.array_distinct(matches)))
 
 
 def drop_contaminated(
@@ -61,6 +66,36 @@ def _matches(index: Broadcast) -> Column:
     return text_function(lambda texts: index.value.search(texts), MATCHES)("text")
 
 
+def _row_digest() -> Column:
+    """Tells apart texts that share an id, and spreads the copies of one text over a join."""
+    return F.unhex(F.sha2(F.concat_ws(" ", F.xxhash64("doc_id"), "text"), 256))
+
+
+def _stored_matches(documents: DataFrame, index: Broadcast) -> DataFrame:
+    """Each ``match`` in one block with its row's ``digest``; the block is then released."""
+    found = documents.select("doc_id", "text", F.explode(_matches(index)).alias("match"))
+    stored = materialize(found.select(_row_digest().alias("digest"), "match"))
+    index.destroy()
+    return stored
+
+
+def _with_matches(documents: DataFrame, stored: list[DataFrame], into: str) -> DataFrame:
+    """Add each row's stored matches, or null. Only if they are many are the texts shuffled."""
+    matches = reduce(lambda so_far, more: so_far.union(more), stored)
+    digest = spare_name(documents, f"{into}_digest".lower())
+    per_row = matches.groupBy("digest").agg(F.collect_set("match")).toDF(digest, into)
+    if matches.count() <= MAX_BROADCAST_MATCHES:
+        per_row = F.broadcast(per_row)
+    rows = documents.drop(into).withColumn(digest, _row_digest())
+    return rows.join(per_row, digest, "left").drop(digest)
+
+
+def _indexes(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[Broadcast]:
+    for block in _blocks(benchmark, block_bytes):
+        index = PassageIndex(*(column.combine_chunks() for column in block.columns), tolerance)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The different items, dealt by hash into blocks of about ``block_bytes`` of text."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
