@@ -9,9 +9,12 @@ The background is the whole corpus, with its counts scaled down to the size of t
 is left out of the bigram count that predicts it, so that no document gains by being in the target.
 Documents that the models were not fitted on are scored under the full counts.
 
+The vocabulary is every word that occurs at least twice, however large the corpus. The others are
+one unknown word, from which the models learn how likely new words are. Every bigram is counted.
+
 A token's loss is its loss if its bigram were unseen, less a *gain* from the bigram's count. The
-first part needs only per-word tables. Gains of frequent bigrams, which are few and would be the hot
-keys of a join, are broadcast; all others are joined. Nothing is pruned or sampled.
+first part needs only per-word tables. Frequent words and the gains of frequent bigrams, which are
+few and would be the hot keys of a join, are broadcast; all others stay distributed and are joined.
 """
 
 import math
@@ -25,31 +28,36 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gavel.llm.batches import map_batches, map_texts
 from gavel.llm.corpus import mark_listed
 from gavel.llm.model_files import current_version, read_arrays, write_arrays
 from gavel.llm.texts import Runs, offsets_of, words
-from gavel.runtime import materialize
+from gavel.runtime import materialize, small_table
 from gavel.sources.folders import Folder
 
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
+MIN_WORD_COUNT = 2
 # The target model's gain for a token outside and inside the target, and the background model's.
 GAINS = ("outside_gain", "inside_gain", "background_gain")
 
 _TALLIES = "key long, n_target long, n_all long"
+_RARE_WORDS = f"{_TALLIES}, token long"
+_ENCODED = "doc_id long, in_target boolean, text binary, target double, background double"
 _TERMS = "doc_id long, in_target boolean, key long, sums array<double>"
 _TOKENS_PER_TALLY = 1 << 22
 _ROWS_PER_BATCH = 1 << 16
+# ``monotonically_increasing_id`` has the partition above so many bits that count its rows.
+_SERIAL_BITS = 33
 
 
 @dataclass(frozen=True)
 class Modelling:
     """The settings that both models share.
 
-    The vocabulary is the words that occur twice and make up ``min_word_share`` of the corpus, so
-    it has at most the inverse of that many; all others are one unknown word. Likewise, at most the
-    inverse of ``broadcast_share`` bigrams are broadcast, which has no effect on the scores.
+    Words that make up ``min_word_share`` of the corpus are broadcast, and bigrams that make up
+    ``broadcast_share``, so at most the inverse of each share. Neither has an effect on the scores.
     """
 
     min_word_share: float = 1e-6
@@ -59,10 +67,11 @@ class Modelling:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """The word counts of both models, and a distributed table of all their bigram counts."""
+    """Both models' counts: broadcast for frequent words, distributed for the rest and bigrams."""
 
     modelling: Modelling
     unigrams: Broadcast
+    rare_words: DataFrame
     bigrams: DataFrame
 
     @classmethod
@@ -70,16 +79,22 @@ class MatchedModels:
         """The models that were last saved completely in a folder."""
         version = current_version(spark, folder)
         arrays = read_arrays(version)
-        unigrams = _Unigrams(arrays.pop("vocabulary"), arrays.pop("counts"), arrays["prior"])
+        hashes, counts = arrays.pop("vocabulary"), arrays.pop("counts")
+        unigrams = _Unigrams(hashes, counts, arrays["prior"], *arrays.pop("rare_totals", ()))
+        rare_words = small_table(spark, [], StructType.fromDDL(_RARE_WORDS))
+        if unigrams.size > unigrams.first_rare:
+            rare_words = spark.read.schema(_RARE_WORDS).parquet((version / "rare_words").path)
         bigrams = spark.read.schema(_TALLIES).parquet((version / "bigrams").path)
-        return cls(Modelling(**arrays), spark.sparkContext.broadcast(unigrams), bigrams)
+        return cls(Modelling(**arrays), spark.sparkContext.broadcast(unigrams), rare_words, bigrams)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Keep the models beyond this application, as the folder's next version."""
         unigrams = self.unigrams.value
         arrays = {"vocabulary": unigrams.vocabulary.to_numpy(), "counts": unigrams.counts}
+        arrays["rare_totals"] = unigrams.rare_totals
 
         def write(version: Folder) -> None:
+            self.rare_words.write.parquet((version / "rare_words").path)
             self.bigrams.write.parquet((version / "bigrams").path)
             write_arrays(version, arrays | asdict(self.modelling))
 
@@ -101,14 +116,14 @@ def cross_entropy_difference(
     same, and every score is 0. No rows give no rows, and other columns are ignored.
     """
     texts = mark_listed(_texts(documents), target_ids, "in_target")
-    return _score(texts, _fit(texts, modelling), left_out=1)
+    return _score(*_fit(texts, modelling), left_out=1)
 
 
 def fit_matched_models(
     documents: DataFrame, target_ids: DataFrame, modelling: Modelling = Modelling()
 ) -> MatchedModels:
     """The models of ``cross_entropy_difference``, counted once for use on other documents."""
-    models = _fit(mark_listed(_texts(documents), target_ids, "in_target"), modelling)
+    _, models = _fit(mark_listed(_texts(documents), target_ids, "in_target"), modelling)
     return replace(models, bigrams=materialize(models.bigrams))
 
 
@@ -118,30 +133,51 @@ def score_new_documents(documents: DataFrame, models: MatchedModels) -> DataFram
     Odd rows fare as they do there. A score does not depend on the other documents given, so scores
     of different batches can be compared, and copies do not make each other likely.
     """
-    return _score(_texts(documents).withColumn("in_target", F.lit(False)), models, left_out=0)
+    texts = _texts(documents).withColumn("in_target", F.lit(False))
+    return _score(_encode(texts, models.unigrams, models.rare_words), models, left_out=0)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text")
 
 
-def _fit(texts: DataFrame, modelling: Modelling) -> MatchedModels:
-    unigrams = texts.sparkSession.sparkContext.broadcast(_fit_unigrams(texts, modelling))
-    bigrams = _count(texts, lambda batch: unigrams.value.bigrams(batch))
-    return MatchedModels(modelling, unigrams, bigrams)
+def _fit(texts: DataFrame, modelling: Modelling) -> tuple[DataFrame, MatchedModels]:
+    """The encoded texts, and the models counted from them."""
+    frequent, rare_words = _fit_unigrams(texts, modelling)
+    unigrams = texts.sparkSession.sparkContext.broadcast(frequent)
+    encoded = _encode(texts, unigrams, rare_words)
+    bigrams = _count(encoded, lambda batch: unigrams.value.bigrams(batch))
+    return encoded, MatchedModels(modelling, unigrams, rare_words, bigrams)
+
+
+def _encode(texts: DataFrame, unigrams: Broadcast, rare_words: DataFrame) -> DataFrame:
+    """Store each ``text`` as its tokens, with both models' bits if all its bigrams were unseen."""
+    # Texts that share a digest are only handed some words that they do not need.
+    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
+    wanted = map_texts(
+        texts.select("digest", "text"), partial(_other_words, unigrams), "digest long, key long"
+    )
+    per_text = (
+        wanted.join(rare_words, "key")
+        .repartition("digest")
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("key", "token", "n_target", "n_all")).alias("rare_words"))
+    )
+    supplied = texts.join(per_text, "digest", "left")
+    return materialize(map_texts(supplied, partial(_encoded, unigrams), _ENCODED))
 
 
-def _score(texts: DataFrame, models: MatchedModels, left_out: int) -> DataFrame:
+def _score(encoded: DataFrame, models: MatchedModels, left_out: int) -> DataFrame:
     """Each document's losses, with ``left_out`` occurrences taken off the count of each bigram."""
-    context, unigrams = texts.sparkSession.sparkContext, models.unigrams
+    context, unigrams = encoded.sparkSession.sparkContext, models.unigrams
     # A bigram has no gain once its only occurrence is left out.
-    counts = models.bigrams.where(F.col("n_all") > left_out)
+    counts = _with_word_counts(models.bigrams.where(F.col("n_all") > left_out), models)
     schema = ", ".join(["key long, n_all long", *(f"{name} float" for name in GAINS)])
     gains = materialize(map_batches(counts, partial(_gains, unigrams, left_out), schema))
     is_frequent = F.col("n_all") >= unigrams.value.n_tokens * models.modelling.broadcast_share
     frequent = context.broadcast(_GainTable(gains.where(is_frequent).drop("n_all").toArrow()))
 
-    terms = map_texts(texts, partial(_terms, unigrams, frequent), _TERMS)
+    terms = map_texts(encoded, partial(_terms, unigrams, frequent), _TERMS)
     totals = (
         terms.join(gains.where(~is_frequent), "key", "left")
         .groupBy("doc_id")
@@ -160,39 +196,93 @@ def _score(texts: DataFrame, models: MatchedModels, left_out: int) -> DataFrame:
     )
 
 
+def _with_word_counts(bigrams: DataFrame, models: MatchedModels) -> DataFrame:
+    """Add the counts of each bigram's second word if it is a rare one, and zeros otherwise."""
+    unigrams = models.unigrams.value
+    word = F.col("key") % unigrams.size
+    # A negative token matches no word, and taking it from the key spreads these rows evenly.
+    token = F.when(word >= unigrams.first_rare, word).otherwise(-1 - F.col("key"))
+    rare = models.rare_words.selectExpr("token", "n_target AS word_target", "n_all AS word_all")
+    return bigrams.withColumn("token", token).join(rare, "token", "left").drop("token").fillna(0)
+
+
 class _Unigrams:
-    """The vocabulary and its counts. Arrays have a target row and a background row."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, prior: float):
-        self.vocabulary, self.counts = pd.Index(hashes), counts
-        self._size = counts.shape[1]
-        n_target, self.n_tokens = counts.sum(axis=1).tolist()
-        self._scale = n_target / max(self.n_tokens, 1)
-        matched = counts * [[1], [self._scale]]
-        self._mass = prior * (matched + 1) / (n_target + self._size)
-        self._word_loss, self._context_loss = -np.log2(self._mass), np.log2(matched + prior)
-
-    def bigrams(self, texts: pa.Array) -> Runs:
-        """A key for each token and the one before it; a boundary starts and ends each text."""
+    """The frequent words and their counts. Arrays have a target row and a background row.
+
+    Of the rare words, whose tokens begin at ``first_rare``, it knows only the number and how often
+    they occur altogether.
+    """
+
+    def __init__(
+        self,
+        hashes: np.ndarray,
+        counts: np.ndarray,
+        prior: float,
+        n_rare: int = 0,
+        rare_in_target: int = 0,
+        rare_in_all: int = 0,
+    ):
+        self.vocabulary, self.counts, self._prior = pd.Index(hashes), counts, prior
+        self.rare_totals = (n_rare, rare_in_target, rare_in_all)
+        self.first_rare = counts.shape[1]
+        self.size = self.first_rare + int(n_rare)
+        if self.size**2 > 2**63:
+            raise OverflowError(f"Pairs of {self.size} different words do not fit a 64-bit key.")
+        self._n_target, self.n_tokens = (counts.sum(axis=1) + self.rare_totals[1:]).tolist()
+        self._scale = self._n_target / max(self.n_tokens, 1)
+        self._losses = self._unseen_losses(counts)
+
+    def encode(self, texts: pa.Array, rare_words: pa.StructArray) -> tuple[Runs, np.ndarray]:
+        """Each text's tokens up to a final boundary, and its bits if no bigram had a count."""
         hashes = words(texts)
-        places = self.vocabulary.get_indexer(hashes.values.view(np.int64))
+        keys = hashes.values.view(np.int64)
+        places = self.vocabulary.get_indexer(keys)
         tokens = np.where(places < 0, UNKNOWN, places + FIRST_WORD)
-        tokens = np.insert(tokens, hashes.offsets[1:], BOUNDARY)
-        return Runs(np.roll(tokens, 1) * self._size + tokens, offsets_of(hashes.lengths + 1))
-
-    def unseen_losses(self, keys: np.ndarray) -> np.ndarray:
-        """Both models' bits for bigrams that have no count."""
-        previous, word = np.divmod(keys, self._size)
-        return self._context_loss.take(previous, axis=1) + self._word_loss.take(word, axis=1)
+        losses = self._losses.take(tokens, axis=1)
+
+        rare_keys, rare_tokens, *counts = (field.to_numpy() for field in rare_words.flatten())
+        rare_keys, firsts = np.unique(rare_keys, return_index=True)
+        others = np.flatnonzero(places < 0)
+        found = pd.Index(rare_keys).get_indexer(keys[others])
+        known, rows = others[found >= 0], firsts[found[found >= 0]]
+        tokens[known] = rare_tokens[rows]
+        losses[:, known] = self._unseen_losses(np.stack(counts).take(rows, axis=1))
+
+        ends, offsets = hashes.offsets[1:], offsets_of(hashes.lengths + 1)
+        tokens = np.insert(tokens.astype(np.uint32), ends, BOUNDARY)
+        losses = np.insert(losses, ends, self._losses[:, [BOUNDARY]], axis=1)
+        return Runs(tokens, offsets), np.add.reduceat(losses, offsets[:-1], axis=1)
+
+    def bigrams(self, encoded: pa.Array) -> Runs:
+        """A key for each token and the one before it; a boundary starts and ends each text."""
+        texts = encoded.to_pylist()
+        tokens = np.frombuffer(b"".join(texts), np.uint32)
+        offsets = offsets_of([len(text) // tokens.itemsize for text in texts])
+        return Runs(np.roll(tokens, 1).astype(np.int64) * self.size + tokens, offsets)
 
     def gains(
-        self, keys: np.ndarray, n_target: np.ndarray, n_all: np.ndarray, left_out: int
+        self,
+        keys: np.ndarray,
+        n_target: np.ndarray,
+        n_all: np.ndarray,
+        word_target: np.ndarray,
+        word_all: np.ndarray,
+        left_out: int,
     ) -> np.ndarray:
-        """The ``GAINS`` in bits of bigrams with these counts."""
+        """The ``GAINS`` in bits of bigrams with these counts, and those of their rare words."""
         inside = np.maximum(n_target - left_out, 0)
         others = np.stack([n_target, inside, (n_all - left_out) * self._scale])
-        mass = self._mass.take(keys % self._size, axis=1)[[0, 0, 1]]
-        return (np.log1p(others / mass) / math.log(2)).astype(np.float32)
+        word = keys % self.size
+        frequent = self.counts.take(word, axis=1, mode="clip")
+        mass = self._mass(np.where(word < self.first_rare, frequent, [word_target, word_all]))
+        return (np.log1p(others / mass[[0, 0, 1]]) / math.log(2)).astype(np.float32)
+
+    def _mass(self, counts: np.ndarray) -> np.ndarray:
+        return self._prior * (counts * [[1], [self._scale]] + 1) / (self._n_target + self.size)
+
+    def _unseen_losses(self, counts: np.ndarray) -> np.ndarray:
+        """What a token adds to unseen bigrams: once as their context, and once as their word."""
+        return np.log2((counts * [[1], [self._scale]] + self._prior) / self._mass(counts))
 
 
 class _GainTable:
@@ -203,15 +293,34 @@ class _GainTable:
         self.gains = np.pad(np.stack([table[name].to_numpy() for name in GAINS]), ((0, 0), (0, 1)))
 
 
-def _fit_unigrams(texts: DataFrame, modelling: Modelling) -> _Unigrams:
+def _fit_unigrams(texts: DataFrame, modelling: Modelling) -> tuple[_Unigrams, DataFrame]:
+    """The frequent words of the vocabulary, and a distributed table of all its other words."""
     counts = materialize(_count(texts, words))
-    n_words = counts.selectExpr("nvl(sum(n_target), 0)", "nvl(sum(n_all), 0)").first()
+    sums = ("nvl(sum(n_target), 0)", "nvl(sum(n_all), 0)")
+    n_words = counts.selectExpr(*sums).first()
     n_texts = texts.selectExpr("count_if(in_target)", "count(*)").first()
-    least = max(2, n_words[1] * modelling.min_word_share)
-    vocabulary = counts.where(F.col("n_all") >= least).toArrow().sort_by("key")
-    known = np.stack([vocabulary["n_target"].to_numpy(), vocabulary["n_all"].to_numpy()])
-    table = np.column_stack([np.array(n_words) - known.sum(axis=1), n_texts, known])
-    return _Unigrams(vocabulary["key"].to_numpy(), table, modelling.prior)
+    vocabulary = counts.where(F.col("n_all") >= MIN_WORD_COUNT)
+    is_frequent = F.col("n_all") >= n_words[1] * modelling.min_word_share
+    frequent = vocabulary.where(is_frequent).toArrow().sort_by("key")
+    rare = vocabulary.where(~is_frequent)
+    n_rare, *in_rare = rare.selectExpr("count(*)", *sums).first()
+    known = np.stack([frequent["n_target"].to_numpy(), frequent["n_all"].to_numpy()])
+    table = np.column_stack([np.array(n_words) - known.sum(axis=1) - in_rare, n_texts, known])
+    unigrams = _Unigrams(frequent["key"].to_numpy(), table, modelling.prior, n_rare, *in_rare)
+    return unigrams, _numbered(rare, unigrams.first_rare)
+
+
+def _numbered(rows: DataFrame, first: int) -> DataFrame:
+    """Add a ``token`` that counts the rows from ``first``; only partition sizes are collected."""
+    stored = materialize(rows.withColumn("token", F.monotonically_increasing_id()))
+    stored = stored.withColumn("part", F.shiftright("token", _SERIAL_BITS))
+    shifts = []
+    for part, size in sorted(stored.groupBy("part").count().collect()):
+        shifts.append((part, first - (part << _SERIAL_BITS)))
+        first += size
+    shifts = small_table(rows.sparkSession, shifts, StructType.fromDDL("part long, shift long"))
+    shifted = stored.join(F.broadcast(shifts), "part")
+    return shifted.selectExpr(*rows.columns, "token + shift AS token")
 
 
 def _count(texts: DataFrame, keys_of) -> DataFrame:
@@ -246,6 +355,25 @@ def _per_token(flags: pa.Array, tokens: Runs) -> np.ndarray:
     return np.repeat(flags.to_numpy(zero_copy_only=False), tokens.lengths)
 
 
+def _other_words(
+    unigrams: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each word that is not frequent, with the ``digest`` of its text."""
+    for batch in batches:
+        hashes = words(batch["text"])
+        places = unigrams.value.vocabulary.get_indexer(hashes.values.view(np.int64))
+        other = hashes.where(places < 0)
+        digests = batch["digest"].take(other.owners())
+        yield pa.record_batch({"digest": digests, "key": other.values.view(np.int64)})
+
+
+def _encoded(unigrams: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens, losses = unigrams.value.encode(batch["text"], batch["rare_words"].flatten())
+        columns = [batch["doc_id"], batch["in_target"], tokens.to_binary(), *losses]
+        yield pa.record_batch(columns, ["doc_id", "in_target", "text", "target", "background"])
+
+
 def _gains(
     unigrams: Broadcast, left_out: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -262,9 +390,10 @@ def _terms(
         keys = unigrams.value.bigrams(batch["text"])
         places = frequent.value.keys.get_indexer(keys.values)
         outside, inside, background = frequent.value.gains.take(places, axis=1)
-        losses = unigrams.value.unseen_losses(keys.values)
-        losses -= [np.where(_per_token(batch["in_target"], keys), inside, outside), background]
-        sums = np.column_stack([keys.lengths, *np.add.reduceat(losses, keys.offsets[:-1], axis=1)])
+        gains = [np.where(_per_token(batch["in_target"], keys), inside, outside), background]
+        losses = np.stack([batch["target"].to_numpy(), batch["background"].to_numpy()])
+        losses -= np.add.reduceat(gains, keys.offsets[:-1], axis=1, dtype=np.float64)
+        sums = np.column_stack([keys.lengths, *losses])
 
         texts = batch.select(["doc_id", "in_target"])
         # A negative key matches no bigram, and taking it from the id spreads these rows evenly.

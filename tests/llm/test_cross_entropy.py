@@ -20,8 +20,7 @@ from tests.llm.builders import ODD_TEXTS, documents, junk, prose, table, with_cl
 
 def scores_of(rows, target_ids, modelling, new_rows=()):
     frequencies = Counter(word for _, text in rows for word in words_of(text))
-    least = max(2, frequencies.total() * modelling.min_word_share)
-    vocabulary = {word for word, count in frequencies.items() if count >= least}
+    vocabulary = {word for word, count in frequencies.items() if count >= 2}
 
     def bigrams(text):
         known = [word if word in vocabulary else "an unknown word" for word in words_of(text)]
@@ -68,6 +67,16 @@ def test_losses_are_exact_however_much_of_the_model_is_broadcast(unbroadcast, br
     assert scores == scores_of(rows, set(range(0, 99, 2)), modelling)
 
 
+@pytest.mark.parametrize("min_word_share", [0.0, 0.01, 1.0])
+def test_words_seen_twice_are_told_apart_however_small_their_share(unbroadcast, min_word_share):
+    rows = list(enumerate(["liked", "liked", "other", "other", "once", prose("filler", 2000)]))
+    modelling = Modelling(min_word_share=min_word_share)
+    found = cross_entropy_difference(documents(unbroadcast, rows), ids(unbroadcast, [0]), modelling)
+    scores = {row[0]: row[1:] for row in tuples(found)}
+    assert scores[1][-1] < scores[2][-1]
+    assert scores == scores_of(rows, {0}, modelling)
+
+
 def test_documents_like_the_target_score_lowest_even_outside_it(spark):
     rows = documents(spark, [prose(key, lang=["xa", "xb"][key % 2]) for key in range(300)])
     scores = cross_entropy_difference(rows, ids(spark, range(0, 200, 2))).where("doc_id >= 200")
