@@ -43,7 +43,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that quote an item of the corpus's benchmark; null and empty texts stay."""
+    """Drop the rows that quote an item of the corpus's benchmark; null and empty texts stay.
+
+    A long excerpt counts too, as removing common lines can leave just the ends of a quotation.
+    """
     return decontamination.drop_contaminated(docs, Corpus(spark, sf_dir).read("benchmark"))
 
 

@@ -33,6 +33,8 @@ class WindowHasher:
         The embedding's proven bound is far too loose to set this by, so it is measured: on windows
         of different words, with random substitutions, insertions and deletions.
         """
+        if not edits:
+            return cls(width, range(1))
         pairs = _edited_windows(width, min(edits, width - 1))
         walks = 0
         while len(pairs) > (1 - recall) * TRIALS:

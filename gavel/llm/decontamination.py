@@ -1,4 +1,4 @@
-"""Finding the documents that quote a benchmark item, word for word or with some words edited.
+"""Finding the documents that quote a benchmark item or a long part of it, even with some edits.
 
 The items travel to the documents, a bounded block at a time, so an item that is quoted everywhere
 burdens no task more than another. Each block beyond the first leaves only its matches in the shared
@@ -18,10 +18,12 @@ from gavel.llm.batches import spare_name, text_function
 from gavel.llm.passage_search import MATCHES, PassageIndex, Tolerance
 from gavel.runtime import materialize
 
-# The index of this much item text takes about 60 MB in each Python worker.
+# The index of this much item text takes over 100 MB in each Python worker, mostly for excerpts.
 BLOCK_BYTES = 1 << 20
 # A stored match has 64 bytes.
 MAX_BROADCAST_MATCHES = 250_000
+# So many words in a row are hardly ever shared by chance.
+EXCERPT_WORDS = 13
 
 
 def find_contamination(
@@ -30,6 +32,7 @@ def find_contamination(
     tolerance: Tolerance = Tolerance(),
     block_bytes: int = BLOCK_BYTES,
     into: str = "matches",
+    excerpt_words: int | None = EXCERPT_WORDS,
 ) -> DataFrame:
     """Add to each row the benchmark items that its text holds, as an array column named ``into``.
 
@@ -37,12 +40,16 @@ def find_contamination(
     word ``edits``, and the ``first_word`` and ``n_words`` of the closest copy, the earliest one
     among equals. Each ``block_bytes`` of item text take one pass over the documents.
 
+    A text also holds an item if it has ``excerpt_words`` of its words in a row, or a copy within
+    the tolerance of one of its lines that has at least as many. The match is then the whole item's
+    closest copy around that excerpt, in which missing words are edits. None asks for whole items.
+
     Texts of any length are searched whole. Null texts and those without words, on either side,
     match nothing. Repeated items count once, and an item without an id is reported with a null one.
     Each document row is searched by itself, whatever its id, and a column named ``into`` is
     replaced. An empty benchmark gives empty arrays, and no documents give no rows.
     """
-    indexes = _indexes(benchmark, tolerance, block_bytes)
+    indexes = _indexes(benchmark, tolerance, block_bytes, excerpt_words)
     none = F.array().cast(MATCHES)
     if (first := next(indexes, None)) is None:
         return documents.withColumn(into, none)
@@ -54,11 +61,16 @@ def find_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    excerpt_words: int | None = EXCERPT_WORDS,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
     matches = spare_name(documents, "matches")
-    found = find_contamination(documents, benchmark, tolerance, into=matches)
+    found = find_contamination(
+        documents, benchmark, tolerance, into=matches, excerpt_words=excerpt_words
+    )
     return found.where(F.size(matches) == 0).drop(matches)
 
 
@@ -90,9 +102,12 @@ def _with_matches(documents: DataFrame, stored: list[DataFrame], into: str) -> D
     return rows.join(per_row, digest, "left").drop(digest)
 
 
-def _indexes(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[Broadcast]:
+def _indexes(
+    benchmark: DataFrame, tolerance: Tolerance, block_bytes: int, excerpt_words: int | None
+) -> Iterator[Broadcast]:
     for block in _blocks(benchmark, block_bytes):
-        index = PassageIndex(*(column.combine_chunks() for column in block.columns), tolerance)
+        item_ids, texts = (column.combine_chunks() for column in block.columns)
+        index = PassageIndex(item_ids, texts, tolerance, excerpt_words)
         yield benchmark.sparkSession.sparkContext.broadcast(index)
 
 

@@ -3,6 +3,8 @@
 Every passage is covered by windows of nearly its own length, or of a fraction of it if it is long.
 Every window of a text is hashed like them, and where a hash agrees, the edit distance between the
 whole passage and the text around that window decides.
+
+An item is one passage. Where excerpts count, its long lines and its runs of words are passages too.
 """
 
 from collections import defaultdict
@@ -11,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gavel.llm.batches import records
 from gavel.llm.cgk import WindowHasher
-from gavel.llm.texts import GOLDEN, Runs, distinct, folded_words, portions, ranges
+from gavel.llm.texts import GOLDEN, Runs, distinct, folded_words, offsets_of, portions, ranges
 
 MATCHES = "array<struct<item_id: long, edits: long, first_word: long, n_words: long>>"
 # Window widths rise by about a quarter, so that a few of them fit all passages closely.
@@ -44,30 +47,51 @@ class Tolerance:
 
 
 class PassageIndex:
-    """Passages by the hashes of their windows. Case and punctuation are ignored."""
+    """Items by the hashes of their passages' windows. Case and punctuation are ignored.
+
+    With ``excerpt_words``, an item is also found by any so many of its words in a row, and by a
+    copy within the tolerance of any of its lines that has at least as many.
+    """
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, tolerance: Tolerance):
+    def __init__(
+        self,
+        item_ids: pa.Array,
+        texts: pa.Array,
+        tolerance: Tolerance,
+        excerpt_words: int | None = None,
+    ):
+        if excerpt_words is not None and excerpt_words < 1:
+            raise ValueError("excerpt_words must be positive, or None for whole items only.")
+        whole = folded_words(texts)
+        starts, lengths, editable = _passages(texts, whole, excerpt_words)
         self._item_ids = item_ids
-        self._words = folded_words(texts)
-        self._max_edits = self._words.lengths * tolerance.max_edit_percent // 100
-        by_width = defaultdict(list)
-        for item, length in enumerate(self._words.lengths.tolist()):
-            if length:
+        self._items = np.concatenate([np.arange(len(whole)), whole.owners()[starts[len(whole) :]]])
+        self._places_in_item = starts - whole.offsets[self._items]
+        self._words = Runs(whole.values[ranges(starts, lengths)], offsets_of(lengths))
+        self._max_edits = lengths * editable * tolerance.max_edit_percent // 100
+        by_kind = defaultdict(list)
+        for passage, length in enumerate(lengths.tolist()):
+            if not editable[passage]:
+                by_kind[length, False].append(passage)
+            elif length:
                 parts = -(-length // (WIDTHS[-1] * 5 // 4))
-                by_width[max(width for width in WIDTHS if width <= length // parts)].append(item)
+                width = max(width for width in WIDTHS if width <= length // parts)
+                by_kind[width, True].append(passage)
         self._tables = [
-            _WindowTable(width, np.array(items), self._words, self._max_edits, tolerance.recall)
-            for width, items in by_width.items()
+            _WindowTable(width, np.array(passages), self._words, self._max_edits, tolerance.recall)
+            for (width, _), passages in by_kind.items()
         ]
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, its closest copy of every passage that it holds, as ``MATCHES``."""
+        """For each text, its closest copy of every item that it holds, as ``MATCHES``.
+
+        Edits are always those of the whole item, so around an excerpt they may pass the tolerance.
+        """
         words = folded_words(texts)
-        owners, items, starts = self._candidates(words)
-        edits, first, end = self._verify(words, owners, items, starts)
-        found = np.flatnonzero(edits <= self._max_edits[items])
-        found = found[np.lexsort((first[found], edits[found], items[found], owners[found]))]
-        found = found[np.diff(owners[found] * len(self._words) + items[found], prepend=-1) != 0]
+        owners, items, (edits, first, end) = self._copies(words)
+        found = np.lexsort((first, edits, items, owners))
+        pairs = owners[found] * len(self._item_ids) + items[found]
+        found = found[np.diff(pairs, prepend=-1) != 0]
         matches = records(
             item_id=self._item_ids.take(items[found]),
             edits=edits[found],
@@ -77,6 +101,21 @@ class PassageIndex:
         per_text = np.searchsorted(owners[found], np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), matches)
 
+    def _copies(self, words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and the whole item's alignment, wherever one of its passages is verified."""
+        owners, passages, starts = self._candidates(words)
+        aligned = self._verify(words, owners, passages, starts)
+        close = aligned[0] <= self._max_edits[passages]
+        whole = close & (passages < len(self._item_ids))
+        starts = (aligned[1] - self._places_in_item[passages]) // _STRIDE * _STRIDE
+        excerpts = np.stack([owners, self._items[passages], starts])[:, close & ~whole]
+        excerpts = np.unique(excerpts, axis=1)
+        return (
+            np.concatenate([owners[whole], excerpts[0]]),
+            np.concatenate([passages[whole], excerpts[1]]),
+            np.concatenate([aligned[:, whole], self._verify(words, *excerpts)], axis=1),
+        )
+
     def _candidates(self, words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, passage and about where it would start, for each place where hashes agree."""
         pairs = _pair_hashes(words.values)
@@ -126,7 +165,7 @@ class _WindowTable:
         order = np.argsort(keys, axis=None)
         self._keys, self._windows = keys.ravel()[order], order // keys.shape[1]
         self._known_keys = _Sieve(self._keys)
-        self._known_pairs = _Sieve(_pair_hashes(windows).ravel())
+        self._known_pairs = _Sieve(distinct(_pair_hashes(windows).ravel()))
 
     def collisions(
         self, words: Runs, pairs: np.ndarray
@@ -172,6 +211,27 @@ class _Sieve:
         return self._present.take((hashes >> self._shift).view(np.int64))
 
 
+def _passages(
+    texts: pa.Array, whole: Runs, excerpt_words: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's start among the items' words, its length, and whether a copy may be edited.
+
+    The whole items come first, then their long lines, then their runs of ``excerpt_words``.
+    """
+    starts, lengths, n_runs = [whole.offsets[:-1]], [whole.lengths], 0
+    if excerpt_words:
+        by_item = pc.split_pattern(texts.fill_null(""), "\n")
+        lines = folded_words(by_item.flatten())
+        of_item = whole.lengths[pc.list_parent_indices(by_item).to_numpy()]
+        long = (lines.lengths >= excerpt_words) & (lines.lengths < of_item)
+        runs = np.where(whole.lengths > excerpt_words, whole.lengths - excerpt_words + 1, 0)
+        n_runs = runs.sum()
+        starts += [lines.offsets[:-1][long], ranges(whole.offsets[:-1], runs)]
+        lengths += [lines.lengths[long], np.full(n_runs, excerpt_words)]
+    starts, lengths = np.concatenate(starts), np.concatenate(lengths)
+    return starts, lengths, np.arange(len(starts)) < len(starts) - n_runs
+
+
 def _pair_hashes(words: np.ndarray) -> np.ndarray:
     return words[..., :-1] * GOLDEN + words[..., 1:]
 

@@ -28,6 +28,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, corpus), "doc_id", "length", "sequence_id") == expected
 
 
+def test_quotations_that_lose_their_inner_lines_are_not_packed(spark, tmp_path):
+    item = "\n".join([prose("first", 6), prose("inner", 30), prose("last", 13)])
+    texts = {key: f"{prose(key)} {item} {prose(-key)}" for key in (1, 2, 3)} | {4: prose(4)}
+    rows = [{"doc_id": key, "text": text, "lang": "xa"} for key, text in texts.items()]
+    corpus = write_corpus(tmp_path, documents=rows, benchmark=[{"item_id": 1, "text": item}])
+    assert column(corpus_pipeline.run(spark, corpus), "doc_id") == [4]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_hands_on_its_columns(spark, odd_corpus, name, stage):
     stored = Corpus(spark, odd_corpus).read("documents")
