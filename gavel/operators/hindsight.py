@@ -29,7 +29,8 @@ def competition_at_listing(cohort: DataFrame, market: Market) -> DataFrame:
     prices = materialize(quantiles.distribution(offers.union(probes), MOMENT, "value", "offers"))
     markets = materialize(signals.summarise_competition(prices, MOMENT))
     popularity = history.item_counts(newcomers)
-    ranked = lookup(newcomers, prices, [*MOMENT, "value"], "left", counts=popularity)
+    # Salting by item would repeat every price of a popular item once per salt.
+    ranked = lookup(newcomers, prices, [*MOMENT, "value"], "left")
     return lookup(ranked, markets, MOMENT, counts=popularity).selectExpr(
         "auction_id",
         "item_id",
