@@ -60,7 +60,7 @@ def store_entries(store: MarketStore, parsed: DataFrame, load_id: str | None = N
     run_together(
         store.spark,
         lambda: store.listings.insert_absent(listings, extent, load_id),
-        lambda: store.sightings.insert_absent(polls.distinct_sightings(entries), extent, load_id),
+        lambda: store.sightings.insert_absent(entries, extent, load_id, polls.distinct_sightings),
     )
     return extent
 
@@ -129,7 +129,8 @@ def _insert_listings(
 
 
 def _insert_sightings(store: MarketStore, feed: DataFrame, extent: Extent) -> None:
-    store.sightings.insert_absent(polls.distinct_sightings(polls.usable_rows(feed)), extent)
+    usable = polls.usable_rows(feed)
+    store.sightings.insert_absent(usable, extent, find_absent=polls.distinct_sightings)
 
 
 def _quarantine(store: MarketStore, feed: DataFrame, extent: Extent) -> None:

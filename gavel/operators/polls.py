@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gavel import schemas
 from gavel.functions import money
 from gavel.operators.selection import first_per_key
+from gavel.runtime import spread
 
 REQUIRED_FIELDS = ("auction_id", "item_id", "bid", "buyout", "quantity", "time_left")
 OPTIONAL_FIELDS = ("item_rand", "item_seed")
@@ -67,9 +68,18 @@ def first_sightings(usable: DataFrame, order: Sequence[str] = POLL_ORDER) -> Dat
     return first.select(*listing_fields(), F.col("seen_at").alias("first_seen"))
 
 
-def distinct_sightings(usable: DataFrame) -> DataFrame:
-    """Every pair of auction and poll, once."""
-    return usable.select(schemas.SIGHTINGS.names).distinct()
+def distinct_sightings(usable: DataFrame, logged: DataFrame | None = None) -> DataFrame:
+    """Every pair of auction and poll that is not ``logged``, once.
+
+    One shuffle drops both the copies and the logged pairs. It keeps an auction's sightings
+    together, which makes them smaller to store and cheaper to count.
+    """
+    key = schemas.SIGHTINGS.names
+    pairs = usable.selectExpr(*key, "true AS is_new")
+    if logged is not None:
+        pairs = pairs.union(logged.selectExpr(*key, "false AS is_new"))
+    pairs = spread(pairs, ["auction_id"]).groupBy(key).agg(F.bool_and("is_new").alias("is_new"))
+    return pairs.where("is_new").select(key)
 
 
 def earlier_sightings(listings: DataFrame, usable: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for running jobs: shared scratch space, lineage cuts, caching and concurrent steps."""
 
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -22,6 +23,7 @@ from gavel.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
+ROWS_PER_TASK = 1_000_000
 WORKER_ARCHIVE = "gavel-workers.zip"
 
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -94,6 +96,17 @@ def across_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition a scan by ``keys`` into as many tasks as its rows need; a small one stays as it is.
+
+    Spark merges shuffle partitions by their compressed size. Narrow rows compress so well that a
+    task would be left to sort or group ten million of them.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: measured for a scan, and an upper guess for most else."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -6,7 +6,7 @@ stretch those over all the days in between.
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +23,20 @@ MAX_RANGES = 64
 
 
 def extent_of(rows: DataFrame, id_column: str, time_column: str) -> Extent:
-    """Measure a batch: the times that it has in each hour, and the ids that it has on each day."""
+    """Measure a batch: its times in each unbroken run of hours, and its ids on each day.
+
+    A range per hour would make the filter of a long batch many times dearer than the scan itself.
+    """
     bounds = (F.struct(F.min(name), F.max(name)) for name in (id_column, time_column))
     hours = rows.groupBy(times.hour_start(time_column)).agg(*bounds).collect()
-    ids_by_day = defaultdict(list)
-    for hour, ids, _ in hours:
+    ids_by_day, runs_by_last_hour = defaultdict(list), {}
+    for hour, ids, period in sorted(hours):
         ids_by_day[hour.date()] += ids
+        start, _ = runs_by_last_hour.pop(hour - timedelta(hours=1), period)
+        runs_by_last_hour[hour] = start, period[1]
     return {
         id_column: merged((min(ids), max(ids)) for ids in ids_by_day.values()),
-        time_column: merged(tuple(period) for _, _, period in hours),
+        time_column: merged(runs_by_last_hour.values()),
     }
 
 

@@ -10,6 +10,7 @@ keeps showing the table as it was when it was read. A table must have one writer
 """
 
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -94,13 +95,19 @@ class Table:
         return self._restrict(rows.drop("load_id"), within)
 
     def insert_absent(
-        self, rows: DataFrame, within: Extent | None = None, load_id: str | None = None
+        self,
+        rows: DataFrame,
+        within: Extent | None = None,
+        load_id: str | None = None,
+        find_absent: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         """Append those of ``rows``, which hold each key once, whose key is new to the table.
 
         ``within`` is an extent that covers ``rows``. A deleted key comes back only by an upsert.
+        Rows that repeat keys need a ``find_absent``, which picks from them given the stored keys.
         """
-        absent = rows.join(self.read(within).select(self.key), self.key, "anti")
+        stored = self.read(within).select(self.key)
+        absent = find_absent(rows, stored) if find_absent else rows.join(stored, self.key, "anti")
         self._write_rows(self._current(), _with_load_id(absent, load_id), _is_bulk(within))
 
     def replace(self, rows: DataFrame) -> None:

@@ -29,11 +29,13 @@ def replay_rows(
     spark = archive.sparkSession
     outbox, inbox, progress = (Folder(spark, scratch_folder(spark)) for _ in range(3))
     numbered = archive.withColumn("delivery", _delivery_number(archive, order, deliveries))
-    numbered.write.mode("append").partitionBy("delivery").parquet(outbox.path)
-    for number in range(deliveries):
-        for name in outbox.glob(f"delivery={number}"):
-            (outbox / name).move_to(inbox / name)
-            job(landing.watch_rows(spark, inbox.path, archive.schema), progress.path)
+    # One partitioned write would sort the whole archive, which costs more than a scan per delivery.
+    for (number,) in sorted(numbered.select("delivery").dropna().distinct().collect()):
+        name = f"delivery={number}"
+        rows = numbered.where(F.col("delivery") == number).drop("delivery")
+        rows.write.parquet((outbox / name).path)
+        (outbox / name).move_to(inbox / name)
+        job(landing.watch_rows(spark, inbox.path, archive.schema), progress.path)
 
 
 def replay_files(

@@ -90,7 +90,7 @@ def _follow_auctions(store: MarketStore, usable: DataFrame, extent: Extent, batc
     A row notes the batch that last changed it, so a replay leaves it alone.
     """
     counted, states = store.table(specs.COUNTED_SIGHTINGS), store.table(specs.AUCTION_STATES)
-    counted.insert_absent(polls.distinct_sightings(usable), extent, batch_id)
+    counted.insert_absent(usable, extent, batch_id, polls.distinct_sightings)
     new_counts = history.sighting_counts(counted.loaded_by(batch_id, extent))
     arrived = polls.first_sightings(usable).join(new_counts, "auction_id")
     values = F.struct([name for name in schemas.LISTINGS.names if name != "auction_id"])
