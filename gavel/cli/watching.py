@@ -37,7 +37,9 @@ COUNTING_FEED_JOBS = {"listing-outcomes": views.update_listing_outcomes}
 def watch_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Load JSON snapshots into the store as they land."""
     stream = landing.watch_files(spark, args.landing, args.max_files)
-    _run(stream, _load_step(partial(loads.snapshot_load, folder=args.landing), spark, args), args)
+    step = _load_step(partial(loads.snapshot_load, folder=args.landing), spark, args)
+    with landing.direct_lookups(spark, args.landing):
+        _run(stream, step, args)
 
 
 @commands.declare(STORE, *STREAM, BACKFILL)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql.types import StructType
 
 from gavel import schemas
 from gavel.functions import times
-from gavel.runtime import across_cores, ship_library, small_table
+from gavel.runtime import across_cores, estimated_bytes, session_setting, ship_library, small_table
 from gavel.sources import task_files
 from gavel.sources.folders import Folder
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 # By default Spark ignores a file that is a week older than the newest, as one that was moved is.
 _ANY_AGE = "100000d"
+_BYTES_PER_TASK = 1 << 23
+_MOST_DIRECT_LOOKUPS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_MAX_INT = 2**31 - 1
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
@@ -40,6 +44,22 @@ def watch_files(spark: SparkSession, folder: str, max_files: int | None = None)
     return _named_texts(reader.load(folder, **_stream_options(max_files)))
 
 
+def direct_lookups(spark: SparkSession, folder: str) -> AbstractContextManager:
+    """Let streams started in a ``with`` block look up the files of a mounted ``folder`` directly.
+
+    Spark lists a watched folder itself, and then has a job fetch the status of each new file again.
+    That pays only on remote storage, where a lookup is slower than sending its answer back.
+    """
+    is_mounted = Folder(spark, folder).uri().startswith("file:")
+    return session_setting(spark, _MOST_DIRECT_LOOKUPS, _MAX_INT) if is_mounted else nullcontext()
+
+
+def in_full_tasks(files: DataFrame) -> DataFrame:
+    """Share files among tasks by their bytes; Spark starts a task per 32 files, however small."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(min(max(cores, estimated_bytes(files) // _BYTES_PER_TASK), _MAX_INT))
+
+
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that Spark's readers leave out: those of the files without a single byte."""
     rows = ((name, "") for name in Folder(spark, folder).empty_files())

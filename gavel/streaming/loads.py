@@ -20,7 +20,7 @@ def snapshot_load(store: MarketStore, folder: str) -> Load:
     """Load each batch of the snapshot files in ``folder``, and quarantine its empty files too."""
 
     def load(batch: DataFrame) -> Extent:
-        files = batch.union(landing.empty_files(batch.sparkSession, folder))
+        files = landing.in_full_tasks(batch).union(landing.empty_files(batch.sparkSession, folder))
         return ingest.ingest_snapshots(store, files)
 
     return load

@@ -48,7 +48,8 @@ def replay_files(
     outbox = materialize(numbered, partition_by=["delivery"])
     for number in range(deliveries):
         landing.unpack_files(outbox.where(F.col("delivery") == number), inbox)
-        job(landing.watch_files(spark, inbox), progress)
+        with landing.direct_lookups(spark, inbox):
+            job(landing.watch_files(spark, inbox), progress)
 
 
 def _delivery_number(rows: DataFrame, order: str, count: int) -> Column:
