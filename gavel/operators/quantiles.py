@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles that never bring a whole group into one task.
+"""Exact ranks and quantiles that never bring a large group into one task.
 
 Spark's ``median`` holds all of a group's distinct values in the memory of one task, which fails
 when a single item makes up much of the market. Here equal values are counted before any shuffle,
@@ -43,6 +43,24 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return _ranked(counts, middle, keys).groupBy(*keys).agg(*of_group, median().alias("median"))
 
 
+def medians_of_small_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The result of :func:`medians` from a single shuffle, for groups that each fit in a task."""
+    group = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value"))
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"below": F.row_number().over(group) - 1, "total": F.count("value").over(whole_group)}
+    return (
+        rows.dropna(subset=list(keys))
+        .select(*keys, F.col(value).alias("value"), F.lit(1).alias("weight"))
+        .withColumns(ranks)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("min(IF(value > 0, double(value), NULL)) AS lowest_positive"),
+            median().alias("median"),
+        )
+    )
+
+
 def quantile(share: float) -> Column:
     """Aggregate a :func:`distribution` to its exact quantile; null if it has no values.
 

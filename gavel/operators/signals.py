@@ -56,9 +56,15 @@ def summarise_competition(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def competition(listings: DataFrame, keys: Sequence[str] = ("item_id",)) -> DataFrame:
-    """Per group, the number of listings and their median and lowest positive unit price."""
-    return quantiles.medians(listings, keys, "unit_price").selectExpr(
+def competition(
+    listings: DataFrame, keys: Sequence[str] = ("item_id",), small_groups: bool = False
+) -> DataFrame:
+    """Per group, the number of listings and their median and lowest positive unit price.
+
+    Knowing that there are only ``small_groups``, which each fit in a task, saves shuffles.
+    """
+    medians = quantiles.medians_of_small_groups if small_groups else quantiles.medians
+    return medians(listings, keys, "unit_price").selectExpr(
         *keys,
         "rows AS listing_count",
         "median AS median_competitor_price",

@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.runtime import estimated_bytes, materialize, shuffle_partitions
+from gavel.runtime import ROWS_PER_TASK, estimated_bytes, materialize, shuffle_partitions
 
 # Slices land in tasks at random, so it takes many small ones to load the tasks evenly.
 SLICES_PER_TASK = 16
+# A key that just fills a task shows up about this often in the sample that looks for such keys.
+SAMPLED_PER_TASK = 200
 
 
 def lookup(
@@ -60,6 +62,17 @@ def salted(
     )
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few keys that have more rows than one task should take, ready to be broadcast.
+
+    They are estimated from a sample, so they may decide how a key is handled but not its result.
+    """
+    share = min(1.0, SAMPLED_PER_TASK / ROWS_PER_TASK)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    crowded = counts.where(F.col("count") > share * ROWS_PER_TASK).drop("count")
+    return F.broadcast(materialize(crowded))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is known to be within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

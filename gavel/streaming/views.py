@@ -10,9 +10,9 @@ from gavel import schemas
 from gavel.functions import times
 from gavel.jobs.ingest import poll_extent
 from gavel.operators import history, polls, signals
-from gavel.operators.skew import lookup
+from gavel.operators.skew import crowded_keys, lookup
 from gavel.rules import SaleRules
-from gavel.runtime import materialize
+from gavel.runtime import materialize, spread
 from gavel.sources import specs
 from gavel.sources.extents import Extent, merged
 from gavel.sources.store import MarketStore
@@ -37,17 +37,23 @@ def update_live_market(store: MarketStore, batch: DataFrame) -> None:
 
 
 def update_poll_competition(store: MarketStore, batch: DataFrame) -> None:
-    """Recompute the competitor prices of every item and poll for which the batch has a listing."""
+    """Recompute the competitor prices of every item and poll for which the batch has a listing.
+
+    One shuffle of the log both picks these and ranks their prices. Only an item with too many
+    listings in a poll for one task is ranked in bands, whenever the batch reaches that poll.
+    """
     log = store.table(specs.POLL_COMPETITION_LOG)
     keys = ["item_id", "seen_at"]
     offered = polls.priced_rows(batch)
     extent = poll_extent(batch)
     log.insert_absent(offered.dropDuplicates(log.key), extent)
-    touched = materialize(offered.groupBy(keys).count())
-    logged = log.read({"seen_at": extent["seen_at"]})
-    busy_items = touched.groupBy("item_id").agg(F.sum("count").alias("count"))
-    listings = lookup(logged, touched.select(keys), keys, "semi", counts=busy_items)
-    store.table(specs.POLL_COMPETITION).upsert(signals.competition(listings, keys))
+    logged = log.read({"seen_at": extent["seen_at"]}).select(*keys, "unit_price")
+    crowded, touched = crowded_keys(logged, keys), offered.select(keys).distinct()
+    listings = spread(logged.join(crowded, keys, "anti"), keys).join(touched.hint("merge"), keys)
+    prices = signals.competition(listings, keys, small_groups=True)
+    if not crowded.isEmpty():
+        prices = prices.union(signals.competition(logged.join(crowded, keys, "semi"), keys))
+    store.table(specs.POLL_COMPETITION).upsert(prices)
 
 
 def update_listing_outcomes(
