@@ -12,6 +12,7 @@ from gavel.jobs.ingest import poll_extent
 from gavel.jobs.pricing import Appraiser
 from gavel.operators import offers, polls
 from gavel.operators.selection import first_per_key
+from gavel.runtime import materialize
 from gavel.sources.extents import extent_of
 from gavel.sources.specs import NEW_LISTINGS, QUOTES, UNDERPRICED_ALERTS
 from gavel.sources.store import MarketStore
@@ -30,8 +31,15 @@ def emit_new_listings(
 
 
 def raise_underpriced_alerts(store: MarketStore, batch: DataFrame) -> None:
-    """Emit an alert for the first row to land that shows an auction below the vendor price."""
-    underpriced = offers.underpriced(polls.priced_rows(batch), store.item_catalog.read())
+    """Emit an alert for the first row to land that shows an auction below the vendor price.
+
+    Of the rows that show an auction on the same terms only the first can raise the alert, so only
+    that one is looked up in the catalog.
+    """
+    terms = ["auction_id", "item_id", "buyout_price", "quantity"]
+    priced = polls.priced_rows(batch).select(*terms, "unit_price", *polls.ARRIVAL_ORDER)
+    candidates = materialize(first_per_key(priced, terms, polls.ARRIVAL_ORDER))
+    underpriced = offers.underpriced(candidates, store.item_catalog.read())
     alerts = first_per_key(underpriced, ["auction_id"], polls.ARRIVAL_ORDER)
     store.table(UNDERPRICED_ALERTS).insert_absent(alerts, poll_extent(batch))
 
