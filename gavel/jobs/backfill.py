@@ -50,7 +50,7 @@ class CatalogBackfill:
             missing = materialize(self._missing_ids(loaded, load_id))
             requested = items.documents_for(documents, lowest(missing, "item_id", self.limit))
             untried = requested.join(self.quarantine.read(), ["fetch_id", "item_id"], "anti")
-            unnoted = missing.join(self.wanted.read(), "item_id", "anti")
+            unnoted = missing.join(self.wanted.stored_keys(), "item_id", "anti")
             with cached(items.parse_item_documents(untried)) as parsed:
                 missing_count, added, *_ = run_together(
                     self.store.spark,
@@ -60,7 +60,7 @@ class CatalogBackfill:
                     lambda: _insert_if_any(self.wanted, unnoted),
                 )
         self._notes_are_complete = True
-        still_missing = self.wanted.read().join(catalog.read(), "item_id", "anti")
+        still_missing = self.wanted.read().join(catalog.stored_keys(), "item_id", "anti")
         taken = missing_count if self.limit is None else min(self.limit, missing_count)
         return BackfillReport(taken, added, missing_count - added, still_missing)
 
@@ -72,7 +72,7 @@ class CatalogBackfill:
         catalog = self.store.item_catalog
         listed = self.store.listings.read(loaded if self._notes_are_complete else None)
         wanted = listed.select("item_id").union(self.wanted.read())
-        missing = items.missing_items(wanted, catalog.read()).select("item_id")
+        missing = items.missing_items(wanted, catalog.stored_keys()).select("item_id")
         return missing.union(catalog.loaded_by(load_id).select("item_id")) if load_id else missing
 
 
