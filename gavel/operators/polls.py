@@ -109,8 +109,10 @@ def buyable_listings(feed: DataFrame) -> DataFrame:
 
 def sighting_receipts(feed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Account, per poll, for every feed row, given the sighting log before and after its load."""
+    rows = feed.select("auction_id", "seen_at", is_usable().alias("usable"))
     received = (
-        feed.groupBy("auction_id", "seen_at", is_usable().alias("usable"))
+        spread(rows, ["auction_id"])
+        .groupBy(rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy("seen_at")
         .agg(
