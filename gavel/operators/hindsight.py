@@ -9,7 +9,7 @@ from gavel.operators.history import Market
 from gavel.operators.running_median import running_medians
 from gavel.operators.skew import lookup
 from gavel.rules import SaleRules
-from gavel.runtime import materialize
+from gavel.runtime import materialize, spread
 
 # An item in one poll.
 MOMENT = ["item_id", "seen_at"]
@@ -85,15 +85,17 @@ def point_in_time_features(market: Market, rules: SaleRules) -> DataFrame:
 
 def _offers_at(moments: DataFrame, market: Market) -> DataFrame:
     """The stacks with a unit price that were on offer for the given items in the given polls."""
+    size = market.sightings.count()
     offers = (
         history.with_buyout(market.listings)
         .where("quantity != 0")
         .select("auction_id", "item_id", "buyout_price", "quantity")
-        .join(market.sightings, "auction_id")
+        .join(spread(market.sightings, ["auction_id"], size), "auction_id")
+        .distinct()
     )
     wanted = materialize(moments.select(MOMENT).distinct())
     popularity = history.item_counts(market.listings)
-    return lookup(offers, wanted, MOMENT, "semi", counts=popularity).distinct()
+    return lookup(offers, wanted, MOMENT, counts=popularity, size=size)
 
 
 def _dated_sales(cohort: DataFrame) -> DataFrame:

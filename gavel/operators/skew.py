@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.runtime import ROWS_PER_TASK, estimated_bytes, materialize, shuffle_partitions
+from gavel.runtime import ROWS_PER_TASK, estimated_bytes, materialize, shuffle_partitions, spread
 
 # Slices land in tasks at random, so it takes many small ones to load the tasks evenly.
 SLICES_PER_TASK = 16
@@ -24,20 +24,22 @@ def lookup(
     how: str = "inner",
     spread_by: Sequence[str] = ("auction_id",),
     counts: DataFrame | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """An inner, left or semi join that never sends all rows of a hot key to one task.
 
     A ``table`` that measures small is left to Spark to broadcast; to be measured, an aggregate has
     to be materialized first. Otherwise both sides are ``salted``. Finding the hot keys then takes
-    a pass over ``rows``, unless ``counts`` tells them from something cheaper.
+    a pass over ``rows``, unless ``counts`` tells them from something cheaper. Given the ``size``
+    of ``rows``, that join is also ``spread`` over tasks by their number.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
     if counts is None:
         counts = materialize(rows.groupBy(keys).count())
-    spread, repeated = salted(rows, table, counts, spread_by)
-    return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+    sliced, repeated = salted(rows, table, counts, spread_by)
+    return spread(sliced, [*keys, "salt"], size).join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def salted(

@@ -96,13 +96,14 @@ def across_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition a scan by ``keys`` into as many tasks as its rows need; a small one stays as it is.
+def spread(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """Partition rows by ``keys`` into as many tasks as they need; a few stay as they are.
 
     Spark merges shuffle partitions by their compressed size. Narrow rows compress so well that a
-    task would be left to sort or group ten million of them.
+    task would be left to sort or group ten million of them. The rows are counted, so give the
+    ``size`` of any that are dear to compute.
     """
-    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    tasks = math.ceil((rows.count() if size is None else size) / ROWS_PER_TASK)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows
 
