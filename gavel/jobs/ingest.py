@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.operators import polls, snapshots
-from gavel.runtime import cached, materialize, run_together
+from gavel.runtime import cached, materialize, run_together, spread
 from gavel.sources.extents import Extent, extent_of
 from gavel.sources.specs import REJECTED_FEED_ROWS, REJECTED_SNAPSHOTS
 from gavel.sources.store import MarketStore
@@ -125,7 +125,10 @@ def poll_extent(rows: DataFrame) -> Extent:
 def _insert_listings(
     store: MarketStore, feed: DataFrame, order: Sequence[str], extent: Extent
 ) -> None:
-    store.listings.insert_absent(polls.first_sightings(polls.usable_rows(feed), order), extent)
+    needed = dict.fromkeys([*polls.REQUIRED_FIELDS, *polls.OPTIONAL_FIELDS, "seen_at", *order])
+    # Finding first rows takes a sort, which would otherwise hold a whole file split in each task.
+    usable = spread(polls.usable_rows(feed).select(*needed), ["auction_id"])
+    store.listings.insert_absent(polls.first_sightings(usable, order), extent)
 
 
 def _insert_sightings(store: MarketStore, feed: DataFrame, extent: Extent) -> None:
