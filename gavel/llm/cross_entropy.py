@@ -15,16 +15,19 @@ one unknown word, from which the models learn how likely new words are. Every bi
 A token's loss is its loss if its bigram were unseen, less a *gain* from the bigram's count. The
 first part needs only per-word tables. Frequent words and the gains of frequent bigrams, which are
 few and would be the hot keys of a join, are broadcast; all others stay distributed and are joined.
+A row per bigram would take several times the room of its text, so keys are shuffled in buckets.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +36,8 @@ from pyspark.sql.types import StructType
 from gavel.llm.batches import map_batches, map_texts
 from gavel.llm.corpus import mark_listed
 from gavel.llm.model_files import current_version, read_arrays, write_arrays
-from gavel.llm.texts import Runs, offsets_of, words
-from gavel.runtime import materialize, small_table
+from gavel.llm.texts import Runs, offsets_of, portions, words
+from gavel.runtime import estimated_bytes, materialize_and_release, shuffle_partitions, small_table
 from gavel.sources.folders import Folder
 
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
@@ -45,9 +48,16 @@ GAINS = ("outside_gain", "inside_gain", "background_gain")
 _TALLIES = "key long, n_target long, n_all long"
 _RARE_WORDS = f"{_TALLIES}, token long"
 _ENCODED = "doc_id long, in_target boolean, text binary, target double, background double"
-_TERMS = "doc_id long, in_target boolean, key long, sums array<double>"
+_TERMS = "doc_id long, n_tokens long, target double, background double"
+_BUCKETED_TALLIES = "bucket long, key array<long>, n_target array<long>, n_all array<long>"
+_PARCELS = "bucket long, parcel binary"
 _TOKENS_PER_TALLY = 1 << 22
-_ROWS_PER_BATCH = 1 << 16
+_TOKENS_PER_DISPATCH = 1 << 20
+_STORED_BYTES_PER_BUCKET = 1 << 21
+_OPENED_BYTES = 1 << 21
+_BUCKETS_PER_TASK = 8
+# Keys are first taken modulo this prime, so that the bigrams of one word do not share a bucket.
+_BUCKET_PRIME = 2**31 - 1
 # ``monotonically_increasing_id`` has the partition above so many bits that count its rows.
 _SERIAL_BITS = 33
 
@@ -124,7 +134,7 @@ def fit_matched_models(
 ) -> MatchedModels:
     """The models of ``cross_entropy_difference``, counted once for use on other documents."""
     _, models = _fit(mark_listed(_texts(documents), target_ids, "in_target"), modelling)
-    return replace(models, bigrams=materialize(models.bigrams))
+    return replace(models, bigrams=materialize_and_release(models.bigrams))
 
 
 def score_new_documents(documents: DataFrame, models: MatchedModels) -> DataFrame:
@@ -164,28 +174,33 @@ def _encode(texts: DataFrame, unigrams: Broadcast, rare_words: DataFrame) -> Dat
         .agg(F.collect_set(F.struct("key", "token", "n_target", "n_all")).alias("rare_words"))
     )
     supplied = texts.join(per_text, "digest", "left")
-    return materialize(map_texts(supplied, partial(_encoded, unigrams), _ENCODED))
+    return materialize_and_release(map_texts(supplied, partial(_encoded, unigrams), _ENCODED))
 
 
 def _score(encoded: DataFrame, models: MatchedModels, left_out: int) -> DataFrame:
     """Each document's losses, with ``left_out`` occurrences taken off the count of each bigram."""
-    context, unigrams = encoded.sparkSession.sparkContext, models.unigrams
+    spark, unigrams = encoded.sparkSession, models.unigrams
     # A bigram has no gain once its only occurrence is left out.
     counts = _with_word_counts(models.bigrams.where(F.col("n_all") > left_out), models)
     schema = ", ".join(["key long, n_all long", *(f"{name} float" for name in GAINS)])
-    gains = materialize(map_batches(counts, partial(_gains, unigrams, left_out), schema))
+    gains = map_batches(counts, partial(_gains, unigrams, left_out), schema)
+    gains = materialize_and_release(gains)
     is_frequent = F.col("n_all") >= unigrams.value.n_tokens * models.modelling.broadcast_share
-    frequent = context.broadcast(_GainTable(gains.where(is_frequent).drop("n_all").toArrow()))
-
-    terms = map_texts(encoded, partial(_terms, unigrams, frequent), _TERMS)
+    table = _GainTable(gains.where(is_frequent).drop("n_all").toArrow())
+    frequent = spark.sparkContext.broadcast(table)
+
+    stored_bytes = max(estimated_bytes(encoded), estimated_bytes(gains))
+    n_buckets = max(shuffle_partitions(spark), stored_bytes // _STORED_BYTES_PER_BUCKET)
+    parcels = map_texts(encoded, partial(_rare_bigrams, unigrams, frequent, n_buckets), _PARCELS)
+    rare = gains.where(~is_frequent).select("key", *GAINS)
+    rare = rare.withColumn("bucket", _bucket(F.col("key"), n_buckets))
+    by_bucket = rare.unionByName(parcels, allowMissingColumns=True).repartition("bucket")
+    by_bucket = by_bucket.sortWithinPartitions(F.expr("2 * bucket + int(parcel IS NOT NULL)"))
     totals = (
-        terms.join(gains.where(~is_frequent), "key", "left")
+        map_texts(encoded, partial(_terms, unigrams, frequent), _TERMS)
+        .union(map_batches(by_bucket, _rare_terms, _TERMS))
         .groupBy("doc_id")
-        .agg(
-            F.expr("bigint(sum(sums[0])) AS n_tokens"),
-            F.expr("sum(nvl(sums[1], -if(in_target, inside_gain, outside_gain))) AS target"),
-            F.expr("sum(nvl(sums[2], -background_gain)) AS background"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "target", "background")))
     )
     return totals.selectExpr(
         "doc_id",
@@ -286,7 +301,7 @@ class _Unigrams:
 
 
 class _GainTable:
-    """The gains of the frequent bigrams, with a last column of zeros for all the others."""
+    """The gains of some bigrams, with a last column of zeros for all the others."""
 
     def __init__(self, table: pa.Table):
         self.keys = pd.Index(table["key"].to_numpy())
@@ -295,7 +310,7 @@ class _GainTable:
 
 def _fit_unigrams(texts: DataFrame, modelling: Modelling) -> tuple[_Unigrams, DataFrame]:
     """The frequent words of the vocabulary, and a distributed table of all its other words."""
-    counts = materialize(_count(texts, words))
+    counts = materialize_and_release(_count(texts, words))
     sums = ("nvl(sum(n_target), 0)", "nvl(sum(n_all), 0)")
     n_words = counts.selectExpr(*sums).first()
     n_texts = texts.selectExpr("count_if(in_target)", "count(*)").first()
@@ -312,7 +327,7 @@ def _fit_unigrams(texts: DataFrame, modelling: Modelling) -> tuple[_Unigrams, Da
 
 def _numbered(rows: DataFrame, first: int) -> DataFrame:
     """Add a ``token`` that counts the rows from ``first``; only partition sizes are collected."""
-    stored = materialize(rows.withColumn("token", F.monotonically_increasing_id()))
+    stored = materialize_and_release(rows.withColumn("token", F.monotonically_increasing_id()))
     stored = stored.withColumn("part", F.shiftright("token", _SERIAL_BITS))
     shifts = []
     for part, size in sorted(stored.groupBy("part").count().collect()):
@@ -325,6 +340,7 @@ def _numbered(rows: DataFrame, first: int) -> DataFrame:
 
 def _count(texts: DataFrame, keys_of) -> DataFrame:
     """How often each key occurs in the target and in all texts."""
+    n_buckets = _BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         everywhere, in_target = [], []
@@ -333,22 +349,42 @@ def _count(texts: DataFrame, keys_of) -> DataFrame:
             everywhere.append(keys.values.view(np.int64))
             in_target.append(everywhere[-1][_per_token(batch["in_target"], keys)])
             if sum(map(len, everywhere)) >= _TOKENS_PER_TALLY:
-                yield from _tallied(everywhere, in_target)
+                yield from _tallied(everywhere, in_target, n_buckets)
                 everywhere, in_target = [], []
         if everywhere:
-            yield from _tallied(everywhere, in_target)
+            yield from _tallied(everywhere, in_target, n_buckets)
 
     sums = (F.sum(name).alias(name) for name in ("n_target", "n_all"))
     # Tasks have merged their own keys, so Spark is spared a second try before the shuffle.
-    return map_texts(texts, tally, _TALLIES).repartition("key").groupBy("key").agg(*sums)
+    buckets = map_texts(texts, tally, _BUCKETED_TALLIES).repartition("bucket")
+    tallies = buckets.select("bucket", F.inline_outer(F.arrays_zip("key", "n_target", "n_all")))
+    return tallies.groupBy("bucket", "key").agg(*sums).drop("bucket")
 
 
-def _tallied(everywhere: list[np.ndarray], in_target: list[np.ndarray]) -> Iterable[pa.RecordBatch]:
+def _tallied(
+    everywhere: list[np.ndarray], in_target: list[np.ndarray], n_buckets: int
+) -> Iterable[pa.RecordBatch]:
     keys, n_all = np.unique(np.concatenate(everywhere), return_counts=True)
     target_keys, target_counts = np.unique(np.concatenate(in_target), return_counts=True)
     n_target = np.zeros_like(n_all)
     n_target[np.searchsorted(keys, target_keys)] = target_counts
-    return pa.table({"key": keys, "n_target": n_target, "n_all": n_all}).to_batches(_ROWS_PER_BATCH)
+    for bucket, places in _by_bucket(keys, n_buckets):
+        ends = offsets_of([len(places)])
+        lists = (Runs(values[places], ends).to_lists() for values in (keys, n_target, n_all))
+        yield pa.record_batch([pa.array([bucket]), *lists], ["bucket", "key", "n_target", "n_all"])
+
+
+def _bucket(keys, n_buckets: int):
+    """The bucket of each key in an array or a column."""
+    return keys % _BUCKET_PRIME % n_buckets
+
+
+def _by_bucket(keys: np.ndarray, n_buckets: int) -> Iterable[tuple[int, np.ndarray]]:
+    """Each bucket that has keys, with their places in ascending order."""
+    buckets = _bucket(keys, n_buckets).astype(np.min_scalar_type(n_buckets))
+    sizes = np.bincount(buckets)
+    filled = np.flatnonzero(sizes)
+    return zip(filled.tolist(), np.split(buckets.argsort(kind="stable"), sizes[filled].cumsum()))
 
 
 def _per_token(flags: pa.Array, tokens: Runs) -> np.ndarray:
@@ -385,7 +421,7 @@ def _gains(
 def _terms(
     unigrams: Broadcast, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, a row with its ``sums`` so far, and a row for each bigram that is not frequent."""
+    """Per text, its number of tokens and its bits after the gains of the frequent bigrams."""
     for batch in batches:
         keys = unigrams.value.bigrams(batch["text"])
         places = frequent.value.keys.get_indexer(keys.values)
@@ -393,14 +429,71 @@ def _terms(
         gains = [np.where(_per_token(batch["in_target"], keys), inside, outside), background]
         losses = np.stack([batch["target"].to_numpy(), batch["background"].to_numpy()])
         losses -= np.add.reduceat(gains, keys.offsets[:-1], axis=1, dtype=np.float64)
-        sums = np.column_stack([keys.lengths, *losses])
-
-        texts = batch.select(["doc_id", "in_target"])
-        # A negative key matches no bigram, and taking it from the id spreads these rows evenly.
-        no_key = batch["doc_id"].fill_null(0).to_numpy() | np.int64(-(2**63))
-        per_text = Runs(sums.ravel(), 3 * np.arange(len(sums) + 1)).to_lists()
-        yield texts.append_column("key", pa.array(no_key)).append_column("sums", per_text)
-        rare = keys.where(places < 0)
-        no_sums = pa.nulls(len(rare.values), per_text.type)
-        rows = texts.take(rare.owners()).append_column("key", pa.array(rare.values))
-        yield rows.append_column("sums", no_sums)
+        columns = [batch["doc_id"], keys.lengths.astype(np.int64), *losses]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "target", "background"])
+
+
+def _rare_bigrams(
+    unigrams: Broadcast, frequent: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Every occurrence of a bigram that is not frequent, with its document, in parcels."""
+    waiting = []
+    for batch in batches:
+        keys = unigrams.value.bigrams(batch["text"])
+        rare = keys.where(frequent.value.keys.get_indexer(keys.values) < 0)
+        fields = batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), batch["in_target"]
+        texts = np.stack([field.to_numpy(zero_copy_only=False) for field in fields])
+        waiting.append(np.vstack([rare.values, texts.repeat(rare.lengths, axis=1)]))
+        if sum(part.shape[1] for part in waiting) >= _TOKENS_PER_DISPATCH:
+            yield from _parcels(np.hstack(waiting), n_buckets)
+            waiting = []
+    if waiting:
+        yield from _parcels(np.hstack(waiting), n_buckets)
+
+
+def _parcels(occurrences: np.ndarray, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """A parcel per bucket. Bytes of equal significance are put together, which compresses best."""
+    compressor, parcels = zstandard.ZstdCompressor(level=1), {}
+    for bucket, places in _by_bucket(occurrences[0], n_buckets):
+        octets = occurrences.take(places, axis=1).view(np.uint8).reshape(-1, 8)
+        parcels[bucket] = compressor.compress(np.ascontiguousarray(octets.T))
+    if parcels:
+        yield pa.record_batch({"bucket": list(parcels), "parcel": list(parcels.values())})
+
+
+def _opened(parcel: bytes) -> np.ndarray:
+    """A parcel's four rows: keys, ids, whether the id is null, and whether it is in the target."""
+    octets = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(octets.T).view(np.int64).reshape(4, -1)
+
+
+def _rare_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join rows sorted by bucket: its gains come first and are held, and its parcels stream by."""
+    parts = (part for batch in batches for part in _cut_between_buckets(batch))
+    for _, own in groupby(parts, lambda part: part["bucket"][0].as_py()):
+        gains, table = [], None
+        for part in own:
+            n_gains = part["parcel"].null_count
+            if table is None:
+                gains.append(part[:n_gains])
+            if parcels := part["parcel"][n_gains:].to_pylist():
+                table = table or _GainTable(pa.Table.from_batches(gains))
+                sizes = np.array([zstandard.frame_content_size(parcel) for parcel in parcels])
+                for some in portions(sizes, _OPENED_BYTES):
+                    yield _gained(table, *np.hstack([_opened(parcel) for parcel in parcels[some]]))
+
+
+def _cut_between_buckets(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    changes = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1, append=-1))
+    return [batch[start:end] for start, end in pairwise(changes.tolist())]
+
+
+def _gained(
+    table: _GainTable, keys: np.ndarray, ids: np.ndarray, no_id: np.ndarray, in_target: np.ndarray
+) -> pa.RecordBatch:
+    """For each occurrence of a bigram, the bits that it takes off its document."""
+    gains = table.gains.take(table.keys.get_indexer(keys), axis=1)
+    outside, inside, background = gains.astype(np.float64)
+    texts = {"doc_id": pa.array(ids, mask=no_id.astype(bool)), "n_tokens": np.zeros_like(ids)}
+    bits = {"target": -np.where(in_target, inside, outside), "background": -background}
+    return pa.record_batch(texts | bits)

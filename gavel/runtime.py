@@ -24,6 +24,7 @@ from gavel.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 ROWS_PER_TASK = 1_000_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORKER_ARCHIVE = "gavel-workers.zip"
 
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -81,6 +82,15 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and have Spark free the disk of this step's shuffles at once.
+
+    Otherwise they pile up from step to step, until a garbage collection happens to find them.
+    """
+    with session_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        return materialize(rows)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)

@@ -1,8 +1,10 @@
 """Cross-entropy differences against the models written out in plain Python."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -16,6 +18,7 @@ from gavel.llm.cross_entropy import (
 )
 from tests.builders import column, tuples
 from tests.llm.builders import ODD_TEXTS, documents, junk, prose, table, with_clashes, words_of
+from tests.stage_metrics import stages_run
 
 
 def scores_of(rows, target_ids, modelling, new_rows=()):
@@ -108,3 +111,24 @@ def test_models_of_no_documents_score_everything_zero(spark):
     models = fit_matched_models(rows.limit(0), ids(spark, [0]))
     assert column(score_new_documents(rows, models), "score") == [0, 0]
     assert score_new_documents(rows.limit(0), models).isEmpty()
+
+
+def test_bigrams_are_not_shuffled_one_to_a_row(unbroadcast):
+    # Made-up texts of random words, in which nearly every bigram is a different one.
+    pick, vocabulary = random.Random(1), [f"w{number}" for number in range(1000)]
+    rows = list(enumerate(" ".join(pick.choices(vocabulary, k=2000)) for _ in range(20)))
+    modelling, target = Modelling(broadcast_share=1.0), ids(unbroadcast, [0])
+    with stages_run(unbroadcast) as stages:
+        found = tuples(cross_entropy_difference(documents(unbroadcast, rows), target, modelling))
+    assert {row[0]: row[1:] for row in found} == scores_of(rows, {0}, modelling)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 4000
+
+
+def test_fitting_leaves_no_large_shuffle_files_behind(spark):
+    def shuffle_files():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {Path(name) for name in files.mkString("\n").splitlines() if name.endswith(".data")}
+
+    before = shuffle_files()
+    fit_matched_models(documents(spark, [prose(key, 8000) for key in range(8)]), ids(spark, [0]))
+    assert sum(path.stat().st_size for path in shuffle_files() - before if path.exists()) < 20_000
