@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gavel import schemas
 from gavel.functions import money
 from gavel.operators.selection import first_per_key
-from gavel.runtime import spread
+from gavel.runtime import materialize, spread
 
 REQUIRED_FIELDS = ("auction_id", "item_id", "bid", "buyout", "quantity", "time_left")
 OPTIONAL_FIELDS = ("item_rand", "item_seed")
@@ -123,7 +123,8 @@ def sighting_receipts(feed: DataFrame, before: DataFrame, after: DataFrame) -> D
         )
     )
     for name, log in (("sightings_before", before), ("sightings_after", after)):
-        logged = log.groupBy("seen_at").agg(F.count("*").alias(name))
+        # Within one plan Spark takes two reads of a folder for the same, whatever files they list.
+        logged = materialize(log.groupBy("seen_at").agg(F.count("*").alias(name)))
         received = received.join(logged, "seen_at", "left").fillna(0, name)
     added = F.col("sightings_after") - F.col("sightings_before")
     return received.select(
