@@ -18,7 +18,9 @@ def fit_model(training: TrainingSet, regressor: Estimator) -> PipelineModel:
     """Fit on all training rows. The result includes the encoder, so it scores unencoded rows."""
     if not training.size:
         raise ValueError("There are no priced sales to learn from.")
-    stages = [*training.encoder.pipeline.stages, regressor.copy().fit(training.rows)]
+    fitted = regressor.copy().fit(training.rows)
+    own_stages = fitted.stages if isinstance(fitted, PipelineModel) else [fitted]
+    stages = [*training.encoder.pipeline.stages, *own_stages]
     if isinstance(regressor, RandomForestRegressor):
         # A forest averages labels, so only a rounding error can carry it outside their range.
         lowest, highest = training.label_range

@@ -2,8 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
+from gavel.models.boosting import BoostedTrees
 from gavel.models.encoding import LABEL
 
 DEFAULT_SEED = 7
@@ -48,9 +49,9 @@ def random_forest(
     )
 
 
-def boosted_trees(seed: int = DEFAULT_SEED, trees: int = 100) -> GBTRegressor:
+def boosted_trees(seed: int = DEFAULT_SEED, trees: int = 100) -> BoostedTrees:
     """Gradient boosting with squared error, trees of depth 6 and a learning rate of 0.3."""
-    return GBTRegressor(
+    return BoostedTrees(
         labelCol=LABEL,
         lossType="squared",
         maxIter=trees,

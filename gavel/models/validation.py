@@ -84,7 +84,7 @@ class Folds:
         predicted = predicted.withColumn(column, F.lit(None).cast("double"))
         for fold, (model,) in self._fit([regressor]).items():
             held_out = self.rows.where(F.col("fold") == fold)
-            predicted = predicted.unionByName(model.setPredictionCol(column).transform(held_out))
+            predicted = predicted.unionByName(_with_prediction(held_out, model, column))
         return predicted
 
     def _fit(self, regressors: Sequence[Estimator]) -> dict[int, list[Model]]:
@@ -100,11 +100,15 @@ class Folds:
         rows, errors = self.rows, []
         held_out = F.col("fold") == fold
         for index, model in enumerate(models):
-            rows = model.setPredictionCol(f"prediction_{index}").transform(rows)
+            rows = _with_prediction(rows, model, f"prediction_{index}")
             error = _absolute_error(f"prediction_{index}")
             errors.append(F.array(F.avg(F.when(~held_out, error)), F.avg(F.when(held_out, error))))
         return [tuple(pair) for pair in rows.select(errors).first()]
 
 
+def _with_prediction(rows: DataFrame, model: Model, name: str) -> DataFrame:
+    return model.transform(rows).selectExpr(*rows.columns, f"prediction AS {name}")
+
+
 def _absolute_error(prediction: str) -> Column:
     return F.abs(F.col(prediction) - F.col(LABEL))
