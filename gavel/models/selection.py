@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 
-from gavel.models import regressors
+from gavel.models import binning, forests, regressors
 from gavel.models.encoding import Features, TrainingSet, prepare_training
 from gavel.models.regressors import DEFAULT_SEED, ForestSettings
 from gavel.models.validation import Folds, mean_error
@@ -105,7 +105,10 @@ def search_forests(
         raise ValueError("Searching forests needs priced sales in at least two folds.")
     # Otherwise every fit would fetch the checkpoint from shared storage several times.
     with cached(training.rows):
-        errors = folds.errors([regressors.random_forest(settings, seed) for settings in grid])
+        if binning.cells_pay_off(training.size, len(training.encoder.feature_names)):
+            errors = forests.fold_errors(folds, grid, seed)
+        else:
+            errors = folds.errors([regressors.random_forest(settings, seed) for settings in grid])
     candidates = [
         Candidate(
             settings,
