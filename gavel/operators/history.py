@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.functions import money, times
-from gavel.operators.skew import lookup
+from gavel.operators.skew import fits_broadcast, lookup
 from gavel.rules import SaleRules
-from gavel.runtime import materialize
+from gavel.runtime import materialize, spread
+
+# A listing with its item and its counts takes as much memory to sort as this many narrow rows.
+HISTORY_ROW_WEIGHT = 8
 
 
 class Market(NamedTuple):
@@ -74,13 +77,14 @@ def matured_listings(market: Market, rules: SaleRules) -> DataFrame:
     """Matured listings with a buyout, joined to their item and their :func:`sighting_counts`.
 
     Listings of unknown items, and those without a sighting, are left out. The counts are joined
-    last, which leaves the rows spread evenly by auction for whatever follows.
+    last, which leaves the rows spread by auction, in tasks of bounded size, for whatever follows.
     """
     listings = with_buyout(market.listings.where(has_matured(rules)))
     catalog = market.item_catalog.withColumnRenamed("name", "item_name")
+    size = 0 if fits_broadcast(market.listings) else HISTORY_ROW_WEIGHT * market.listings.count()
     return (
         lookup(listings, catalog, ["item_id"])
-        .join(sighting_counts(market.sightings), "auction_id")
+        .join(spread(sighting_counts(market.sightings), ["auction_id"], size), "auction_id")
         .withColumn("bid_price", money.to_gold("bid"))
     )
 
