@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from gavel.models import binning, regressors
+from gavel.models import binning, regressors, selection
 from gavel.models.price_model import fit_model, load_model, ranked_importances, save_model, score
 from gavel.models.validation import Folds
 from tests.builders import column, tuples
@@ -55,3 +55,12 @@ def test_a_value_on_an_edge_is_in_the_lower_bin_and_a_missing_one_in_the_highest
     bins = binning.fit_bins(vectors(1041, 1042, 1043), 3, bins=128, seed=1)
     binned = bins.with_cells(vectors(-5, 1041.5, 1041.51, 1e9, np.nan))
     assert column(binned, "bin_0") == [0, 0, 1, 2, 2] and column(binned, "bin_1") == [0] * 5
+
+
+def test_a_comparison_on_all_rows_reads_each_fold_only_a_few_times(spark, training, monkeypatch):
+    monkeypatch.setattr(binning, "FEW_ROWS", 1000)
+    family = selection.Family("boosted", regressors.boosted_trees(trees=3), 2, on_all_rows=True)
+    with stages_run(spark) as stages:
+        _, whole = selection.compare_families(training, [family], sample_size=100)
+    assert whole.row_count == 8000 and whole.mae < whole.baseline_mae / 3
+    assert sum(stage.inputRecords() >= 4000 for stage in stages) < 18
