@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from gavel.jobs.training import train_tuned_forest
 from gavel.models import binning, forests, regressors, selection
+from gavel.models.price_model import load_model, ranked_importances, regressor_of
 from gavel.models.regressors import ForestSettings
 from gavel.models.validation import Folds
 from tests.many_sales import many_sales
@@ -55,3 +57,14 @@ def test_bootstrap_samples_draw_every_row_independently():
     assert (drawn == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
     assert np.cov(drawn.T) == pytest.approx(np.eye(5), abs=0.03)
     assert (drawn != forests.times_drawn(hashes, 5, seed=2)).any()
+
+
+def test_the_winner_of_shared_passes_is_saved_with_its_importances(spark, training, tmp_path):
+    grid = [ForestSettings(True, trees, features) for trees in (1, 2, 4) for features in (1, 4)]
+    with stages_run(spark) as stages:
+        best, *others = train_tuned_forest(training, str(tmp_path), grid=grid)
+    assert len(stages) < 250 and all(best.test_mae < other.test_mae for other in others)
+    model = load_model(spark, str(tmp_path))
+    assert regressor_of(model).getNumTrees == best.settings.trees
+    shares = dict(ranked_importances(model, training))
+    assert sum(shares.values()) == pytest.approx(1) and shares["quantity"] < 0.5
