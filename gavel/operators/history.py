@@ -83,7 +83,7 @@ def matured_listings(market: Market, rules: SaleRules) -> DataFrame:
     catalog = market.item_catalog.withColumnRenamed("name", "item_name")
     size = 0 if fits_broadcast(market.listings) else HISTORY_ROW_WEIGHT * market.listings.count()
     return (
-        lookup(listings, catalog, ["item_id"])
+        lookup(listings, catalog, ["item_id"], size=size)
         .join(spread(sighting_counts(market.sightings), ["auction_id"], size), "auction_id")
         .withColumn("bid_price", money.to_gold("bid"))
     )
