@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from gavel.runtime import spread
+
 
 def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The history rows that were inserted, or updated to another sighting count."""
-    old = before.selectExpr("auction_id", "times_seen AS old_times_seen")
+    # Ids and counts compress so well that Spark would hand millions of them to every task.
+    old = before.selectExpr("auction_id", "times_seen AS old_times_seen").hint("merge")
     return (
-        after.join(old, "auction_id", "left")
+        spread(after, ["auction_id"])
+        .join(old, "auction_id", "left")
         .where("NOT old_times_seen <=> times_seen")
         .selectExpr(
             "auction_id",
